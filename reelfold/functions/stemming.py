@@ -37,7 +37,7 @@ _NOUN = "а|ев|ов|ие|ье|е|иями|ями|ами|еи|ии|и|ией|е
 _FIRST_VOWEL = re.compile(f"[{_VOWELS}]")
 _SYLLABLE_END = re.compile(f"[{_VOWELS}][^{_VOWELS}]")
 _GERUND_ENDING = re.compile(f"(?:{_GERUND})$")
-_INFLECTION = re.compile(f"(?:(?:{_PARTICIPLE})?(?:{_ADJECTIVE})|{_VERB}|{_NOUN})$")
+_INFLECTIONS = [re.compile(f"(?:{endings})$") for endings in (f"(?:{_PARTICIPLE})?(?:{_ADJECTIVE})", _VERB, _NOUN)]
 _ABSTRACT_NOUN = re.compile("ость?$")
 _RESIDUE = re.compile("(?:(?<=н)н(?:ейше?)?|ейше?|ь)$")
 
@@ -71,10 +71,11 @@ def russian_stem(word: str) -> str:
     if not vowel:
         return word
     head, tail = word[: vowel.end()], word[vowel.end() :]
-    tail, was_gerund = _GERUND_ENDING.subn("", tail)
-    if not was_gerund:
-        tail = _INFLECTION.sub("", tail[:-2] if tail.endswith(_REFLEXIVE) else tail)
-    tail = tail.removesuffix("и")
+    ending = _GERUND_ENDING.search(tail)
+    if not ending:
+        tail = tail[:-2] if tail.endswith(_REFLEXIVE) else tail
+        ending = next(filter(None, (inflection.search(tail) for inflection in _INFLECTIONS)), None)
+    tail = (tail[: ending.start()] if ending else tail).removesuffix("и")
     concrete = _ABSTRACT_NOUN.sub("", tail)
     if concrete != tail and len(_SYLLABLE_END.findall(head + concrete)) >= 2:
         tail = concrete

@@ -1,7 +1,7 @@
 """Ready-made jobs over a folder of source tables.
 
-Every job takes a session and that folder, and returns a DataFrame. A job that stores something also takes
-``output``, the folder to store it in; without one, it uses a scratch folder that goes when Spark exits.
+Every job takes a session and that folder (or a JDBC URL), and returns a DataFrame. A job that stores something
+also takes ``output``, the folder to store it in; without one, it uses a scratch folder that goes when Spark exits.
 
 Where plain SQL can state what a job returns, ``sql/<job>.sql`` does so, and the tests compare the two.
 """

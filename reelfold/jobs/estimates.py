@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfold.functions.values import micros_between
-from reelfold.jobs.indexing import FILM_TEXTS, analyzer_of, whole_texts
+from reelfold.jobs.common import FILM_TEXTS, analyzer_of, whole_texts
 from reelfold.operators import sketches
 from reelfold.operators.merging import union_all
 from reelfold.operators.skew import skew_join

@@ -2,40 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelfold.jobs.common import BetweenPolls, full_load, sync_in
 from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
-from reelfold.plans.delivery import deliver
+from reelfold.plans.delivery import deliver, deliver_changes
 from reelfold.plans.entity import Entity
 from reelfold.plans.genres import GENRE_PROFILES, GENRES
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.persons import PERSONS, films_as_columns, person_documents
-from reelfold.plans.sync import CATALOGUE, Sync
+from reelfold.plans.sync import CATALOGUE
 from reelfold.sources.bulk import Receiver, bulk_actions, export_actions, read_export
 from reelfold.sources.receivers import FolderReceiver
 from reelfold.sources.tables import NAME_COLUMNS, open_source
 from reelfold.workspace import concurrently, scratch_folder
 
 
-def sync_in(spark: SparkSession, output: str | None, entities: Sequence[Entity] = CATALOGUE) -> Sync:
-    """A sync that keeps its documents and its state side by side in one folder."""
-    folder = output or scratch_folder(spark)
-    return Sync(spark, f"{folder}/documents", f"{folder}/state", entities)
-
-
-def full_load(spark: SparkSession, tables: Tables, entity: Entity, output: str | None) -> DataFrame:
-    """Run one sync cycle for a single entity and return its stored documents."""
-    sync = sync_in(spark, output, [entity])
-    sync.run_cycle(tables)
-    return sync.documents(entity).read()
-
-
 def movies_full_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fold films, credits and genres into validated movie documents, and store them by id."""
     return full_load(spark, open_source(spark, data_dir), MOVIES, output)
@@ -89,6 +76,16 @@ def bulk_load_outcomes(
     return deliver(sync_in(spark, folder, entities), lambda entity: entity.valid_documents(tables), receiver)
 
 
+def bulk_load_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, receiver: Receiver | None = None
+) -> DataFrame:
+    """Send a first load of the movies to a receiver, poll for edits, and send only what the poll rewrote."""
+    run = BetweenPolls(spark, data_dir, output, [MOVIES])
+    receiver = receiver or FolderReceiver(f"{run.folder}/received", {MOVIES.name: MOVIES.schema})
+    deliver_changes(run.sync, receiver)
+    return deliver_changes(run.poll().sync, receiver).drop("chunk")
+
+
 def catalogue_rows(tables: Tables) -> DataFrame:
     """Every row of the five source tables in one layout; a column that a table lacks is null."""
     renamed = {name: {column: "name"} for name, column in NAME_COLUMNS.items()}

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfold.functions.values import instant
-from reelfold.jobs.indexing import analyzer_of, film_index, whole_texts
+from reelfold.jobs.common import analyzer_of, film_index, whole_texts
 from reelfold.learning import genres, ratings, reranking
 from reelfold.learning.common import report
-from reelfold.learning.synonyms import related_terms
+from reelfold.learning.synonyms import related_terms, widen
 from reelfold.learning.topics import assign_topics
 from reelfold.operators.links import links_to
 from reelfold.operators.skew import skew_join, spread
 from reelfold.plans.movies import FILM_GENRES
+from reelfold.search.matching import PAGE_SIZE, clause_terms, clauses_of, match_terms, top_hits
 from reelfold.sources.tables import PLACEHOLDER, open_source
 from reelfold.workspace import materialize, materialize_all, scratch_folder
 
@@ -86,3 +87,13 @@ def learned_query_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn related terms from descriptions and opened search results, to widen queries that find too little."""
     tables = open_source(spark, data_dir)
     return related_terms(tables["film_work"], tables["search_log"], analyzer_of(tables))
+
+
+def widened_title_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the titles again, with learnt related terms added, for the saved searches that do not fill a page."""
+    tables = open_source(spark, data_dir)
+    index = film_index(tables, "title")
+    terms = materialize(clause_terms(index, clauses_of(tables["search_queries"], "query_text", ["title"])))
+    well_served = match_terms(index, terms).groupBy("query_id").count().where(f"count >= {PAGE_SIZE}")
+    related = related_terms(tables["film_work"], tables["search_log"], index.analyzer)
+    return top_hits(match_terms(index, widen(terms.join(well_served, "query_id", "left_anti"), related)))

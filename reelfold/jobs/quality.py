@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfold.jobs.loading import full_load, sync_in
+from reelfold.jobs.common import full_load, sync_in
 from reelfold.operators.ledgers import ledger_entries
 from reelfold.operators.merging import union_all
 from reelfold.operators.validation import Rule, apply_rules

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfold.jobs.indexing import FILM_TEXTS, analyzer_of, film_index
+from reelfold.jobs.common import FILM_TEXTS, analyzer_of, film_index, indexed
 from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
 from reelfold.operators.skew import skew_join
@@ -16,7 +16,7 @@ from reelfold.plans.movies import MOVIES, ROLES
 from reelfold.plans.persons import PERSONS
 from reelfold.schema import keyword_leaves, text_leaves
 from reelfold.search import browsing, log_analysis
-from reelfold.search.index import TextIndex, document_units, exact_values, keyword_units
+from reelfold.search.index import exact_values, keyword_units
 from reelfold.search.matching import (
     best_field,
     bool_must,
@@ -40,12 +40,6 @@ FACET_FIELDS = ("genres.name", "actors.id", "writers.id", "directors.id", "title
 FACET_SIZE = 100
 
 
-def indexed(tables: Tables, entity: Entity, fields: Sequence[str] | None = None) -> tuple[DataFrame, TextIndex]:
-    """An entity's loadable documents, and an index of the given text fields (by default, of all)."""
-    documents = entity.documents(tables)
-    return documents, TextIndex.build(document_units(documents, entity.schema, fields), analyzer_of(tables))
-
-
 def replay_requests(tables: Tables, requests: DataFrame, entity: Entity = MOVIES) -> DataFrame:
     """Index an entity's documents and answer ``requests`` (request_id, body) written as a search server's JSON."""
     documents, index = indexed(tables, entity)
@@ -103,6 +97,13 @@ def nested_actor_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_hits(hits).withColumnRenamed("matched", "matched_actors")
 
 
+def person_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find people by their name in the persons index, tolerating typos."""
+    tables = open_source(spark, data_dir)
+    _, index = indexed(tables, PERSONS, ["full_name"])
+    return top_hits(match(index, _first_clause(tables, ["full_name"]), fuzzy=True))
+
+
 def person_search_by_film(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, per role, the people whose films have a title that matches a search."""
     tables = open_source(spark, data_dir)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfold.jobs.indexing import analyzer_of
-from reelfold.jobs.loading import sync_in
+from reelfold.jobs.common import analyzer_of, sync_in
 from reelfold.plans.entity import Entity
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.persons import PERSONS, films_as_columns

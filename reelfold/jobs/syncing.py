@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfold.functions.values import instant
-from reelfold.jobs.loading import sync_in
+from reelfold.jobs.common import BetweenPolls, sync_in
 from reelfold.operators.changes import change_reasons, changed_since
 from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
 from reelfold.operators.ranking import number_rows
 from reelfold.plans import audits
 from reelfold.plans.edits import edited_credits, film_versions, write_edited_tables
-from reelfold.plans.entity import Entity
 from reelfold.plans.genres import GENRES
 from reelfold.plans.movies import MOVIES, row_filtered_movies
 from reelfold.plans.persons import PERSONS, films_as_columns
@@ -35,27 +34,6 @@ DEFAULT_MARK = datetime(2024, 2, 1)
 DEFAULT_POLLS = (datetime(2024, 3, 3), datetime(2024, 3, 6))
 
 
-class _LoadedAndEdited:
-    """A sync after its first cycle, and the source tables after the edit feed."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, output: str | None, entities: Sequence[Entity]):
-        tables, folder = open_source(spark, data_dir), output or scratch_folder(spark)
-        names = sorted({name for entity in entities for name in entity.embedded_tables})
-        edit = partial(write_edited_tables, tables, tables["catalog_edits"], f"{folder}/edited", names)
-        self.sync = sync_in(spark, folder, entities)
-        _, self.edited = concurrently(spark, [partial(self.sync.run_cycle, tables), edit])
-        self._first_writes = {entity.name: self.sync.documents(entity).folder.version() for entity in entities}
-
-    def catch_up(self) -> _LoadedAndEdited:
-        self.sync.run_cycle(self.edited)
-        return self
-
-    def documents(self, entity: Entity) -> DataFrame:
-        """The stored documents; ``rewritten`` marks those written after the first cycle."""
-        rewritten = f"_version > {self._first_writes[entity.name]} AS rewritten"
-        return self.sync.documents(entity).read_versioned().selectExpr(*entity.schema.names, rewritten)
-
-
 class _HaltingSync(Sync):
     """A sync that dies once its documents are written, before its ledgers and marks are."""
 
@@ -65,25 +43,25 @@ class _HaltingSync(Sync):
 
 def movies_incremental_sync(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild only the movies whose own row, people or genres changed since the stored marks."""
-    return _LoadedAndEdited(spark, data_dir, output, [MOVIES]).catch_up().documents(MOVIES)
+    return BetweenPolls(spark, data_dir, output, [MOVIES]).poll().documents(MOVIES)
 
 
 def persons_incremental_sync(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the whole filmography of each person changed since the stored mark."""
-    return films_as_columns(_LoadedAndEdited(spark, data_dir, output, [PERSONS]).catch_up().documents(PERSONS))
+    return films_as_columns(BetweenPolls(spark, data_dir, output, [PERSONS]).poll().documents(PERSONS))
 
 
 def genres_incremental_sync(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the stored genres that changed since the stored mark."""
-    return _LoadedAndEdited(spark, data_dir, output, [GENRES]).catch_up().documents(GENRES)
+    return BetweenPolls(spark, data_dir, output, [GENRES]).poll().documents(GENRES)
 
 
 def catalog_sync_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A recovery drill: stop a cycle half-way, restart from stored state, and list what is then stored."""
-    run = _LoadedAndEdited(spark, data_dir, output, CATALOGUE)
+    run = BetweenPolls(spark, data_dir, output, CATALOGUE)
     with suppress(InterruptedError):
         _HaltingSync(spark, run.sync.target, run.sync.state, [PERSONS, GENRES]).run_cycle(run.edited)
-    run.catch_up()
+    run.poll()
 
     stored = union_all(
         run.documents(entity).selectExpr(f"'{entity.name}' AS entity", "id", f"{NAME_COLUMNS[entity.root]} AS label", "rewritten")
@@ -109,16 +87,16 @@ def catalog_poll_cycles(
 
 def movies_reconcile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare the polled movies with a full rebuild, repair them, and list what polling had missed."""
-    run = _LoadedAndEdited(spark, data_dir, output, [MOVIES])
+    run = BetweenPolls(spark, data_dir, output, [MOVIES])
     credits = edited_credits(run.edited["person_film_work"], run.edited["credit_edits"])
     truth = {name: run.edited[name] for name in (*NAME_COLUMNS, "genre_film_work")} | {"person_film_work": credits}
-    _, rebuilt = concurrently(spark, [run.catch_up, partial(MOVIES.documents, truth)])
+    _, rebuilt = concurrently(spark, [run.poll, partial(MOVIES.documents, truth)])
     return audits.reconcile(run.sync.documents(MOVIES), rebuilt)
 
 
 def stale_person_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The film titles and ratings inside person documents that polling has left out of date."""
-    run = _LoadedAndEdited(spark, data_dir, output, [PERSONS]).catch_up()
+    run = BetweenPolls(spark, data_dir, output, [PERSONS]).poll()
     return audits.stale_embedded_films(run.documents(PERSONS), run.edited["film_work"])
 
 
@@ -142,10 +120,10 @@ def film_version_history(spark: SparkSession, data_dir: str, output: str | None
 
 
 def extract_changed_rows(
-    spark: SparkSession, source: str, output: str | None = None, mark: datetime | None = DEFAULT_MARK
+    spark: SparkSession, data_dir: str, output: str | None = None, mark: datetime | None = DEFAULT_MARK
 ) -> DataFrame:
-    """Export each table's rows changed since the mark, oldest first. ``source`` is a folder or a JDBC URL."""
-    tables, folder = open_source(spark, source), output or scratch_folder(spark)
+    """Export each table's rows changed since the mark, oldest first. Without a mark, all dated rows."""
+    tables, folder = open_source(spark, data_dir), output or scratch_folder(spark)
 
     def export(name: str) -> DataFrame:
         rows = changed_since(tables[name], mark).withColumn("source_table", F.lit(name))

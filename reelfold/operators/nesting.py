@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from reelfold.schema import Leaf
+from reelfold.schema import Leaf, field_paths
 
 
 def distinct_objects(fields: Sequence[str], where: str = "true") -> Column:
@@ -43,17 +43,20 @@ def regroup_by_key(objects: str, key: str, fields: Mapping[str, str]) -> Column:
 
 
 def project_document(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """The declared fields in order, absent ones set to their default, then any columns named in ``keep``.
+    """The declared fields in their declared order and types, then any columns named in ``keep``.
 
-    Any other column is an error in the query: a strict schema never drops a field silently.
+    An absent field takes its default. An undeclared one, at any depth, is a mistake in the query: a strict
+    schema never drops a field silently.
     """
-    given = rows.columns
-    undeclared = [name for name in given if name not in schema.names and name not in keep]
+    given = rows.schema
+    undeclared = set(field_paths(StructType([field for field in given if field.name not in keep])))
+    undeclared -= set(field_paths(schema))
     if undeclared:
-        raise ValueError(f"The schema does not declare {', '.join(undeclared)}")
-    absent = [field for field in schema if field.name not in given]
+        raise ValueError(f"The schema does not declare {', '.join(sorted(undeclared))}")
+    absent = [field for field in schema if field.name not in given.names]
     defaults = {field.name: F.lit(field.metadata.get("default")).cast(field.dataType) for field in absent}
-    return rows.withColumns(defaults).select(*schema.names, *(name for name in keep if name in given))
+    layout = StructType([*schema, *(field for field in given if field.name in keep)])
+    return rows.withColumns(defaults).to(StructType.fromDDL(layout.simpleString()))
 
 
 def field_units(documents: DataFrame, fields: Sequence[Leaf]) -> DataFrame:

@@ -11,7 +11,7 @@ from reelfold.operators.merging import union_all
 from reelfold.plans.entity import Entity
 from reelfold.plans.sync import Sync
 from reelfold.sources.bulk import Receiver, bulk_actions, send_actions
-from reelfold.sources.store import StoredTable, store
+from reelfold.sources.store import StoredTable, literal_rows, store
 from reelfold.workspace import concurrently
 
 
@@ -41,5 +41,5 @@ def deliver_changes(sync: Sync, receiver: Receiver) -> DataFrame:
         return stored.where(f"_version > {sent.get(entity.name, 0)}").drop("_version")
 
     answers = deliver(sync, unsent, receiver)
-    cursors.replace(sync.spark.createDataFrame(list((sent | written).items()), cursors.schema))
+    cursors.replace(literal_rows(sync.spark, list((sent | written).items()), cursors.schema))
     return answers

@@ -14,7 +14,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfold.functions.values import instant
 from reelfold.operators.changes import newest_modified
 from reelfold.operators.ledgers import LEDGER_SCHEMA, distinct_entries, ledger_entries, unrecorded
 from reelfold.operators.links import Tables
@@ -24,7 +23,7 @@ from reelfold.plans.entity import Entity
 from reelfold.plans.genres import GENRES
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.persons import PERSONS
-from reelfold.sources.store import StoredTable
+from reelfold.sources.store import StoredTable, literal_rows
 from reelfold.workspace import concurrently, materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -50,6 +49,11 @@ def for_each_entity(
     return union_all(rows.selectExpr(f"'{entity.name}' AS entity", "*") for entity, rows in zip(entities, results))
 
 
+def document_table(spark: SparkSession, target: str, entity: Entity) -> StoredTable:
+    """The entity's loaded documents under a sync's target folder."""
+    return StoredTable(spark, f"{target}/{entity.name}", entity.schema, ["id"])
+
+
 class Sync:
     """Keeps one document table per entity under ``target``, and its own bookkeeping under ``state``."""
 
@@ -64,7 +68,7 @@ class Sync:
 
     def documents(self, entity: Entity) -> StoredTable:
         """The entity's loaded documents."""
-        return StoredTable(self.spark, f"{self.target}/{entity.name}", entity.schema, ["id"])
+        return document_table(self.spark, self.target, entity)
 
     def quarantine(self, entity: Entity) -> StoredTable:
         """The documents whose latest version was rejected or refused, as JSON, with the reasons."""
@@ -89,7 +93,8 @@ class Sync:
 
         with scratch_scope(self.spark):
             self._log_cycle(cycle, self.load(extract), new)
-        self._store_marks(cycle, new)
+        rows = [(name, table, mark, cycle) for (name, table), mark in new.items()]
+        self.marks.replace(literal_rows(self.spark, rows, self.marks.schema))
         logger.info("Cycle %d finished", cycle)
         return cycle
 
@@ -152,23 +157,16 @@ class Sync:
         newest = newest_modified(tables, {table for _, table in keys})
         return old | {key: max(filter(None, [old.get(key), newest.get(key[1])]), default=None) for key in keys}
 
-    def _store_marks(self, cycle: int, marks: EntityMarks) -> None:
-        rows = [F.struct(F.lit(name), F.lit(table), instant(mark), F.lit(cycle)) for (name, table), mark in marks.items()]
-        table = self.spark.range(1, numPartitions=1).select(F.inline(F.array(rows)))
-        self.marks.replace(table.toDF(*self.marks.schema.names))
-
     def _log_cycle(self, cycle: int, outcomes: DataFrame, marks: EntityMarks) -> None:
         validated = self.ledger.read().where("ledger = 'success'").selectExpr("entity", "'validated_ever' AS outcome")
+        validated = validated.where(F.col("entity").isin([entity.name for entity in self.entities]))
         stored = [
             self.documents(entity).read().select(F.lit(entity.name).alias("entity"), F.lit("stored").alias("outcome"))
             for entity in self.entities
         ]
         # One row per entity carries its mark, and gets it a line of zeros when there is nothing to count.
-        own_marks = [
-            F.struct(F.lit(entity.name).alias("entity"), instant(marks[entity.name, entity.root]).alias("mark"))
-            for entity in self.entities
-        ]
-        heads = self.spark.range(1, numPartitions=1).select(F.inline(F.array(own_marks)))
+        own_marks = [(entity.name, entity.root, marks[entity.name, entity.root], cycle) for entity in self.entities]
+        heads = literal_rows(self.spark, own_marks, self.marks.schema)
         counted = ("rejected", "refused", "loaded", "stored", "validated_ever")
         counts = (
             union_all([heads, outcomes, validated, *stored])

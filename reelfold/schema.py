@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, MapType, StringType, StructField, StructType
 
 
 def uuid(name: str = "id") -> StructField:
@@ -53,6 +53,16 @@ def grouped_objects(name: str, keys: Sequence[str], fields: Sequence[StructField
     return StructField(name, lists, False, {"keys": list(keys)})
 
 
+def field_paths(kind: DataType) -> Iterator[str]:
+    """The dotted names of all fields of a type, looking through lists and maps."""
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield field.name
+            yield from (f"{field.name}.{path}" for path in field_paths(field.dataType))
+    elif isinstance(kind, ArrayType | MapType):
+        yield from field_paths(kind.elementType if isinstance(kind, ArrayType) else kind.valueType)
+
+
 @dataclass(frozen=True)
 class Leaf:
     """An indexed field at any depth. ``container`` is the SQL for its list of objects, if it is nested."""

@@ -13,12 +13,19 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions import stemming
 from reelfold.functions.text import tokens
 
+# The short English stop list that search servers use by default. Spark's own is five times as long.
+ENGLISH_STOP_WORDS = (
+    "a an and are as at be but by for if in into is it no not of on or such that the their then there these they "
+    "this to was will with"
+).split()
+
 MAX_STOP_WORDS = 100_000
 _CACHED_TOKENS = 500_000
 
@@ -30,6 +37,11 @@ class Analyzer:
     stop_words: frozenset[str] = frozenset()
     stem: Callable[[str], str] = stemming.stem
 
+    @classmethod
+    def standard(cls) -> Analyzer:
+        """With the usual English and Russian stop words. Needs a running Spark session."""
+        return cls(frozenset([*ENGLISH_STOP_WORDS, *StopWordsRemover.loadDefaultStopWords("russian")]))
+
     @classmethod
     def from_table(cls, stop_words: DataFrame) -> Analyzer:
         """Take the stop list from the column ``word``. It is sent to every task, so its size is checked."""

@@ -19,8 +19,8 @@ from reelfold.operators.nesting import field_units
 from reelfold.operators.skew import spread
 from reelfold.schema import Leaf, keyword_leaves, text_leaves
 from reelfold.search.analysis import Analyzer
-from reelfold.sources.store import StoredTable
-from reelfold.workspace import concurrently, materialize
+from reelfold.sources.store import StoredTable, literal_rows
+from reelfold.workspace import concurrently, materialize, scratch_scope
 
 POSTING_KEY = ["field", "term", "id", "element_id"]
 
@@ -97,10 +97,23 @@ class StoredIndex:
         self.fields = StoredTable(
             spark, f"{folder}/fields", "field string, units bigint, total_length bigint, mean_length double, counted bigint"
         )
+        self._cursor = StoredTable(spark, f"{folder}/cursor", "version bigint")
 
     def read(self) -> TextIndex:
         return TextIndex(self.postings.read(), self.terms.read(), self.fields.read().drop("counted"), self.analyzer)
 
+    def refresh(self, documents: StoredTable) -> None:
+        """Catch up with a document table, analysing only the documents written since the last refresh."""
+        version, seen = documents.folder.version(), self._cursor.read().first()
+        changed = documents.keys_changed_since(seen.version) if seen else None
+        with scratch_scope(self.spark):
+            if changed is None:
+                self.rebuild(document_units(documents.read(), documents.schema))
+            else:
+                ids = materialize(changed)
+                self.update(ids, document_units(documents.read(keys=ids), documents.schema))
+        self._cursor.replace(literal_rows(self.spark, [(version,)], self._cursor.schema))
+
     def rebuild(self, units: DataFrame) -> None:
         """Index all units anew. Each file is sorted by term, which lets a lookup skip most of it."""
         index = TextIndex.build(units, self.analyzer)

@@ -49,7 +49,7 @@ def answer_requests(requests: DataFrame, documents: DataFrame, schema: StructTyp
     ``bucket``  for the aggregation called ``name``: ``key`` is a value and ``count`` its documents
     ``error``   the only row of a request that cannot be answered; ``key`` is the reason
     """
-    requests = materialize(_read_requests(requests))
+    requests = materialize(_read_requests(requests, schema))
     leaves = materialize(_read_leaves(requests, schema))
     faults = union_all([requests, leaves]).groupBy("request_id").agg(F.min("fault").alias("fault"))
     requests = materialize(requests.drop("fault", "query").join(faults, "request_id"))
@@ -69,7 +69,7 @@ def answer_requests(requests: DataFrame, documents: DataFrame, schema: StructTyp
     return answers.select("request_id", "section", "name", "rank", "key", "score", "count")
 
 
-def _read_requests(requests: DataFrame) -> DataFrame:
+def _read_requests(requests: DataFrame, schema: StructType) -> DataFrame:
     """Each request's ``query`` (still JSON), page (``skip``, ``size``), ``facets`` and any ``fault``."""
     terms = _member("entry.value", "terms")
     facet = f"""named_struct(
@@ -83,7 +83,7 @@ def _read_requests(requests: DataFrame) -> DataFrame:
         f"{_count('body', 'size', PAGE_SIZE)} AS size",
         f"transform(map_entries({_members(aggregations)}), entry -> {facet}) AS facets",
     )
-    sound_facets = f"forall(facets, f -> f.known AND f.field IS NOT NULL AND f.size BETWEEN 1 AND {MAX_RESULT_WINDOW})"
+    sound_facets = f"forall(facets, f -> f.known AND {_is_plain('f.field', schema)} AND f.size BETWEEN 1 AND {MAX_RESULT_WINDOW})"
     fault = f"""CASE
         WHEN json_object_keys(body) IS NULL THEN 'unreadable'
         WHEN NOT {_has_only("body", ["query", "from", "size", "aggs", "aggregations"])} THEN 'unsupported_option'
@@ -122,13 +122,12 @@ def _read_leaves(requests: DataFrame, schema: StructType) -> DataFrame:
         "path",
         "kind",
         "scoring AND leaf_scoring AS scoring",
-        f"if(named IS NULL, ifnull({listed}, {top_level}), array(named.key)) AS fields",
+        f"if(kind IN ('match', 'term'), array(named.key), ifnull({listed}, {top_level})) AS fields",
         f"if(bare, options, ifnull({_member('options', 'query')}, {_member('options', 'value')})) AS text",
         f"lower({_member('options', 'fuzziness')}) AS fuzziness",
         f"CASE kind {known} END AS known",
     )
-    unindexed = _strings(field.name for field in schema if "index" not in field.metadata)
-    plain_fields = f"forall(fields, name -> NOT name RLIKE '[*^]' AND NOT array_contains({unindexed}, name))"
+    plain_fields = f"forall(fields, name -> {_is_plain('name', schema)})"
     understood = f"known AND {plain_fields} AND ifnull(fuzziness, 'auto') = 'auto' AND (text IS NOT NULL OR kind = 'match_all')"
     return leaves.selectExpr("*", f"if({understood}, NULL, 'unsupported_query') AS fault")
 
@@ -190,6 +189,12 @@ def _required(query: str) -> str:
     return f"transform({required}, (item, number) -> struct(number, item.query, item.scoring))"
 
 
+def _is_plain(field: str, schema: StructType) -> str:
+    """SQL that rules out wildcards, boosts and the declared fields that hold no strings. Unknown fields pass."""
+    unindexed = _strings(declared.name for declared in schema if "index" not in declared.metadata)
+    return f"NOT ({field} RLIKE '[*^]' OR array_contains({unindexed}, {field}))"
+
+
 def _members(json_object: str) -> str:
     return f"from_json({json_object}, 'map<string,string>')"
 

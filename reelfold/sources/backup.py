@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
-from reelfold.sources.store import store
-from reelfold.sources.tables import CATALOGUE_TABLES, SCHEMAS
+from reelfold.sources.tables import CATALOGUE_TABLES, SCHEMAS, ParquetSource
 from reelfold.workspace import concurrently, materialize, scratch_scope
 
 # Spark's default format for timestamps in JSON stops at milliseconds.
@@ -25,12 +24,10 @@ def write_backup(tables: Tables, folder: str, names: Sequence[str] = CATALOGUE_T
     union_all(tables[name].select(record.alias("line")) for name, record in zip(names, records)).write.text(folder)
 
 
-def restore_backup(
-    spark: SparkSession, backup: str, folder: str, names: Sequence[str] = CATALOGUE_TABLES
-) -> dict[str, DataFrame]:
-    """Store the typed tables of a backup under ``folder`` and return them. The backup is parsed once.
+def restore_backup(spark: SparkSession, backup: str, folder: str, names: Sequence[str] = CATALOGUE_TABLES) -> Tables:
+    """Parse a backup once, write its typed tables as a new source ``folder``, and open that.
 
-    Lines that are malformed, mistyped or of an unknown table go to ``<folder>/unreadable`` as they are.
+    Lines that are malformed, mistyped or of an unknown table go to ``unreadable.parquet`` as they are.
     """
     schema = StructType().add("table", "string").add("damaged", "string")
     for name in names:
@@ -45,5 +42,5 @@ def restore_backup(
         )
         parts = {name: records.where(f"line IS NULL AND `table` = '{name}'").select(f"{name}.*") for name in names}
         parts["unreadable"] = records.where("line IS NOT NULL").select("line")
-        stored = concurrently(spark, [partial(store, rows, f"{folder}/{name}") for name, rows in parts.items()])
-    return dict(zip(names, stored))
+        concurrently(spark, [partial(rows.write.parquet, f"{folder}/{name}.parquet") for name, rows in parts.items()])
+    return ParquetSource(spark, folder)

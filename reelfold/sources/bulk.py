@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfold.sources.store import OutputFolder
+from reelfold.sources.store import MARK_SUCCESS, OutputFolder
 
 # Takes an index name and (id, JSON document) pairs, and answers each with None or a reason for refusing it.
 # It raises OSError when the store cannot be reached, and must be safe to call twice with the same documents.
@@ -29,8 +29,8 @@ def bulk_actions(documents: DataFrame, index: str) -> DataFrame:
 def export_actions(actions: DataFrame, folder: str) -> str:
     """Write one JSON line per action to a new subfolder, which supersedes earlier exports. Return its path."""
     path = OutputFolder(actions.sparkSession, folder).next_path()
-    envelope = "to_json(struct(_index, _id))"
-    actions.selectExpr(f"""concat(rtrim('}}', {envelope}), ',"_source":', _source, '}}')""").write.text(path)
+    lines = actions.selectExpr("""concat(rtrim('}', to_json(struct(_index, _id))), ',"_source":', _source, '}')""")
+    lines.write.options(**MARK_SUCCESS).text(path)
     return path
 
 

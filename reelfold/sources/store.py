@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import closing
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelfold.operators.merging import latest, union_all, upsert, with_keys
@@ -19,6 +21,12 @@ from reelfold.workspace import file_system
 # A table is rewritten whole after this many partial writes: once a day when it is written every two minutes.
 COMPACT_AFTER = 720
 
+# Every write into an output folder needs this option, because some clusters switch the marker off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+_DIGITS = 9
+_WRITE_NAME = "[0-9]" * _DIGITS + "-*"
+
 
 class OutputFolder:
     """A folder of writes named ``<number>-<kind>``. A write of kind ``full`` supersedes all earlier ones."""
@@ -29,17 +37,17 @@ class OutputFolder:
 
     def current(self) -> list[str]:
         """The paths of the last finished full write and of the finished writes after it."""
-        finished = [path.removesuffix("/_SUCCESS") for path in self._glob("[0-9]*-*/_SUCCESS")]
+        finished = [path.removesuffix("/_SUCCESS") for path in self._glob(f"{_WRITE_NAME}/_SUCCESS")]
         fulls = [place for place, path in enumerate(finished) if path.endswith("-full")]
         return finished[fulls[-1] :] if fulls else []
 
     def version(self) -> int:
         """The number of the last write that was begun, 0 if there is none."""
-        return max((int(path.rsplit("/", 1)[1].split("-")[0]) for path in self._glob("[0-9]*-*")), default=0)
+        return max(map(_number, self._glob(_WRITE_NAME)), default=0)
 
     def next_path(self, kind: str = "full") -> str:
         """Where the next write goes."""
-        return f"{self.path}/{self.version() + 1:09d}-{kind}"
+        return f"{self.path}/{self.version() + 1:0{_DIGITS}d}-{kind}"
 
     def _glob(self, pattern: str) -> list[str]:
         files, location = file_system(self.spark, f"{self.path}/{pattern}")
@@ -94,6 +102,11 @@ class StoredTable:
             changes = latest(changes, self.key, ["_version"])
         return upsert(self._scan(writes[:1], keys), changes, self.key, "_removed").drop("_removed")
 
+    def keys_changed_since(self, version: int) -> DataFrame | None:
+        """The distinct keys written or removed after a version; None if the table was written whole since."""
+        newer = [path for path in self.folder.current() if _number(path) > version]
+        return None if newer and newer[0].endswith("-full") else self._scan(newer).select(self.key).distinct()
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(self._stamp(rows), "full")
@@ -127,7 +140,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         typed = [f"cast(`{name}` AS {type_name}) AS `{name}`" for name, type_name in self._types.items()]
-        rows.selectExpr(*typed).write.parquet(self.folder.next_path(kind))
+        rows.selectExpr(*typed).write.options(**MARK_SUCCESS).parquet(self.folder.next_path(kind))
 
     def _scan(self, paths: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         schema = ", ".join(f"`{name}` {type_name}" for name, type_name in self._types.items())
@@ -150,3 +163,13 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     if not writes:
         raise FileNotFoundError(f"Nothing is stored at {path}")
     return spark.read.parquet(*writes).drop("_version", "_removed")
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A handful of bookkeeping rows as one partition. Passed as Arrow, they need no Python worker."""
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
+def _number(write: str) -> int:
+    return int(write.rpartition("/")[2].partition("-")[0])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelfold.functions.sql_text import let
+
 MAX_EDITS = 2
 
 
@@ -19,24 +21,22 @@ def edit_distance(left: str, right: str) -> Column:
     Spark's ``levenshtein`` counts a swap as two edits. Within two edits a swap can stand only at the first
     or the last place where the words differ, so the distance is the least over undoing either or both.
     """
-    differ = "array_position(zip_with(split({0}, ''), split({1}, ''), (x, y) -> x <=> y), false)"
-    swapped = "(length({0}) > {2} AND substr({0}, {2}, 2) = reverse(substr({1}, {2}, 2)))"
-
-    def swap_cut(one: str, other: str) -> str:
-        """How many characters reach to the end of a swap at the first difference; null if there is none."""
-        cut = f"if(place > 0 AND {swapped.format(one, other, 'place')}, place + 1, NULL)"
-        return f"transform(array(int({differ.format(one, other)})), place -> {cut})[0]"
-
-    def rest(front: str, back: str) -> str:
-        one, other = (f"substr({word}, {front} + 1, length({word}) - {front} - {back})" for word in (left, right))
-        return f"nullif(levenshtein({one}, {other}, 1), -1)"
-
-    cuts = f"named_struct('front', {swap_cut(left, right)}, 'back', {swap_cut(f'reverse({left})', f'reverse({right})')})"
-    apart = f"cut.front + cut.back <= least(length({left}), length({right}))"
-    with_swaps = (
-        f"least(1 + {rest('cut.front', '0')}, 1 + {rest('0', 'cut.back')}, "
-        f"if({apart}, 2 + {rest('cut.front', 'cut.back')}, NULL))"
-    )
-    refined = f"least(plain, transform(array({cuts}), cut -> {with_swaps})[0])"
-    distance = f"transform(array(levenshtein({left}, {right}, {2 * MAX_EDITS})), plain -> if(plain < 2, plain, {refined}))"
-    return F.expr(f"get(filter({distance}, edits -> edits BETWEEN 0 AND {MAX_EDITS}), 0)")
+
+    def between(front: str, back: str) -> str:
+        """The plain distance, if at most one, with ``front`` and ``back`` characters cut from both words."""
+        middles = (f"substr({word}, {front} + 1, length({word}) - {front} - {back})" for word in (left, right))
+        return f"nullif(levenshtein({', '.join(middles)}, 1), -1)"
+
+    apart = f"front + back <= least(length({left}), length({right}))"
+    one_swap = f"1 + least({between('front', '0')}, {between('0', 'back')})"
+    best = f"least(plain, {one_swap}, if({apart}, 2 + {between('front', 'back')}, NULL))"
+    best = let("front", _swap_end(left, right), let("back", _swap_end(f"reverse({left})", f"reverse({right})"), best))
+    distance = let("plain", f"levenshtein({left}, {right}, {2 * MAX_EDITS})", f"if(plain < 2, plain, {best})")
+    return F.expr(let("edits", distance, f"if(edits BETWEEN 0 AND {MAX_EDITS}, edits, NULL)"))
+
+
+def _swap_end(one: str, other: str) -> str:
+    """SQL for the place at which a swap at the words' first difference ends; null if that is no swap."""
+    differ = f"int(array_position(zip_with(split({one}, ''), split({other}, ''), (x, y) -> x <=> y), false))"
+    swapped = f"length({one}) > place AND substr({one}, place, 2) = reverse(substr({other}, place, 2))"
+    return let("place", differ, f"if({swapped}, place + 1, NULL)")

@@ -47,8 +47,8 @@ def whole_texts(tables: Tables) -> DataFrame:
     return tables["film_work"].selectExpr("id", "concat_ws(' ', title, description) AS text")
 
 
-def indexed(tables: Tables, entity: Entity, fields: Sequence[str] | None = None) -> tuple[DataFrame, TextIndex]:
-    """An entity's loadable documents, and an index of the given text fields (by default, of all)."""
+def indexed(tables: Tables, entity: Entity, fields: Sequence[str]) -> tuple[DataFrame, TextIndex]:
+    """An entity's loadable documents, and an index of the given text fields."""
     documents = entity.documents(tables)
     return documents, TextIndex.build(document_units(documents, entity.schema, fields), analyzer_of(tables))
 

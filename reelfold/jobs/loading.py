@@ -15,12 +15,12 @@ from reelfold.plans.delivery import deliver, deliver_changes
 from reelfold.plans.entity import Entity
 from reelfold.plans.genres import GENRE_PROFILES, GENRES
 from reelfold.plans.movies import MOVIES
-from reelfold.plans.persons import PERSONS, films_as_columns, person_documents
+from reelfold.plans.persons import PERSONS, films_as_columns
 from reelfold.plans.sync import CATALOGUE
 from reelfold.sources.bulk import Receiver, bulk_actions, export_actions, read_export
 from reelfold.sources.receivers import FolderReceiver
 from reelfold.sources.tables import NAME_COLUMNS, open_source
-from reelfold.workspace import concurrently, scratch_folder
+from reelfold.workspace import concurrently, materialize, scratch_folder
 
 
 def movies_full_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,9 +71,13 @@ def bulk_load_outcomes(
     It is the receiver that enforces the strict schema here, so people with undeclared roles are sent too.
     """
     tables, folder = open_source(spark, data_dir), output or scratch_folder(spark)
-    entities = (MOVIES, replace(PERSONS, query=partial(person_documents, fold_refused=True)), GENRES)
+    entities = [replace(entity, folds=("loaded", "refused")) for entity in CATALOGUE]
     receiver = receiver or FolderReceiver(f"{folder}/received", {entity.name: entity.schema for entity in entities})
-    return deliver(sync_in(spark, folder, entities), lambda entity: entity.valid_documents(tables), receiver)
+
+    def valid_documents(entity: Entity) -> DataFrame:
+        return materialize(entity.extract(tables)).where("outcome != 'rejected'").select(entity.schema.names)
+
+    return deliver(sync_in(spark, folder, entities), valid_documents, receiver)
 
 
 def bulk_load_changes(

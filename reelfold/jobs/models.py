@@ -47,10 +47,9 @@ def predict_missing_ratings(
     tables, folder = open_source(spark, data_dir), output or scratch_folder(spark)
     usable = F.col("rating").between(ratings.LOWEST, ratings.HIGHEST).eqNullSafe(True)
     trains = usable & (F.col("modified") < instant(cutoff)).eqNullSafe(True)
-    films, traits = tables["film_work"], materialize(ratings.film_traits(tables))
 
-    ratings.train(films.where(trains).select("id", "rating"), traits, folder)
-    predictions = materialize(ratings.predict(films.where(~trains).select("id", "rating"), traits, folder))
+    ratings.train(tables["film_work"].where(trains), tables, folder)
+    predictions = materialize(ratings.predict(tables["film_work"].where(~trains), tables, folder))
     report(ratings.errors(predictions), folder)
     return predictions.select("id", "predicted_rating", (~usable).alias("needs_rating"))
 

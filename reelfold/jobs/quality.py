@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfold.jobs.common import full_load, sync_in
-from reelfold.operators.ledgers import ledger_entries
+from reelfold.operators.ledgers import load_error_entries, reject_entries, success_entries
+from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
 from reelfold.operators.validation import Rule, apply_rules
 from reelfold.plans import audits
 from reelfold.plans.edits import edited_tables, winning_edits
-from reelfold.plans.entity import Entity
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.persons import PERSONS, explain_unloaded_people
 from reelfold.plans.sync import CATALOGUE, for_each_entity
@@ -53,7 +53,7 @@ def custom_film_rules(
 
 def movie_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the invalid movies, and list each error with the path of its field or nested element."""
-    rejected = MOVIES.extract(open_source(spark, data_dir)).where("outcome = 'rejected'")
+    rejected = MOVIES.rejects(open_source(spark, data_dir))
     return store(rejected, output or scratch_folder(spark)).selectExpr("id", "inline(errors)")
 
 
@@ -87,17 +87,23 @@ def index_acceptance_report(spark: SparkSession, data_dir: str, output: str | No
 
 def merge_success_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add a run's validated ids to the ledger of every id that ever passed validation."""
-    return _merge_ledger(spark, data_dir, output, "success", CATALOGUE).drop("error")
+    tables = open_source(spark, data_dir)
+    entries = success_entries(for_each_entity(spark, lambda entity: entity.outcomes(tables)))
+    return _merge_ledger(tables, "success", entries, output).drop("error")
 
 
 def merge_reject_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add a run's validation errors to the reject ledger, in which the first error of an id is kept."""
-    return _merge_ledger(spark, data_dir, output, "reject", CATALOGUE)
+    tables = open_source(spark, data_dir)
+    entries = reject_entries(for_each_entity(spark, lambda entity: entity.rejects(tables).select("id", "outcome", "errors")))
+    return _merge_ledger(tables, "reject", entries, output)
 
 
 def merge_load_error_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the people whom the strict schema refuses to the lasting set of load errors."""
-    return _merge_ledger(spark, data_dir, output, "load_error", [PERSONS])
+    tables = open_source(spark, data_dir)
+    entries = load_error_entries(PERSONS.outcomes(tables).withColumn("entity", F.lit(PERSONS.name)))
+    return _merge_ledger(tables, "load_error", entries, output)
 
 
 def retry_rejected_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -113,17 +119,10 @@ def retry_rejected_documents(spark: SparkSession, data_dir: str, output: str | N
     return retried.selectExpr("entity", "id", "ifnull(outcome, 'gone') AS outcome", "label")
 
 
-def _merge_ledger(spark: SparkSession, data_dir: str, output: str | None, ledger: str, entities: Sequence[Entity]) -> DataFrame:
-    """Merge a full extract's entries into one ledger left by earlier syncs; ``is_new`` marks what it added."""
-    tables, sync = open_source(spark, data_dir), sync_in(spark, output, entities)
-    in_ledger = F.col("ledger") == ledger
-    _, outcomes = concurrently(
-        spark,
-        [
-            partial(sync.adopt_ledgers, tables["sync_ledger"].where(in_ledger)),
-            partial(for_each_entity, spark, lambda entity: materialize(entity.extract(tables).select("id", "outcome", "errors")), entities),
-        ],
-    )
-    earlier = sync.ledger.folder.version()
-    sync.record(ledger_entries(outcomes).where(in_ledger))
-    return sync.ledger.read_versioned().where(in_ledger).selectExpr("entity", "id", "error", f"_version > {earlier} AS is_new")
+def _merge_ledger(tables: Tables, ledger: str, entries: DataFrame, output: str | None) -> DataFrame:
+    """Merge entries into one of the ledgers left by earlier syncs; ``is_new`` marks what that added."""
+    sync, in_ledger = sync_in(entries.sparkSession, output), F.col("ledger") == ledger
+    sync.adopt_ledgers(tables["sync_ledger"].where(in_ledger))
+    is_new = f"_version > {sync.ledger.folder.version()} AS is_new"
+    sync.record(materialize(entries))
+    return sync.ledger.read_versioned().where(in_ledger).selectExpr("entity", "id", "error", is_new)

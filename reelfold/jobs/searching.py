@@ -16,7 +16,7 @@ from reelfold.plans.movies import MOVIES, ROLES
 from reelfold.plans.persons import PERSONS
 from reelfold.schema import keyword_leaves, text_leaves
 from reelfold.search import browsing, log_analysis
-from reelfold.search.index import exact_values, keyword_units
+from reelfold.search.index import TextIndex, document_units, exact_values, keyword_units
 from reelfold.search.matching import (
     best_field,
     bool_must,
@@ -42,7 +42,8 @@ FACET_SIZE = 100
 
 def replay_requests(tables: Tables, requests: DataFrame, entity: Entity = MOVIES) -> DataFrame:
     """Index an entity's documents and answer ``requests`` (request_id, body) written as a search server's JSON."""
-    documents, index = indexed(tables, entity)
+    documents = materialize(entity.documents(tables))
+    index = TextIndex.build(document_units(documents, entity.schema), analyzer_of(tables))
     return answer_requests(requests, documents, entity.schema, index)
 
 
@@ -134,7 +135,10 @@ def search_result_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the whole movies whose id or title is exactly the text of a saved search."""
     tables = open_source(spark, data_dir)
-    return lookup_exact(MOVIES.documents(tables), MOVIES.schema, ["id", "title.raw"], _texts(tables))
+    keywords = keyword_units(MOVIES.documents(tables), MOVIES.schema, ["id", "title.raw"])
+    found = materialize(lookup_exact(keywords, _texts(tables)))
+    movies = MOVIES.rebuild(tables, found.select("id").distinct())
+    return skew_join(found, movies, "id").select("query_id", "field", *MOVIES.schema.names)
 
 
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ on from their stored state, as the service does between two polls.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import datetime
@@ -28,7 +29,7 @@ from reelfold.plans.persons import PERSONS, films_as_columns
 from reelfold.plans.sync import CATALOGUE, Sync
 from reelfold.sources.store import store
 from reelfold.sources.tables import NAME_COLUMNS, open_source
-from reelfold.workspace import concurrently, scratch_folder
+from reelfold.workspace import concurrently, materialize, scratch_folder
 
 DEFAULT_MARK = datetime(2024, 2, 1)
 DEFAULT_POLLS = (datetime(2024, 3, 3), datetime(2024, 3, 6))
@@ -89,8 +90,8 @@ def movies_reconcile(spark: SparkSession, data_dir: str, output: str | None = No
     """Compare the polled movies with a full rebuild, repair them, and list what polling had missed."""
     run = BetweenPolls(spark, data_dir, output, [MOVIES])
     credits = edited_credits(run.edited["person_film_work"], run.edited["credit_edits"])
-    truth = {name: run.edited[name] for name in (*NAME_COLUMNS, "genre_film_work")} | {"person_film_work": credits}
-    _, rebuilt = concurrently(spark, [run.poll, partial(MOVIES.documents, truth)])
+    truth = ChainMap({"person_film_work": credits}, run.edited)
+    _, rebuilt = concurrently(spark, [run.poll, lambda: materialize(MOVIES.documents(truth))])
     return audits.reconcile(run.sync.documents(MOVIES), rebuilt)
 
 

@@ -11,13 +11,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelfold.functions.text import tokens
 from reelfold.learning.common import fit_linear, linear_score
 from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
 from reelfold.operators.skew import skew_join, spread
 from reelfold.plans.movies import HAS_KNOWN_ROLE, ROLES
-from reelfold.search.analysis import Analyzer
 from reelfold.sources.store import load, store
+from reelfold.workspace import materialize
 
 KINDS = ("genre", *ROLES, "word")
 LOWEST, HIGHEST = 0.0, 10.0
@@ -26,37 +27,29 @@ LOWEST, HIGHEST = 0.0, 10.0
 SHRINKAGE = 3
 
 
-def film_traits(tables: Tables) -> DataFrame:
-    """The distinct ``id, kind, trait`` of every film."""
-    texts = spread(tables["film_work"].selectExpr("id", "concat_ws(' ', title, description) AS text"))
-    linked = [
-        tables["genre_film_work"].selectExpr("film_work_id AS id", "'genre' AS kind", "genre_id AS trait"),
-        tables["person_film_work"].where(HAS_KNOWN_ROLE).selectExpr("film_work_id AS id", "role AS kind", "person_id AS trait"),
-    ]
-    words = Analyzer().explode_terms(texts, "text").selectExpr("id", "'word' AS kind", "term AS trait")
-    return union_all(linked).dropna().distinct().unionByName(words)
-
-
-def train(ratings: DataFrame, traits: DataFrame, folder: str) -> None:
-    """Learn from ``ratings`` (id, rating) alone, and store the model under ``folder``."""
-    overall = store(ratings.selectExpr(f"ifnull(avg(rating), {(LOWEST + HIGHEST) / 2}D) AS mean"), f"{folder}/mean")
-    labels = ratings.select("id", (F.col("rating") - overall.first().mean).alias("label"))
-    seen = skew_join(traits, labels, "id")
-    effects = store(seen.groupBy("kind", "trait").agg(F.expr("sum(label) AS total"), F.expr("count(*) AS films")), f"{folder}/effects")
+def train(films: DataFrame, tables: Tables, folder: str) -> None:
+    """Learn from the ratings of ``films`` alone, and store the model under ``folder``."""
+    overall = store(films.selectExpr(f"ifnull(avg(rating), {(LOWEST + HIGHEST) / 2}D) AS mean"), f"{folder}/mean")
+    films = films.withColumn("label", F.col("rating") - overall.first().mean)
+    traits = materialize(_traits(films, tables).select("id", "kind", "trait", "label"))
+    effects = traits.groupBy("trait").agg(F.expr("sum(label) AS total"), F.expr("count(*) AS films"))
+    effects = store(effects, f"{folder}/effects")
 
     # A training film's own rating is left out of the effects it is judged by, as it will be for a new film.
-    held_out = skew_join(seen, effects, ["kind", "trait"]).selectExpr("id", "kind", "total - label AS total", "films - 1 AS films")
-    examples = store(_features(labels, held_out), f"{folder}/examples")
+    shared = skew_join(traits, effects.where("films > 1"), "trait")
+    held_out = shared.selectExpr("id", "kind", "total - label AS total", "films - 1 AS films")
+    examples = materialize(_features(films.select("id", "label"), held_out))
     fit_linear(LinearRegression(regParam=0.01), examples, KINDS, f"{folder}/weights")
 
 
-def predict(films: DataFrame, traits: DataFrame, folder: str) -> DataFrame:
-    """Add ``predicted_rating`` from the stored model, and ``baseline``, the mean of its training films."""
+def predict(films: DataFrame, tables: Tables, folder: str) -> DataFrame:
+    """``id, rating``, the stored model's ``predicted_rating``, and as ``baseline`` its training films' mean."""
     spark = films.sparkSession
+    effects = skew_join(_traits(films, tables), load(spark, f"{folder}/effects"), "trait")
     baseline = F.lit(load(spark, f"{folder}/mean").first().mean)
-    features = _features(films, skew_join(skew_join(traits, films, "id", "left_semi"), load(spark, f"{folder}/effects"), ["kind", "trait"]))
-    predicted = F.least(F.greatest(baseline + linear_score(spark, f"{folder}/weights"), F.lit(LOWEST)), F.lit(HIGHEST))
-    return features.select(*films.columns, predicted.alias("predicted_rating"), baseline.alias("baseline"))
+    predicted = baseline + linear_score(spark, f"{folder}/weights")
+    in_range = F.least(F.greatest(predicted, F.lit(LOWEST)), F.lit(HIGHEST)).alias("predicted_rating")
+    return _features(films, effects).select("id", "rating", in_range, baseline.alias("baseline"))
 
 
 def errors(predictions: DataFrame) -> DataFrame:
@@ -68,6 +61,19 @@ def errors(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _traits(films: DataFrame, tables: Tables) -> DataFrame:
+    """Repeat each film for each of its distinct traits, given by their ``kind`` and a hash, ``trait``."""
+    credits = tables["person_film_work"].where(HAS_KNOWN_ROLE)
+    links = [
+        tables["genre_film_work"].selectExpr("film_work_id AS id", "'genre' AS kind", "genre_id AS value"),
+        credits.selectExpr("film_work_id AS id", "role AS kind", "person_id AS value"),
+    ]
+    linked = skew_join(union_all(links).dropna().distinct(), films, "id")
+    words = F.explode(F.array_distinct(tokens(F.concat_ws(" ", "title", "description"))))
+    worded = spread(films).select("*", F.lit("word").alias("kind"), words.alias("value"))
+    return union_all([linked, worded]).withColumn("trait", F.xxhash64("kind", "value"))
+
+
 def _features(films: DataFrame, effects: DataFrame) -> DataFrame:
     means = [F.expr(f"avg(total / (films + {SHRINKAGE})) FILTER (WHERE kind = '{kind}') AS {kind}") for kind in KINDS]
-    return films.join(effects.where("films > 0").groupBy("id").agg(*means), "id", "left").fillna(0.0, list(KINDS))
+    return films.join(effects.groupBy("id").agg(*means), "id", "left").fillna(0.0, list(KINDS))

@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from reelfold.functions.sql_text import let, quote, string_array
 from reelfold.operators.validation import NO_ERRORS, NO_PATHS, error_sql
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -50,8 +51,8 @@ def coerce_json(body: str, schema: StructType) -> Column:
     # imitate, is reached only if the body is exactly one value.
     values = f"""from_json(concat('[', {marked}, ',{{"end":0}}]'), 'array<map<string,string>>', {_STRICT_JSON})"""
     whole = "size(parsed) = 2 AND get(parsed, 0) IS NOT NULL AND array_contains(map_keys(get(parsed, 1)), 'end')"
-    unreadable = _result("NULL", error_sql("'body'", "'unreadable'"))
-    return F.expr(_let("parsed", values, f"if({whole}, {_object('parsed[0]', schema, [])}, {unreadable})"))
+    unreadable = _result("NULL", error_sql(quote("body"), "unreadable"))
+    return F.expr(let("parsed", values, f"if({whole}, {_object('parsed[0]', schema, [])}, {unreadable})"))
 
 
 def _convert(raw: str, kind: DataType, optional: bool, metadata: Mapping[str, object], steps: list[str]) -> str:
@@ -64,10 +65,10 @@ def _convert(raw: str, kind: DataType, optional: bool, metadata: Mapping[str, ob
     else:
         accepted, conversion = _SCALARS[metadata.get("format", kind.simpleString())]
         scalar = f"if(raw RLIKE r'{accepted}', {conversion}, NULL)"
-        converted = _let("scalar", scalar, f"if(scalar IS NULL, NULL, {_result('scalar')})")
-    missing = _result("NULL", NO_ERRORS if optional else error_sql(_path(steps), "'missing'"))
-    invalid = _result("NULL", error_sql(_path(steps), "'invalid'"))
-    return _let("raw", raw, f"if(raw IS NULL, {missing}, coalesce({converted}, {invalid}))")
+        converted = let("scalar", scalar, f"if(scalar IS NULL, NULL, {_result('scalar')})")
+    missing = _result("NULL", NO_ERRORS if optional else error_sql(_path(steps), "missing"))
+    invalid = _result("NULL", error_sql(_path(steps), "invalid"))
+    return let("raw", raw, f"if(raw IS NULL, {missing}, coalesce({converted}, {invalid}))")
 
 
 def _object(fields: str, schema: StructType, steps: list[str]) -> str:
@@ -77,28 +78,23 @@ def _object(fields: str, schema: StructType, steps: list[str]) -> str:
         given = f"filter(entries, entry -> entry.key = '={field.name}').value"
         if "default" in field.metadata:
             given = f"concat(array({_raw_literal(field.metadata['default'])}), {given})"
-        raw, path = f"try_element_at({given}, -1)", [*steps, f"'{field.name}'"]
+        raw, path = f"try_element_at({given}, -1)", [*steps, quote(field.name)]
         conversions.append(f"'{field.name}', {_convert(raw, field.dataType, field.nullable, field.metadata, path)}")
 
-    declared = ", ".join(f"'={name}'" for name in schema.names)
-    extra = f"transform(array_except(entries.key, array({declared})), key -> {_path([*steps, 'substr(key, 2)'])})"
+    declared = string_array(f"={name}" for name in schema.names)
+    extra = f"transform(array_except(entries.key, {declared}), key -> {_path([*steps, 'substr(key, 2)'])})"
     values = ", ".join(f"'{name}', parts.`{name}`.value" for name in schema.names)
     errors = ", ".join(f"parts.`{name}`.errors" for name in schema.names)
     undeclared = ", ".join([extra, *(f"parts.`{name}`.undeclared" for name in schema.names)])
     assembled = _result(f"named_struct({values})", f"concat({errors})", f"concat({undeclared})")
-    return _let("entries", f"map_entries({fields})", _let("parts", f"named_struct({', '.join(conversions)})", assembled))
+    return let("entries", f"map_entries({fields})", let("parts", f"named_struct({', '.join(conversions)})", assembled))
 
 
 def _array(kind: ArrayType, metadata: Mapping[str, object], steps: list[str]) -> str:
     index = f"index{len(steps)}"
     each = _convert("item", kind.elementType, kind.containsNull, metadata, [*steps, f"string({index})"])
     parts = f"transform(from_json(raw, 'array<string>', {_STRICT_JSON}), (item, {index}) -> {each})"
-    return _let("parts", parts, _result("parts.value", "flatten(parts.errors)", "flatten(parts.undeclared)"))
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """SQL that computes ``value`` once and lets ``body`` refer to it by ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return let("parts", parts, _result("parts.value", "flatten(parts.errors)", "flatten(parts.undeclared)"))
 
 
 def _result(value: str, errors: str = NO_ERRORS, undeclared: str = NO_PATHS) -> str:
@@ -110,4 +106,4 @@ def _path(steps: list[str]) -> str:
 
 
 def _raw_literal(value: object) -> str:
-    return repr(f"={value}" if isinstance(value, str) else json.dumps(value))
+    return quote(f"={value}" if isinstance(value, str) else json.dumps(value))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions.distance import MAX_EDITS, edit_distance
-from reelfold.operators.skew import skew_join
+from reelfold.operators.merging import union_all
+from reelfold.operators.skew import before_fan_out, skew_join
 
-# Up to this length a word is looked up by its deletions, of which there are about length² / 2.
+# Up to this length a word is looked up by its deletions, of which there are about half its length squared.
 SHORT_WORD = 24
 
 
@@ -22,40 +23,52 @@ def near_matches(words: DataFrame, vocabulary: DataFrame, max_edits: int = MAX_E
     * A long word is cut into k + 1 pieces with a character between them, so that k edits, swaps included,
       leave one piece whole and at most k places from where it was.
     """
-    probes = words.selectExpr(
-        "word",
-        "allowed",
-        f"""explode(if(length(word) <= {SHORT_WORD}, {_deletion_keys("word", "allowed")},
-            {_piece_keys("word", "length(word)", "0", max_edits)})) AS key""",
+    words = before_fan_out(words.select("word", "allowed"), "word")
+    long_words = words.where(f"length(word) > {SHORT_WORD}").selectExpr("*", "length(word) AS size", "0 AS shift")
+    probes = [
+        _deletion_keys(words.where(f"length(word) <= {SHORT_WORD}"), "word", "allowed"),
+        _piece_keys(long_words, "word", max_edits),
+    ]
+
+    vocabulary = before_fan_out(vocabulary.select("match"), "match")
+    alignments = (
+        vocabulary.where(f"length(match) > {SHORT_WORD - max_edits}")
+        .selectExpr("match", f"explode(sequence(length(match) - {max_edits}, length(match) + {max_edits})) AS size")
+        .selectExpr("*", f"explode(sequence(-{max_edits}, {max_edits})) AS shift", "0 AS deleted")
     )
-    shifts = f"sequence(-{max_edits}, {max_edits})"
-    long_sizes = f"filter(transform({shifts}, gap -> length(match) + gap), size -> size > {SHORT_WORD})"
-    shifted_pieces = f"flatten(transform({shifts}, shift -> {_piece_keys('match', 'size', 'shift', max_edits)}))"
-    entries = vocabulary.selectExpr(
-        "match",
-        f"""explode(concat(
-            if(length(match) <= {SHORT_WORD + max_edits}, {_deletion_keys("match", str(max_edits))}, array()),
-            array_distinct(flatten(transform({long_sizes}, size -> {shifted_pieces}))))) AS key""",
+    entries = [
+        _deletion_keys(vocabulary.where(f"length(match) <= {SHORT_WORD + max_edits}"), "match", str(max_edits)),
+        _piece_keys(alignments, "match", max_edits),
+    ]
+
+    candidates = (
+        skew_join(union_all(entries), union_all(probes).select("word", "allowed", "key"), "key")
+        .where("greatest(deleted, abs(length(word) - length(match))) <= allowed")
+        .select("word", "match", "allowed")
+        .distinct()
     )
-    candidates = skew_join(entries, probes, "key").where("abs(length(word) - length(match)) <= allowed")
     # A generator pins the distance: as a plain column, the filter would pull it back ahead of the distinct.
-    measured = candidates.drop("key").distinct().select("*", F.explode(F.array(edit_distance("word", "match"))).alias("edits"))
-    return measured.where("edits <= allowed").select("word", "match", "edits")
-
-
-def _deletion_keys(word: str, deletions: str) -> str:
-    """SQL for the hashes of the word with up to ``deletions`` (at most two) of its characters deleted."""
-    one = f"concat(left({word}, first - 1), substr({word}, first + 1))"
-    two = f"concat(left({word}, first - 1), substr({word}, first + 1, second - first - 1), substr({word}, second + 1))"
-    ones = f"transform(sequence(1, length({word})), first -> xxhash64({one}))"
-    twos = f"transform(sequence(2, length({word})), second -> transform(sequence(1, second - 1), first -> xxhash64({two})))"
-    return f"""array_distinct(concat(array(xxhash64({word})),
-        if({deletions} >= 1 AND length({word}) >= 1, {ones}, array()),
-        if({deletions} >= 2 AND length({word}) >= 2, flatten({twos}), array())))"""
-
-
-def _piece_keys(text: str, size: str, shift: str, max_edits: int) -> str:
-    """SQL for the hashes of what ``text`` holds ``shift`` places from each piece of a word of length ``size``."""
-    stride = f"int({size} DIV {max_edits + 1})"
-    piece = f"substr({text}, greatest(piece * {stride} + 1 + {shift}, 1), {stride} - 1)"
-    return f"transform(sequence(0, {max_edits}), piece -> xxhash64({size}, piece, {piece}))"
+    measured = candidates.select("*", F.explode(F.array(edit_distance("word", "match"))).alias("edits"))
+    return measured.where("edits <= allowed").drop("allowed")
+
+
+def _deletion_keys(rows: DataFrame, text: str, most: str) -> DataFrame:
+    """One row per way to delete up to ``most`` characters, with the number ``deleted`` and a hash of the rest.
+
+    The deleted places are ``first`` and a later ``second``; a place past the end of the text deletes nothing.
+    """
+    end = f"length({text}) + 1"
+    kept = f"left({text}, first - 1), substr({text}, first + 1, second - first - 1), substr({text}, second + 1)"
+    return (
+        rows.selectExpr("*", f"explode(sequence(if({most} >= 1, 1, {end}), {end})) AS first")
+        .selectExpr("*", f"explode(sequence(if({most} >= 2, least(first + 1, {end}), {end}), {end})) AS second")
+        .selectExpr("*", f"int(first < {end}) + int(second < {end}) AS deleted", f"xxhash64(concat({kept})) AS key")
+    )
+
+
+def _piece_keys(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
+    """One row per piece of a word of length ``size``, with a hash of what ``text`` holds ``shift`` places from it."""
+    stride = f"int(size DIV {max_edits + 1})"
+    held = f"substr({text}, greatest(piece * {stride} + 1 + shift, 1), {stride} - 1)"
+    pieces = rows.selectExpr("*", f"explode(sequence(0, {max_edits})) AS piece")
+    return pieces.selectExpr("*", f"xxhash64(size, piece, {held}) AS key")

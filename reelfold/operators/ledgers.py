@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelfold.operators.merging import union_all
+
 LEDGER_SCHEMA = "ledger string, entity string, id string, error string"
 STRICT_MAPPING = "strict_mapping"
 
@@ -20,14 +22,27 @@ _REASON = "if(ledger = 'load_error', ifnull(error, ''), '') AS _reason"
 _KEY = ["ledger", "entity", "id", "_reason"]
 
 
+def success_entries(outcomes: DataFrame) -> DataFrame:
+    """From ``entity, id, outcome``. Validation is recorded before loading, so refused documents count too."""
+    validated = outcomes.where("outcome != 'rejected'")
+    return validated.selectExpr("'success' AS ledger", "entity", "id", "string(NULL) AS error")
+
+
+def reject_entries(outcomes: DataFrame) -> DataFrame:
+    """From ``entity, id, outcome, errors``. The error is the distinct failing paths, in order."""
+    error = "array_join(sort_array(array_distinct(errors.path)), ',') AS error"
+    return outcomes.where("outcome = 'rejected'").selectExpr("'reject' AS ledger", "entity", "id", error)
+
+
+def load_error_entries(outcomes: DataFrame) -> DataFrame:
+    """From ``entity, id, outcome``: the documents that the strict schema refused."""
+    refused = outcomes.where("outcome = 'refused'")
+    return refused.selectExpr("'load_error' AS ledger", "entity", "id", f"'{STRICT_MAPPING}' AS error")
+
+
 def ledger_entries(outcomes: DataFrame) -> DataFrame:
-    """The entries earned by checked documents, given as ``entity, id, outcome, errors``."""
-    entries = f"""CASE outcome
-        WHEN 'rejected' THEN map('reject', array_join(sort_array(array_distinct(errors.path)), ','))
-        WHEN 'refused' THEN map('success', NULL, 'load_error', '{STRICT_MAPPING}')
-        ELSE map('success', NULL) END"""
-    exploded = outcomes.selectExpr("entity", "id", f"explode({entries}) AS (ledger, error)")
-    return exploded.select("ledger", "entity", "id", "error")
+    """The entries that checked documents earn in all three ledgers."""
+    return union_all(entries(outcomes) for entries in (success_entries, reject_entries, load_error_entries))
 
 
 def distinct_entries(entries: DataFrame) -> DataFrame:

@@ -22,6 +22,11 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return routed.drop("_route")
 
 
+def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows that are about to multiply. Adaptive execution sees only how few they are, and would merge them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Ahead of heavy per-row work, deal out an input that has fewer files than the cluster has cores.
 

@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StructType
 
+from reelfold.functions.sql_text import quote, string_array
 from reelfold.operators.nesting import project_document
 
+OUTCOMES = ("loaded", "refused", "rejected")
+
 ERRORS_TYPE = "array<struct<path:string,code:string>>"
 NO_ERRORS = f"cast(array() AS {ERRORS_TYPE})"
-NO_PATHS = "cast(array() AS array<string>)"
+NO_PATHS = string_array([])
 
 
 @dataclass(frozen=True)
@@ -31,8 +34,8 @@ class Rule:
 
 
 def error_sql(path: str, code: str) -> str:
-    """SQL for a list of one error, from the SQL for its path and its code."""
-    return f"array(named_struct('path', {path}, 'code', {code}))"
+    """SQL for a list of one error with the given code, from the SQL for its path."""
+    return f"array(named_struct('path', {path}, 'code', {quote(code)}))"
 
 
 def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -55,7 +58,7 @@ def validate(documents: DataFrame, schema: StructType) -> DataFrame:
 
     Paths name the failing element, as in ``actors.2.full_name``. Lists are checked in place, not exploded.
     """
-    checks = [_errors_sql(f"`{field.name}`", field.dataType, field.nullable, [f"'{field.name}'"]) for field in schema]
+    checks = [_errors_sql(f"`{field.name}`", field.dataType, field.nullable, [quote(field.name)]) for field in schema]
     return _append(documents, "errors", F.expr(f"concat({', '.join(checks)})"))
 
 
@@ -64,8 +67,8 @@ def enforce_strict(documents: DataFrame, schema: StructType) -> DataFrame:
     found = [NO_PATHS]
     for field in schema:
         if "keys" in field.metadata:
-            declared = ", ".join(f"'{key}'" for key in field.metadata["keys"])
-            extra = f"ifnull(array_except(map_keys(`{field.name}`), array({declared})), array())"
+            declared = string_array(field.metadata["keys"])
+            extra = f"ifnull(array_except(map_keys(`{field.name}`), {declared}), array())"
             found.append(f"transform({extra}, key -> concat('{field.name}.', key))")
     return _append(documents, "undeclared", F.expr(f"concat({', '.join(found)})"))
 
@@ -79,7 +82,8 @@ def check_documents(documents: DataFrame, schema: StructType, rules: Sequence[Ru
 
 
 def _append(rows: DataFrame, name: str, findings: Column) -> DataFrame:
-    return rows.withColumn(name, F.concat(name, findings) if name in rows.columns else findings)
+    earlier = F.expr(f"ifnull({name}, array())" if name in rows.columns else "array()")
+    return rows.withColumn(name, F.concat(earlier, findings))
 
 
 def _errors_sql(value: str, kind: DataType, optional: bool, steps: list[str]) -> str:
@@ -88,7 +92,7 @@ def _errors_sql(value: str, kind: DataType, optional: bool, steps: list[str]) ->
     item, index = f"item{len(steps)}", f"index{len(steps)}"
     if isinstance(kind, StructType):
         parts = [
-            _errors_sql(f"{value}.`{field.name}`", field.dataType, field.nullable, [*steps, f"'{field.name}'"])
+            _errors_sql(f"{value}.`{field.name}`", field.dataType, field.nullable, [*steps, quote(field.name)])
             for field in kind
         ]
         inside = f"concat({', '.join(parts)})"
@@ -99,7 +103,7 @@ def _errors_sql(value: str, kind: DataType, optional: bool, steps: list[str]) ->
         each = _errors_sql(f"{item}.value", kind.valueType, kind.valueContainsNull, [*steps, f"{item}.key"])
         inside = f"flatten(transform(map_entries({value}), {item} -> {each}))"
     elif isinstance(kind, DoubleType):
-        inside = f"if(abs({value}) < double('inf'), {NO_ERRORS}, {error_sql(path, repr('not_finite'))})"
+        inside = f"if(abs({value}) < double('inf'), {NO_ERRORS}, {error_sql(path, 'not_finite')})"
     else:
         inside = NO_ERRORS
-    return f"if({value} IS NULL, {NO_ERRORS if optional else error_sql(path, repr('missing'))}, {inside})"
+    return f"if({value} IS NULL, {NO_ERRORS if optional else error_sql(path, 'missing')}, {inside})"

@@ -7,11 +7,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from reelfold.operators.changes import Marks, affected_ids, changed_since, undated_ids
 from reelfold.operators.links import Link, Tables, narrow
-from reelfold.operators.validation import Rule, check_documents
+from reelfold.operators.validation import OUTCOMES, Rule, check_documents
 from reelfold.workspace import materialize
 
 
@@ -19,8 +19,13 @@ from reelfold.workspace import materialize
 class Entity:
     """One kind of document, of which there is one per row of the ``root`` table.
 
-    ``query`` builds the documents of all root rows in the tables that it is handed; for an increment it is
-    handed tables cut down along ``links``. ``batch_size`` is the most documents in one request to a sink.
+    ``query``       builds the documents of all root rows in the tables that it is handed
+    ``links``       how other tables hang on the root; for an increment, ``query`` gets them cut down
+    ``rules``       rewrites and checks beyond those that follow from the ``schema``
+    ``batch_size``  the most documents in one request to a sink
+    ``screen``      optional: finds on flat rows the ``id`` of every root that its linked rows will make fail,
+                    with ``errors`` or ``undeclared``, so that outcomes are known before anything is folded
+    ``folds``       with a screen, the outcomes whose documents are worth folding; the rest stay without lists
     """
 
     name: str
@@ -30,6 +35,8 @@ class Entity:
     links: tuple[Link, ...] = ()
     rules: tuple[Rule, ...] = ()
     batch_size: int = 100
+    screen: Callable[[Tables], DataFrame] | None = None
+    folds: tuple[str, ...] = OUTCOMES
 
     @property
     def polled_links(self) -> list[Link]:
@@ -47,7 +54,11 @@ class Entity:
 
     def build(self, tables: Tables) -> DataFrame:
         """Every document, with its ``errors``, ``undeclared`` fields and ``outcome``."""
-        return check_documents(self.query(tables), self.schema, self.rules)
+        if not self._can_screen or self.folds == OUTCOMES:
+            return self._check(self.query(tables))
+        judged = self._judge(tables)
+        unfolded = materialize(judged.where(~judged.outcome.isin(*self.folds)))
+        return self._fold_all_but(tables, unfolded).unionByName(unfolded)
 
     def rebuild(self, tables: Tables, ids: DataFrame) -> DataFrame:
         """``build`` for the given distinct ids only. Each document is rebuilt whole."""
@@ -65,16 +76,49 @@ class Entity:
         if marks:
             return self.rebuild(tables, affected_ids(tables, self.root, self.polled_links, changed))
         # A full load reads nearly every root, so it is cheaper to find the few that it does not.
-        return self.build(tables).join(undated_ids(tables, self.root, self.polled_links), "id", "left_anti")
+        return self.build(tables).join(self._unread(tables), "id", "left_anti")
 
     def loadable(self, checked: DataFrame) -> DataFrame:
         """The declared fields of the checked documents that passed."""
         return checked.where("outcome = 'loaded'").select(self.schema.names)
 
+    def outcomes(self, tables: Tables) -> DataFrame:
+        """``id, outcome`` for every document that a full load reads."""
+        return self._judge(tables).join(self._unread(tables), "id", "left_anti").select("id", "outcome")
+
+    def rejects(self, tables: Tables) -> DataFrame:
+        """``build`` for just the documents that a full load rejects."""
+        return self.rebuild(tables, self.outcomes(tables).where("outcome = 'rejected'").select("id"))
+
     def documents(self, tables: Tables) -> DataFrame:
-        """What a full load would store, computed once, for jobs that have no stored table to read."""
-        return self.loadable(materialize(self.extract(tables)))
+        """What a full load would store, for jobs that have no stored table to read.
 
-    def valid_documents(self, tables: Tables) -> DataFrame:
-        """``documents``, together with those that only the strict schema refuses."""
-        return materialize(self.extract(tables)).where("outcome != 'rejected'").select(self.schema.names)
+        With a screen, nothing is left to check in the result, so Spark folds only the lists that are used.
+        """
+        if not self._can_screen:
+            return self.loadable(self.extract(tables))
+        failing = self._judge(tables).where("outcome != 'loaded'").select("id")
+        return self._fold_all_but(tables, materialize(failing.union(self._unread(tables)))).select(self.schema.names)
+
+    @property
+    def _can_screen(self) -> bool:
+        """A rule on a list can change an outcome in ways that only the folded document shows."""
+        flat_rules = all(isinstance(self.schema[rule.field].dataType, AtomicType) for rule in self.rules)
+        return self.screen is not None and flat_rules
+
+    def _check(self, documents: DataFrame) -> DataFrame:
+        return check_documents(documents, self.schema, self.rules)
+
+    def _judge(self, tables: Tables) -> DataFrame:
+        """Checked documents with the right outcome but, if there is a screen, without their lists."""
+        if not self._can_screen:
+            return self.build(tables)
+        unlinked = ChainMap({link.table: tables[link.table].limit(0) for link in self.links}, tables)
+        return self._check(self.query(unlinked).join(self.screen(tables), "id", "left"))
+
+    def _fold_all_but(self, tables: Tables, left_out: DataFrame) -> DataFrame:
+        roots = tables[self.root].join(left_out, "id", "left_anti")
+        return self._check(self.query(ChainMap({self.root: roots}, tables)))
+
+    def _unread(self, tables: Tables) -> DataFrame:
+        return undated_ids(tables, self.root, self.polled_links)

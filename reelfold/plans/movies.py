@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from reelfold import schema
 from reelfold.operators.changes import Marks, change_reasons, changed_since
-from reelfold.operators.links import Link, Tables, linked_children
+from reelfold.operators.links import Link, Tables, linked_children, links_to
 from reelfold.operators.merging import union_all
 from reelfold.operators.nesting import distinct_objects, distinct_values, nest
 from reelfold.operators.skew import skew_join
@@ -53,7 +53,25 @@ def movie_documents(tables: Tables) -> DataFrame:
     return movies.withColumns({f"{name}_names": distinct_values(name, "full_name") for name in by_role})
 
 
-MOVIES = Entity("movies", "film_work", MOVIE_SCHEMA, movie_documents, (FILM_PEOPLE, FILM_GENRES), batch_size=50)
+def screen_links(tables: Tables) -> DataFrame:
+    """The films that list a genre without a name, or a person without a name or without a row."""
+    named = tables["person"].where("full_name IS NOT NULL").selectExpr("id AS person_id")
+    credits = skew_join(tables["person_film_work"].where(HAS_KNOWN_ROLE), named, "person_id", "left_anti")
+    genres = links_to(tables["genre_film_work"], FILM_GENRES, tables["genre"].where("name IS NULL"))
+    faults = [credits.selectExpr("film_work_id AS id", "role || 's' AS path"), genres.selectExpr("id", "'genres' AS path")]
+    return union_all(faults).groupBy("id").agg(distinct_objects(["path", "'missing' AS code"]).alias("errors"))
+
+
+# Rejected movies are folded too, so that their errors can name the failing element.
+MOVIES = Entity(
+    name="movies",
+    root="film_work",
+    schema=MOVIE_SCHEMA,
+    query=movie_documents,
+    links=(FILM_PEOPLE, FILM_GENRES),
+    batch_size=50,
+    screen=screen_links,
+)
 
 
 def row_filtered_movies(tables: Tables, marks: Marks) -> DataFrame:

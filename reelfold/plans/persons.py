@@ -1,4 +1,8 @@
-"""Person documents: a person with their whole filmography by role."""
+"""Person documents: a person with their whole filmography by role.
+
+A placeholder person can hold a large share of all credits, and one bad film is enough to keep anyone out of
+the index. So credits are screened while they are flat rows, and only loadable filmographies are folded.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelfold import schema
+from reelfold.functions.sql_text import quote
 from reelfold.functions.values import is_finite
 from reelfold.operators.changes import changed_since
-from reelfold.operators.links import Link, Tables
+from reelfold.operators.links import Link, Tables, linked_children
+from reelfold.operators.merging import union_all
 from reelfold.operators.nesting import distinct_objects, nest, regroup_by_key
 from reelfold.operators.skew import skew_join
 from reelfold.operators.validation import NO_ERRORS, error_sql
@@ -24,58 +30,32 @@ PERSON_SCHEMA = StructType(
     [schema.uuid(), schema.text("full_name", raw=True), schema.grouped_objects("films", ROLES, FILM_FIELDS)]
 )
 
+# A map cannot have a null key, so a missing role is spelt as JSON would spell it.
+_ROLE_KEY = "ifnull(role, 'null')"
 
-def person_documents(tables: Tables, fold_refused: bool = False) -> DataFrame:
-    """One unchecked document per person, with ``films`` keyed by role and empty roles absent.
-
-    A placeholder person can hold a large share of all credits, and one bad film is enough to keep anyone
-    out of the index. So credits are screened while they are still flat rows, and only the filmographies
-    that can be loaded are folded; the others come back empty, with their ``errors`` or ``undeclared`` role.
-    ``fold_refused`` also folds those with an undeclared role, for a sink that makes that check itself.
-    """
-    faults = credit_faults(tables)
-    if fold_refused:
-        faults = faults.where("untitled_films + unrated_films > 0")
-    people = tables["person"].join(faults, "id", "left")
-    sound = people.where("full_name IS NOT NULL AND first_film IS NULL").selectExpr("id AS person_id")
-    credits = _with_films(skew_join(tables["person_film_work"], sound, "person_id", "left_semi"), tables)
 
+def person_documents(tables: Tables) -> DataFrame:
+    """One unchecked document per person, with ``films`` keyed by role and empty roles absent."""
     fields = {field.name: field.name for field in FILM_FIELDS}
-    documents = nest(people, credits, {"films": distinct_objects(["ifnull(role, 'null') AS role", *fields])})
-    errors = [
-        f"if({fault}_films > 0, {error_sql(repr('films'), repr(fault))}, {NO_ERRORS})"
-        for fault in ("untitled", "unrated")
-    ]
-    return documents.select(
-        "id",
-        "full_name",
-        regroup_by_key("films", "role", fields).alias("films"),
-        F.expr(f"concat({', '.join(errors)}) AS errors"),
-        F.expr("array_compact(array(concat('films.', odd_role))) AS undeclared"),
-    )
-
-
-PERSONS = Entity("persons", "person", PERSON_SCHEMA, person_documents, (PERSON_FILMS,))
+    credits = linked_children(tables, "person", PERSON_FILMS).withColumnRenamed("rating", "imdb_rating")
+    people = nest(tables["person"], credits, {"films": distinct_objects([f"{_ROLE_KEY} AS role", *fields])})
+    return people.select("id", "full_name", regroup_by_key("films", "role", fields).alias("films"))
 
 
 def credit_faults(tables: Tables) -> DataFrame:
     """For each credited ``id`` with a faulty credit: how many distinct films have each kind of fault.
 
-    ``first_film`` is the least of those films and ``odd_role`` the least undeclared role, if any.
+    ``first_film`` is the least of those films and ``odd_role`` the least undeclared role, if any. Bad films
+    and odd roles are both rare, so each is picked out before it is joined.
     """
-    judged = _with_films(tables["person_film_work"], tables).select(
-        "root_id",
-        "id",
-        F.expr("title IS NULL AS untitled"),
-        (~is_finite("imdb_rating")).alias("unrated"),
-        F.expr(f"if({HAS_KNOWN_ROLE}, NULL, ifnull(role, 'null')) AS odd_role"),
+    credits = tables["person_film_work"].selectExpr("person_id AS id", "film_work_id AS film", "role")
+    films = tables["film_work"].select(
+        F.col("id").alias("film"), F.col("title").isNull().alias("untitled"), (~is_finite("rating")).alias("unrated")
     )
-    per_film = (
-        judged.where("untitled OR unrated OR odd_role IS NOT NULL")
-        .groupBy("root_id", F.col("id").alias("film"), "untitled", "unrated")
-        .agg(F.expr("min(odd_role) AS odd_role"))
-    )
-    return per_film.groupBy(F.col("root_id").alias("id")).agg(
+    in_odd_role = credits.where(f"NOT {HAS_KNOWN_ROLE}").withColumn("odd_role", F.expr(_ROLE_KEY))
+    faulty = [skew_join(credits, films.where("untitled OR unrated"), "film"), skew_join(in_odd_role, films, "film")]
+    per_film = union_all(faulty).groupBy("id", *films.columns).agg(F.expr("min(odd_role) AS odd_role"))
+    return per_film.groupBy("id").agg(
         F.expr("count_if(untitled) AS untitled_films"),
         F.expr("count_if(unrated) AS unrated_films"),
         F.expr("count(odd_role) AS odd_role_films"),
@@ -84,6 +64,30 @@ def credit_faults(tables: Tables) -> DataFrame:
     )
 
 
+def screen_credits(tables: Tables) -> DataFrame:
+    """The people whom a credit keeps out, with one error per kind of fault however many films have it."""
+    untitled, unrated = (
+        f"if({fault}_films > 0, {error_sql(quote('films'), fault)}, {NO_ERRORS})"
+        for fault in ("untitled", "unrated")
+    )
+    return credit_faults(tables).selectExpr(
+        "id",
+        f"concat({untitled}, {unrated}) AS errors",
+        "array_compact(array(concat('films.', odd_role))) AS undeclared",
+    )
+
+
+PERSONS = Entity(
+    name="persons",
+    root="person",
+    schema=PERSON_SCHEMA,
+    query=person_documents,
+    links=(PERSON_FILMS,),
+    screen=screen_credits,
+    folds=("loaded",),
+)
+
+
 def explain_unloaded_people(tables: Tables) -> DataFrame:
     """Why each person that a full load reads is rejected or refused, without building any document."""
     people = changed_since(tables["person"], None).join(credit_faults(tables), "id", "left").fillna(0)
@@ -103,9 +107,3 @@ def films_as_columns(documents: DataFrame) -> DataFrame:
     lists = [f"ifnull(try_element_at(films, '{role}'), array()) AS {role}_films" for role in ROLES]
     others = [name for name in documents.columns if name not in PERSON_SCHEMA.names]
     return documents.selectExpr("id", "full_name", *lists, *others)
-
-
-def _with_films(credits: DataFrame, tables: Tables) -> DataFrame:
-    """The credits of existing films, as ``root_id`` (the person), ``role`` and the film's fields."""
-    films = tables["film_work"].selectExpr("id", "title", "rating AS imdb_rating")
-    return skew_join(credits.selectExpr("person_id AS root_id", "film_work_id AS id", "role"), films, "id")

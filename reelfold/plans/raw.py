@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelfold import schema
+from reelfold.functions.sql_text import quote
 from reelfold.operators.coercion import coerce_json
 from reelfold.operators.merging import latest, union_all
 from reelfold.operators.nesting import regroup_by_key
@@ -94,7 +95,7 @@ class RawLoader:
             strays = lines.where(~known.eqNullSafe(True)).distinct().selectExpr(
                 "*",
                 "'unreadable' AS outcome",
-                f"{error_sql(repr('entity'), repr('unknown'))} AS errors",
+                f"{error_sql(quote('entity'), 'unknown')} AS errors",
                 f"{NO_PATHS} AS undeclared",
             )
             loads = [partial(self._load_entity, lines, entity) for entity in self.entities]

@@ -9,11 +9,12 @@ from reelfold.functions.text import plain_text
 from reelfold.functions.values import is_finite
 from reelfold.operators.ranking import number_rows, top_k_with_total
 from reelfold.operators.skew import skew_join
+from reelfold.workspace import materialize
 
 
 def terms_facet(values: DataFrame, size: int) -> DataFrame:
     """Each field's ``size`` commonest exact values (``field, value, id``), with exact document counts."""
-    counts = values.groupBy("field", "value").agg(F.expr("count(*) AS doc_count"))
+    counts = materialize(values.groupBy("field", "value").agg(F.expr("count(*) AS doc_count")))
     ranked = top_k_with_total(counts, ["field"], [F.desc("doc_count"), "value"], size)
     return ranked.selectExpr("field", "rank", "value", "doc_count", "total AS distinct_values")
 

@@ -14,14 +14,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelfold.functions.distance import allowed_edits
 from reelfold.functions.relevance import best_first, idf, saturation
 from reelfold.operators.fuzzy import near_matches
 from reelfold.operators.ranking import top_k
 from reelfold.operators.skew import skew_join
-from reelfold.search.index import TextIndex, keyword_units
+from reelfold.search.index import TextIndex
 from reelfold.workspace import materialize
 
 PAGE_SIZE = 10
@@ -96,14 +95,12 @@ def match_exact(units: DataFrame, clauses: DataFrame) -> DataFrame:
     return skew_join(holders, skew_join(clauses, scores, key), key).select(*MATCH_KEY, "score")
 
 
-def lookup_exact(documents: DataFrame, schema: StructType, fields: Sequence[str], queries: DataFrame) -> DataFrame:
-    """Every whole document in which one of the keyword ``fields`` equals the ``text`` of a query.
+def lookup_exact(units: DataFrame, queries: DataFrame) -> DataFrame:
+    """``query_id, id, field`` for each document with a keyword unit equal to a query's ``text``, unscored.
 
-    A document comes once per query, behind ``query_id`` and the alphabetically first ``field`` that matched.
+    A document comes once per query, with the alphabetically first field that matched.
     """
-    found = skew_join(keyword_units(documents, schema, fields), queries, "text")
-    found = found.groupBy("query_id", "id").agg(F.expr("min(field) AS field"))
-    return skew_join(found, documents, "id").select("query_id", "field", *documents.columns)
+    return skew_join(units, queries, "text").groupBy("query_id", "id").agg(F.expr("min(field) AS field"))
 
 
 def best_field(matches: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelfold.functions.relevance import best_first
+from reelfold.functions.sql_text import string_array
 from reelfold.operators.merging import union_all
 from reelfold.operators.ranking import top_k
 from reelfold.operators.skew import skew_join
@@ -112,7 +113,7 @@ def _read_leaves(requests: DataFrame, schema: StructType) -> DataFrame:
         .selectExpr("*", "if(kind IN ('match', 'term'), named.value, head.value) AS options")
         .selectExpr("*", "named IS NOT NULL AND json_object_keys(options) IS NULL AS bare")
     )
-    top_level = _strings(leaf.path for leaf in text_leaves(schema) + keyword_leaves(schema) if not leaf.container)
+    top_level = string_array(leaf.path for leaf in text_leaves(schema) + keyword_leaves(schema) if not leaf.container)
     listed = f"from_json({_member('options', 'fields')}, 'array<string>')"
     known = " ".join(f"WHEN '{kind}' THEN bare OR {_has_only('options', names)}" for kind, names in _LEAF_OPTIONS.items())
     leaves = leaves.selectExpr(
@@ -134,8 +135,8 @@ def _read_leaves(requests: DataFrame, schema: StructType) -> DataFrame:
 
 def _hits(leaves: DataFrame, documents: DataFrame, schema: StructType, index: TextIndex) -> DataFrame:
     """``request_id, id, score`` for every document that meets all parts of a request."""
-    exact_fields = _strings(leaf.path for leaf in keyword_leaves(schema))
-    nested_fields = _strings(leaf.path for leaf in text_leaves(schema) + keyword_leaves(schema) if leaf.container)
+    exact_fields = string_array(leaf.path for leaf in keyword_leaves(schema))
+    nested_fields = string_array(leaf.path for leaf in text_leaves(schema) + keyword_leaves(schema) if leaf.container)
     leaves = leaves.selectExpr("* EXCEPT (clause)", "struct(request_id, part) AS query_id", "struct(clause, scoring) AS clause")
 
     # As on the server, a nested field can be reached only through its path, and no other field can.
@@ -191,7 +192,7 @@ def _required(query: str) -> str:
 
 def _is_plain(field: str, schema: StructType) -> str:
     """SQL that rules out wildcards, boosts and the declared fields that hold no strings. Unknown fields pass."""
-    unindexed = _strings(declared.name for declared in schema if "index" not in declared.metadata)
+    unindexed = string_array(declared.name for declared in schema if "index" not in declared.metadata)
     return f"NOT ({field} RLIKE '[*^]' OR array_contains({unindexed}, {field}))"
 
 
@@ -212,8 +213,4 @@ def _sole_entry(json_object: str) -> str:
 
 
 def _has_only(json_object: str, names: Iterable[str]) -> str:
-    return f"ifnull(array_size(array_except(json_object_keys({json_object}), {_strings(names)})) = 0, false)"
-
-
-def _strings(values: Iterable[str]) -> str:
-    return f"cast(array({', '.join(map(repr, values))}) AS array<string>)"
+    return f"ifnull(array_size(array_except(json_object_keys({json_object}), {string_array(names)})) = 0, false)"

@@ -12,30 +12,54 @@ from reelfold.search.index import TextIndex
 from reelfold.workspace import materialize
 
 
-def similar_documents(index: TextIndex, size: int = 5, probes: int = 10, champions: int = 10) -> DataFrame:
+def similar_documents(index: TextIndex, size: int = 5, breadth: int = 8) -> DataFrame:
     """``id, other_id, rank, similarity`` from an index of one field, by the cosine of tf-idf vectors.
 
-    The similarity is exact, but the search is approximate. Each term has a short list of ``champions``, the
-    documents in which it weighs most, and each document probes the lists of its most promising terms. The
+    The similarity is exact, but the search is approximate (champion lists, as in Manning, Raghavan and
+    Schütze, "Introduction to Information Retrieval", 2008). Each term lists the ``breadth`` documents in
+    which it weighs most, and each document looks in the lists of its ``breadth`` most promising terms. The
     best finds are then scored on their full vectors. So the work per document is fixed, however common its
     terms are and however many copies of it exist.
     """
-    weighted = skew_join(index.postings, index.with_field_statistics(index.terms), ["field", "term"])
-    weighted = weighted.select("id", "term", "doc_freq", (F.col("tf") * idf("units", "doc_freq")).alias("weight"))
-    # A term of a single document counts towards that document's length, but cannot link it to another.
-    unit_length = "weight / sqrt(sum(weight * weight) OVER (PARTITION BY id)) AS weight"
-    vectors = materialize(weighted.selectExpr("id", "term", "doc_freq", unit_length).where("doc_freq > 1").drop("doc_freq"))
-    others = vectors.selectExpr("id AS other_id", "term", "weight AS other_weight")
+    vectors = materialize(_unit_vectors(index))
+    weights = vectors.selectExpr("doc", "inline(arrays_zip(terms, weights)) AS (term, weight)")
+
+    heaviest = top_k(weights, ["term"], [F.desc("weight"), "doc"], max(breadth, size + 1))
+    champions = materialize(heaviest.selectExpr("term", "doc AS other", "weight AS other_weight", "rank"))
+    # A document may itself be a term's first champion, so the second tells what the term can promise.
+    promises = skew_join(weights, champions.where("rank = 2").select("term", "other_weight"), "term")
+    probes = top_k(promises, ["doc"], [F.expr("weight * other_weight").desc(), "term"], breadth)
+    finds = (
+        skew_join(probes.select(weights.columns), champions, "term")
+        .where("doc != other")
+        .repartition("doc")
+        .groupBy("doc", "other")
+        .agg(F.expr("float(sum(weight * other_weight)) AS overlap"))
+    )
+    shortlist = top_k(finds, ["doc"], [F.desc("overlap"), "other"], max(breadth, size))
 
-    leaders = materialize(top_k(others, ["term"], [F.desc("other_weight"), "other_id"], champions))
-    ceilings = leaders.where("rank = 2").selectExpr("term", "other_weight AS runner_up")
-    promising = top_k(skew_join(vectors, ceilings, "term"), ["id"], [F.expr("weight * runner_up").desc(), "term"], probes)
-    found = _dot_products(skew_join(promising.select(vectors.columns), leaders, "term").where("id != other_id"))
-    candidates = top_k(found, ["id"], best_first("similarity", "other_id"), 2 * size).select("id", "other_id")
+    others = vectors.selectExpr("doc AS other", "id AS other_id", "terms AS other_terms", "weights AS other_weights")
+    product = "weights[array_position(terms, term) - 1] * other_weights[array_position(other_terms, term) - 1]"
+    cosine = f"aggregate(array_intersect(terms, other_terms), 0D, (total, term) -> total + {product}) AS similarity"
+    scored = skew_join(shortlist, others, "other").join(vectors, "doc").selectExpr("doc", "id", "other_id", cosine)
+    ranked = top_k(scored, ["doc", "id"], best_first("similarity", "other_id"), size)
+    return ranked.select("id", "other_id", "rank", "similarity")
 
-    exact = _dot_products(candidates.join(vectors, "id").join(others, ["other_id", "term"]))
-    return top_k(exact, ["id"], best_first("similarity", "other_id"), size).select("id", "other_id", "rank", "similarity")
 
+def _unit_vectors(index: TextIndex) -> DataFrame:
+    """``id, doc, terms, weights``, where ``doc`` and the terms are 64-bit hashes to keep the shuffles small.
 
-def _dot_products(shared_terms: DataFrame) -> DataFrame:
-    return shared_terms.groupBy("id", "other_id").agg(F.expr("sum(weight * other_weight) AS similarity"))
+    A term of a single document counts towards that document's length but links it to nothing, so it is left out.
+    """
+    weighted = skew_join(index.postings, index.with_field_statistics(index.terms), ["field", "term"])
+    grouped = (
+        weighted.withColumn("weight", F.col("tf") * idf("units", "doc_freq"))
+        .groupBy("id")
+        .agg(
+            F.expr("sqrt(sum(weight * weight)) AS length"),
+            F.expr("collect_list(struct(xxhash64(term) AS term, weight)) FILTER (WHERE doc_freq > 1) AS shared"),
+        )
+    )
+    return grouped.selectExpr(
+        "id", "xxhash64(id) AS doc", "shared.term AS terms", "transform(shared, held -> held.weight / length) AS weights"
+    )

@@ -15,8 +15,8 @@ from reelfold.plans.delivery import deliver_changes
 from reelfold.plans.entity import Entity
 from reelfold.plans.sync import CATALOGUE, POLL_SECONDS, Sync, document_table
 from reelfold.search.analysis import Analyzer
+from reelfold.search.answering import answer_requests
 from reelfold.search.index import StoredIndex
-from reelfold.search.requests import answer_requests
 from reelfold.session import build_session
 from reelfold.sources.backup import restore_backup, write_backup
 from reelfold.sources.receivers import SearchServerReceiver
@@ -36,7 +36,7 @@ _LOCATIONS = {
     "backup": "folder of the backup",
 }
 _OPTIONAL_LOCATIONS = {
-    "stop-words": "Parquet table with the column word, in place of the standard lists; use the same for an index always",
+    "stop-words": "Parquet table with the column word, in place of the standard lists; keep it fixed per index",
     "result": "new folder to write the result to; without it, the first rows are printed",
 }
 
@@ -107,7 +107,9 @@ def parser() -> argparse.ArgumentParser:
         )
         options.set_defaults(action=action)
         for name in locations:
-            options.add_argument(f"--{name}", required=name in _LOCATIONS, help=(_LOCATIONS | _OPTIONAL_LOCATIONS)[name])
+            options.add_argument(
+                f"--{name}", required=name in _LOCATIONS, help=(_LOCATIONS | _OPTIONAL_LOCATIONS)[name]
+            )
         return options
 
     options = command(sync, "source", "target", "state")

@@ -19,8 +19,7 @@ _DOUBLE_SUFFIXES = dict(
     ).split()
 )
 _DERIVING_SUFFIXES = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
-_FINAL_SUFFIXES = frozenset("al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split())
-_LONGEST_SUFFIX = 7
+_FINAL_SUFFIXES = tuple("al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split())
 
 # The Russian ending classes. Endings after "(?<=[ая])" count only when they follow one of those two letters.
 _VOWELS = "аеиоуыэюя"
@@ -103,10 +102,10 @@ def _without_inflection(word: str) -> str:
 
 def _split_suffix(word: str, suffixes: Collection[str]) -> tuple[str, str]:
     """Split off the longest of the suffixes that ends the word; the suffix is empty if none does."""
-    for start in range(max(len(word) - _LONGEST_SUFFIX, 0), len(word)):
-        if word[start:] in suffixes:
-            return word[:start], word[start:]
-    return word, ""
+    if not word.endswith(tuple(suffixes)):
+        return word, ""
+    suffix = max(filter(word.endswith, suffixes), key=len)
+    return word.removesuffix(suffix), suffix
 
 
 def _shape(word: str) -> str:

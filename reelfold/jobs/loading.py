@@ -6,10 +6,8 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelfold.jobs.common import BetweenPolls, full_load, sync_in
-from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
 from reelfold.plans.delivery import deliver, deliver_changes
 from reelfold.plans.entity import Entity
@@ -88,14 +86,3 @@ def bulk_load_changes(
     receiver = receiver or FolderReceiver(f"{run.folder}/received", {MOVIES.name: MOVIES.schema})
     deliver_changes(run.sync, receiver)
     return deliver_changes(run.poll().sync, receiver).drop("chunk")
-
-
-def catalogue_rows(tables: Tables) -> DataFrame:
-    """Every row of the five source tables in one layout; a column that a table lacks is null."""
-    renamed = {name: {column: "name"} for name, column in NAME_COLUMNS.items()}
-    renamed["person_film_work"] = {"film_work_id": "id", "person_id": "other_id", "role": "name"}
-    renamed["genre_film_work"] = {"film_work_id": "id", "genre_id": "other_id"}
-    rows = union_all(
-        tables[name].withColumnsRenamed(columns).withColumn("source_table", F.lit(name)) for name, columns in renamed.items()
-    )
-    return rows.select("source_table", "id", "other_id", "name", "description", "rating", "modified")

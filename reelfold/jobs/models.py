@@ -59,8 +59,9 @@ def suggest_film_genres(
 ) -> DataFrame:
     """Suggest three genres, from title and description, for recent films and for films without a genre."""
     tables, folder = open_source(spark, data_dir), output or scratch_folder(spark)
+    links = links_to(tables["genre_film_work"], FILM_GENRES, tables["genre"])
     labels, terms = materialize_all(
-        links_to(tables["genre_film_work"], FILM_GENRES, tables["genre"]).selectExpr("id", "child_id AS genre_id").distinct(),
+        links.selectExpr("id", "child_id AS genre_id").distinct(),
         analyzer_of(tables).explode_terms(spread(whole_texts(tables)), "text").select("id", "term"),
     )
     older = tables["film_work"].where(F.col("modified") < instant(cutoff))

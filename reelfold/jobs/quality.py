@@ -34,7 +34,11 @@ def _says_something(text: Column) -> Column:
 
 
 FILM_RULES = (
-    Rule("title", rewrite=lambda title: F.regexp_replace(_trimmed(title), f"[{WHITE_SPACE}]+", " "), check=_says_something),
+    Rule(
+        "title",
+        rewrite=lambda title: F.regexp_replace(_trimmed(title), f"[{WHITE_SPACE}]+", " "),
+        check=_says_something,
+    ),
     Rule("description", rewrite=lambda text: F.when(_says_something(_trimmed(text)), _trimmed(text))),
     Rule("rating", check=lambda rating: rating.between(0, 10)),
 )
@@ -95,7 +99,9 @@ def merge_success_ledger(spark: SparkSession, data_dir: str, output: str | None
 def merge_reject_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add a run's validation errors to the reject ledger, in which the first error of an id is kept."""
     tables = open_source(spark, data_dir)
-    entries = reject_entries(for_each_entity(spark, lambda entity: entity.rejects(tables).select("id", "outcome", "errors")))
+    entries = reject_entries(
+        for_each_entity(spark, lambda entity: entity.rejects(tables).select("id", "outcome", "errors"))
+    )
     return _merge_ledger(tables, "reject", entries, output)
 
 
@@ -114,7 +120,9 @@ def retry_rejected_documents(spark: SparkSession, data_dir: str, output: str | N
     outcomes = sync.retry_rejected(edited)
 
     rejects = sync.ledger.read().where("ledger = 'reject'").where(F.col("entity").isin([e.name for e in CATALOGUE]))
-    labels = for_each_entity(spark, lambda entity: edited[entity.root].selectExpr("id", f"{NAME_COLUMNS[entity.root]} AS label"))
+    labels = for_each_entity(
+        spark, lambda entity: edited[entity.root].selectExpr("id", f"{NAME_COLUMNS[entity.root]} AS label")
+    )
     retried = rejects.join(outcomes.join(labels, ["entity", "id"]), ["entity", "id"], "left")
     return retried.selectExpr("entity", "id", "ifnull(outcome, 'gone') AS outcome", "label")
 

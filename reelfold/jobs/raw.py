@@ -46,5 +46,7 @@ def regroup_raw_filmographies(spark: SparkSession, data_dir: str, output: str |
     """Turn each valid raw person's flat film list into one row per role, and set the invalid lines aside."""
     checked = materialize(check_lines(open_source(spark, data_dir)["raw_documents"], PERSONS))
     store(checked.where("size(errors) > 0").select("line_id", "body", "errors"), output or scratch_folder(spark))
-    by_role = checked.where("size(errors) = 0").selectExpr("line_id", "id", "full_name", "explode(films) AS (role, items)")
+    by_role = checked.where("size(errors) = 0").selectExpr(
+        "line_id", "id", "full_name", "explode(films) AS (role, items)"
+    )
     return by_role.selectExpr("line_id", "role", "id", "full_name", "items AS films")

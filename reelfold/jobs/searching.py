@@ -16,6 +16,7 @@ from reelfold.plans.movies import MOVIES, ROLES
 from reelfold.plans.persons import PERSONS
 from reelfold.schema import keyword_leaves, text_leaves
 from reelfold.search import browsing, log_analysis
+from reelfold.search.answering import answer_requests
 from reelfold.search.index import TextIndex, document_units, exact_values, keyword_units
 from reelfold.search.matching import (
     best_field,
@@ -30,7 +31,6 @@ from reelfold.search.matching import (
     top_hits,
 )
 from reelfold.search.phrases import phrase_occurrences
-from reelfold.search.requests import answer_requests
 from reelfold.sources.store import store
 from reelfold.sources.tables import open_source
 from reelfold.workspace import materialize, scratch_folder

@@ -65,7 +65,9 @@ def catalog_sync_restart(spark: SparkSession, data_dir: str, output: str | None
     run.poll()
 
     stored = union_all(
-        run.documents(entity).selectExpr(f"'{entity.name}' AS entity", "id", f"{NAME_COLUMNS[entity.root]} AS label", "rewritten")
+        run.documents(entity).selectExpr(
+            f"'{entity.name}' AS entity", "id", f"{NAME_COLUMNS[entity.root]} AS label", "rewritten"
+        )
         for entity in CATALOGUE
     )
     rejects = run.sync.ledger.read().where("ledger = 'reject'").selectExpr("entity", "id", "true AS ever_rejected")
@@ -79,7 +81,9 @@ def catalog_poll_cycles(
     tables, folder = open_source(spark, data_dir), output or scratch_folder(spark)
     sync, edits = sync_in(spark, folder), tables["catalog_edits"]
     visible = [*(edits.where(F.col("committed_at") < instant(poll)) for poll in polls), edits]
-    merges = [partial(write_edited_tables, tables, feed, f"{folder}/edited/{poll}") for poll, feed in enumerate(visible)]
+    merges = [
+        partial(write_edited_tables, tables, feed, f"{folder}/edited/{poll}") for poll, feed in enumerate(visible)
+    ]
     _, *states = concurrently(spark, [partial(sync.run_cycle, tables), *merges])
     for state in states:
         sync.run_cycle(state)

@@ -56,7 +56,10 @@ def accuracy(suggestions: DataFrame, labels: DataFrame, folder: str) -> DataFram
     """How often a linked film's first suggestion is right, and how often the commonest genre would be."""
     commonest = commonest_genres(load(suggestions.sparkSession, f"{folder}/priors"), 1)
     first = suggestions.where("rank = 1").selectExpr("id", "genre_id AS suggested")
-    per_film = skew_join(labels, first, "id").groupBy("id").agg(
-        F.expr("max(int(genre_id = suggested)) AS right"), F.max(F.col("genre_id").isin(commonest).cast("int")).alias("usual")
+    is_right, is_usual = F.expr("genre_id = suggested"), F.col("genre_id").isin(commonest)
+    per_film = (
+        skew_join(labels, first, "id")
+        .groupBy("id")
+        .agg(F.count_if(is_right).alias("right"), F.count_if(is_usual).alias("usual"))
     )
     return per_film.selectExpr("count(*) AS films", "avg(right) AS accuracy", "avg(usual) AS baseline_accuracy")

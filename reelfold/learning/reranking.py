@@ -14,7 +14,17 @@ from reelfold.search.index import TextIndex
 from reelfold.search.log_analysis import pair_scores, place_by, shown_films
 from reelfold.workspace import concurrently, materialize
 
-FEATURES = ("title_score", "title_share", "best_title", "fuzzy_score", "fuzzy_share", "best_fuzzy", "log_place", "rating", "unrated")
+FEATURES = (
+    "title_score",
+    "title_share",
+    "best_title",
+    "fuzzy_score",
+    "fuzzy_share",
+    "best_fuzzy",
+    "log_place",
+    "rating",
+    "unrated",
+)
 
 
 def examples(log: DataFrame, films: DataFrame, titles: TextIndex) -> DataFrame:
@@ -25,7 +35,9 @@ def examples(log: DataFrame, films: DataFrame, titles: TextIndex) -> DataFrame:
     shown = materialize(shown_films(log))
     scorers = [partial(pair_scores, titles, shown, "title", fuzzy) for fuzzy in (False, True)]
     rated = films.selectExpr("id", "if(rating BETWEEN 0 AND 10, rating, NULL) AS rating")
-    rows = skew_join(shown, rated, "id", "left").selectExpr("*", "ln(place) AS log_place", "double(rating IS NULL) AS unrated")
+    rows = skew_join(shown, rated, "id", "left").selectExpr(
+        "*", "ln(place) AS log_place", "double(rating IS NULL) AS unrated"
+    )
     for kind, scores in zip(("title", "fuzzy"), concurrently(log.sparkSession, scorers)):
         rows = skew_join(rows, scores.withColumnRenamed("score", f"{kind}_score"), ["query_text", "id"], "left")
 
@@ -33,7 +45,9 @@ def examples(log: DataFrame, films: DataFrame, titles: TextIndex) -> DataFrame:
     for kind in ("title", "fuzzy"):
         score = F.expr(f"round(ifnull({kind}_score, 0), 6)")
         share = F.coalesce(F.try_divide(score, F.max(score).over(request)), F.lit(0.0))
-        rows = rows.withColumns({f"{kind}_score": score, f"{kind}_share": share, f"best_{kind}": (share == 1).cast("double")})
+        rows = rows.withColumns(
+            {f"{kind}_score": score, f"{kind}_share": share, f"best_{kind}": (share == 1).cast("double")}
+        )
     centred = [(F.col(name) - F.avg(name).over(request)).alias(name) for name in FEATURES]
     return rows.select("request_id", "requested_at", "id", "place", "opened", *centred).fillna(0.0, list(FEATURES))
 
@@ -53,4 +67,6 @@ def rerank(requests: DataFrame, folder: str) -> DataFrame:
 
 def quality(reranked: DataFrame) -> DataFrame:
     """The mean reciprocal rank of the opened film, under the model and in the order shown."""
-    return reranked.where("opened").selectExpr("count(*) AS judged", "avg(1 / rank) AS mrr", "avg(1 / place) AS mrr_shown")
+    return reranked.where("opened").selectExpr(
+        "count(*) AS judged", "avg(1 / rank) AS mrr", "avg(1 / place) AS mrr_shown"
+    )

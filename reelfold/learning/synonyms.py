@@ -26,10 +26,16 @@ def related_terms(films: DataFrame, log: DataFrame, analyzer: Analyzer, size: in
     scores add up. Pairs are counted once per film, so one popular search cannot make a synonym.
     """
     sightings = {"descriptions": _neighbours(films, analyzer), "searches": _substitutions(films, log, analyzer)}
-    counted = materialize_all(*(pairs.groupBy("term", "related_term").agg(F.expr("count(*) AS films")) for pairs in sightings.values()))
-    scored = union_all(_associations(counts).withColumn("source", F.lit(name)) for name, counts in zip(sightings, counted))
+    counted = materialize_all(
+        *(pairs.groupBy("term", "related_term").agg(F.expr("count(*) AS films")) for pairs in sightings.values())
+    )
+    scored = union_all(
+        _associations(counts).withColumn("source", F.lit(name)) for name, counts in zip(sightings, counted)
+    )
     merged = scored.groupBy("term", "related_term").agg(
-        F.expr("sum(score) AS score"), F.expr("sum(films) AS films"), F.expr("sort_array(collect_set(source)) AS evidence")
+        F.expr("sum(score) AS score"), F.expr("sum(films) AS films"), F.expr(
+            "sort_array(collect_set(source)) AS evidence"
+        )
     )
     ranked = top_k(merged, ["term"], best_first("score", "related_term"), size)
     return ranked.select("term", "rank", "related_term", "score", "films", "evidence")
@@ -37,15 +43,18 @@ def related_terms(films: DataFrame, log: DataFrame, analyzer: Analyzer, size: in
 
 def widen(terms: DataFrame, related: DataFrame) -> DataFrame:
     """Add to the terms of search clauses their related terms, each counting for less than the term itself."""
-    added = skew_join(terms, related, "term").withColumns({"term": F.col("related_term"), "tf": F.expr("tf * score / 2")})
+    added = skew_join(terms, related, "term").withColumns(
+        {"term": F.col("related_term"), "tf": F.expr("tf * score / 2")}
+    )
     return union_all([terms, added.select(terms.columns)])
 
 
 def _neighbours(films: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Per description, in both directions, its distinct pairs of terms within the window."""
     words = spread(films.select("description")).select(F.array_compact(analyzer.terms("description")).alias("words"))
-    following = f"transform(slice(words, place + 2, {WINDOW}), next -> concat(least(word, next), ' ', greatest(word, next)))"
-    pairs = materialize(words).selectExpr(f"explode(array_distinct(flatten(transform(words, (word, place) -> {following})))) AS pair")
+    pair = "concat(least(word, next), ' ', greatest(word, next))"
+    in_window = f"transform(words, (word, place) -> transform(slice(words, place + 2, {WINDOW}), next -> {pair}))"
+    pairs = materialize(words).selectExpr(f"explode(array_distinct(flatten({in_window}))) AS pair")
     ends = pairs.selectExpr("substring_index(pair, ' ', 1) AS low", "substring_index(pair, ' ', -1) AS high")
     return ends.where("low != high").selectExpr("stack(2, low, high, high, low) AS (term, related_term)")
 
@@ -54,8 +63,12 @@ def _substitutions(films: DataFrame, log: DataFrame, analyzer: Analyzer) -> Data
     """Per opened film: a term that was typed but is not in its title, and a title term that was not typed."""
     opened = skew_join(log.selectExpr("query_text", "opened_id AS id").distinct(), films.select("id", "title"), "id")
     typed, titled = (analyzer.term_counts(text).terms.term for text in ("query_text", "title"))
-    unmatched = opened.select("id", F.array_except(typed, titled).alias("typed"), F.array_except(titled, typed).alias("titled"))
-    pairs = unmatched.selectExpr("id", "titled", "explode(typed) AS term").selectExpr("id", "term", "explode(titled) AS related_term")
+    unmatched = opened.select(
+        "id", F.array_except(typed, titled).alias("typed"), F.array_except(titled, typed).alias("titled")
+    )
+    pairs = unmatched.selectExpr("id", "titled", "explode(typed) AS term").selectExpr(
+        "id", "term", "explode(titled) AS related_term"
+    )
     return pairs.distinct()
 
 

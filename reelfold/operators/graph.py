@@ -15,38 +15,42 @@ from reelfold.operators.skew import skew_join
 from reelfold.workspace import materialize
 
 NEIGHBOURS_PER_ROW = 1024
-ROUNDS_PER_WRITE = 5
+ITERATIONS_PER_WRITE = 5
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """``node, component`` for every node with an edge; ``component`` is an arbitrary label.
 
-    In each round every node takes the least hash among itself and its neighbours, and nodes that took the
+    In each pass every node takes the least hash among itself and its neighbours, and nodes that took the
     same one merge (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The graph
-    shrinks by a constant share, so even a long chain needs only logarithmically many rounds. On a single
+    shrinks by a constant share, so even a long chain needs only logarithmically many passes. On a single
     64-bit number xxhash64 is a permutation, so no two nodes can collide.
     """
     edges = memberships.selectExpr("member AS low", "team AS high")
-    rounds = []
-    while not rounds or not edges.isEmpty():
+    passes = []
+    while not passes or not edges.isEmpty():
         ends = edges.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
-        merged = materialize(ends.groupBy("node").agg(F.expr("least(xxhash64(node), min(xxhash64(neighbour))) AS label")))
+        merged = materialize(
+            ends.groupBy("node").agg(F.expr("least(xxhash64(node), min(xxhash64(neighbour))) AS label"))
+        )
         for end in ("low", "high"):
             edges = skew_join(edges, merged.selectExpr(f"node AS {end}", f"label AS {end}_label"), end)
         edges = edges.selectExpr("least(low_label, high_label) AS low", "greatest(low_label, high_label) AS high")
         edges = materialize(edges.where("low != high").distinct())
-        rounds.append(merged)
-
-    # A component is named by the round in which it became a single node, and that node's label.
-    components = rounds.pop().selectExpr("node", f"struct({len(rounds)} AS round, label) AS component")
-    while rounds:
-        earlier = skew_join(rounds.pop(), components.withColumnRenamed("node", "label"), "label", "left")
-        components = earlier.selectExpr("node", f"ifnull(component, struct({len(rounds)} AS round, label)) AS component")
+        passes.append(merged)
+
+    # A component is named by the pass in which it became a single node, and that node's label.
+    components = passes.pop().selectExpr("node", f"struct({len(passes)} AS depth, label) AS component")
+    while passes:
+        earlier = skew_join(passes.pop(), components.withColumnRenamed("node", "label"), "label", "left")
+        components = earlier.selectExpr(
+            "node", f"ifnull(component, struct({len(passes)} AS depth, label)) AS component"
+        )
     return components
 
 
-def pagerank(memberships: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
-    """``node, degree, score`` after exactly ``rounds`` rounds, with every edge counting in both directions.
+def pagerank(memberships: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """``node, degree, score`` after exactly that many iterations, with every edge counting in both directions.
 
     A node's neighbours are packed into rows of about ``NEIGHBOURS_PER_ROW``, so a hub is spread over many
     tasks, and the scores flowing to a hub are summed within each task before the shuffle.
@@ -64,11 +68,13 @@ def pagerank(memberships: DataFrame, rounds: int = 20, damping: float = 0.85) ->
     )
 
     scores = degrees.withColumn("score", F.lit(even_share))
-    for done in range(1, rounds + 1):
+    for done in range(1, iterations + 1):
         shares = scores.selectExpr("node", "score / degree AS share", f"explode(sequence(0, {last_block})) AS block")
         received = adjacency.join(shares, ["node", "block"]).selectExpr("share", "inline(targets)")
-        scores = received.groupBy("node", "degree").agg(((1 - damping) * even_share + damping * F.sum("share")).alias("score"))
-        if done % ROUNDS_PER_WRITE == 0:
+        scores = received.groupBy("node", "degree").agg(
+            ((1 - damping) * even_share + damping * F.sum("share")).alias("score")
+        )
+        if done % ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
     return scores
 
@@ -81,8 +87,9 @@ def shortest_paths(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     no_way = ["bigint(NULL) AS via_member", "bigint(NULL) AS via_team"]
     levels = [materialize(sources.selectExpr("member", "0 AS distance", *no_way))]
     while not levels[-1].isEmpty():
-        entered = skew_join(memberships, levels[-1], "member", "left_semi").groupBy("team").agg(F.expr("min(member) AS via_member"))
-        ways = skew_join(memberships, entered, "team").groupBy("member").agg(F.expr("min(struct(via_member, team AS via_team)) AS way"))
+        entered = skew_join(memberships, levels[-1], "member", "left_semi")
+        teams = entered.groupBy("team").agg(F.expr("struct(min(member) AS via_member, team AS via_team) AS way"))
+        ways = skew_join(memberships, teams, "team").groupBy("member").agg(F.expr("min(way) AS way"))
         # A neighbour of the newest level that was reached before lies in that level or in the one before it.
         new = ways.join(union_all(levels[-2:]), "member", "left_anti")
         levels.append(materialize(new.selectExpr("member", f"{len(levels)} AS distance", "way.*")))

@@ -21,7 +21,9 @@ PATH_LENGTH = 4
 MEMBERS_PER_BLOCK = 256
 
 
-def top_partners(memberships: DataFrame, k: int, small_team: int = SMALL_TEAM, path_length: int = PATH_LENGTH) -> DataFrame:
+def top_partners(
+    memberships: DataFrame, k: int, small_team: int = SMALL_TEAM, path_length: int = PATH_LENGTH
+) -> DataFrame:
     """``member, rank, other, shared, partners`` from distinct rows of ``member`` and ``team``.
 
     These are the ``k`` others with whom a member shares most teams, the least first among equals, and the
@@ -30,7 +32,9 @@ def top_partners(memberships: DataFrame, k: int, small_team: int = SMALL_TEAM, p
     sizes = memberships.groupBy("team").agg(F.expr("count(*) AS size"))
     sized = materialize(skew_join(memberships, sizes, "team").where("size > 1"))
     largest = top_k(sized.where(f"size > {small_team}"), ["member"], [F.desc("size"), "team"], path_length)
-    steps = materialize(largest.withColumn("path", F.collect_list("team").over(Window.partitionBy("member").orderBy("rank"))))
+    steps = materialize(
+        largest.withColumn("path", F.collect_list("team").over(Window.partitionBy("member").orderBy("rank")))
+    )
     on_paths, direct = materialize_all(_partners_on_paths(steps, sized), _direct_partners(steps, sized))
 
     # Everyone counts at the first team of a path that they belong to, or else directly.
@@ -48,7 +52,9 @@ def top_partners(memberships: DataFrame, k: int, small_team: int = SMALL_TEAM, p
         skew_join(steps.select("member", "path"), top_k(on_paths, ["path"], order, k + 1), "path"),
         top_k(direct, ["member"], order, k),
     ]
-    pairs = union_all(candidates).where("other != member").groupBy("member", "other").agg(F.expr("max(shared) AS shared"))
+    pairs = union_all(candidates).where("other != member").groupBy("member", "other").agg(
+        F.expr("max(shared) AS shared")
+    )
     return top_k(pairs, ["member"], order, k).join(totals, "member")
 
 
@@ -66,7 +72,9 @@ def _direct_partners(steps: DataFrame, sized: DataFrame) -> DataFrame:
     counted = off_path.groupBy(*pair).agg(F.expr("count(*) AS shared"))
     on_path = _holding_other(skew_join(counted, steps.select("member", "team"), "member"), sized)
     more = on_path.groupBy(*pair).agg(F.expr("max(shared) + count(*) AS in_all"))
-    return counted.join(more, pair, "left").selectExpr(*pair, "ifnull(in_all, shared) AS shared", "in_all IS NOT NULL AS on_path")
+    return counted.join(more, pair, "left").selectExpr(
+        *pair, "ifnull(in_all, shared) AS shared", "in_all IS NOT NULL AS on_path"
+    )
 
 
 def _teammates(rows: DataFrame, sized: DataFrame) -> DataFrame:

@@ -27,11 +27,15 @@ def roll_up(sketches: DataFrame, group: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*group).agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
-def percentiles(rows: DataFrame, group: Sequence[str], value: str, wanted: Sequence[int], rank_error: float = 1e-4) -> DataFrame:
+def percentiles(
+    rows: DataFrame, group: Sequence[str], value: str, wanted: Sequence[int], rank_error: float = 1e-4
+) -> DataFrame:
     """Per group and ``percentile``: the exact ``count``, and a value whose rank is within ``rank_error`` of it."""
     found = F.percentile_approx(value, [percent / 100 for percent in wanted], round(1 / rank_error))
     summary = rows.groupBy(*group).agg(F.count(value).alias("count"), found.alias("found"))
-    return summary.select(*group, "count", F.inline(F.arrays_zip(F.lit(list(wanted)), "found")).alias("percentile", value))
+    return summary.select(
+        *group, "count", F.inline(F.arrays_zip(F.lit(list(wanted)), "found")).alias("percentile", value)
+    )
 
 
 def frequent_values(rows: DataFrame, value: str, share: float) -> DataFrame:

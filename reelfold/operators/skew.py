@@ -23,7 +23,7 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
 
 
 def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition rows that are about to multiply. Adaptive execution sees only how few they are, and would merge them."""
+    """Partition rows that are about to multiply, which adaptive execution would merge for being so few."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 

@@ -66,7 +66,11 @@ def film_versions(films: DataFrame, edits: DataFrame) -> DataFrame:
     """
     given = films.selectExpr("id", "title", "rating", "false AS absent")
     edited = edits.where("source_table = 'film_work'").selectExpr(
-        "id", "if(deleted, NULL, name) AS title", "if(deleted, NULL, rating) AS rating", "deleted AS absent", *EDIT_ORDER
+        "id",
+        "if(deleted, NULL, name) AS title",
+        "if(deleted, NULL, rating) AS rating",
+        "deleted AS absent",
+        *EDIT_ORDER,
     )
     edited_ids = edited.select("id").distinct()
     unedited = given.join(edited_ids, "id", "left_anti").selectExpr("id", "1 AS version", "title", "rating")

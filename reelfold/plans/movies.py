@@ -58,7 +58,10 @@ def screen_links(tables: Tables) -> DataFrame:
     named = tables["person"].where("full_name IS NOT NULL").selectExpr("id AS person_id")
     credits = skew_join(tables["person_film_work"].where(HAS_KNOWN_ROLE), named, "person_id", "left_anti")
     genres = links_to(tables["genre_film_work"], FILM_GENRES, tables["genre"].where("name IS NULL"))
-    faults = [credits.selectExpr("film_work_id AS id", "role || 's' AS path"), genres.selectExpr("id", "'genres' AS path")]
+    faults = [
+        credits.selectExpr("film_work_id AS id", "role || 's' AS path"),
+        genres.selectExpr("id", "'genres' AS path"),
+    ]
     return union_all(faults).groupBy("id").agg(distinct_objects(["path", "'missing' AS code"]).alias("errors"))
 
 

@@ -35,19 +35,23 @@ class CreditGraph:
         self.people = self.nodes.where("kind = 'person'")
 
         films = self.nodes.where("kind = 'film'").selectExpr("id AS film_work_id", "node AS team")
-        credits = skew_join(tables["person_film_work"], self.people.selectExpr("id AS person_id", "node AS member"), "person_id")
+        credits = skew_join(
+            tables["person_film_work"], self.people.selectExpr("id AS person_id", "node AS member"), "person_id"
+        )
         self.edges = materialize(skew_join(credits, films, "film_work_id").select("member", "team").distinct())
 
     def circles(self) -> DataFrame:
         """Each person's connected ``component``, named by its least person id, and its ``size`` in people."""
         labelled = self.people.join(connected_components(self.edges), "node", "left")
-        labelled = materialize(labelled.selectExpr("id", "ifnull(component, struct(-1 AS round, node AS label)) AS circle"))
+        labelled = materialize(
+            labelled.selectExpr("id", "ifnull(component, struct(-1 AS depth, node AS label)) AS circle")
+        )
         circles = labelled.groupBy("circle").agg(F.expr("min(id) AS component"), F.expr("count(*) AS size"))
         return skew_join(labelled, circles, "circle").drop("circle")
 
-    def prominence(self, rounds: int = 20) -> DataFrame:
+    def prominence(self, iterations: int = 20) -> DataFrame:
         """The PageRank ``score`` and ``degree`` of every film and person with an edge."""
-        return self.nodes.join(pagerank(self.edges, rounds), "node").drop("node")
+        return self.nodes.join(pagerank(self.edges, iterations), "node").drop("node")
 
     def separation(self) -> DataFrame:
         """Each person's ``distance`` from the most credited one, with the person and film of the last step."""
@@ -80,7 +84,9 @@ def duplicate_people(tables: Tables) -> DataFrame:
     names = cast.select("word").distinct()
     alike = near_matches(names.selectExpr("word", "1 AS allowed"), names.selectExpr("word AS match"), max_edits=1)
     sought = skew_join(cast, alike.where("word <= match"), "word")
-    found = skew_join(sought, cast.selectExpr("film_work_id", "word AS match", "person_id AS other_id"), ["film_work_id", "match"])
+    found = skew_join(
+        sought, cast.selectExpr("film_work_id", "word AS match", "person_id AS other_id"), ["film_work_id", "match"]
+    )
     return (
         found.where("edits > 0 OR person_id < other_id")
         .groupBy(F.expr("least(person_id, other_id) AS id_a"), F.expr("greatest(person_id, other_id) AS id_b"), "edits")

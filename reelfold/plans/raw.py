@@ -31,7 +31,12 @@ RAW_PERSON_SCHEMA = StructType(
         schema.text("full_name"),
         schema.objects(
             "films",
-            [schema.uuid("uuid"), schema.text("title"), schema.keyword("role", format="quoted"), schema.number("imdb_rating")],
+            [
+                schema.uuid("uuid"),
+                schema.text("title"),
+                schema.keyword("role", format="quoted"),
+                schema.number("imdb_rating"),
+            ],
             default=[],
         ),
     ]
@@ -81,7 +86,9 @@ class RawLoader:
             spark, f"{folder}/outcomes", "line_id bigint, entity string, outcome string, id string", ["line_id"]
         )
         reasons = f"outcome string, errors {ERRORS_TYPE}, undeclared array<string>"
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", f"{SCHEMAS['raw_documents']}, {reasons}", ["line_id"])
+        self.quarantine = StoredTable(
+            spark, f"{folder}/quarantine", f"{SCHEMAS['raw_documents']}, {reasons}", ["line_id"]
+        )
 
     def documents(self, entity: Entity) -> StoredTable:
         """The newest accepted version of each document, with the line that it came from."""

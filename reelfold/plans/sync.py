@@ -127,7 +127,9 @@ class Sync:
     def retry_rejected(self, tables: Tables) -> DataFrame:
         """Rebuild just the documents in the reject ledger and load the repaired ones. The marks stay."""
         rejects = self.ledger.read().where("ledger = 'reject'")
-        return self.load(lambda entity: entity.rebuild(tables, rejects.where(rejects.entity == entity.name).select("id")))
+        return self.load(
+            lambda entity: entity.rebuild(tables, rejects.where(rejects.entity == entity.name).select("id"))
+        )
 
     def outcomes(self) -> DataFrame:
         """``entity, id, outcome`` for every document ever read, as of the last time that it was read."""

@@ -105,3 +105,8 @@ def keyword_leaves(schema: StructType) -> list[Leaf]:
     exact = [leaf for leaf in leaves(schema) if leaf.field.metadata["index"] == "keyword"]
     twinned = [leaf for leaf in leaves(schema) if leaf.field.metadata.get("raw")]
     return exact + [replace(leaf, path=f"{leaf.path}.raw") for leaf in twinned]
+
+
+def indexed_leaves(schema: StructType) -> list[Leaf]:
+    """Every field that can be searched, analysed or exact."""
+    return text_leaves(schema) + keyword_leaves(schema)

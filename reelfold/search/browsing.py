@@ -50,6 +50,8 @@ def title_suggestions(films: DataFrame, size: int = 5, shortest: int = 2, longes
     """The best rated films for whatever beginning of a title, within the given lengths, has been typed."""
     rated = films.where(is_finite("rating")).select("id", "title", "rating", plain_text("title").alias("plain"))
     lengths = f"filter(sequence({shortest}, {longest}), typed -> typed <= length(plain))"
-    typed = rated.selectExpr("id", "title", "rating", f"explode(transform({lengths}, typed -> left(plain, typed))) AS prefix")
+    typed = rated.selectExpr(
+        "id", "title", "rating", f"explode(transform({lengths}, typed -> left(plain, typed))) AS prefix"
+    )
     best = top_k_with_total(typed, ["prefix"], [F.desc("rating"), "id"], size)
     return best.select("prefix", "rank", "id", "title", "total")

@@ -17,13 +17,17 @@ from pyspark.sql.types import StructType
 from reelfold.operators.merging import union_all
 from reelfold.operators.nesting import field_units
 from reelfold.operators.skew import spread
-from reelfold.schema import Leaf, keyword_leaves, text_leaves
+from reelfold.schema import Leaf, indexed_leaves, keyword_leaves, text_leaves
 from reelfold.search.analysis import Analyzer
 from reelfold.sources.store import StoredTable, literal_rows
 from reelfold.workspace import concurrently, materialize, scratch_scope
 
 POSTING_KEY = ["field", "term", "id", "element_id"]
 
+_POSTINGS_SCHEMA = "field string, term string, id string, element_id string, tf int, dl int"
+_TERMS_SCHEMA = "field string, term string, doc_freq bigint"
+_FIELDS_SCHEMA = "field string, units bigint, total_length bigint, mean_length double, counted bigint"
+
 
 def document_units(documents: DataFrame, schema: StructType, fields: Collection[str] | None = None) -> DataFrame:
     """The units of a schema's analysed fields: all of them, or those of ``fields`` that exist."""
@@ -48,7 +52,7 @@ def exact_values(documents: DataFrame, schema: StructType, fields: Collection[st
 
     By default these are the schema's keyword fields; ``fields`` may name analysed ones too.
     """
-    available = keyword_leaves(schema) + (text_leaves(schema) if fields else [])
+    available = indexed_leaves(schema) if fields else keyword_leaves(schema)
     lists = ", ".join(f"'{leaf.path}', array_distinct({leaf.all_values})" for leaf in _chosen(available, fields))
     by_field = documents.selectExpr("id", f"explode(map({lists})) AS (field, values)")
     return by_field.selectExpr("field", "explode(values) AS value", "id").where("value IS NOT NULL")
@@ -90,13 +94,9 @@ class StoredIndex:
     def __init__(self, spark: SparkSession, folder: str, analyzer: Analyzer):
         self.spark = spark
         self.analyzer = analyzer
-        self.postings = StoredTable(
-            spark, f"{folder}/postings", "field string, term string, id string, element_id string, tf int, dl int", POSTING_KEY
-        )
-        self.terms = StoredTable(spark, f"{folder}/terms", "field string, term string, doc_freq bigint", ["field", "term"])
-        self.fields = StoredTable(
-            spark, f"{folder}/fields", "field string, units bigint, total_length bigint, mean_length double, counted bigint"
-        )
+        self.postings = StoredTable(spark, f"{folder}/postings", _POSTINGS_SCHEMA, POSTING_KEY)
+        self.terms = StoredTable(spark, f"{folder}/terms", _TERMS_SCHEMA, ["field", "term"])
+        self.fields = StoredTable(spark, f"{folder}/fields", _FIELDS_SCHEMA)
         self._cursor = StoredTable(spark, f"{folder}/cursor", "version bigint")
 
     def read(self) -> TextIndex:
@@ -136,7 +136,9 @@ class StoredIndex:
         self.postings.upsert(changes.where("tf IS NOT NULL"), remove=changes.where("tf IS NULL"))
 
         if in_step:
-            gone = changes.where("old_tf IS NOT NULL").selectExpr(*POSTING_KEY, "old_tf AS tf", "old_dl AS dl", "-1 AS sign")
+            gone = changes.where("old_tf IS NOT NULL").selectExpr(
+                *POSTING_KEY, "old_tf AS tf", "old_dl AS dl", "-1 AS sign"
+            )
             terms, fields = _tally(union_all([gone, changes.where("tf IS NOT NULL").selectExpr("*", "1 AS sign")]))
             terms = materialize(_add(terms, self.terms.read(keys=terms), ["field", "term"]))
             self.terms.upsert(terms.where("doc_freq > 0"), remove=terms.where("doc_freq = 0"))
@@ -157,7 +159,9 @@ def _tally(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     terms = postings.groupBy("field", "term").agg(F.expr("sum(sign) AS doc_freq"))
     # The tf of a unit's postings add up to its dl, so a unit that comes or goes counts exactly 1 or -1.
     by_length = postings.groupBy("field", "dl").agg(F.expr("sum(sign * tf) AS length"))
-    return terms, by_length.groupBy("field").agg(F.expr("sum(length DIV dl) AS units"), F.expr("sum(length) AS total_length"))
+    return terms, by_length.groupBy("field").agg(
+        F.expr("sum(length DIV dl) AS units"), F.expr("sum(length) AS total_length")
+    )
 
 
 def _add(counts: DataFrame, more: DataFrame, key: Sequence[str]) -> DataFrame:

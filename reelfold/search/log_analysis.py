@@ -55,7 +55,9 @@ def did_you_mean(log: DataFrame, films: DataFrame, analyzer: Analyzer) -> DataFr
 def shown_films(log: DataFrame) -> DataFrame:
     """One row per request and distinct film shown: its ``id``, its ``place`` from 1 and whether it was ``opened``."""
     shown = log.distinct().selectExpr("*", "posexplode(array_distinct(array_compact(shown_ids))) AS (pos, id)")
-    return shown.selectExpr("request_id", "requested_at", "query_text", "id", "pos + 1 AS place", "id <=> opened_id AS opened")
+    return shown.selectExpr(
+        "request_id", "requested_at", "query_text", "id", "pos + 1 AS place", "id <=> opened_id AS opened"
+    )
 
 
 def pair_scores(index: TextIndex, pairs: DataFrame, field: str, fuzzy: bool = False) -> DataFrame:
@@ -84,5 +86,9 @@ def daily_reciprocal_rank(log: DataFrame, titles: TextIndex) -> DataFrame:
         scored.withColumn("title_place", place_by(best_first("score", "id")))
         .where("opened")
         .groupBy(F.expr("date(requested_at) AS day"))
-        .agg(F.expr("count(*) AS judged"), F.expr("avg(1 / place) AS mrr_shown"), F.expr("avg(1 / title_place) AS mrr_title"))
+        .agg(
+            F.expr("count(*) AS judged"),
+            F.expr("avg(1 / place) AS mrr_shown"),
+            F.expr("avg(1 / title_place) AS mrr_title"),
+        )
     )

@@ -114,7 +114,9 @@ def bool_must(matches: DataFrame, clauses: DataFrame) -> DataFrame:
     ``matches`` must have one row per clause, as they do for a single field or after ``best_field``.
     """
     required = clauses.groupBy("query_id").agg(F.expr("count(DISTINCT clause) AS clauses"))
-    met = matches.groupBy("query_id", "id", "element_id").agg(F.expr("sum(score) AS score"), F.expr("count(*) AS clauses"))
+    met = matches.groupBy("query_id", "id", "element_id").agg(
+        F.expr("sum(score) AS score"), F.expr("count(*) AS clauses")
+    )
     return skew_join(met, required, ["query_id", "clauses"], "left_semi").drop("clauses")
 
 

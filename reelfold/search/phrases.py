@@ -26,4 +26,6 @@ def phrase_occurrences(texts: DataFrame, phrases: DataFrame, analyzer: Analyzer)
     found = spread(texts).select("id", F.posexplode(analyzer.terms("text")).alias("pos", "term"))
     votes = skew_join(found, wanted, "term").selectExpr("query_id", "id", "pos - distance AS start", "needed")
     starts = votes.repartition("query_id", "id").groupBy(*votes.columns).count().where("count = needed")
-    return starts.groupBy("query_id", "id").agg(F.expr("int(count(*)) AS occurrences"), F.expr("min(start) AS first_pos"))
+    return starts.groupBy("query_id", "id").agg(
+        F.expr("int(count(*)) AS occurrences"), F.expr("min(start) AS first_pos")
+    )

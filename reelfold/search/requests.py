@@ -1,14 +1,13 @@
-"""Answering a table of search requests that are written as a search server's JSON.
+"""Flattening a table of search requests, written as a search server's JSON, with Spark's JSON functions.
 
-Spark's JSON functions flatten all requests into one table of clauses, which the usual joins then evaluate
-together, so the work does not depend on the requests fitting anywhere. Understood are:
+Understood are:
 
 * ``match_all``, ``term``, ``match``, ``multi_match`` (best field) and ``query_string`` (as plain text),
-  with ``"fuzziness": "auto"`` where the server allows it;
+  with ``"fuzziness": "auto"`` in the two kinds of match;
 * ``bool`` with ``must`` and ``filter``, and ``nested``, alone or inside such a ``bool``;
 * ``from``, ``size`` and ``terms`` aggregations.
 
-A request that uses anything else is answered with an error, never with a guess.
+Anything else gives a ``fault``, so that a request is never answered with a guess.
 """
 
 from __future__ import annotations
@@ -16,23 +15,17 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelfold.functions.relevance import best_first
-from reelfold.functions.sql_text import string_array
-from reelfold.operators.merging import union_all
-from reelfold.operators.ranking import top_k
-from reelfold.operators.skew import skew_join
-from reelfold.schema import keyword_leaves, text_leaves
-from reelfold.search.index import TextIndex, exact_values, keyword_units
-from reelfold.search.matching import PAGE_SIZE, best_field, bool_must, match, match_exact, match_terms, nested_hits
-from reelfold.workspace import concurrently, materialize
+from reelfold.functions.sql_text import quote, string_array
+from reelfold.schema import indexed_leaves
+from reelfold.search.matching import PAGE_SIZE
 
 # The server's own limit on from + size, and on the buckets of an aggregation.
 MAX_RESULT_WINDOW = 10_000
 
-# The options that each kind of leaf query may have.
+# The options that a request, and each kind of leaf query, may have.
+_REQUEST_OPTIONS = ["query", "from", "size", "aggs", "aggregations"]
 _LEAF_OPTIONS = {
     "match_all": [],
     "term": ["value"],
@@ -40,38 +33,15 @@ _LEAF_OPTIONS = {
     "multi_match": ["query", "fields", "fuzziness"],
     "query_string": ["query", "fields"],
 }
+_MATCH_ALL = quote('{"match_all":{}}')
+_NAMES_ITS_FIELD = "kind IN ('match', 'term')"
 
 
-def answer_requests(requests: DataFrame, documents: DataFrame, schema: StructType, index: TextIndex) -> DataFrame:
-    """Answer ``requests`` (request_id, body) with rows of ``request_id, section, name, rank, key, score, count``.
+def read_requests(requests: DataFrame, schema: StructType) -> DataFrame:
+    """From ``request_id, body``: the ``query`` (still JSON), the page (``skip``, ``size``), ``facets`` and ``fault``.
 
-    ``total``   one row, whose ``count`` is the number of matching documents
-    ``hit``     the requested page: ``key`` is a document's id, with its ``rank`` and ``score``
-    ``bucket``  for the aggregation called ``name``: ``key`` is a value and ``count`` its documents
-    ``error``   the only row of a request that cannot be answered; ``key`` is the reason
+    Requests with the same query have the same ``query_key``. An empty body asks for all documents.
     """
-    requests = materialize(_read_requests(requests, schema))
-    leaves = materialize(_read_leaves(requests, schema))
-    faults = union_all([requests, leaves]).groupBy("request_id").agg(F.min("fault").alias("fault"))
-    requests = materialize(requests.drop("fault", "query").join(faults, "request_id"))
-    sound = requests.where("fault IS NULL")
-
-    hits = materialize(_hits(leaves.join(sound, "request_id", "left_semi"), documents, schema, index))
-    totals = sound.join(hits.groupBy("request_id").count(), "request_id", "left").fillna({"count": 0})
-    deepest, widest = sound.selectExpr("max(skip + size)", "max(array_max(facets.size))").first()
-    pages = top_k(hits, ["request_id"], best_first("score", "id"), deepest or 0).join(sound, "request_id")
-    sections = {
-        "total": totals.select("request_id", "count"),
-        "hit": pages.where("rank BETWEEN skip + 1 AND skip + size").selectExpr("request_id", "rank", "id AS key", "score"),
-        "bucket": _buckets(sound, hits, documents, schema, widest or 0),
-        "error": requests.where("fault IS NOT NULL").selectExpr("request_id", "fault AS key"),
-    }
-    answers = union_all(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
-    return answers.select("request_id", "section", "name", "rank", "key", "score", "count")
-
-
-def _read_requests(requests: DataFrame, schema: StructType) -> DataFrame:
-    """Each request's ``query`` (still JSON), page (``skip``, ``size``), ``facets`` and any ``fault``."""
     terms = _member("entry.value", "terms")
     facet = f"""named_struct(
         'name', entry.key, 'field', {_member(terms, "field")}, 'size', {_count(terms, "size", PAGE_SIZE)},
@@ -79,114 +49,76 @@ def _read_requests(requests: DataFrame, schema: StructType) -> DataFrame:
     aggregations = f"coalesce({_member('body', 'aggs')}, {_member('body', 'aggregations')}, '{{}}')"
     read = requests.selectExpr("request_id", "if(trim(body) != '', body, '{}') AS body").selectExpr(
         "*",
-        f"""ifnull({_member("body", "query")}, '{{"match_all":{{}}}}') AS query""",
+        f"ifnull({_member('body', 'query')}, {_MATCH_ALL}) AS query",
         f"{_count('body', 'from', 0)} AS skip",
         f"{_count('body', 'size', PAGE_SIZE)} AS size",
-        f"transform(map_entries({_members(aggregations)}), entry -> {facet}) AS facets",
+        f"transform({_entries(aggregations)}, entry -> {facet}) AS facets",
     )
-    sound_facets = f"forall(facets, f -> f.known AND {_is_plain('f.field', schema)} AND f.size BETWEEN 1 AND {MAX_RESULT_WINDOW})"
+    sound_facet = f"facet.known AND {_is_plain('facet.field', schema)} AND facet.size BETWEEN 1 AND {MAX_RESULT_WINDOW}"
     fault = f"""CASE
         WHEN json_object_keys(body) IS NULL THEN 'unreadable'
-        WHEN NOT {_has_only("body", ["query", "from", "size", "aggs", "aggregations"])} THEN 'unsupported_option'
+        WHEN NOT {_has_only("body", _REQUEST_OPTIONS)} THEN 'unsupported_option'
         WHEN (skip >= 0 AND size >= 0 AND skip + size <= {MAX_RESULT_WINDOW}) IS NOT TRUE THEN 'bad_page'
-        WHEN {sound_facets} IS NOT TRUE THEN 'unsupported_aggregation' END AS fault"""
-    return read.selectExpr("*", fault).drop("body")
+        WHEN forall(facets, facet -> {sound_facet}) IS NOT TRUE THEN 'unsupported_aggregation' END AS fault"""
+    return read.selectExpr("*", "unhex(sha1(query)) AS query_key", fault).drop("body")
 
 
-def _read_leaves(requests: DataFrame, schema: StructType) -> DataFrame:
-    """One row per leaf query. A ``part`` is a top-level required query; a nested one has several ``clause``s."""
-    nested = _member("query", "nested")
-    parts = requests.selectExpr("request_id", f"inline({_required('query')}) AS (part, query, scoring)").selectExpr(
-        "*",
-        f"""if({_has_only("query", ["nested"])} AND {_has_only(nested, ["path", "query"])},
-            {_member(nested, "path")}, NULL) AS path""",
-    )
-    inner = f"if(path IS NULL, query, {_member(nested, 'query')})"
-    leaves = parts.selectExpr("*", f"{inner} AS inner").selectExpr(
-        "*", f"inline({_required('inner')}) AS (clause, leaf, leaf_scoring)"
-    )
+def read_leaves(queries: DataFrame, schema: StructType) -> DataFrame:
+    """From ``query_key, query``: one row per leaf query.
 
-    # In a match or a term the field's name is the only key, and under it stand the options or just the text.
+    A ``part`` is one top-level requirement. A nested part has a ``path`` and may have more than one
+    ``clause``. Each leaf has its ``kind``, ``fields``, ``text``, ``fuzzy``, ``scoring`` and ``fault``.
+    """
+    nested = _member("query", "nested")
+    is_nested = f"{_has_only('query', ['nested'])} AND {_has_only(nested, ['path', 'query'])}"
     leaves = (
-        leaves.selectExpr("*", f"{_sole_entry('leaf')} AS head")
-        .selectExpr("*", "head.key AS kind", f"if(head.key IN ('match', 'term'), {_sole_entry('head.value')}, NULL) AS named")
-        .selectExpr("*", "if(kind IN ('match', 'term'), named.value, head.value) AS options")
-        .selectExpr("*", "named IS NOT NULL AND json_object_keys(options) IS NULL AS bare")
+        queries.selectExpr("query_key", f"inline({_required('query')}) AS (part, query, part_scores)")
+        .selectExpr("*", f"if({is_nested}, {_member(nested, 'path')}, NULL) AS path")
+        .selectExpr("*", f"if(path IS NULL, query, {_member(nested, 'query')}) AS inside")
+        .selectExpr("*", f"inline({_required('inside')}) AS (clause, leaf, leaf_scores)")
+        .selectExpr("*", f"inline(array({_sole_entry('leaf')})) AS (kind, content)")
+        # In a match or a term the field's name is the only key, and under it stand the options or just the text.
+        .selectExpr("*", f"inline(array({_sole_entry('content')})) AS (named_field, under_field)")
+        .selectExpr("*", f"if({_NAMES_ITS_FIELD}, under_field, content) AS options")
+        .selectExpr("*", f"{_NAMES_ITS_FIELD} AND json_object_keys(options) IS NULL AS bare")
     )
-    top_level = string_array(leaf.path for leaf in text_leaves(schema) + keyword_leaves(schema) if not leaf.container)
+
+    top_level = string_array(leaf.path for leaf in indexed_leaves(schema) if not leaf.container)
     listed = f"from_json({_member('options', 'fields')}, 'array<string>')"
-    known = " ".join(f"WHEN '{kind}' THEN bare OR {_has_only('options', names)}" for kind, names in _LEAF_OPTIONS.items())
+    by_kind = " ".join(f"WHEN '{kind}' THEN {_has_only('options', names)}" for kind, names in _LEAF_OPTIONS.items())
     leaves = leaves.selectExpr(
-        "request_id",
+        "query_key",
         "part",
         "clause",
         "path",
         "kind",
-        "scoring AND leaf_scoring AS scoring",
-        f"if(kind IN ('match', 'term'), array(named.key), ifnull({listed}, {top_level})) AS fields",
+        "part_scores AND leaf_scores AS scoring",
+        f"if({_NAMES_ITS_FIELD}, array(named_field), ifnull({listed}, {top_level})) AS fields",
         f"if(bare, options, ifnull({_member('options', 'query')}, {_member('options', 'value')})) AS text",
         f"lower({_member('options', 'fuzziness')}) AS fuzziness",
-        f"CASE kind {known} END AS known",
-    )
-    plain_fields = f"forall(fields, name -> {_is_plain('name', schema)})"
-    understood = f"known AND {plain_fields} AND ifnull(fuzziness, 'auto') = 'auto' AND (text IS NOT NULL OR kind = 'match_all')"
-    return leaves.selectExpr("*", f"if({understood}, NULL, 'unsupported_query') AS fault")
-
-
-def _hits(leaves: DataFrame, documents: DataFrame, schema: StructType, index: TextIndex) -> DataFrame:
-    """``request_id, id, score`` for every document that meets all parts of a request."""
-    exact_fields = string_array(leaf.path for leaf in keyword_leaves(schema))
-    nested_fields = string_array(leaf.path for leaf in text_leaves(schema) + keyword_leaves(schema) if leaf.container)
-    leaves = leaves.selectExpr("* EXCEPT (clause)", "struct(request_id, part) AS query_id", "struct(clause, scoring) AS clause")
-
-    # As on the server, a nested field can be reached only through its path, and no other field can.
-    reachable = f"if(array_contains({nested_fields}, field), startswith(field, concat(path, '.')), path IS NULL)"
-    clauses = leaves.where("kind != 'match_all'").selectExpr("*", "explode(array_distinct(fields)) AS field").where(reachable)
-    clauses = clauses.selectExpr(
-        "query_id", "clause", "field", "text", "kind", "fuzziness", f"array_contains({exact_fields}, field) AS exact"
+        f"bare OR CASE kind {by_kind} END AS known",
     )
-    analysed = clauses.where("NOT exact AND kind != 'term'")
-    verbatim = clauses.where("NOT exact AND kind = 'term'").selectExpr("*", "text AS term", "1 AS tf")
-    # A match_all holds for whatever has an id: every document or, under a path, every object there.
-    everything = leaves.where("kind = 'match_all'").selectExpr("query_id", "clause", "concat_ws('.', path, 'id') AS field")
-    keywords = keyword_units(documents, schema)
-
-    searches = [
-        lambda: match(index, analysed.where("fuzziness IS NULL")),
-        lambda: match(index, analysed.where("fuzziness IS NOT NULL"), fuzzy=True),
-        lambda: match_terms(index, verbatim),
-        lambda: match_exact(keywords, clauses.where("exact")),
-        lambda: skew_join(keywords, everything, "field").withColumn("score", F.lit(1.0)),
-    ]
-    matches = best_field(union_all(concurrently(documents.sparkSession, searches)))
-    parts = nested_hits(bool_must(matches.withColumn("score", F.expr("if(clause.scoring, score, 0)")), leaves))
-    parts = parts.selectExpr("query_id.request_id AS query_id", "id", "'' AS element_id", "score")
-    whole = bool_must(parts, leaves.selectExpr("request_id AS query_id", "part AS clause"))
-    return whole.selectExpr("query_id AS request_id", "id", "score")
-
-
-def _buckets(requests: DataFrame, hits: DataFrame, documents: DataFrame, schema: StructType, widest: int) -> DataFrame:
-    facets = requests.selectExpr("request_id", "inline(facets)")
-    values = exact_values(documents, schema, [leaf.path for leaf in keyword_leaves(schema) + text_leaves(schema)])
-    held = skew_join(skew_join(hits, facets, "request_id"), skew_join(values, facets, "field", "left_semi"), ["field", "id"])
-    counts = held.groupBy("request_id", "name", "size", F.col("value").alias("key")).count()
-    return top_k(counts, ["request_id", "name"], [F.desc("count"), "key"], widest).where("rank <= size")
+    understood = f"""known AND forall(fields, name -> {_is_plain("name", schema)})
+        AND ifnull(fuzziness, 'auto') = 'auto' AND (text IS NOT NULL OR kind = 'match_all')"""
+    fault = f"if({understood}, NULL, 'unsupported_query') AS fault"
+    return leaves.selectExpr("*", "fuzziness IS NOT NULL AS fuzzy", fault).drop("fuzziness", "known")
 
 
 def _required(query: str) -> str:
-    """SQL for the queries that must all hold: those under a ``bool``, or else the query itself."""
+    """SQL for the numbered queries that must all hold: those under a ``bool``, or else the query itself."""
     body = _member(query, "bool")
 
-    def listed(occurrence: str, scoring: str) -> str:
+    def listed(occurrence: str) -> str:
         given = f"ifnull({_member(body, occurrence)}, '[]')"
-        items = f"from_json(if(startswith({given}, '['), {given}, concat('[', {given}, ']')), 'array<string>')"
-        return f"transform({items}, item -> named_struct('query', item, 'scoring', {scoring}))"
+        return f"from_json(if(startswith({given}, '['), {given}, concat('[', {given}, ']')), 'array<string>')"
+
+    def marked(queries: str, scoring: bool) -> str:
+        return f"transform({queries}, item -> named_struct('query', item, 'scoring', {scoring}))"
 
     is_bool = f"{_has_only(query, ['bool'])} AND {_has_only(body, ['must', 'filter'])}"
-    under_bool = f"if({is_bool}, concat({listed('must', 'true')}, {listed('filter', 'false')}), NULL)"
-    itself = f"array(named_struct('query', {query}, 'scoring', true))"
-    anything = """array(named_struct('query', '{"match_all":{}}', 'scoring', true))"""
-    required = f"ifnull(nullif(ifnull({under_bool}, {itself}), array()), {anything})"
+    under_bool = f"if({is_bool}, concat({marked(listed('must'), True)}, {marked(listed('filter'), False)}), NULL)"
+    required = f"ifnull({under_bool}, {marked(f'array({query})', True)})"
+    required = f"ifnull(nullif({required}, array()), {marked(f'array({_MATCH_ALL})', True)})"
     return f"transform({required}, (item, number) -> struct(number, item.query, item.scoring))"
 
 
@@ -196,8 +128,12 @@ def _is_plain(field: str, schema: StructType) -> str:
     return f"NOT ({field} RLIKE '[*^]' OR array_contains({unindexed}, {field}))"
 
 
-def _members(json_object: str) -> str:
-    return f"from_json({json_object}, 'map<string,string>')"
+def _entries(json_object: str) -> str:
+    return f"map_entries(from_json({json_object}, 'map<string,string>'))"
+
+
+def _sole_entry(json_object: str) -> str:
+    return f"if(size(json_object_keys({json_object})) = 1, get({_entries(json_object)}, 0), NULL)"
 
 
 def _member(json_object: str, name: str) -> str:
@@ -208,9 +144,5 @@ def _count(json_object: str, name: str, default: int) -> str:
     return f"bigint(try_cast(ifnull({_member(json_object, name)}, '{default}') AS int))"
 
 
-def _sole_entry(json_object: str) -> str:
-    return f"if(size(json_object_keys({json_object})) = 1, get(map_entries({_members(json_object)}), 0), NULL)"
-
-
 def _has_only(json_object: str, names: Iterable[str]) -> str:
-    return f"ifnull(array_size(array_except(json_object_keys({json_object}), {string_array(names)})) = 0, false)"
+    return f"array_size(array_except(json_object_keys({json_object}), {string_array(names)})) <=> 0"

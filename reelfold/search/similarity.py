@@ -60,6 +60,5 @@ def _unit_vectors(index: TextIndex) -> DataFrame:
             F.expr("collect_list(struct(xxhash64(term) AS term, weight)) FILTER (WHERE doc_freq > 1) AS shared"),
         )
     )
-    return grouped.selectExpr(
-        "id", "xxhash64(id) AS doc", "shared.term AS terms", "transform(shared, held -> held.weight / length) AS weights"
-    )
+    weights = "transform(shared.weight, weight -> weight / length) AS weights"
+    return grouped.selectExpr("id", "xxhash64(id) AS doc", "shared.term AS terms", weights)

@@ -20,7 +20,9 @@ _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 def write_backup(tables: Tables, folder: str, names: Sequence[str] = CATALOGUE_TABLES) -> None:
     """Write every row as ``{"table": <name>, <name>: {<columns>}}``, to a folder that does not exist yet."""
-    records = [F.to_json(F.expr(f"named_struct('table', '{name}', '{name}', struct(*))"), _JSON_OPTIONS) for name in names]
+    records = [
+        F.to_json(F.expr(f"named_struct('table', '{name}', '{name}', struct(*))"), _JSON_OPTIONS) for name in names
+    ]
     union_all(tables[name].select(record.alias("line")) for name, record in zip(names, records)).write.text(folder)
 
 

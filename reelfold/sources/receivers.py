@@ -79,7 +79,9 @@ class SearchServerReceiver:
         self.timeout_seconds = timeout_seconds
 
     def __call__(self, index: str, documents: Sequence[tuple[str, str]]) -> list[str | None]:
-        body = "".join(f"{json.dumps({'index': {'_id': document_id}})}\n{source}\n" for document_id, source in documents)
+        body = "".join(
+            f"{json.dumps({'index': {'_id': document_id}})}\n{source}\n" for document_id, source in documents
+        )
         results = [item["index"] for item in self.request("POST", f"{index}/_bulk", body)["items"]]
         for status in (result["status"] for result in results):
             if status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR:

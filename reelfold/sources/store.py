@@ -74,11 +74,19 @@ class StoredTable:
         self._types |= {"_version": "bigint", "_removed": "boolean"}
 
     def ensure(self) -> StoredTable:
-        """Create the table with its declared schema unless it exists; an existing one is never altered."""
-        files, location = file_system(self.spark, f"{self.folder.path}/_schema.json")
-        if not files.exists(location):
-            with closing(files.create(location, False)) as stream:
-                stream.write(self.schema.json().encode())
+        """Create the table with its declared schema unless it exists. An existing one is never altered.
+
+        If it was created with other columns, that is an error: its files could no longer be read together.
+        """
+        files, location = file_system(self.spark, f"{self.folder.path}/_schema.txt")
+        declared = self.schema.simpleString().encode()
+        if files.exists(location) and files.getFileStatus(location).getLen():
+            with closing(files.open(location)) as stream:
+                if stream.readAllBytes() != declared:
+                    raise ValueError(f"The table at {self.folder.path} was created with another schema")
+        else:
+            with closing(files.create(location)) as stream:
+                stream.write(declared)
         return self
 
     def is_written(self) -> bool:

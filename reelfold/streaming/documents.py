@@ -72,7 +72,9 @@ class CastListStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.last_edits = StoredTable(spark, f"{folder}/last_edits", SCHEMAS["credit_edits"], CREDIT_KEY)
-        self.lists = StoredTable(spark, f"{folder}/lists", "film_work_id string, role string, person_ids array<string>", LIST_KEY)
+        self.lists = StoredTable(
+            spark, f"{folder}/lists", "film_work_id string, role string, person_ids array<string>", LIST_KEY
+        )
 
     def seed(self, credits: DataFrame) -> None:
         """Store the lists that the feed starts from, unless lists are stored already."""

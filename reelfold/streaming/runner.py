@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelfold.operators.links import Tables
@@ -61,11 +62,12 @@ def read_feed(spark: SparkSession, name: str, inbox: str, max_bytes_per_batch: i
 def replay(job: StreamJob, tables: Tables, name: str, deliveries: int = 3) -> None:
     """Put a whole recorded feed through a stream, in several deliveries with a stop and a restart between them.
 
-    Rows are dealt to the deliveries without regard to their times, so many of them arrive late.
+    Rows are dealt to the deliveries by their hash, without regard to their times, so many of them arrive late.
     """
     inbox = f"{job.folder}/inbox"
-    for delivery in tables[name].randomSplit([1.0] * deliveries, seed=0):
-        delivery.write.mode("append").parquet(inbox)
+    delivery = F.pmod(F.xxhash64(*tables[name].columns), deliveries)
+    for number in range(deliveries):
+        tables[name].where(delivery == number).write.mode("append").parquet(inbox)
         job.drain(read_feed(job.spark, name, inbox))
 
 
@@ -79,6 +81,8 @@ def first_arrivals(feed: DataFrame, key: Sequence[str]) -> DataFrame:
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table(batch.select(key)).append_column("_row", [np.arange(batch.num_rows)])
-            yield batch.take(numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])["_row_min"].to_numpy())
+            yield batch.take(
+                numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])["_row_min"].to_numpy()
+            )
 
     return feed.mapInArrow(thin, feed.schema).dropDuplicates(key)

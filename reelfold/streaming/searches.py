@@ -15,6 +15,9 @@ from reelfold.workspace import materialize
 
 ALERT_KEY = ["query_id", "id"]
 
+_MATCHES_SCHEMA = "query_id bigint, id string, edit_id bigint, committed_at timestamp_ntz"
+_ALERTS_SCHEMA = "query_id bigint, id string, first_at timestamp_ntz, matching_edits bigint"
+
 
 class SavedSearchStream(StreamJob):
     """Keeps one alert per saved search and film, once an edit of the film holds all of the search's terms."""
@@ -22,14 +25,12 @@ class SavedSearchStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, searches: DataFrame, analyzer: Analyzer):
         super().__init__(spark, folder)
         self.analyzer = analyzer
-        analysed = materialize(searches.select("query_id", analyzer.term_counts("query_text").terms.term.alias("terms")))
-        self.search_terms = analysed.selectExpr("query_id", "size(terms) AS needed", "explode(terms) AS term")
-        self.matches = StoredTable(
-            spark, f"{folder}/matches", "query_id bigint, id string, edit_id bigint, committed_at timestamp_ntz", [*ALERT_KEY, "edit_id"]
-        )
-        self.alerts = StoredTable(
-            spark, f"{folder}/alerts", "query_id bigint, id string, first_at timestamp_ntz, matching_edits bigint", ALERT_KEY
+        analysed = materialize(
+            searches.select("query_id", analyzer.term_counts("query_text").terms.term.alias("terms"))
         )
+        self.search_terms = analysed.selectExpr("query_id", "size(terms) AS needed", "explode(terms) AS term")
+        self.matches = StoredTable(spark, f"{folder}/matches", _MATCHES_SCHEMA, [*ALERT_KEY, "edit_id"])
+        self.alerts = StoredTable(spark, f"{folder}/alerts", _ALERTS_SCHEMA, ALERT_KEY)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         films = feed.where("source_table = 'film_work' AND NOT deleted")
@@ -41,7 +42,9 @@ class SavedSearchStream(StreamJob):
         self.matches.upsert(matches)
         all_matches = self.matches.read(keys=matches.select(ALERT_KEY).distinct())
         self.alerts.upsert(
-            all_matches.groupBy(*ALERT_KEY).agg(F.expr("min(committed_at) AS first_at"), F.expr("count(*) AS matching_edits"))
+            all_matches.groupBy(*ALERT_KEY).agg(
+                F.expr("min(committed_at) AS first_at"), F.expr("count(*) AS matching_edits")
+            )
         )
 
 

@@ -143,7 +143,25 @@ class _Awkward(random.Random):
         return self.sample(rows + self.choices(rows, k=len(rows) // 8), len(rows) + len(rows) // 8)
 
     def raw_object(self, fields: dict) -> dict:
-        wrong = [None, True, 7, -0.5, 18.0, 10**45, "7.5", "7,5", "16", " 16", "16\n", "", '=\\"', [], ["x"], {}, {"id": 1}]
+        wrong = [
+            None,
+            True,
+            7,
+            -0.5,
+            18.0,
+            10**45,
+            "7.5",
+            "7,5",
+            "16",
+            " 16",
+            "16\n",
+            "",
+            '=\\"',
+            [],
+            ["x"],
+            {},
+            {"id": 1},
+        ]
         kept = {name: self.mostly(value, wrong, 0.025) for name, value in fields.items() if self.random() > 0.01}
         return self.mostly(kept, [{**kept, "born": None}, {"Title": {"en": 1}, **kept}], 0.03)
 
@@ -166,11 +184,18 @@ class _Awkward(random.Random):
         entity = self.choice(["movies", "movies", "persons", "genres"])
         fields = {"id": self.raw_id()}
         if entity == "movies":
-            fields |= {"imdb_rating": self.choice([7, 7.25, "-1.5"]), "title": self.text(2), "description": self.text(5)}
+            fields |= {
+                "imdb_rating": self.choice([7, 7.25, "-1.5"]),
+                "title": self.text(2),
+                "description": self.text(5),
+            }
             fields |= self.choice([{}, {"age_limit": self.choice([None, 12, "-3", 2**31])}])
             fields["genres"] = some(named("name"))
             for role in ("actors", "writers", "directors"):
-                fields |= {role: some(named("full_name")), f"{role}_names": some(lambda: self.mostly("Ann", [None, 5, 5]))}
+                fields |= {
+                    role: some(named("full_name")),
+                    f"{role}_names": some(lambda: self.mostly("Ann", [None, 5, 5])),
+                }
         elif entity == "persons":
             fields |= {"full_name": self.name(), **self.mostly({"films": some(film_item) * 2}, [{}])}
         else:
@@ -188,8 +213,18 @@ def awkward(seed: int = 0) -> dict[str, list[tuple]]:
     draw = _Awkward(seed)
     people = [person(number) for number in range(draw.PEOPLE)] + [film(1)]
     ledger = [
-        (make_id(), entity, draw.choice(["success", "reject", "load_error", "other"]), draw.choice([None, "", "b", "a"]))
-        for entity, make_id in [("movies", draw.film_id), ("persons", draw.person_id), ("genres", draw.genre_id), ("x", draw.film_id)]
+        (
+            make_id(),
+            entity,
+            draw.choice(["success", "reject", "load_error", "other"]),
+            draw.choice([None, "", "b", "a"]),
+        )
+        for entity, make_id in [
+            ("movies", draw.film_id),
+            ("persons", draw.person_id),
+            ("genres", draw.genre_id),
+            ("x", draw.film_id),
+        ]
         for _ in range(60)
     ]
     searches = [draw.text(3) for _ in range(40)] + [film(2), "", None, "N/A", "ann", "lee camp", "camp the camp"]
@@ -197,17 +232,29 @@ def awkward(seed: int = 0) -> dict[str, list[tuple]]:
         "film_work": [(film(n), draw.text(3), draw.text(25), draw.rating(), draw.modified()) for n in range(draw.FILMS)]
         + [(film(99), "Unloaded", None, None, OLD)],
         "person": [(person_id, draw.name(), draw.modified()) for person_id in people],
-        "genre": [(genre(n), draw.choice(["Drama", "drama", "N/A"]) if n else None, draw.text(5), draw.modified()) for n in range(draw.GENRES)],
+        "genre": [
+            (genre(n), draw.choice(["Drama", "drama", "N/A"]) if n else None, draw.text(5), draw.modified())
+            for n in range(draw.GENRES)
+        ],
         "person_film_work": draw.with_copies([draw.credit() for _ in range(170)]),
-        "genre_film_work": draw.with_copies([(draw.mostly(draw.film_id(), [None]), draw.mostly(draw.genre_id(), [None])) for _ in range(110)]),
+        "genre_film_work": draw.with_copies(
+            [(draw.mostly(draw.film_id(), [None]), draw.mostly(draw.genre_id(), [None])) for _ in range(110)]
+        ),
         "catalog_edits": draw.with_copies([draw.catalog_edit(n) for n in range(120)]),
         "credit_edits": draw.with_copies(
-            [(2 * n + again, *credit, draw.random() < 0.5, draw.moment()) for n, credit in enumerate(draw.credit() for _ in range(90)) for again in (0, 1)]
+            [
+                (2 * n + again, *credit, draw.random() < 0.5, draw.moment())
+                for n, credit in enumerate(draw.credit() for _ in range(90))
+                for again in (0, 1)
+            ]
         ),
         "raw_documents": draw.with_copies([draw.raw_line(n) for n in range(600)]),
         "sync_ledger": list(dict.fromkeys(ledger)),
         "stop_words": STOP_WORDS,
-        "search_queries": [(n, text, draw.mostly(None, _NAMES + _BLANKS, 0.4), draw.mostly(None, [draw.genre_id()], 0.4)) for n, text in enumerate(searches)],
+        "search_queries": [
+            (n, text, draw.mostly(None, _NAMES + _BLANKS, 0.4), draw.mostly(None, [draw.genre_id()], 0.4))
+            for n, text in enumerate(searches)
+        ],
         "search_log": draw.with_copies([draw.request(n) for n in range(150)]),
         "documents": [(n, draw.text(60)) for n in range(30)],
     }

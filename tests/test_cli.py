@@ -33,7 +33,14 @@ def test_from_a_backup_to_search_results(spark, tiny_dir, tmp_path):
 def test_streaming_once(spark, tiny_dir, tmp_path):
     edits = spark.createDataFrame([edit(1, "film_work", film(5), "Renamed", 5.0)], SCHEMAS["catalog_edits"])
     edits.write.parquet(f"{tmp_path}/inbox")
-    command("stream", "--once", source=tiny_dir, inbox=tmp_path / "inbox", target=tmp_path / "target", state=tmp_path / "state")
+    command(
+        "stream",
+        "--once",
+        source=tiny_dir,
+        inbox=tmp_path / "inbox",
+        target=tmp_path / "target",
+        state=tmp_path / "state",
+    )
     assert by_id(document_table(spark, f"{tmp_path}/target", MOVIES).read())[film(5)]["title"] == "Renamed"
 
 

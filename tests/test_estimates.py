@@ -20,7 +20,9 @@ def test_distinct_people_per_genre(spark, data_dir):
         FROM person_film_work JOIN (FROM genre_film_work WHERE genre_id IS NOT NULL) USING (film_work_id)
         WHERE person_id IS NOT NULL AND role IN ('actor', 'writer', 'director') GROUP BY role, ROLLUP (genre_id)""",
     )
-    found = {(row["genre_id"], row["role"]): row["people"] for row in records(estimates.approx_genre_people(spark, data_dir))}
+    found = {
+        (row["genre_id"], row["role"]): row["people"] for row in records(estimates.approx_genre_people(spark, data_dir))
+    }
     assert len(found) == len(exact)
     for row in exact:
         assert abs(found[row["genre_id"], row["role"]] - row["people"]) <= max(2, 0.05 * row["people"])
@@ -30,7 +32,8 @@ def test_lag_percentiles(spark, data_dir):
     lags = defaultdict(dict)
     for edit in read_table(data_dir, "catalog_edits"):
         if edit["modified"] and not edit["deleted"]:
-            lags[edit["source_table"]][edit["edit_id"]] = (edit["committed_at"] - edit["modified"]) // timedelta(microseconds=1)
+            lag = edit["committed_at"] - edit["modified"]
+            lags[edit["source_table"]][edit["edit_id"]] = lag // timedelta(microseconds=1)
     found = records(estimates.approx_edit_lag_quantiles(spark, data_dir))
     assert len(found) == 4 * len(lags)
     for row in found:
@@ -42,7 +45,9 @@ def test_lag_percentiles(spark, data_dir):
 
 def test_frequent_words(spark, data_dir):
     words = brute_force.words_of(data_dir)
-    exact = Counter(word for row in read_table(data_dir, "film_work") for word in words(row["title"]) + words(row["description"]))
+    exact = Counter(
+        word for row in read_table(data_dir, "film_work") for word in words(row["title"]) + words(row["description"])
+    )
     found, total = by_id(estimates.approx_frequent_terms(spark, data_dir), "token"), exact.total()
     assert {word for word, count in exact.items() if count >= 0.001 * total} <= found.keys()
     for word, row in found.items():
@@ -51,7 +56,7 @@ def test_frequent_words(spark, data_dir):
 
 
 def test_frequent_values_stand_out_from_far_more_rare_ones_than_the_sketch_holds(spark):
-    value = "CASE WHEN id % 1000 = 0 THEN 'at the share' WHEN id % 2010 = 1 THEN 'under half' ELSE string(id) END AS value"
+    value = "if(id % 1000 = 0, 'at the share', if(id % 2010 = 1, 'under half', string(id))) AS value"
     [found] = records(sketches.frequent_values(spark.range(1_000_000).selectExpr(value), "value", 0.001))
     assert found["value"] == "at the share"
     assert abs(found["estimate"] - 1000) <= 250
@@ -59,7 +64,10 @@ def test_frequent_values_stand_out_from_far_more_rare_ones_than_the_sketch_holds
 
 def test_ledger_membership(spark, data_dir):
     known = {(row["entity"], row["id"]) for row in read_table(data_dir, "sync_ledger") if row["ledger"] == "success"}
-    found = {(row["entity"], row["id"]): row["maybe_known"] for row in records(estimates.approx_ledger_membership(spark, data_dir))}
+    found = {
+        (row["entity"], row["id"]): row["maybe_known"]
+        for row in records(estimates.approx_ledger_membership(spark, data_dir))
+    }
     others = [found[key] for key in found.keys() - known]
     assert len(found) == sum(len(read_table(data_dir, name)) for name in ("film_work", "person", "genre"))
     assert all(found[key] for key in found.keys() & known)
@@ -76,7 +84,9 @@ def test_a_large_bloom_filter_is_small_and_seldom_wrong(spark):
 
 def test_similar_films(spark, data_dir):
     terms = brute_force.terms_of(data_dir)
-    counts = {row["id"]: Counter(terms(row["title"]) + terms(row["description"])) for row in read_table(data_dir, "film_work")}
+    counts = {
+        row["id"]: Counter(terms(row["title"]) + terms(row["description"])) for row in read_table(data_dir, "film_work")
+    }
     holding, films = Counter(term for held in counts.values() for term in held), sum(map(bool, counts.values()))
     weights = defaultdict(dict)
     for film_id, held in counts.items():
@@ -92,7 +102,9 @@ def test_similar_films(spark, data_dir):
     for film_id, held in counts.items():
         cosines = Counter()
         for term in held:
-            cosines.update({other: weight * weights[term][film_id] for other, weight in weights[term].items() if other != film_id})
+            cosines.update(
+                {other: weight * weights[term][film_id] for other, weight in weights[term].items() if other != film_id}
+            )
         best_possible += sum(cosine for _, cosine in cosines.most_common(5))
         listed = found[film_id]
         assert [row["rank"] for row in listed] == list(range(1, 6))[: len(listed)]

@@ -36,7 +36,9 @@ def test_no_pair_is_missed_among_short_or_long_words(spark, max_edits):
     draw, families = random.Random(0), []
     for length in [1, 2, 3, 6, *range(SHORT_WORD - 2, SHORT_WORD + 5), 60]:
         root = "".join(draw.choices("abcdefя😀", k=length))
-        families.append({root, *(misspelt(root, draw) for _ in range(8)), *(misspelt(misspelt(root, draw), draw) for _ in range(8))})
+        families.append(
+            {root, *(misspelt(root, draw) for _ in range(8)), *(misspelt(misspelt(root, draw), draw) for _ in range(8))}
+        )
     words = sorted(set().union(*families))
     frame = spark.createDataFrame([(word, max_edits) for word in words], "word string, allowed int")
     close = [(a, b) for a in words for b in words if abs(len(a) - len(b)) <= max_edits]
@@ -53,7 +55,10 @@ def test_a_very_long_token_is_matched_whole(spark, tmp_path):
 
 def test_only_the_fifty_heaviest_expansions_are_kept(spark, tmp_path):
     vocabulary = [f"qq{a}{b}zz" for a in "0123456789" for b in "0123456789"]
-    tables = {"film_work": [(film(1), "", " ".join(vocabulary), 1.0, OLD)], "search_queries": [(1, "qq99zz", None, None)]}
+    tables = {
+        "film_work": [(film(1), "", " ".join(vocabulary), 1.0, OLD)],
+        "search_queries": [(1, "qq99zz", None, None)],
+    }
     found = records(searching.fuzzy_term_expansion(spark, write_tables(tmp_path, tables)))
     assert_same_rows(found, brute_force.expansions("qq99zz", vocabulary))
 
@@ -66,25 +71,37 @@ def test_term_expansion(spark, data_dir):
     assert_same_rows(records(searching.fuzzy_term_expansion(spark, data_dir)), expected)
 
 
-def test_fuzzy_search_takes_the_best_field(spark, data_dir):
-    terms, movies = brute_force.terms_of(data_dir), run_sql(data_dir, statements()["movies_full_load"])
-    fields = [
-        brute_force.bm25({m["id"]: terms(" ".join(m[name]) if name.endswith("_names") else m[name]) for m in movies})
-        for name in ("actors_names", "writers_names", "title", "description")
-    ]
+def fuzzy_hits(folder: str, load: str, fields: list[str]) -> list[dict]:
+    """The ten best documents of a full load for each saved search, by their best field."""
+    terms, documents = brute_force.terms_of(folder), run_sql(folder, statements()[load])
+
+    def text(value: str | list[str] | None) -> str | None:
+        return " ".join(value) if isinstance(value, list) else value
+
+    indexes = [brute_force.bm25({row["id"]: terms(text(row[name])) for row in documents}) for name in fields]
     expected = []
-    for query in read_table(data_dir, "search_queries"):
+    for query in read_table(folder, "search_queries"):
         best = Counter()
-        for scores in fields:
+        for scores in indexes:
             in_field = Counter()
             for found in (row for term in terms(query["query_text"]) for row in brute_force.expansions(term, scores)):
-                in_field.update({movie: found["weight"] * score for movie, score in scores[found["term"]].items()})
+                in_field.update({key: found["weight"] * score for key, score in scores[found["term"]].items()})
             best |= in_field
-        ranked = sorted(best.items(), key=lambda hit: (-round(hit[1], 6), hit[0]))
-        for rank, (movie, score) in enumerate(ranked[:10], 1):
-            expected.append({"query_id": query["query_id"], "rank": rank, "id": movie, "score": score, "total": len(best)})
-    with_unknown_field = [*searching.SEARCH_BOX_FIELDS, "genre"]
-    assert_same_rows(records(searching.movie_fuzzy_search(spark, data_dir, with_unknown_field)), expected)
+        head = {"query_id": query["query_id"], "total": len(best)}
+        ranked = sorted(best.items(), key=lambda hit: (-round(hit[1], 6), hit[0]))[:10]
+        expected += [{**head, "rank": rank, "id": key, "score": score} for rank, (key, score) in enumerate(ranked, 1)]
+    return expected
+
+
+def test_fuzzy_search_takes_the_best_field_and_ignores_unknown_ones(spark, data_dir):
+    fields = ["actors_names", "writers_names", "title", "description"]
+    found = searching.movie_fuzzy_search(spark, data_dir, [*searching.SEARCH_BOX_FIELDS, "genre"])
+    assert_same_rows(records(found), fuzzy_hits(data_dir, "movies_full_load", fields))
+
+
+def test_people_are_found_by_a_misspelt_name(spark, data_dir):
+    found = searching.person_name_search(spark, data_dir)
+    assert_same_rows(records(found), fuzzy_hits(data_dir, "persons_full_load", ["full_name"]))
 
 
 def test_spelling_suggestions(spark, data_dir):
@@ -95,5 +112,7 @@ def test_spelling_suggestions(spark, data_dir):
     for word, requests in Counter(word for text in texts.values() for word in set(words(text)) - known.keys()).items():
         near = brute_force.within_typos(word, known)
         best = min(near, key=lambda other, near=near: (near[other], -known[other], other), default=None)
-        expected.append({"word": word, "requests": requests, "suggestion": best, "edits": near.get(best), "films": known.get(best)})
+        expected.append(
+            {"word": word, "requests": requests, "suggestion": best, "edits": near.get(best), "films": known.get(best)}
+        )
     assert_same_rows(records(searching.spelling_suggestions(spark, data_dir)), expected)

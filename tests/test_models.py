@@ -10,11 +10,7 @@ from statistics import fmean
 import pytest
 
 from reelfold.jobs import models
-from reelfold.jobs.indexing import film_index
-from reelfold.learning.synonyms import widen
-from reelfold.search.matching import clause_terms, clauses_of, match_terms
 from reelfold.sources.store import load
-from reelfold.sources.tables import open_source
 from tests.catalogues import NEW, OLD, STOP_WORDS, awkward, film, genre
 from tests.support import assert_same_rows, by_id, read_table, records, write_tables
 
@@ -52,7 +48,9 @@ def test_predicted_ratings_beat_the_mean(spark, sample_dir, tmp_path):
     usable = {row["id"]: row["rating"] for row in films if row["rating"] is not None and 0 <= row["rating"] <= 10}
     training = {row["id"] for row in films if is_older(row["modified"])} & usable.keys()
     assert predicted.keys() == {row["id"] for row in films} - training
-    assert all(0 <= row["predicted_rating"] <= 10 and row["needs_rating"] != (key in usable) for key, row in predicted.items())
+    assert all(
+        0 <= row["predicted_rating"] <= 10 and row["needs_rating"] != (key in usable) for key, row in predicted.items()
+    )
 
     mean, held_out = fmean(usable[key] for key in training), usable.keys() - training
     error = math.sqrt(fmean((predicted[key]["predicted_rating"] - usable[key]) ** 2 for key in held_out))
@@ -75,22 +73,30 @@ def test_suggested_genres_beat_the_commonest_one(spark, sample_dir, tmp_path):
     assert load(spark, f"{tmp_path}/quality").first().accuracy == pytest.approx(accuracy)
 
 
-@pytest.mark.parametrize("job", [models.learned_search_ranking, models.predict_missing_ratings, models.suggest_film_genres])
+@pytest.mark.parametrize(
+    "job", [models.learned_search_ranking, models.predict_missing_ratings, models.suggest_film_genres]
+)
 def test_held_out_answers_do_not_influence_a_model(spark, awkward_dir, tmp_path, job):
     tables = awkward()
     older = {row[0] for row in tables["film_work"] if is_older(row[4])}
     altered = {
         models.learned_search_ranking: {
-            "search_log": [row if row[1] < models.TRAIN_REQUESTS_BEFORE else (*row[:4], film(0)) for row in tables["search_log"]]
+            "search_log": [
+                row if row[1] < models.TRAIN_REQUESTS_BEFORE else (*row[:4], film(0)) for row in tables["search_log"]
+            ]
         },
         models.predict_missing_ratings: {
-            "film_work": [(*row[:3], 1.0, row[4]) if row[0] not in older and row[3] == 7.1 else row for row in tables["film_work"]]
+            "film_work": [
+                (*row[:3], 1.0, row[4]) if row[0] not in older and row[3] == 7.1 else row for row in tables["film_work"]
+            ]
         },
         models.suggest_film_genres: {
             "genre_film_work": [row if row[0] in older else (row[0], genre(1)) for row in tables["genre_film_work"]]
         },
     }
-    assert_same_rows(records(job(spark, write_tables(tmp_path, tables | altered[job]))), records(job(spark, awkward_dir)))
+    assert_same_rows(
+        records(job(spark, write_tables(tmp_path, tables | altered[job]))), records(job(spark, awkward_dir))
+    )
 
 
 def test_topics_agree_with_the_editors_genres_better_than_chance(spark, sample_dir):
@@ -111,14 +117,23 @@ def test_topics_agree_with_the_editors_genres_better_than_chance(spark, sample_d
 def themed_dir(tmp_path_factory):
     """Made-up films about three subjects, and visitors who type "cosmos" but open films called "Space"."""
     draw = random.Random(0)
-    themes = ["rocket orbit planet comet alien", "horse ranch saddle cattle sheriff", "корабль капитан остров парус шторм"]
+    themes = [
+        "rocket orbit planet comet alien",
+        "horse ranch saddle cattle sheriff",
+        "корабль капитан остров парус шторм",
+    ]
     films = [
         (film(n), ["Space", "Horse", "Остров"][n % 3], " the ".join(draw.sample(themes[n % 3].split(), 4)), 5.0, OLD)
         for n in range(240)
     ]
     films += [(film(900), "Ranch Sheriff", None, 5.0, OLD), (film(901), None, "N/A", 5.0, OLD)]
     log = [(n, NEW, ["cosmos", "pony", "берег"][n % 3], [film(n)], film(n)) for n in range(30)]
-    tables = {"film_work": films, "search_log": log, "stop_words": STOP_WORDS, "search_queries": [(1, "cosmos", None, None)]}
+    tables = {
+        "film_work": films,
+        "search_log": log,
+        "stop_words": STOP_WORDS,
+        "search_queries": [(1, "cosmos", None, None), (2, "horses", None, None)],
+    }
     return write_tables(tmp_path_factory.mktemp("themed"), tables)
 
 
@@ -135,8 +150,5 @@ def test_related_terms_widen_a_search_that_found_nothing(spark, themed_dir):
     related = models.learned_query_synonyms(spark, themed_dir)
     assert set(by_id(related.where("term = 'rocket'"), "related_term")) == {"orbit", "planet", "comet", "alien"}
 
-    tables = open_source(spark, themed_dir)
-    index = film_index(tables, "title")
-    terms = clause_terms(index, clauses_of(tables["search_queries"], "query_text", ["title"]))
-    assert match_terms(index, terms).isEmpty()
-    assert set(by_id(match_terms(index, widen(terms, related)))) == {film(n) for n in range(0, 240, 3)}
+    found = records(models.widened_title_search(spark, themed_dir))
+    assert {(row["query_id"], row["id"], row["total"]) for row in found} == {(1, film(n), 80) for n in range(0, 30, 3)}

@@ -29,7 +29,9 @@ def first_shared_film(by_film: dict[str, set[str]]) -> dict[str, dict[str, str]]
 def breadth_first(start: str, neighbours: dict[str, dict[str, str]]) -> dict[str, dict]:
     reached, level = {start: {"distance": 0, "via_id": None, "via_film": None}}, [start]
     while level:
-        ways = sorted((via, film_id, other) for via in level for other, film_id in neighbours[via].items() if other not in reached)
+        ways = sorted(
+            (via, film_id, other) for via in level for other, film_id in neighbours[via].items() if other not in reached
+        )
         for via, film_id, other in ways:
             reached.setdefault(other, {"distance": reached[via]["distance"] + 1, "via_id": via, "via_film": film_id})
         level = {other for _, _, other in ways}
@@ -50,7 +52,9 @@ def test_degrees_of_separation(spark, data_dir):
     _, by_film = brute_force.casts(data_dir)
     films = Counter(member for cast in by_film.values() for member in cast)
     reached = breadth_first(min(films, key=lambda member: (-films[member], member)), first_shared_film(by_film))
-    assert by_id(network.degrees_of_separation(spark, data_dir)) == {key: {"id": key, **way} for key, way in reached.items()}
+    assert by_id(network.degrees_of_separation(spark, data_dir)) == {
+        key: {"id": key, **way} for key, way in reached.items()
+    }
 
 
 def test_duplicate_people(spark, data_dir):
@@ -82,9 +86,16 @@ def test_partners_are_exact_however_the_teams_are_split(spark, small_team, path_
 
 
 def test_huge_overlapping_teams_are_not_paired_up(spark):
-    edges = spark.range(200_000).selectExpr("id AS member", "explode(if(id < 100000, array(-1L), array(-1L, -2L))) AS team")
+    edges = spark.range(200_000).selectExpr(
+        "id AS member", "explode(if(id < 100000, array(-1L), array(-1L, -2L))) AS team"
+    )
     best = top_partners(edges, 1).groupBy("other", "shared", "partners").count()
-    assert set(tuples(best)) == {(0, 1, 199_999, 99_999), (1, 1, 199_999, 1), (100_000, 2, 199_999, 99_999), (100_001, 2, 199_999, 1)}
+    assert set(tuples(best)) == {
+        (0, 1, 199_999, 99_999),
+        (1, 1, 199_999, 1),
+        (100_000, 2, 199_999, 99_999),
+        (100_001, 2, 199_999, 1),
+    }
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -95,7 +106,7 @@ def test_a_long_chain_is_one_component(spark):
 
 def test_a_hub_split_over_several_rows_keeps_its_whole_score(spark):
     spokes = 3 * NEIGHBOURS_PER_ROW
-    scores = by_id(pagerank(spark.range(spokes).selectExpr("id AS member", "-1L AS team"), rounds=3), "node")
+    scores = by_id(pagerank(spark.range(spokes).selectExpr("id AS member", "-1L AS team"), iterations=3), "node")
     hub = spoke = even = 1 / (spokes + 1)
     for _ in range(3):
         hub, spoke = 0.15 * even + 0.85 * spokes * spoke, 0.15 * even + 0.85 * hub / spokes

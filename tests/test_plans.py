@@ -38,7 +38,9 @@ def plan_of(capsys):
 @pytest.fixture
 def lopsided(spark):
     """Rows of which one key holds a third."""
-    return spark.range(0, 90_000, numPartitions=16).selectExpr("id", "if(id % 3 = 0, -1, id % 5000) AS key", "xxhash64(id) AS value")
+    return spark.range(0, 90_000, numPartitions=16).selectExpr(
+        "id", "if(id % 3 = 0, -1, id % 5000) AS key", "xxhash64(id) AS value"
+    )
 
 
 @pytest.mark.parametrize("entity", CATALOGUE, ids=lambda entity: entity.name)

@@ -56,7 +56,13 @@ def optional(convert):
 
 
 PEOPLE = [{"id": to_id, "full_name": to_text}]
-SCALARS = {"id": to_id, "imdb_rating": to_rating, "age_limit": optional(to_int), "title": to_text, "description": optional(to_text)}
+SCALARS = {
+    "id": to_id,
+    "imdb_rating": to_rating,
+    "age_limit": optional(to_int),
+    "title": to_text,
+    "description": optional(to_text),
+}
 SHAPES = {
     "movies": SCALARS
     | {"genres": [{"id": to_id, "name": to_text}], "actors": PEOPLE, "writers": PEOPLE, "directors": PEOPLE}
@@ -120,7 +126,9 @@ def test_scalars_convert_field_by_field(spark, data_dir):
 
 def test_undeclared_fields_are_found_at_every_depth(spark, data_dir):
     lines = judged_lines(data_dir)
-    expected = [{"line_id": line["line_id"], "path": path, "entity": line["entity"]} for line in lines for path in line["extra"]]
+    expected = [
+        {"line_id": line["line_id"], "path": path, "entity": line["entity"]} for line in lines for path in line["extra"]
+    ]
     assert_same_rows(records(raw.strict_field_check(spark, data_dir)), expected)
 
 
@@ -182,4 +190,5 @@ def test_an_older_or_bad_line_never_replaces_a_newer_good_one(spark, tmp_path, o
     for place in order:
         loader.load(spark.createDataFrame([lines[place]], SCHEMAS["raw_documents"]))
     assert tuples(loader.documents(GENRES).read().select("name", "line_id")) == [("Good", 1)]
-    assert tuples(loader.outcomes.read().select("line_id", "outcome")) == [(0, "accepted"), (1, "accepted"), (2, "rejected")]
+    outcomes = loader.outcomes.read().select("line_id", "outcome")
+    assert tuples(outcomes) == [(0, "accepted"), (1, "accepted"), (2, "rejected")]

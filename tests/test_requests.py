@@ -55,6 +55,7 @@ QUERIES = {
     "without its path": (actor("Greg"), []),
     "wrong path": (nested("writers", actor("Greg")), []),
     "filtered": ({"bool": {"must": CAMP, "filter": [IS_COMEDY]}}, [2]),
+    "all but filtered": ({"bool": {"must": {"match_all": {}}, "filter": IS_COMEDY}}, [2]),
     "required": (must(CAMP, IS_COMEDY), [2]),
 }
 OTHER_BODIES = {
@@ -88,7 +89,9 @@ def answer(spark, tiny_dir):
     bodies |= OTHER_BODIES | {body: body for body in ERRORS}
     requests = spark.createDataFrame(list(bodies.items()), "request_id string, body string")
     rows = sorted(records(replay_requests(open_source(spark, tiny_dir), requests)), key=lambda row: row["rank"] or 0)
-    return lambda request, section=None: [row for row in rows if row["request_id"] == request and section in (None, row["section"])]
+    return lambda request, section=None: [
+        row for row in rows if row["request_id"] == request and section in (None, row["section"])
+    ]
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -102,7 +105,7 @@ def test_scores(answer):
     def score(name: str) -> float:
         return answer(name, "hit")[0]["score"]
 
-    assert score("everything") == 1
+    assert score("everything") == score("all but filtered") == 1
     assert score("stemmed") == score("filtered") == pytest.approx(0.654875, abs=1e-6)
     assert score("swapped") == pytest.approx(0.75 * score("stemmed"))
     assert score("by id") == pytest.approx(math.log(1 + 3.5 / 1.5))

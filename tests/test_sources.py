@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelfold.jobs import loading
+from reelfold.jobs.common import sync_in
 from reelfold.jobs.sql import statements
 from reelfold.operators.changes import changed_since
 from reelfold.plans.movies import MOVIES, ROLES
@@ -78,7 +79,8 @@ def test_a_backup_restores_every_value_and_sets_damaged_lines_aside(spark, awkwa
 
 def test_an_export_parses_to_the_documents_and_replaces_the_one_before(spark, tiny_dir, awkward_dir, tmp_path):
     loading.bulk_export_documents(spark, tiny_dir, str(tmp_path))
-    exported, expected = records(loading.bulk_export_documents(spark, awkward_dir, str(tmp_path))), expected_documents(awkward_dir)
+    exported = records(loading.bulk_export_documents(spark, awkward_dir, str(tmp_path)))
+    expected = expected_documents(awkward_dir)
     assert len(exported) == len(expected)
     for row in exported:
         document = expected[row["index_name"], row["id"]]
@@ -103,7 +105,7 @@ def test_the_receiver_gets_exactly_the_accepted_documents_once(spark, data_dir,
 
     held = records(receivers.received_documents(spark, f"{tmp_path}/received"))
     assert {(row["entity"], row["id"]): json.loads(row["document"]) for row in held} == expected_documents(data_dir)
-    ledger = loading.sync_in(spark, str(tmp_path)).ledger.read()
+    ledger = sync_in(spark, str(tmp_path)).ledger.read()
     assert tuples(ledger) == tuples(answers.where("NOT ok").select(F.lit("load_error"), "entity", "id", "error"))
 
 
@@ -118,7 +120,9 @@ def test_a_transport_failure_is_retried_and_then_fails_the_run(spark, tmp_path,
             raise ConnectionError("made-up outage")
         return [None] * len(documents)
 
-    answers = send_actions(bulk_actions(spark.sql("SELECT 'a' AS id"), "things"), "things", flaky, 10, retry_delays=[0, 0])
+    answers = send_actions(
+        bulk_actions(spark.sql("SELECT 'a' AS id"), "things"), "things", flaky, 10, retry_delays=[0, 0]
+    )
     if survives:
         assert answers.first().ok
     else:

@@ -29,6 +29,8 @@ def test_a_new_table_is_empty_and_an_existing_one_is_left_alone(table):
     assert (table.ensure().read().dtypes, tuples(table.read())) == ([("id", "string"), ("value", "int")], [])
     table.upsert(rows(table, ("a", 1)))
     assert tuples(table.ensure().read()) == [("a", 1)]
+    with pytest.raises(ValueError, match="another schema"):
+        StoredTable(table.spark, table.folder.path, "id string, value double").ensure()
 
 
 def test_upserts_and_removals_behave_like_a_dict_across_compactions(table):
@@ -55,7 +57,9 @@ def test_an_upsert_writes_only_its_own_rows_and_remembers_when(table):
 def test_a_failed_write_is_never_read_and_does_not_block_the_next(spark, table):
     table.replace(rows(table, ("a", 1)))
     with pytest.raises((Py4JJavaError, PySparkException), match="disk on fire"):
-        table.replace(spark.range(4).selectExpr("string(id) AS id", "if(id = 3, raise_error('disk on fire'), 0) AS value"))
+        table.replace(
+            spark.range(4).selectExpr("string(id) AS id", "if(id = 3, raise_error('disk on fire'), 0) AS value")
+        )
     assert tuples(table.read()) == [("a", 1)]
     table.append(rows(table, ("b", 2)))
     assert tuples(table.read()) == [("a", 1), ("b", 2)]

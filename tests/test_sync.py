@@ -35,7 +35,11 @@ def test_a_first_cycle_fills_tables_ledgers_and_marks_and_a_second_changes_nothi
     sync = sync_in(spark, str(tmp_path))
     loaded = {film(n) for n in (1, 2, 3, 5)} | {person(n) for n in (1, 2, 3, 5)} | {genre(n) for n in (1, 2, 3)}
     ledger = {("success", key, None) for key in loaded | {person(6)}}
-    ledger |= {("reject", film(4), "imdb_rating"), ("reject", person(4), "films"), ("load_error", person(6), "strict_mapping")}
+    ledger |= {
+        ("reject", film(4), "imdb_rating"),
+        ("reject", person(4), "films"),
+        ("load_error", person(6), "strict_mapping"),
+    }
     for cycle in (1, 2):
         assert sync.run_cycle(open_source(spark, tiny_dir)) == cycle
         assert {key for entity in CATALOGUE for key in by_id(sync.documents(entity).read())} == loaded
@@ -54,7 +58,9 @@ def test_a_broken_row_keeps_its_document_and_a_repaired_one_leaves_quarantine(sp
     assert by_id(sync.ledger.read().where("ledger = 'reject'")).keys() == {genre(1), genre(2)}
 
 
-def test_a_cycle_that_fails_at_each_write_in_turn_ends_like_one_that_never_failed(spark, genres_source, tmp_path, monkeypatch):
+def test_a_cycle_that_fails_at_each_write_in_turn_ends_like_one_that_never_failed(
+    spark, genres_source, tmp_path, monkeypatch
+):
     steady, shaky = (sync_in(spark, f"{tmp_path}/{name}", [GENRES]) for name in ("steady", "shaky"))
     for sync in (steady, shaky):
         sync.run_cycle(genres_source(BEFORE))

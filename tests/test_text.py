@@ -43,9 +43,14 @@ def test_the_stemmer_agrees_with_its_sql_statement_on_made_up_words():
     pieces = "a e y yy b l ll s t w 's ed eed ing ies ion ate ational bli logi ful ness ement iz 9".split()
     pieces += "а я и ё н нн в вши сь ся ость ейш ую ющ ем ла ь ями к".split()
     draw = random.Random(0)
-    words = {"b" * draw.randint(0, 1) + "".join(draw.choices(half, k=draw.randint(1, 5))) for half in [pieces[:25], pieces[25:], pieces] * 20_000}
+    words = {
+        "b" * draw.randint(0, 1) + "".join(draw.choices(half, k=draw.randint(1, 5)))
+        for half in [pieces[:25], pieces[25:], pieces] * 20_000
+    }
     with duckdb.connect() as connection:
-        connection.execute("CREATE TABLE film_work AS SELECT '' AS id, ? AS title, '' AS description", [" ".join(words)])
+        connection.execute(
+            "CREATE TABLE film_work AS SELECT '' AS id, ? AS title, '' AS description", [" ".join(words)]
+        )
         connection.execute("CREATE TABLE stop_words (word VARCHAR)")
         stated = connection.execute(statements()["stem_vocabulary"]).fetchall()
     assert [(token, term, stem(token)) for token, term, _ in stated if stem(token) != term] == []

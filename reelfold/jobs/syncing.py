@@ -36,7 +36,7 @@ DEFAULT_POLLS = (datetime(2024, 3, 3), datetime(2024, 3, 6))
 
 
 class _HaltingSync(Sync):
-    """A sync that dies once its documents are written, before its ledgers and marks are."""
+    """A sync that writes its documents but dies without having written its ledgers or marks."""
 
     def record(self, entries: DataFrame) -> None:
         raise InterruptedError("Stopped for a recovery drill")

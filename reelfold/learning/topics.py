@@ -14,7 +14,7 @@ from reelfold.sources.store import OutputFolder
 from reelfold.workspace import materialize
 
 # The model is as large as topics times vocabulary, however many films there are.
-VOCABULARY_SIZE = 8192
+VOCABULARY_SIZE = 4096
 MIN_FILMS_PER_TERM = 3
 FILMS_PER_TOPIC = 20
 LABEL_TERMS = 4

@@ -12,6 +12,9 @@ from reelfold.operators.skew import before_fan_out, skew_join
 # Up to this length a word is looked up by its deletions, of which there are about half its length squared.
 SHORT_WORD = 24
 
+# The words' keys are broadcast up to this size, which spares the far larger vocabulary a shuffle.
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def near_matches(words: DataFrame, vocabulary: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``word, match, edits`` for every vocabulary entry within a word's allowed edits. No pair is missed.
@@ -25,10 +28,8 @@ def near_matches(words: DataFrame, vocabulary: DataFrame, max_edits: int = MAX_E
     """
     words = before_fan_out(words.select("word", "allowed"), "word")
     long_words = words.where(f"length(word) > {SHORT_WORD}").selectExpr("*", "length(word) AS size", "0 AS shift")
-    probes = [
-        _deletion_keys(words.where(f"length(word) <= {SHORT_WORD}"), "word", "allowed"),
-        _piece_keys(long_words, "word", max_edits),
-    ]
+    short_words = words.where(f"length(word) <= {SHORT_WORD}")
+    probes = union_all([_deletion_keys(short_words, "word", "allowed"), _piece_keys(long_words, "word", max_edits)])
 
     vocabulary = before_fan_out(vocabulary.select("match"), "match")
     alignments = (
@@ -42,7 +43,7 @@ def near_matches(words: DataFrame, vocabulary: DataFrame, max_edits: int = MAX_E
     ]
 
     candidates = (
-        skew_join(union_all(entries), union_all(probes).select("word", "allowed", "key"), "key")
+        skew_join(union_all(entries), _sized(probes.select("word", "allowed", "key")), "key")
         .where("greatest(deleted, abs(length(word) - length(match))) <= allowed")
         .select("word", "match", "allowed")
         .distinct()
@@ -52,6 +53,12 @@ def near_matches(words: DataFrame, vocabulary: DataFrame, max_edits: int = MAX_E
     return measured.where("edits <= allowed").drop("allowed")
 
 
+def _sized(probes: DataFrame) -> DataFrame:
+    """Choose the join by the measured size of the keys. Spark's own estimate ignores that they were exploded."""
+    size = probes.selectExpr("ifnull(sum(octet_length(word) + 40), 0)").first()[0]
+    return F.broadcast(probes) if size <= MAX_BROADCAST_BYTES else probes.hint("merge")
+
+
 def _deletion_keys(rows: DataFrame, text: str, most: str) -> DataFrame:
     """One row per way to delete up to ``most`` characters, with the number ``deleted`` and a hash of the rest.
 

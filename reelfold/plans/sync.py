@@ -104,17 +104,15 @@ class Sync:
         A stored document normally stays when its new version fails. The ids in ``replaces`` (by entity name)
         are stricter: each is loaded anew or else removed.
         """
-
-        def load_entity(entity: Entity) -> DataFrame:
-            checked = materialize(build(entity))
+        built = concurrently(self.spark, [lambda entity=entity: materialize(build(entity)) for entity in self.entities])
+        writes, outcomes = [], []
+        for entity, checked in zip(self.entities, built):
             replaced = (replaces or {}).get(entity.name)
-            writes = (self._write_documents, self._write_quarantine)
-            concurrently(self.spark, [partial(write, entity, checked, replaced) for write in writes])
-            return checked.select("id", "outcome", "errors")
-
-        outcomes = for_each_entity(self.spark, load_entity, self.entities)
-        self.record(ledger_entries(outcomes))
-        return outcomes
+            writes.append(partial(self._write_documents, entity, checked, replaced))
+            writes.append(partial(self._write_quarantine, entity, checked, replaced))
+            outcomes.append(checked.select(F.lit(entity.name).alias("entity"), "id", "outcome", "errors"))
+        concurrently(self.spark, [*writes, partial(self.record, ledger_entries(union_all(outcomes)))])
+        return union_all(outcomes)
 
     def record(self, entries: DataFrame) -> None:
         """Merge distinct ledger entries into the stored ledgers."""

@@ -16,12 +16,17 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
+    java_options = [
+        # Thousands of tiny jobs end before the optimising compiler could pay for itself.
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+    ]
     settings = {
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
     }
     session = build_session(os.cpu_count(), settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -31,8 +31,9 @@ def test_distance_is_exact_up_to_two_for_all_short_words(spark):
         assert found == (wanted if wanted <= 2 else None), (a, b)
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_no_pair_is_missed_among_short_or_long_words(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "broadcast_bytes"), [(1, 1 << 20), (2, 0)])
+def test_no_pair_is_missed_among_short_or_long_words(spark, monkeypatch, max_edits, broadcast_bytes):
+    monkeypatch.setattr("reelfold.operators.fuzzy.MAX_BROADCAST_BYTES", broadcast_bytes)
     draw, families = random.Random(0), []
     for length in [1, 2, 3, 6, *range(SHORT_WORD - 2, SHORT_WORD + 5), 60]:
         root = "".join(draw.choices("abcdefя😀", k=length))

@@ -175,7 +175,7 @@ def test_numbers_and_strings_that_look_alike_stay_apart(spark, tmp_path):
         '"Title": "x"': None,
         '"\\u0074itle": "\\ud83d\\ude00\\\\"': "😀\\",
         '"title": "first", "title": "=last"': "=last",
-        f'"title": "{"\\n" * 200_000}"': "\n" * 200_000,
+        '"title": ' + json.dumps("\n" * 200_000): "\n" * 200_000,
     }
     lines = [(n, "movies", f'{{"id": "{film(1)}", "imdb_rating": 1, {case}}}', OLD) for n, case in enumerate(cases)]
     converted = by_id(raw.coerce_raw_movies(spark, write_tables(tmp_path, {"raw_documents": lines})), "line_id")

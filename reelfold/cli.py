@@ -16,7 +16,7 @@ from reelfold.plans.entity import Entity
 from reelfold.plans.sync import CATALOGUE, POLL_SECONDS, Sync, document_table
 from reelfold.search.analysis import Analyzer
 from reelfold.search.answering import answer_requests
-from reelfold.search.index import StoredIndex
+from reelfold.search.stored_index import StoredIndex
 from reelfold.session import build_session
 from reelfold.sources.backup import restore_backup, write_backup
 from reelfold.sources.receivers import SearchServerReceiver

@@ -14,11 +14,17 @@ def let(name: str, value: str, body: str) -> str:
 
 
 def quote(text: str) -> str:
-    """A string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """A string literal. Dollar signs are escaped too, or Spark would expand ``${name}`` inside it."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
 
 
 def string_array(values: Iterable[str]) -> str:
     """A literal list of strings, which may be empty."""
     return f"cast(array({', '.join(map(quote, values))}) AS array<string>)"
+
+
+def is_in(column: str, values: Iterable[str]) -> str:
+    """SQL for whether a column holds one of the strings, of which there may be none."""
+    listed = ", ".join(map(quote, sorted(values)))
+    return f"{column} IN ({listed})" if listed else "false"

@@ -15,6 +15,7 @@ from reelfold.operators.merging import union_all
 from reelfold.operators.validation import Rule, apply_rules
 from reelfold.plans import audits
 from reelfold.plans.edits import edited_tables, winning_edits
+from reelfold.plans.entity import Entity
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.persons import PERSONS, explain_unloaded_people
 from reelfold.plans.sync import CATALOGUE, for_each_entity
@@ -119,10 +120,12 @@ def retry_rejected_documents(spark: SparkSession, data_dir: str, output: str | N
     sync.adopt_ledgers(tables["sync_ledger"])
     outcomes = sync.retry_rejected(edited)
 
-    rejects = sync.ledger.read().where("ledger = 'reject'").where(F.col("entity").isin([e.name for e in CATALOGUE]))
-    labels = for_each_entity(
-        spark, lambda entity: edited[entity.root].selectExpr("id", f"{NAME_COLUMNS[entity.root]} AS label")
-    )
+    def current_labels(entity: Entity) -> DataFrame:
+        return edited[entity.root].selectExpr("id", f"{NAME_COLUMNS[entity.root]} AS label")
+
+    known = F.col("entity").isin([entity.name for entity in CATALOGUE])
+    rejects = sync.ledger.read().where("ledger = 'reject'").where(known)
+    labels = for_each_entity(spark, current_labels)
     retried = rejects.join(outcomes.join(labels, ["entity", "id"]), ["entity", "id"], "left")
     return retried.selectExpr("entity", "id", "ifnull(outcome, 'gone') AS outcome", "label")
 

@@ -10,7 +10,7 @@ from reelfold.operators.merging import union_all
 from reelfold.operators.ranking import top_k
 from reelfold.operators.skew import skew_join, spread
 from reelfold.search.analysis import Analyzer
-from reelfold.workspace import materialize, materialize_all
+from reelfold.workspace import materialize
 
 # Terms are neighbours if at most this far apart, so a text yields a fixed number of pairs per term.
 WINDOW = 3
@@ -26,16 +26,11 @@ def related_terms(films: DataFrame, log: DataFrame, analyzer: Analyzer, size: in
     scores add up. Pairs are counted once per film, so one popular search cannot make a synonym.
     """
     sightings = {"descriptions": _neighbours(films, analyzer), "searches": _substitutions(films, log, analyzer)}
-    counted = materialize_all(
-        *(pairs.groupBy("term", "related_term").agg(F.expr("count(*) AS films")) for pairs in sightings.values())
-    )
-    scored = union_all(
-        _associations(counts).withColumn("source", F.lit(name)) for name, counts in zip(sightings, counted)
-    )
+    scored = union_all(_associations(pairs).withColumn("source", F.lit(name)) for name, pairs in sightings.items())
     merged = scored.groupBy("term", "related_term").agg(
-        F.expr("sum(score) AS score"), F.expr("sum(films) AS films"), F.expr(
-            "sort_array(collect_set(source)) AS evidence"
-        )
+        F.expr("sum(score) AS score"),
+        F.expr("sum(films) AS films"),
+        F.expr("sort_array(collect_set(source)) AS evidence"),
     )
     ranked = top_k(merged, ["term"], best_first("score", "related_term"), size)
     return ranked.select("term", "rank", "related_term", "score", "films", "evidence")
@@ -63,17 +58,17 @@ def _substitutions(films: DataFrame, log: DataFrame, analyzer: Analyzer) -> Data
     """Per opened film: a term that was typed but is not in its title, and a title term that was not typed."""
     opened = skew_join(log.selectExpr("query_text", "opened_id AS id").distinct(), films.select("id", "title"), "id")
     typed, titled = (analyzer.term_counts(text).terms.term for text in ("query_text", "title"))
-    unmatched = opened.select(
-        "id", F.array_except(typed, titled).alias("typed"), F.array_except(titled, typed).alias("titled")
-    )
-    pairs = unmatched.selectExpr("id", "titled", "explode(typed) AS term").selectExpr(
-        "id", "term", "explode(titled) AS related_term"
+    return (
+        opened.select("id", typed.alias("typed"), titled.alias("titled"))
+        .selectExpr("*", "explode(array_except(typed, titled)) AS term")
+        .selectExpr("id", "term", "explode(array_except(titled, typed)) AS related_term")
+        .distinct()
     )
-    return pairs.distinct()
 
 
-def _associations(counts: DataFrame) -> DataFrame:
+def _associations(sightings: DataFrame) -> DataFrame:
     """Score the pairs that were seen often enough, and more often than chance would have it."""
+    counts = materialize(sightings.groupBy("term", "related_term").agg(F.expr("count(*) AS films")))
     total = (counts.agg(F.sum("films")).first()[0] or 0) + 1
     pairs = counts.where(f"films >= {MIN_FILMS}")
     for side in ("term", "related_term"):

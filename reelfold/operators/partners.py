@@ -32,9 +32,8 @@ def top_partners(
     sizes = memberships.groupBy("team").agg(F.expr("count(*) AS size"))
     sized = materialize(skew_join(memberships, sizes, "team").where("size > 1"))
     largest = top_k(sized.where(f"size > {small_team}"), ["member"], [F.desc("size"), "team"], path_length)
-    steps = materialize(
-        largest.withColumn("path", F.collect_list("team").over(Window.partitionBy("member").orderBy("rank")))
-    )
+    path_so_far = F.collect_list("team").over(Window.partitionBy("member").orderBy("rank"))
+    steps = materialize(largest.withColumn("path", path_so_far))
     on_paths, direct = materialize_all(_partners_on_paths(steps, sized), _direct_partners(steps, sized))
 
     # Everyone counts at the first team of a path that they belong to, or else directly.
@@ -52,10 +51,8 @@ def top_partners(
         skew_join(steps.select("member", "path"), top_k(on_paths, ["path"], order, k + 1), "path"),
         top_k(direct, ["member"], order, k),
     ]
-    pairs = union_all(candidates).where("other != member").groupBy("member", "other").agg(
-        F.expr("max(shared) AS shared")
-    )
-    return top_k(pairs, ["member"], order, k).join(totals, "member")
+    pairs = union_all(candidates).groupBy("member", "other").agg(F.expr("max(shared) AS shared"))
+    return top_k(pairs.where("other != member"), ["member"], order, k).join(totals, "member")
 
 
 def _partners_on_paths(steps: DataFrame, sized: DataFrame) -> DataFrame:

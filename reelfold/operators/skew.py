@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelfold.workspace import count_input_files
+
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which a single key may hold a large share of ``rows``.
@@ -33,4 +35,4 @@ def spread(rows: DataFrame) -> DataFrame:
     A large table has files enough and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if 0 < count_input_files(rows) < cores else rows

@@ -35,9 +35,8 @@ class CreditGraph:
         self.people = self.nodes.where("kind = 'person'")
 
         films = self.nodes.where("kind = 'film'").selectExpr("id AS film_work_id", "node AS team")
-        credits = skew_join(
-            tables["person_film_work"], self.people.selectExpr("id AS person_id", "node AS member"), "person_id"
-        )
+        people = self.people.selectExpr("id AS person_id", "node AS member")
+        credits = skew_join(tables["person_film_work"], people, "person_id")
         self.edges = materialize(skew_join(credits, films, "film_work_id").select("member", "team").distinct())
 
     def circles(self) -> DataFrame:
@@ -84,11 +83,10 @@ def duplicate_people(tables: Tables) -> DataFrame:
     names = cast.select("word").distinct()
     alike = near_matches(names.selectExpr("word", "1 AS allowed"), names.selectExpr("word AS match"), max_edits=1)
     sought = skew_join(cast, alike.where("word <= match"), "word")
-    found = skew_join(
-        sought, cast.selectExpr("film_work_id", "word AS match", "person_id AS other_id"), ["film_work_id", "match"]
-    )
+    castmates = cast.selectExpr("film_work_id", "word AS match", "person_id AS other_id")
     return (
-        found.where("edits > 0 OR person_id < other_id")
+        skew_join(sought, castmates, ["film_work_id", "match"])
+        .where("edits > 0 OR person_id < other_id")
         .groupBy(F.expr("least(person_id, other_id) AS id_a"), F.expr("greatest(person_id, other_id) AS id_b"), "edits")
         .agg(F.expr("count(*) AS shared_films"))
     )

@@ -7,6 +7,7 @@ run again: nothing is lost and nothing is doubled.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import partial
@@ -81,8 +82,8 @@ class Sync:
         The new marks are taken before anything is read, so a row that changes during the cycle is read by
         the next one. ``look_back`` also rereads that long before the marks, for rows that commit late.
         """
-        self.marks.ensure()
-        stored = self.marks.read().collect()
+        started = time.monotonic()
+        stored = self.marks.ensure().read().collect()
         cycle = max((row.cycle for row in stored), default=0) + 1
         old = {(row.entity, row.source_table): row.mark for row in stored}
         new = self._advance(old, tables)
@@ -95,7 +96,7 @@ class Sync:
             self._log_cycle(cycle, self.load(extract), new)
         rows = [(name, table, mark, cycle) for (name, table), mark in new.items()]
         self.marks.replace(literal_rows(self.spark, rows, self.marks.schema))
-        logger.info("Cycle %d finished", cycle)
+        logger.info("Cycle %d finished in %.2f s", cycle, time.monotonic() - started)
         return cycle
 
     def load(self, build: Callable[[Entity], DataFrame], replaces: Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -104,7 +105,11 @@ class Sync:
         A stored document normally stays when its new version fails. The ids in ``replaces`` (by entity name)
         are stricter: each is loaded anew or else removed.
         """
-        built = concurrently(self.spark, [lambda entity=entity: materialize(build(entity)) for entity in self.entities])
+
+        def stage(entity: Entity) -> DataFrame:
+            return materialize(build(entity))
+
+        built = concurrently(self.spark, [partial(stage, entity) for entity in self.entities])
         writes, outcomes = [], []
         for entity, checked in zip(self.entities, built):
             replaced = (replaces or {}).get(entity.name)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions import stemming
+from reelfold.functions.sql_text import is_in
 from reelfold.functions.text import tokens
 
 # The short English stop list that search servers use by default. Spark's own is five times as long.
@@ -52,7 +53,7 @@ class Analyzer:
 
     def is_stop(self, token: str) -> Column:
         """Whether the column holds a stop word."""
-        return F.col(token).isin(sorted(self.stop_words))
+        return F.expr(is_in(token, self.stop_words))
 
     def terms(self, text: Column | str) -> Column:
         """The term at each token position of a text; a stop word leaves a null."""

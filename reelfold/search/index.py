@@ -8,25 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelfold.operators.merging import union_all
+from reelfold.functions.sql_text import is_in
 from reelfold.operators.nesting import field_units
 from reelfold.operators.skew import spread
 from reelfold.schema import Leaf, indexed_leaves, keyword_leaves, text_leaves
 from reelfold.search.analysis import Analyzer
-from reelfold.sources.store import StoredTable, literal_rows
-from reelfold.workspace import concurrently, materialize, scratch_scope
+from reelfold.workspace import materialize
 
 POSTING_KEY = ["field", "term", "id", "element_id"]
 
-_POSTINGS_SCHEMA = "field string, term string, id string, element_id string, tf int, dl int"
-_TERMS_SCHEMA = "field string, term string, doc_freq bigint"
-_FIELDS_SCHEMA = "field string, units bigint, total_length bigint, mean_length double, counted bigint"
+# Up to this many query terms are sent to the scan of a stored index, so that it can skip the other terms' pages.
+MAX_PUSHED_TERMS = 2000
 
 
 def document_units(documents: DataFrame, schema: StructType, fields: Collection[str] | None = None) -> DataFrame:
@@ -64,13 +61,14 @@ class TextIndex:
 
     ``postings``  field, term, id, element_id, tf (the term's count in the unit), dl (the unit's length)
     ``terms``     field, term, doc_freq (the units holding it)
-    ``fields``    field, units (those with a term), total_length, mean_length
+    ``fields``    field, units (those with a term), total_length
     """
 
     postings: DataFrame
     terms: DataFrame
     fields: DataFrame
     analyzer: Analyzer
+    sorted_by_term: bool = False
 
     @classmethod
     def build(cls, units: DataFrame, analyzer: Analyzer) -> TextIndex:
@@ -81,96 +79,20 @@ class TextIndex:
         postings = analysed.selectExpr("*", "inline(terms)").select(*POSTING_KEY, "tf", "dl")
         terms = postings.groupBy("field", "term").agg(F.expr("count(*) AS doc_freq"))
         fields = analysed.groupBy("field").agg(F.expr("count(*) AS units"), F.expr("sum(dl) AS total_length"))
-        return cls(postings, terms, _with_mean_length(fields), analyzer)
+        return cls(postings, terms, fields, analyzer)
 
     def with_field_statistics(self, rows: DataFrame) -> DataFrame:
-        """Attach ``fields`` to rows with a ``field``. It has one row per schema field, so it is broadcast."""
-        return rows.join(F.broadcast(self.fields), "field")
-
-
-class StoredIndex:
-    """A ``TextIndex`` kept under ``folder``, so that searches need not analyse the documents again."""
-
-    def __init__(self, spark: SparkSession, folder: str, analyzer: Analyzer):
-        self.spark = spark
-        self.analyzer = analyzer
-        self.postings = StoredTable(spark, f"{folder}/postings", _POSTINGS_SCHEMA, POSTING_KEY)
-        self.terms = StoredTable(spark, f"{folder}/terms", _TERMS_SCHEMA, ["field", "term"])
-        self.fields = StoredTable(spark, f"{folder}/fields", _FIELDS_SCHEMA)
-        self._cursor = StoredTable(spark, f"{folder}/cursor", "version bigint")
-
-    def read(self) -> TextIndex:
-        return TextIndex(self.postings.read(), self.terms.read(), self.fields.read().drop("counted"), self.analyzer)
-
-    def refresh(self, documents: StoredTable) -> None:
-        """Catch up with a document table, analysing only the documents written since the last refresh."""
-        version, seen = documents.folder.version(), self._cursor.read().first()
-        changed = documents.keys_changed_since(seen.version) if seen else None
-        with scratch_scope(self.spark):
-            if changed is None:
-                self.rebuild(document_units(documents.read(), documents.schema))
-            else:
-                ids = materialize(changed)
-                self.update(ids, document_units(documents.read(keys=ids), documents.schema))
-        self._cursor.replace(literal_rows(self.spark, [(version,)], self._cursor.schema))
-
-    def rebuild(self, units: DataFrame) -> None:
-        """Index all units anew. Each file is sorted by term, which lets a lookup skip most of it."""
-        index = TextIndex.build(units, self.analyzer)
-        postings = index.postings.sortWithinPartitions("field", "term")
-        concurrently(self.spark, [partial(self.postings.replace, postings), partial(self.terms.replace, index.terms)])
-        self._store_fields(index.fields)
-
-    def update(self, ids: DataFrame, units: DataFrame) -> DataFrame:
-        """Reindex the documents in ``ids`` from their current ``units``; one without units leaves the index.
-
-        Only the postings that differ are written. They are returned with their ``change``: added, updated
-        or removed. The statistics are adjusted by the difference, or counted again if an earlier write
-        stopped between the postings and them.
-        """
-        in_step = not self.fields.read().where(f"counted = {self.postings.folder.version()}").isEmpty()
-        old = self.postings.read(keys=ids.select("id")).withColumnsRenamed({"tf": "old_tf", "dl": "old_dl"})
-        paired = TextIndex.build(units, self.analyzer).postings.join(old, POSTING_KEY, "full")
-        change = "CASE WHEN old_tf IS NULL THEN 'added' WHEN tf IS NULL THEN 'removed' ELSE 'updated' END AS change"
-        changes = materialize(paired.where("NOT (tf <=> old_tf AND dl <=> old_dl)").selectExpr("*", change))
-        self.postings.upsert(changes.where("tf IS NOT NULL"), remove=changes.where("tf IS NULL"))
-
-        if in_step:
-            gone = changes.where("old_tf IS NOT NULL").selectExpr(
-                *POSTING_KEY, "old_tf AS tf", "old_dl AS dl", "-1 AS sign"
-            )
-            terms, fields = _tally(union_all([gone, changes.where("tf IS NOT NULL").selectExpr("*", "1 AS sign")]))
-            terms = materialize(_add(terms, self.terms.read(keys=terms), ["field", "term"]))
-            self.terms.upsert(terms.where("doc_freq > 0"), remove=terms.where("doc_freq = 0"))
-            fields = _add(fields, self.fields.read(), ["field"]).where("units > 0")
-        else:
-            terms, fields = _tally(self.postings.read().selectExpr("*", "1 AS sign"))
-            self.terms.replace(terms)
-        self._store_fields(_with_mean_length(fields))
-        return changes.select(*POSTING_KEY, "change", "tf", "dl")
-
-    def _store_fields(self, fields: DataFrame) -> None:
-        """Written last, with the version of the postings that all statistics now describe."""
-        self.fields.replace(fields.withColumn("counted", F.lit(self.postings.folder.version())))
-
-
-def _tally(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What postings with a ``sign`` of 1 or -1 add to the term counts and to the field totals."""
-    terms = postings.groupBy("field", "term").agg(F.expr("sum(sign) AS doc_freq"))
-    # The tf of a unit's postings add up to its dl, so a unit that comes or goes counts exactly 1 or -1.
-    by_length = postings.groupBy("field", "dl").agg(F.expr("sum(sign * tf) AS length"))
-    return terms, by_length.groupBy("field").agg(
-        F.expr("sum(length DIV dl) AS units"), F.expr("sum(length) AS total_length")
-    )
-
-
-def _add(counts: DataFrame, more: DataFrame, key: Sequence[str]) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in counts.columns if name not in key]
-    return union_all([counts, more]).groupBy(*key).agg(*sums)
-
-
-def _with_mean_length(fields: DataFrame) -> DataFrame:
-    return fields.selectExpr("*", "total_length / units AS mean_length")
+        """Attach ``units`` and ``mean_length`` by ``field``. There is one row per schema field to broadcast."""
+        statistics = self.fields.selectExpr("field", "units", "total_length / units AS mean_length")
+        return rows.join(F.broadcast(statistics), "field")
+
+    def postings_for(self, wanted: DataFrame) -> DataFrame:
+        """Postings that include all those of the ``term`` values in ``wanted``."""
+        if self.sorted_by_term:
+            terms = [row.term for row in wanted.select("term").distinct().take(MAX_PUSHED_TERMS + 1)]
+            if len(terms) <= MAX_PUSHED_TERMS:
+                return self.postings.where(is_in("term", terms))
+        return self.postings
 
 
 def _chosen(available: Sequence[Leaf], fields: Collection[str] | None) -> list[Leaf]:

@@ -61,7 +61,8 @@ def weighted_terms(index: TextIndex, terms: DataFrame) -> DataFrame:
 
 def match_terms(index: TextIndex, terms: DataFrame) -> DataFrame:
     """``match`` for clauses that are given as terms already."""
-    scored = skew_join(index.postings, weighted_terms(index, terms), ["field", "term"])
+    weighted = weighted_terms(index, terms)
+    scored = skew_join(index.postings_for(weighted), weighted, ["field", "term"])
     scored = scored.select(*MATCH_KEY, (F.col("weight") * saturation("tf", "dl", "mean_length")).alias("score"))
     # Every later aggregate groups by at least these two columns, so the matches are shuffled only once.
     return scored.repartition("query_id", "id").groupBy(*MATCH_KEY).agg(F.sum("score").alias("score"))

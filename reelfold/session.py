@@ -11,11 +11,18 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column costs several JVM round trips per expression.
+    # Recording the Python call site of every column costs several calls into the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A sync cycle compiles more than the default 100 classes, and the next cycle needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# The state of a stream grows with its feed, so on a cluster it is kept off the executors' heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -23,4 +30,6 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     builder = SparkSession.builder.appName("reelfold").config(map=SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+    else:
+        builder = builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()

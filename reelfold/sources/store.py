@@ -42,12 +42,16 @@ class OutputFolder:
         return finished[fulls[-1] :] if fulls else []
 
     def version(self) -> int:
-        """The number of the last write that was begun, 0 if there is none."""
-        return max(map(_number, self._glob(_WRITE_NAME)), default=0)
+        """The number of the last finished write, 0 if there is none."""
+        return max(map(_number, self.current()), default=0)
+
+    def next_version(self) -> int:
+        """The number of the next write. That of a failed write is not used again."""
+        return max(map(_number, self._glob(_WRITE_NAME)), default=0) + 1
 
     def next_path(self, kind: str = "full") -> str:
         """Where the next write goes."""
-        return f"{self.path}/{self.version() + 1:0{_DIGITS}d}-{kind}"
+        return f"{self.path}/{self.next_version():0{_DIGITS}d}-{kind}"
 
     def _glob(self, pattern: str) -> list[str]:
         files, location = file_system(self.spark, f"{self.path}/{pattern}")
@@ -128,14 +132,14 @@ class StoredTable:
         changes = rows.select(*self.schema.names, F.lit(False).alias("_removed"))
         if remove is not None:
             changes = union_all([changes, remove.select(*self.key, F.lit(True).alias("_removed"))])
-        self._write_part(changes.withColumn("_version", F.lit(self.folder.version() + 1)), "upsert")
+        self._write_part(changes.withColumn("_version", F.lit(self.folder.next_version())), "upsert")
 
     def compact(self) -> None:
         """Rewrite the table as one full write, after which the earlier subfolders are no longer read."""
         self._write(self.read_versioned().withColumn("_removed", F.lit(False)), "full")
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"_version": F.lit(self.folder.version() + 1), "_removed": F.lit(False)})
+        return rows.withColumns({"_version": F.lit(self.folder.next_version()), "_removed": F.lit(False)})
 
     def _write_part(self, changes: DataFrame, kind: str) -> None:
         writes = self.folder.current()
@@ -159,10 +163,10 @@ class StoredTable:
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of the table at ``path`` and return the stored table."""
-    table = StoredTable(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
-    return table.read()
+    """Write ``rows`` as plain Parquet in place of whatever was stored at ``path``, and read them back."""
+    written = OutputFolder(rows.sparkSession, path).next_path()
+    rows.write.options(**MARK_SUCCESS).parquet(written)
+    return rows.sparkSession.read.schema(rows.schema).parquet(written)
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:
@@ -170,7 +174,7 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     writes = OutputFolder(spark, path).current()
     if not writes:
         raise FileNotFoundError(f"Nothing is stored at {path}")
-    return spark.read.parquet(*writes).drop("_version", "_removed")
+    return spark.read.parquet(*writes)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

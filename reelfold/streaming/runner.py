@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from reelfold.operators.links import Tables
 from reelfold.plans.sync import POLL_SECONDS
@@ -17,16 +18,24 @@ from reelfold.sources.tables import SCHEMAS
 from reelfold.workspace import materialize, scratch_scope
 
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
+
 class StreamJob(ABC):
     """Keeps stored tables current from a feed, with its progress and state under ``folder``.
 
     Spark delivers a batch again if the stream stopped before finishing it, so ``apply`` must leave the same
     tables however often, and however partially, it has run before on that batch.
+
+    ``state_partitions`` is fixed by the first start. Each costs a commit per batch and none is ever merged, so
+    it defaults to one per core and not to the far larger number that batch shuffles need.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.state_partitions = spark.sparkContext.defaultParallelism
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the work. Its new and updated rows are handed to ``apply``."""
@@ -38,20 +47,27 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, poll_seconds: int = POLL_SECONDS) -> StreamingQuery:
         """Resume from the stored progress, and look for new rows every ``poll_seconds`` until stopped."""
-        return self._writer(feed).trigger(processingTime=f"{poll_seconds} seconds").start()
+        return self._start(feed, processingTime=f"{poll_seconds} seconds")
 
     def drain(self, feed: DataFrame) -> None:
         """Resume from the stored progress, process all that has arrived, and stop."""
-        self._writer(feed).trigger(availableNow=True).start().awaitTermination()
+        self._start(feed, availableNow=True).awaitTermination()
 
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
+    def _start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         def handle(batch: DataFrame, _batch_id: int) -> None:
             # Stored once, a batch can be read many times, and in a session where adaptive execution is on.
             with scratch_scope(self.spark):
                 self.apply(materialize(batch, self.spark))
 
-        writer = self.prepare(feed).writeStream.outputMode("update").foreachBatch(handle)
-        return writer.option("checkpointLocation", f"{self.folder}/progress")
+        writer = self.prepare(feed).writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+        # A stream copies the session's settings as it starts, so the session gets its own value straight back.
+        with _starting:
+            for_batches = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions)
+            try:
+                return writer.start(checkpointLocation=f"{self.folder}/progress")
+            finally:
+                self.spark.conf.set(_SHUFFLE_PARTITIONS, for_batches)
 
 
 def read_feed(spark: SparkSession, name: str, inbox: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:

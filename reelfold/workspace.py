@@ -31,6 +31,11 @@ def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """How many files a frame reads. ``DataFrame.inputFiles`` would fetch their names from the JVM one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext

@@ -12,8 +12,12 @@ from reelfold.operators.skew import skew_join
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.raw import check_lines
 from reelfold.plans.sync import CATALOGUE
+from reelfold.search.analysis import Analyzer
+from reelfold.search.index import column_units
+from reelfold.search.matching import clauses_of, match
+from reelfold.search.stored_index import StoredIndex
 from reelfold.sources.tables import open_source
-from tests.catalogues import MARK
+from tests.catalogues import MARK, film
 from tests.support import tuples
 
 # Makes a small table behave like one that cannot be broadcast and whose hot partition is worth splitting.
@@ -56,6 +60,14 @@ def test_the_mark_reaches_the_scan(spark, tiny_dir, plan_of):
     assert "ReadSchema: struct<id:string,modified:timestamp_ntz>" in plan
 
 
+def test_a_few_query_terms_reach_the_scan_of_a_stored_index(spark, tiny_dir, tmp_path, plan_of):
+    index = StoredIndex(spark, str(tmp_path), Analyzer())
+    index.rebuild(column_units(open_source(spark, tiny_dir)["film_work"], ["title"]))
+    matches = match(index.read(), clauses_of(spark.sql("SELECT 1 AS query_id, 'Lamps' AS text"), "text", ["title"]))
+    assert "EqualTo(term,lamp)" in plan_of(matches)
+    assert tuples(matches.select("id")) == [(film(5),)]
+
+
 def test_a_filter_on_the_outcome_does_not_parse_a_body_twice(spark, tiny_dir, plan_of):
     checked = check_lines(open_source(spark, tiny_dir)["raw_documents"], MOVIES)
     assert plan_of(checked.where("outcome = 'accepted'")).count("regexp_replace(body") == 1

@@ -60,7 +60,7 @@ def test_a_failed_write_is_never_read_and_does_not_block_the_next(spark, table):
         table.replace(
             spark.range(4).selectExpr("string(id) AS id", "if(id = 3, raise_error('disk on fire'), 0) AS value")
         )
-    assert tuples(table.read()) == [("a", 1)]
+    assert (tuples(table.read()), table.folder.version()) == ([("a", 1)], 1)
     table.append(rows(table, ("b", 2)))
     assert tuples(table.read()) == [("a", 1), ("b", 2)]
 

@@ -12,6 +12,7 @@ from reelfold.jobs.common import sync_in
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.persons import PERSONS
 from reelfold.search.analysis import Analyzer
+from reelfold.session import CLUSTER_SETTINGS
 from reelfold.sources.store import literal_rows
 from reelfold.sources.tables import SCHEMAS, open_source
 from reelfold.streaming.documents import CastListStream, DocumentStream, RawDocumentStream
@@ -77,7 +78,8 @@ def test_a_cast_list_that_empties_is_removed_and_stays_so(spark, tiny_dir, tmp_p
     assert tuples(lists) == [(film(1), "actor", [person(1), person(2), person(3)])]
 
 
-def test_a_late_edit_joins_two_bursts(spark, tmp_path):
+def test_a_late_edit_joins_two_bursts_with_the_state_kept_as_on_a_cluster(spark, configure, tmp_path):
+    configure(CLUSTER_SETTINGS)
     job = EditBurstStream(spark, str(tmp_path))
     first, bridge, last = (edit(n, "person", person(1), seconds=120 * n, deleted=n == 2) for n in range(3))
     deliver(job, "catalog_edits", first, last, edit(9, "person", person(1), seconds=360.000001))
@@ -91,10 +93,13 @@ def test_a_late_edit_joins_two_bursts(spark, tmp_path):
 
 def test_window_counts_ignore_copies_in_later_batches(spark, tmp_path):
     job = EditWindowStream(spark, str(tmp_path))
+    job.state_partitions, settings = 2, spark.conf.getAll
     copied = edit(1, "person", person(1), modified=OLD, seconds=119.999999)
     deliver(job, "catalog_edits", copied, copied, edit(2, "person", person(1), modified=None, seconds=86_400))
     deliver_with_crash(job, "catalog_edits", copied, edit(3, "person", person(1), modified=None, deleted=True))
     assert set(tuples(job.windows.read().drop("source_table"))) == {(at(0), 2, 1, 1, OLD), (at(86_400), 1, 0, 1, None)}
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 2
+    assert spark.conf.getAll == settings
 
 
 def test_an_alert_needs_every_term_and_keeps_the_earliest_edit(spark, tmp_path):

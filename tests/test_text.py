@@ -14,7 +14,8 @@ from reelfold.plans.genres import GENRES
 from reelfold.plans.sync import document_table
 from reelfold.search import analysis
 from reelfold.search.analysis import Analyzer
-from reelfold.search.index import StoredIndex, TextIndex, document_units
+from reelfold.search.index import TextIndex, document_units
+from reelfold.search.stored_index import StoredIndex
 from reelfold.sources.store import literal_rows
 from tests.catalogues import genre
 from tests.support import tuples
@@ -79,6 +80,12 @@ def test_stop_words_leave_gaps_and_do_not_count(spark):
     assert found == [([], nothing), (["camp", None, "camp"], (2, [("camp", 2)])), ([None], nothing), ([], nothing)]
 
 
+def test_a_stop_word_may_hold_any_character(spark):
+    words = ["it's", "back\\slash", "${spark.app.name}", "%_", "😀"]
+    frame = spark.createDataFrame([(word,) for word in [*words, "reelfold"]], "word string")
+    assert [row.word for row in frame.where(Analyzer(frozenset(words)).is_stop("word")).collect()] == words
+
+
 def test_an_oversized_stop_list_is_refused(spark, monkeypatch):
     monkeypatch.setattr(analysis, "MAX_STOP_WORDS", 5)
     with pytest.raises(ValueError, match="stop list"):

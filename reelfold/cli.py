@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfold.jobs.listing import all_jobs
+from reelfold.operators.unfolding import Collection
 from reelfold.plans.delivery import deliver_changes
 from reelfold.plans.entity import Entity
 from reelfold.plans.sync import CATALOGUE, POLL_SECONDS, Sync, document_table
@@ -74,9 +75,8 @@ def search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a file of search requests from the stored index."""
     entity = ENTITIES[args.entity]
     requests = spark.read.schema("request_id string, body string").json(args.requests, mode="FAILFAST")
-    documents = document_table(spark, args.target, entity).read()
-    answers = answer_requests(requests, documents, entity.schema, _stored_index(spark, args, entity).read())
-    _emit(answers, args.result)
+    collection = Collection(document_table(spark, args.target, entity).read(), entity.schema)
+    _emit(answer_requests(requests, collection, _stored_index(spark, args, entity).read()), args.result)
 
 
 def backup(spark: SparkSession, args: argparse.Namespace) -> None:

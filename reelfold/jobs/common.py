@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfold.operators.links import Tables
+from reelfold.operators.unfolding import Collection
 from reelfold.plans.edits import write_edited_tables
 from reelfold.plans.entity import Entity
 from reelfold.plans.sync import CATALOGUE, Sync
 from reelfold.search.analysis import Analyzer
-from reelfold.search.index import TextIndex, column_units, document_units
+from reelfold.search.index import TextIndex, column_units
 from reelfold.sources.tables import open_source
 from reelfold.workspace import concurrently, scratch_folder
 
@@ -47,10 +48,10 @@ def whole_texts(tables: Tables) -> DataFrame:
     return tables["film_work"].selectExpr("id", "concat_ws(' ', title, description) AS text")
 
 
-def indexed(tables: Tables, entity: Entity, fields: Sequence[str]) -> tuple[DataFrame, TextIndex]:
+def indexed(tables: Tables, entity: Entity, fields: Sequence[str]) -> tuple[Collection, TextIndex]:
     """An entity's loadable documents, and an index of the given text fields."""
-    documents = entity.documents(tables)
-    return documents, TextIndex.build(document_units(documents, entity.schema, fields), analyzer_of(tables))
+    collection = entity.collection(tables)
+    return collection, TextIndex.build(collection.text_units(fields), analyzer_of(tables))
 
 
 class BetweenPolls:

@@ -81,7 +81,7 @@ def link_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find placeholder text left in any field of the loadable documents."""
     tables = open_source(spark, data_dir)
-    return for_each_entity(spark, lambda entity: audits.find_placeholders(entity.documents(tables), entity.schema))
+    return for_each_entity(spark, lambda entity: audits.find_placeholders(entity.collection(tables)))
 
 
 def index_acceptance_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -11,13 +11,14 @@ from reelfold.jobs.common import FILM_TEXTS, analyzer_of, film_index, indexed
 from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
 from reelfold.operators.skew import skew_join
+from reelfold.operators.unfolding import Collection
 from reelfold.plans.entity import Entity
 from reelfold.plans.movies import MOVIES, ROLES
 from reelfold.plans.persons import PERSONS
 from reelfold.schema import keyword_leaves, text_leaves
 from reelfold.search import browsing, log_analysis
 from reelfold.search.answering import answer_requests
-from reelfold.search.index import TextIndex, document_units, exact_values, keyword_units
+from reelfold.search.index import TextIndex
 from reelfold.search.matching import (
     best_field,
     bool_must,
@@ -42,9 +43,8 @@ FACET_SIZE = 100
 
 def replay_requests(tables: Tables, requests: DataFrame, entity: Entity = MOVIES) -> DataFrame:
     """Index an entity's documents and answer ``requests`` (request_id, body) written as a search server's JSON."""
-    documents = materialize(entity.documents(tables))
-    index = TextIndex.build(document_units(documents, entity.schema), analyzer_of(tables))
-    return answer_requests(requests, documents, entity.schema, index)
+    collection = Collection(materialize(entity.documents(tables)), entity.schema)
+    return answer_requests(requests, collection, TextIndex.build(collection.text_units(), analyzer_of(tables)))
 
 
 def match_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +71,12 @@ def movie_fuzzy_search(spark: SparkSession, data_dir: str, fields: Sequence[str]
 def search_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search all top-level movie fields, analysed and exact. The best field sets the score."""
     tables = open_source(spark, data_dir)
-    analysed = [leaf.path for leaf in text_leaves(MOVIES.schema) if not leaf.container]
-    exact = [leaf.path for leaf in keyword_leaves(MOVIES.schema) if not leaf.container]
+    analysed = [leaf.path for leaf in text_leaves(MOVIES.schema) if not leaf.parent]
+    exact = [leaf.path for leaf in keyword_leaves(MOVIES.schema) if not leaf.parent]
     movies, index = indexed(tables, MOVIES, analysed)
     matches = [
         match(index, _first_clause(tables, analysed)),
-        match_exact(keyword_units(movies, MOVIES.schema, exact), _first_clause(tables, exact)),
+        match_exact(movies.keyword_units(exact), _first_clause(tables, exact)),
     ]
     return top_hits(best_field(union_all(matches)))
 
@@ -120,7 +120,7 @@ def genre_filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_source(spark, data_dir)
     movies, index = indexed(tables, MOVIES, ["title"])
     hits = skew_join(match(index, _first_clause(tables, ["title"])), tables["search_queries"], "query_id")
-    hits = skew_join(hits, movies.selectExpr("id", "title", "imdb_rating", "genres.id AS genre_ids"), "id")
+    hits = skew_join(hits, movies.documents.selectExpr("id", "title", "imdb_rating", "genres.id AS genre_ids"), "id")
     passed = hits.where("genre_id IS NULL OR array_contains(genre_ids, genre_id)")
     return top_hits(passed.select("query_id", "id", "score", "title", "imdb_rating"))
 
@@ -129,13 +129,13 @@ def search_result_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each search's whole result set down by genre, with counts and mean rating."""
     tables = open_source(spark, data_dir)
     movies, index = indexed(tables, MOVIES, FILM_TEXTS)
-    return browsing.hits_by_genre(best_field(match(index, _first_clause(tables, FILM_TEXTS))), movies)
+    return browsing.hits_by_genre(best_field(match(index, _first_clause(tables, FILM_TEXTS))), movies.documents)
 
 
 def term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the whole movies whose id or title is exactly the text of a saved search."""
     tables = open_source(spark, data_dir)
-    keywords = keyword_units(MOVIES.documents(tables), MOVIES.schema, ["id", "title.raw"])
+    keywords = MOVIES.collection(tables).keyword_units(["id", "title.raw"])
     found = materialize(lookup_exact(keywords, _texts(tables)))
     movies = MOVIES.rebuild(tables, found.select("id").distinct())
     return skew_join(found, movies, "id").select("query_id", "field", *MOVIES.schema.names)
@@ -150,8 +150,8 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def terms_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest genres, actors, writers, directors and titles, by their number of movies."""
-    movies = MOVIES.documents(open_source(spark, data_dir))
-    return browsing.terms_facet(exact_values(movies, MOVIES.schema, FACET_FIELDS), FACET_SIZE)
+    movies = MOVIES.collection(open_source(spark, data_dir))
+    return browsing.terms_facet(movies.exact_values(FACET_FIELDS), FACET_SIZE)
 
 
 def title_autocomplete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Folding flat rows into nested documents, and unfolding documents into their field values."""
+"""Folding flat rows into nested documents."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from reelfold.schema import Leaf, field_paths
+from reelfold.schema import field_paths
 
 
 def distinct_objects(fields: Sequence[str], where: str = "true") -> Column:
@@ -57,20 +57,3 @@ def project_document(rows: DataFrame, schema: StructType, keep: Sequence[str] =
     defaults = {field.name: F.lit(field.metadata.get("default")).cast(field.dataType) for field in absent}
     layout = StructType([*schema, *(field for field in given if field.name in keep)])
     return rows.withColumns(defaults).to(StructType.fromDDL(layout.simpleString()))
-
-
-def field_units(documents: DataFrame, fields: Sequence[Leaf]) -> DataFrame:
-    """Unfold documents into ``id, field, element_id, values``, one row per unit of the given fields.
-
-    A unit is a top-level field (a list of strings counts as one, and ``element_id`` is empty) or that
-    field of one nested object.
-    """
-    units = ", ".join(_units_sql(leaf) for leaf in fields)
-    return documents.selectExpr("id", f"inline(concat({units}))")
-
-
-def _units_sql(leaf: Leaf) -> str:
-    element_id, value = ("item.id", f"item.`{leaf.field.name}`") if leaf.container else ("''", f"`{leaf.field.name}`")
-    values = value if isinstance(leaf.field.dataType, ArrayType) else f"array({value})"
-    unit = f"named_struct('field', '{leaf.path}', 'element_id', {element_id}, 'values', {values})"
-    return f"ifnull(transform({leaf.container}, item -> {unit}), array())" if leaf.container else f"array({unit})"

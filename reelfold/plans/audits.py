@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelfold.functions.values import is_finite, micros_between, period_start
 from reelfold.operators.links import Link, Tables, links_of, links_to
 from reelfold.operators.merging import union_all
-from reelfold.operators.nesting import field_units
 from reelfold.operators.skew import skew_join
+from reelfold.operators.unfolding import Collection
 from reelfold.plans.movies import FILM_GENRES, FILM_PEOPLE, HAS_KNOWN_ROLE, MOVIE_SCHEMA
 from reelfold.plans.persons import PERSON_FILMS
 from reelfold.plans.sync import POLL_SECONDS
@@ -20,10 +19,10 @@ from reelfold.sources.tables import NAME_COLUMNS, PLACEHOLDER
 from reelfold.workspace import materialize
 
 
-def find_placeholders(documents: DataFrame, schema: StructType, marker: str = PLACEHOLDER) -> DataFrame:
+def find_placeholders(collection: Collection, marker: str = PLACEHOLDER) -> DataFrame:
     """``id, field, matches``: how many values of each field, at any depth, contain the marker."""
-    fields = [leaf for leaf in leaves(schema) if leaf.field.metadata.get("format") != "uuid"]
-    values = field_units(documents, fields).selectExpr("id", "field", "explode(values) AS value")
+    fields = [leaf for leaf in leaves(collection.schema) if leaf.field.metadata.get("format") != "uuid"]
+    values = collection.units(fields).selectExpr("id", "field", "explode(values) AS value")
     return values.where(F.col("value").contains(marker)).groupBy("id", "field").agg(F.expr("int(count(*)) AS matches"))
 
 
@@ -32,7 +31,7 @@ def acceptance_counts(movies: DataFrame, films: DataFrame) -> DataFrame:
     findings = {
         "total": movies,
         "not_loaded": films.join(movies, "id", "left_anti"),
-        "with_placeholder": find_placeholders(movies, MOVIE_SCHEMA).select("id").distinct(),
+        "with_placeholder": find_placeholders(Collection(movies, MOVIE_SCHEMA)).select("id").distinct(),
         "one_writer": movies.where("size(writers_names) = 1"),
         "no_director": movies.where("size(directors_names) = 0"),
         "genre_buckets": movies.selectExpr("explode(genres.name)").distinct(),

@@ -11,6 +11,7 @@ from pyspark.sql.types import AtomicType, StructType
 
 from reelfold.operators.changes import Marks, affected_ids, changed_since, undated_ids
 from reelfold.operators.links import Link, Tables, narrow
+from reelfold.operators.unfolding import Collection
 from reelfold.operators.validation import OUTCOMES, Rule, check_documents
 from reelfold.workspace import materialize
 
@@ -26,6 +27,7 @@ class Entity:
     ``screen``      optional: finds on flat rows the ``id`` of every root that its linked rows will make fail,
                     with ``errors`` or ``undeclared``, so that outcomes are known before anything is folded
     ``folds``       with a screen, the outcomes whose documents are worth folding; the rest stay without lists
+    ``elements``    optional: the nested objects as flat rows, so that they can be indexed without being folded
     """
 
     name: str
@@ -37,6 +39,7 @@ class Entity:
     batch_size: int = 100
     screen: Callable[[Tables], DataFrame] | None = None
     folds: tuple[str, ...] = OUTCOMES
+    elements: Callable[[Tables], DataFrame] | None = None
 
     @property
     def polled_links(self) -> list[Link]:
@@ -58,7 +61,7 @@ class Entity:
             return self._check(self.query(tables))
         judged = self._judge(tables)
         unfolded = materialize(judged.where(~judged.outcome.isin(*self.folds)))
-        return self._fold_all_but(tables, unfolded).unionByName(unfolded)
+        return self._check(self.query(self._without(tables, unfolded))).unionByName(unfolded)
 
     def rebuild(self, tables: Tables, ids: DataFrame) -> DataFrame:
         """``build`` for the given distinct ids only. Each document is rebuilt whole."""
@@ -90,15 +93,21 @@ class Entity:
         """``build`` for just the documents that a full load rejects."""
         return self.rebuild(tables, self.outcomes(tables).where("outcome = 'rejected'").select("id"))
 
-    def documents(self, tables: Tables) -> DataFrame:
+    def collection(self, tables: Tables) -> Collection:
         """What a full load would store, for jobs that have no stored table to read.
 
         With a screen, nothing is left to check in the result, so Spark folds only the lists that are used.
         """
         if not self._can_screen:
-            return self.loadable(self.extract(tables))
+            return Collection(self.loadable(self.extract(tables)), self.schema)
         failing = self._judge(tables).where("outcome != 'loaded'").select("id")
-        return self._fold_all_but(tables, materialize(failing.union(self._unread(tables)))).select(self.schema.names)
+        sound = self._without(tables, materialize(failing.union(self._unread(tables))))
+        documents = self._check(self.query(sound)).select(self.schema.names)
+        return Collection(documents, self.schema, self.elements(sound) if self.elements else None)
+
+    def documents(self, tables: Tables) -> DataFrame:
+        """The documents of ``collection``."""
+        return self.collection(tables).documents
 
     @property
     def _can_screen(self) -> bool:
@@ -116,9 +125,8 @@ class Entity:
         unlinked = ChainMap({link.table: tables[link.table].limit(0) for link in self.links}, tables)
         return self._check(self.query(unlinked).join(self.screen(tables), "id", "left"))
 
-    def _fold_all_but(self, tables: Tables, left_out: DataFrame) -> DataFrame:
-        roots = tables[self.root].join(left_out, "id", "left_anti")
-        return self._check(self.query(ChainMap({self.root: roots}, tables)))
+    def _without(self, tables: Tables, roots: DataFrame) -> Tables:
+        return ChainMap({self.root: tables[self.root].join(roots, "id", "left_anti")}, tables)
 
     def _unread(self, tables: Tables) -> DataFrame:
         return undated_ids(tables, self.root, self.polled_links)

@@ -37,14 +37,19 @@ MOVIE_SCHEMA = StructType(
 )
 
 
-def movie_documents(tables: Tables) -> DataFrame:
-    """Fold the five source tables into one unchecked document per film.
+def listed_children(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The genres and the people that the films list, with one row per link.
 
-    A credit whose person is missing becomes an element of nulls, which validation then reports. A link to
-    a missing genre is ignored, and so is a credit in any other role.
+    A credit whose person is missing becomes a row of nulls, which validation then reports. A link to a
+    missing genre is ignored, and so is a credit in any other role.
     """
-    genres = linked_children(tables, "film_work", FILM_GENRES)
-    people = linked_children(tables, "film_work", FILM_PEOPLE, keep_dangling=True).where(HAS_KNOWN_ROLE)
+    people = linked_children(tables, "film_work", FILM_PEOPLE, keep_dangling=True)
+    return linked_children(tables, "film_work", FILM_GENRES), people.where(HAS_KNOWN_ROLE)
+
+
+def movie_documents(tables: Tables) -> DataFrame:
+    """Fold the five source tables into one unchecked document per film."""
+    genres, people = listed_children(tables)
     by_role = {f"{role}s": distinct_objects(["id", "full_name"], f"role = '{role}'") for role in ROLES}
 
     movies = tables["film_work"].selectExpr("id", "rating AS imdb_rating", "title", "description")
@@ -53,6 +58,16 @@ def movie_documents(tables: Tables) -> DataFrame:
     return movies.withColumns({f"{name}_names": distinct_values(name, "full_name") for name in by_role})
 
 
+def movie_elements(tables: Tables) -> DataFrame:
+    """The nested objects of the movie documents, as flat rows."""
+    genres, people = listed_children(tables)
+    elements = [
+        genres.selectExpr("root_id", "'genres' AS list", "id", "name"),
+        people.selectExpr("root_id", "role || 's' AS list", "id", "full_name"),
+    ]
+    return union_all(elements).distinct()
+
+
 def screen_links(tables: Tables) -> DataFrame:
     """The films that list a genre without a name, or a person without a name or without a row."""
     named = tables["person"].where("full_name IS NOT NULL").selectExpr("id AS person_id")
@@ -74,6 +89,7 @@ MOVIES = Entity(
     links=(FILM_PEOPLE, FILM_GENRES),
     batch_size=50,
     screen=screen_links,
+    elements=movie_elements,
 )
 
 

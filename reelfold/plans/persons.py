@@ -34,14 +34,24 @@ PERSON_SCHEMA = StructType(
 _ROLE_KEY = "ifnull(role, 'null')"
 
 
+def credited_films(tables: Tables) -> DataFrame:
+    """One row per credit of an existing film: ``root_id`` (the person), ``role`` and the film's fields."""
+    credits = linked_children(tables, "person", PERSON_FILMS)
+    return credits.selectExpr("root_id", f"{_ROLE_KEY} AS role", "id", "title", "rating AS imdb_rating")
+
+
 def person_documents(tables: Tables) -> DataFrame:
     """One unchecked document per person, with ``films`` keyed by role and empty roles absent."""
     fields = {field.name: field.name for field in FILM_FIELDS}
-    credits = linked_children(tables, "person", PERSON_FILMS).withColumnRenamed("rating", "imdb_rating")
-    people = nest(tables["person"], credits, {"films": distinct_objects([f"{_ROLE_KEY} AS role", *fields])})
+    people = nest(tables["person"], credited_films(tables), {"films": distinct_objects(["role", *fields])})
     return people.select("id", "full_name", regroup_by_key("films", "role", fields).alias("films"))
 
 
+def person_elements(tables: Tables) -> DataFrame:
+    """The nested objects of the person documents, as flat rows."""
+    return credited_films(tables).distinct().selectExpr("*", "'films.' || role AS list")
+
+
 def credit_faults(tables: Tables) -> DataFrame:
     """For each credited ``id`` with a faulty credit: how many distinct films have each kind of fault.
 
@@ -85,6 +95,7 @@ PERSONS = Entity(
     links=(PERSON_FILMS,),
     screen=screen_credits,
     folds=("loaded",),
+    elements=person_elements,
 )
 
 

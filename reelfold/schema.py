@@ -65,34 +65,28 @@ def field_paths(kind: DataType) -> Iterator[str]:
 
 @dataclass(frozen=True)
 class Leaf:
-    """An indexed field at any depth. ``container`` is the SQL for its list of objects, if it is nested."""
+    """An indexed field of a document or of its nested objects. ``parent`` is then the path of their list."""
 
     path: str
     field: StructField
-    container: str | None = None
+    parent: str | None = None
 
     @property
-    def all_values(self) -> str:
-        """SQL for the list of all the values that the field has in a document."""
-        is_list = isinstance(self.field.dataType, ArrayType)
-        if self.container:
-            values = f"{self.container}.`{self.field.name}`"
-            return f"flatten({values})" if is_list else values
-        return f"`{self.field.name}`" if is_list else f"array(`{self.field.name}`)"
+    def is_list(self) -> bool:
+        return isinstance(self.field.dataType, ArrayType)
 
 
-def leaves(schema: StructType, prefix: str = "", container: str | None = None) -> Iterator[Leaf]:
+def leaves(schema: StructType, parent: str | None = None) -> Iterator[Leaf]:
     """The indexed fields of a schema, under dotted paths such as ``films.actor.title``."""
     for field in schema:
-        kind = field.dataType
+        kind, path = field.dataType, f"{parent}.{field.name}" if parent else field.name
         if "index" in field.metadata:
-            yield Leaf(prefix + field.name, field, container)
-        elif isinstance(kind, MapType):
+            yield Leaf(path, field, parent)
+        elif parent is None and isinstance(kind, MapType):
             for key in field.metadata["keys"]:
-                items = f"try_element_at(`{field.name}`, '{key}')"
-                yield from leaves(kind.valueType.elementType, f"{field.name}.{key}.", items)
-        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
-            yield from leaves(kind.elementType, f"{field.name}.", f"`{field.name}`")
+                yield from leaves(kind.valueType.elementType, f"{path}.{key}")
+        elif parent is None and isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+            yield from leaves(kind.elementType, path)
 
 
 def text_leaves(schema: StructType) -> list[Leaf]:

@@ -17,14 +17,15 @@ from reelfold.functions.sql_text import string_array
 from reelfold.operators.merging import union_all
 from reelfold.operators.ranking import top_k
 from reelfold.operators.skew import skew_join
+from reelfold.operators.unfolding import Collection
 from reelfold.schema import indexed_leaves, keyword_leaves
-from reelfold.search.index import TextIndex, exact_values, keyword_units
+from reelfold.search.index import TextIndex
 from reelfold.search.matching import best_field, bool_must, match, match_exact, match_terms, nested_hits
 from reelfold.search.requests import read_leaves, read_requests
 from reelfold.workspace import concurrently, materialize
 
 
-def answer_requests(requests: DataFrame, documents: DataFrame, schema: StructType, index: TextIndex) -> DataFrame:
+def answer_requests(requests: DataFrame, collection: Collection, index: TextIndex) -> DataFrame:
     """Answer ``requests`` (request_id, body) with rows of ``request_id, section, name, rank, key, score, count``.
 
     ``total``   one row, whose ``count`` is the number of matching documents
@@ -32,25 +33,26 @@ def answer_requests(requests: DataFrame, documents: DataFrame, schema: StructTyp
     ``bucket``  for the aggregation called ``name``: ``key`` is an exact value and ``count`` its documents
     ``error``   the only row of a request that cannot be answered; ``key`` is the reason
     """
-    requests = materialize(read_requests(requests, schema))
-    leaves = materialize(read_leaves(requests.where("fault IS NULL").select("query_key", "query").distinct(), schema))
+    requests = materialize(read_requests(requests, collection.schema))
+    queries = requests.where("fault IS NULL").select("query_key", "query").distinct()
+    leaves = materialize(read_leaves(queries, collection.schema))
     faulty = leaves.where("fault IS NOT NULL").selectExpr("query_key", "fault AS query_fault").distinct()
     requests = skew_join(requests, faulty, "query_key", "left").withColumn("fault", F.coalesce("fault", "query_fault"))
     sound = materialize(requests.where("fault IS NULL").select("request_id", "query_key", "skip", "size", "facets"))
 
-    hits = materialize(_hits(leaves.join(faulty, "query_key", "left_anti"), documents, schema, index))
+    hits = materialize(_hits(leaves.join(faulty, "query_key", "left_anti"), collection, index))
     totals = skew_join(sound, hits.groupBy("query_key").count(), "query_key", "left").fillna({"count": 0})
     sections = {
         "total": totals.select("request_id", "count"),
         "hit": _pages(sound, hits),
-        "bucket": _buckets(sound, hits, documents, schema),
+        "bucket": _buckets(sound, hits, collection),
         "error": requests.where("fault IS NOT NULL").selectExpr("request_id", "fault AS key"),
     }
     answers = union_all(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
     return answers.select("request_id", "section", "name", "rank", "key", "score", "count")
 
 
-def _hits(leaves: DataFrame, documents: DataFrame, schema: StructType, index: TextIndex) -> DataFrame:
+def _hits(leaves: DataFrame, collection: Collection, index: TextIndex) -> DataFrame:
     """``query_key, id, score`` for every document that meets all parts of a query."""
     # A top-level match_all adds 1 to every score. Only a query without another part has to list all documents.
     is_constant = F.expr("kind = 'match_all' AND path IS NULL")
@@ -60,7 +62,7 @@ def _hits(leaves: DataFrame, documents: DataFrame, schema: StructType, index: Te
     leaves = union_all([selective, unrestricted]).withColumn("query_id", F.struct("query_key", "part"))
     leaves = materialize(leaves.withColumn("clause", F.struct("clause", "scoring")))
 
-    matches = best_field(_matches(_clauses(leaves, schema), documents, schema, index))
+    matches = best_field(_matches(_clauses(leaves, collection.schema), collection, index))
     parts = nested_hits(bool_must(matches.withColumn("score", F.expr("if(clause.scoring, score, 0)")), leaves))
     parts = parts.selectExpr("query_id.query_key AS query_id", "id", "'' AS element_id", "score")
     whole = bool_must(parts, leaves.selectExpr("query_key AS query_id", "part AS clause"))
@@ -70,8 +72,8 @@ def _hits(leaves: DataFrame, documents: DataFrame, schema: StructType, index: Te
 
 def _clauses(leaves: DataFrame, schema: StructType) -> DataFrame:
     """One row per leaf and indexed field that it can reach, with the ``method`` by which it is matched."""
-    top_level = string_array(leaf.path for leaf in indexed_leaves(schema) if not leaf.container)
-    nested = string_array(leaf.path for leaf in indexed_leaves(schema) if leaf.container)
+    top_level = string_array(leaf.path for leaf in indexed_leaves(schema) if not leaf.parent)
+    nested = string_array(leaf.path for leaf in indexed_leaves(schema) if leaf.parent)
     exact = string_array(leaf.path for leaf in keyword_leaves(schema))
 
     # A match_all holds for whatever has an id: every document or, under a path, every object there.
@@ -84,7 +86,7 @@ def _clauses(leaves: DataFrame, schema: StructType) -> DataFrame:
     return fields.selectExpr("query_id", "clause", "field", "text", method)
 
 
-def _matches(clauses: DataFrame, documents: DataFrame, schema: StructType, index: TextIndex) -> DataFrame:
+def _matches(clauses: DataFrame, collection: Collection, index: TextIndex) -> DataFrame:
     """Match the clauses of each method in use. There are at most five methods times the schema's fields."""
     fields_in_use = {"analysed": []} | dict(clauses.groupBy("method").agg(F.collect_set("field")).collect())
 
@@ -94,12 +96,12 @@ def _matches(clauses: DataFrame, documents: DataFrame, schema: StructType, index
             return match(index, chosen, fuzzy=method == "fuzzy")
         if method == "term":
             return match_terms(index, chosen.selectExpr("*", "text AS term", "1 AS tf"))
-        units = keyword_units(documents, schema, fields_in_use[method])
+        units = collection.keyword_units(fields_in_use[method])
         if method == "exact":
             return match_exact(units, chosen)
         return skew_join(units.drop("text"), chosen, "field").withColumn("score", F.lit(1.0))
 
-    return union_all(concurrently(documents.sparkSession, [partial(matches_by, method) for method in fields_in_use]))
+    return union_all(concurrently(clauses.sparkSession, [partial(matches_by, method) for method in fields_in_use]))
 
 
 def _pages(requests: DataFrame, hits: DataFrame) -> DataFrame:
@@ -109,14 +111,14 @@ def _pages(requests: DataFrame, hits: DataFrame) -> DataFrame:
     return skew_join(wanted, ranked, ["query_key", "rank"]).selectExpr("request_id", "rank", "id AS key", "score")
 
 
-def _buckets(requests: DataFrame, hits: DataFrame, documents: DataFrame, schema: StructType) -> DataFrame:
+def _buckets(requests: DataFrame, hits: DataFrame, collection: Collection) -> DataFrame:
     facet = ["query_key", "field"]
     wanted = requests.selectExpr("request_id", "query_key", "inline(facets)")
-    wanted = wanted.where(F.col("field").isin([leaf.path for leaf in indexed_leaves(schema)]))
+    wanted = wanted.where(F.col("field").isin([leaf.path for leaf in indexed_leaves(collection.schema)]))
     widest, fields = wanted.selectExpr("ifnull(max(size), 0)", "collect_set(field)").first()
 
     faceted = skew_join(hits, wanted.select(facet).distinct(), "query_key")
-    held = skew_join(faceted, exact_values(documents, schema, fields or None), ["field", "id"])
+    held = skew_join(faceted, collection.exact_values(fields or None), ["field", "id"])
     counts = held.groupBy(*facet, F.col("value").alias("key")).count()
     ranked = top_k(counts, facet, [F.desc("count"), "key"], widest)
     return skew_join(wanted, ranked, facet).where("rank <= size").select("request_id", "name", "rank", "key", "count")

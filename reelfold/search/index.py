@@ -1,22 +1,19 @@
-"""The inverted index and the exact-value index, as ordinary tables.
+"""The inverted index, as ordinary tables.
 
-Both are built from *units*: rows of ``id, field, element_id, text``, where a unit is one top-level field of
+It is built from *units*: rows of ``id, field, element_id, text``, where a unit is one top-level field of
 a document (``element_id`` is empty) or that field of one nested object.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelfold.functions.sql_text import is_in
-from reelfold.operators.nesting import field_units
 from reelfold.operators.skew import spread
-from reelfold.schema import Leaf, indexed_leaves, keyword_leaves, text_leaves
 from reelfold.search.analysis import Analyzer
 from reelfold.workspace import materialize
 
@@ -26,35 +23,12 @@ POSTING_KEY = ["field", "term", "id", "element_id"]
 MAX_PUSHED_TERMS = 2000
 
 
-def document_units(documents: DataFrame, schema: StructType, fields: Collection[str] | None = None) -> DataFrame:
-    """The units of a schema's analysed fields: all of them, or those of ``fields`` that exist."""
-    units = field_units(documents, _chosen(text_leaves(schema), fields))
-    return units.selectExpr("id", "field", "element_id", "array_join(values, ' ') AS text")
-
-
-def keyword_units(documents: DataFrame, schema: StructType, fields: Collection[str] | None = None) -> DataFrame:
-    """The units of a schema's exact fields: all of them, or those of ``fields`` that exist."""
-    units = field_units(documents, _chosen(keyword_leaves(schema), fields))
-    return units.selectExpr("id", "field", "element_id", "explode(array_compact(values)) AS text")
-
-
 def column_units(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The units of plain text columns."""
     pairs = ", ".join(f"'{field}', `{field}`" for field in fields)
     return rows.selectExpr("id", "'' AS element_id", f"stack({len(fields)}, {pairs}) AS (field, text)")
 
 
-def exact_values(documents: DataFrame, schema: StructType, fields: Collection[str] | None = None) -> DataFrame:
-    """``field, value, id`` for each distinct, unanalysed value in a document.
-
-    By default these are the schema's keyword fields; ``fields`` may name analysed ones too.
-    """
-    available = indexed_leaves(schema) if fields else keyword_leaves(schema)
-    lists = ", ".join(f"'{leaf.path}', array_distinct({leaf.all_values})" for leaf in _chosen(available, fields))
-    by_field = documents.selectExpr("id", f"explode(map({lists})) AS (field, values)")
-    return by_field.selectExpr("field", "explode(values) AS value", "id").where("value IS NOT NULL")
-
-
 @dataclass(frozen=True)
 class TextIndex:
     """The tables that searches run on, and the analyser that queries must go through.
@@ -93,10 +67,3 @@ class TextIndex:
             if len(terms) <= MAX_PUSHED_TERMS:
                 return self.postings.where(is_in("term", terms))
         return self.postings
-
-
-def _chosen(available: Sequence[Leaf], fields: Collection[str] | None) -> list[Leaf]:
-    chosen = [leaf for leaf in available if fields is None or leaf.path in fields]
-    if not chosen:
-        raise ValueError(f"None of the fields is indexed; choose from {[leaf.path for leaf in available]}")
-    return chosen

@@ -64,8 +64,8 @@ def match_terms(index: TextIndex, terms: DataFrame) -> DataFrame:
     weighted = weighted_terms(index, terms)
     scored = skew_join(index.postings_for(weighted), weighted, ["field", "term"])
     scored = scored.select(*MATCH_KEY, (F.col("weight") * saturation("tf", "dl", "mean_length")).alias("score"))
-    # Every later aggregate groups by at least these two columns, so the matches are shuffled only once.
-    return scored.repartition("query_id", "id").groupBy(*MATCH_KEY).agg(F.sum("score").alias("score"))
+    # Fields and clauses are combined within these columns, so one shuffle serves all of those aggregates.
+    return scored.repartition("query_id", "id", "element_id").groupBy(*MATCH_KEY).agg(F.sum("score").alias("score"))
 
 
 def expansions(index: TextIndex, wanted: DataFrame, limit: int = MAX_EXPANSIONS) -> DataFrame:

@@ -83,7 +83,7 @@ def read_leaves(queries: DataFrame, schema: StructType) -> DataFrame:
         .selectExpr("*", f"{_NAMES_ITS_FIELD} AND json_object_keys(options) IS NULL AS bare")
     )
 
-    top_level = string_array(leaf.path for leaf in indexed_leaves(schema) if not leaf.container)
+    top_level = string_array(leaf.path for leaf in indexed_leaves(schema) if not leaf.parent)
     listed = f"from_json({_member('options', 'fields')}, 'array<string>')"
     by_kind = " ".join(f"WHEN '{kind}' THEN {_has_only('options', names)}" for kind, names in _LEAF_OPTIONS.items())
     leaves = leaves.selectExpr(

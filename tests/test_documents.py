@@ -12,9 +12,10 @@ from reelfold.operators.validation import Rule, check_documents
 from reelfold.plans.genres import GENRES
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.persons import PERSON_SCHEMA, PERSONS
+from reelfold.schema import indexed_leaves
 from reelfold.sources.tables import NAME_COLUMNS, open_source
 from tests.catalogues import MARK, film, genre, person
-from tests.support import by_id
+from tests.support import by_id, tuples
 
 MARKS = dict.fromkeys(NAME_COLUMNS, MARK)
 
@@ -81,6 +82,19 @@ def test_filtering_before_grouping_truncates_documents(spark, tiny_dir):
     assert (ids(found[film(2)]["actors"]), ids(found[film(2)]["genres"])) == ([person(4)], [genre(2)])
 
 
+@pytest.mark.parametrize("entity", [MOVIES, PERSONS], ids=lambda entity: entity.name)
+def test_flat_rows_give_the_same_outcomes_and_units_as_folded_documents(spark, awkward_dir, entity):
+    tables, folding = open_source(spark, awkward_dir), replace(entity, screen=None, elements=None)
+    assert tuples(entity.outcomes(tables)) == tuples(folding.outcomes(tables))
+    leaves = [leaf for leaf in indexed_leaves(entity.schema) if not leaf.is_list]
+    assert tuples(entity.collection(tables).units(leaves)) == tuples(folding.collection(tables).units(leaves))
+
+
+def test_a_rule_on_a_list_sees_the_folded_list(tables):
+    credited = replace(PERSONS, rules=(Rule("films", check=lambda films: F.size(films) > 0),))
+    assert by_id(credited.documents(tables)).keys() == {person(1), person(2), person(3)}
+
+
 def test_rules_rewrite_before_they_check(tables):
     rules = (Rule("name", check=lambda name: name != "DRAMA", code="banned"), Rule("name", rewrite=F.upper))
     checked = by_id(replace(GENRES, rules=rules).extract(tables))

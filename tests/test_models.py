@@ -11,6 +11,7 @@ import pytest
 
 from reelfold.jobs import models
 from reelfold.sources.store import load
+from tests import brute_force
 from tests.catalogues import NEW, OLD, STOP_WORDS, awkward, film, genre
 from tests.support import assert_same_rows, by_id, read_table, records, write_tables
 
@@ -152,3 +153,20 @@ def test_related_terms_widen_a_search_that_found_nothing(spark, themed_dir):
 
     found = records(models.widened_title_search(spark, themed_dir))
     assert {(row["query_id"], row["id"], row["total"]) for row in found} == {(1, film(n), 80) for n in range(0, 30, 3)}
+
+
+def test_topics_and_related_terms_hold_together_on_odd_rows(spark, awkward_dir):
+    topics = by_id(models.cluster_film_topics(spark, awkward_dir))
+    assert topics.keys() == {row["id"] for row in read_table(awkward_dir, "film_work")}
+    labels = {row["topic"]: row["label"] for row in topics.values()}
+    assert all(row["label"] and row["label"] == labels[row["topic"]] for row in topics.values())
+
+    terms = brute_force.terms_of(awkward_dir)
+    close_by = Counter()
+    for words in (terms(row["description"]) for row in read_table(awkward_dir, "film_work")):
+        close_by.update({frozenset(pair) for gap in (1, 2, 3) for pair in zip(words, words[gap:])})
+    related = records(models.learned_query_synonyms(spark, awkward_dir))
+    from_text = [row for row in related if row["evidence"] == ["descriptions"]]
+    assert all(row["term"] != row["related_term"] and 0 < row["score"] < 2 for row in related)
+    assert from_text
+    assert all(row["films"] == close_by[frozenset([row["term"], row["related_term"]])] for row in from_text)

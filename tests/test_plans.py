@@ -10,6 +10,7 @@ from reelfold.operators.changes import changed_since
 from reelfold.operators.ranking import number_rows, top_k
 from reelfold.operators.skew import skew_join
 from reelfold.plans.movies import MOVIES
+from reelfold.plans.persons import PERSONS
 from reelfold.plans.raw import check_lines
 from reelfold.plans.sync import CATALOGUE
 from reelfold.search.analysis import Analyzer
@@ -54,6 +55,12 @@ def test_documents_are_built_and_checked_in_the_jvm_with_equi_joins(spark, tiny_
         assert not any(operator in plan for operator in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
 
 
+def test_no_list_is_folded_unless_it_is_used_whole(spark, tiny_dir, plan_of):
+    movies, persons = (entity.collection(open_source(spark, tiny_dir)) for entity in (MOVIES, PERSONS))
+    for units in (movies.exact_values(), movies.text_units(["title", "actors.full_name"]), persons.text_units()):
+        assert "collect_set" not in plan_of(units)
+
+
 def test_the_mark_reaches_the_scan(spark, tiny_dir, plan_of):
     plan = plan_of(changed_since(open_source(spark, tiny_dir)["film_work"], MARK).select("id"))
     assert "GreaterThan(modified,2024-02-01" in plan

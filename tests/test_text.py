@@ -10,11 +10,12 @@ import pytest
 from reelfold.functions.stemming import stem
 from reelfold.functions.text import tokens
 from reelfold.jobs.sql import statements
+from reelfold.operators.unfolding import Collection
 from reelfold.plans.genres import GENRES
 from reelfold.plans.sync import document_table
 from reelfold.search import analysis
 from reelfold.search.analysis import Analyzer
-from reelfold.search.index import TextIndex, document_units
+from reelfold.search.index import TextIndex
 from reelfold.search.stored_index import StoredIndex
 from reelfold.sources.store import literal_rows
 from tests.catalogues import genre
@@ -111,6 +112,6 @@ def test_a_refreshed_index_equals_a_rebuilt_one(spark, tmp_path, monkeypatch, in
             index.refresh(documents)
     index.refresh(documents)
 
-    kept, rebuilt = index.read(), TextIndex.build(document_units(documents.read(), GENRES.schema), Analyzer())
+    kept, rebuilt = index.read(), TextIndex.build(Collection(documents.read(), GENRES.schema).text_units(), Analyzer())
     for table in ("postings", "terms", "fields"):
         assert tuples(getattr(kept, table)) == tuples(getattr(rebuilt, table))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -32,14 +32,14 @@ def newest_modified(tables: Tables, names: Iterable[str]) -> dict[str, datetime]
     return {name: mark for name, mark in newest.collect() if mark is not None}
 
 
-def affected_ids(tables: Tables, root: str, links: Sequence[Link], changed: Callable[[str], DataFrame]) -> DataFrame:
+def affected_ids(tables: Tables, root: str, links: Sequence[Link], changed: Tables) -> DataFrame:
     """The distinct ids of the roots that changed or that link to a changed child.
 
-    ``changed`` gives a table's changed rows. A union of semi joins lets every table be filtered at its
+    ``changed`` holds each table's changed rows. A union of semi joins lets every table be filtered at its
     scan, which an OR across the joined tables would not.
     """
-    reached = [links_to(tables[link.table], link, changed(link.child)) for link in links]
-    return union_all(rows.select("id") for rows in [changed(root), *reached]).distinct()
+    reached = [links_to(tables[link.table], link, changed[link.child]) for link in links]
+    return union_all(rows.select("id") for rows in [changed[root], *reached]).distinct()
 
 
 def undated_ids(tables: Tables, root: str, links: Sequence[Link]) -> DataFrame:

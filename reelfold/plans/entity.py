@@ -13,7 +13,7 @@ from reelfold.operators.changes import Marks, affected_ids, changed_since, undat
 from reelfold.operators.links import Link, Tables, narrow
 from reelfold.operators.unfolding import Collection
 from reelfold.operators.validation import OUTCOMES, Rule, check_documents
-from reelfold.workspace import materialize
+from reelfold.workspace import materialize, materialize_all
 
 
 @dataclass(frozen=True)
@@ -70,14 +70,13 @@ class Entity:
     def extract(self, tables: Tables, marks: Marks | None = None) -> DataFrame:
         """``build`` for the documents that changed since the marks; without marks, a full load."""
         marks = marks or {}
-
-        def changed(table: str) -> DataFrame:
-            return changed_since(tables[table], marks.get(table))
-
-        if not self.polled_links:
-            return self.build(ChainMap({self.root: changed(self.root)}, tables))
-        if marks:
+        if marks and self.links:
+            # Stored, the changed ids have a known size, so that the link tables need no shuffle to meet them.
+            found = (changed_since(tables[name], marks.get(name)).select("id") for name in self.polled_tables)
+            changed = dict(zip(self.polled_tables, materialize_all(*found)))
             return self.rebuild(tables, affected_ids(tables, self.root, self.polled_links, changed))
+        if not self.polled_links:
+            return self.build(ChainMap({self.root: changed_since(tables[self.root], marks.get(self.root))}, tables))
         # A full load reads nearly every root, so it is cheaper to find the few that it does not.
         return self.build(tables).join(self._unread(tables), "id", "left_anti")
 

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions.relevance import best_first, idf
+from reelfold.operators.merging import union_all
 from reelfold.operators.ranking import top_k
 from reelfold.operators.skew import skew_join
 from reelfold.search.index import TextIndex
 from reelfold.workspace import materialize
 
+# Besides single terms, a document is listed under the sets of this many of its heaviest terms, and of all.
+TERM_SET_SIZES = (2, 4)
+
 
 def similar_documents(index: TextIndex, size: int = 5, breadth: int = 8) -> DataFrame:
     """``id, other_id, rank, similarity`` from an index of one field, by the cosine of tf-idf vectors.
@@ -22,7 +26,7 @@ def similar_documents(index: TextIndex, size: int = 5, breadth: int = 8) -> Data
     terms are and however many copies of it exist.
     """
     vectors = materialize(_unit_vectors(index))
-    weights = vectors.selectExpr("doc", "inline(arrays_zip(terms, weights)) AS (term, weight)")
+    weights = _lookup_keys(vectors)
 
     heaviest = top_k(weights, ["term"], [F.desc("weight"), "doc"], max(breadth, size + 1))
     champions = materialize(heaviest.selectExpr("term", "doc AS other", "weight AS other_weight", "rank"))
@@ -46,8 +50,23 @@ def similar_documents(index: TextIndex, size: int = 5, breadth: int = 8) -> Data
     return ranked.select("id", "other_id", "rank", "similarity")
 
 
+def _lookup_keys(vectors: DataFrame) -> DataFrame:
+    """``doc, term, weight`` for a document's terms and for its term sets, which act as further terms.
+
+    Copies of a text made of common words are champions of none of them, but do meet under the sets.
+    """
+    sizes = ", ".join(f"least({count}, size(terms))" for count in TERM_SET_SIZES)
+    term_set = """struct(
+        xxhash64(sort_array(slice(terms, 1, count))),
+        sqrt(aggregate(slice(weights, 1, count), 0D, (total, weight) -> total + weight * weight)))"""
+    sets = f"transform(array_remove(array_distinct(array({sizes}, size(terms))), 1), count -> {term_set})"
+    return union_all(
+        vectors.selectExpr("doc", f"inline({keys}) AS (term, weight)") for keys in ("arrays_zip(terms, weights)", sets)
+    )
+
+
 def _unit_vectors(index: TextIndex) -> DataFrame:
-    """``id, doc, terms, weights``, where ``doc`` and the terms are 64-bit hashes to keep the shuffles small.
+    """``id, doc, terms, weights``, heaviest first. ``doc`` and the terms are 64-bit hashes, to keep shuffles small.
 
     A term of a single document counts towards that document's length but links it to nothing, so it is left out.
     """
@@ -57,8 +76,10 @@ def _unit_vectors(index: TextIndex) -> DataFrame:
         .groupBy("id")
         .agg(
             F.expr("sqrt(sum(weight * weight)) AS length"),
-            F.expr("collect_list(struct(xxhash64(term) AS term, weight)) FILTER (WHERE doc_freq > 1) AS shared"),
+            F.expr("collect_list(struct(weight, xxhash64(term) AS term)) FILTER (WHERE doc_freq > 1) AS shared"),
         )
+        .where("size(shared) > 0")
+        .withColumn("shared", F.sort_array("shared", asc=False))
     )
     weights = "transform(shared.weight, weight -> weight / length) AS weights"
     return grouped.selectExpr("id", "xxhash64(id) AS doc", "shared.term AS terms", weights)

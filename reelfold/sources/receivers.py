@@ -20,13 +20,13 @@ from reelfold.operators.merging import latest
 
 ANALYZER_NAME = "ru_en"
 
-# The server's built-in token filters that make up the analyser after lower-casing, in order: (type, setting, value).
+# The server's built-in token filters that make up the analyser after lower-casing, in order.
 _TOKEN_FILTERS = [
-    ("stop", "stopwords", "_english_"),
-    ("stemmer", "language", "english"),
-    ("stemmer", "language", "possessive_english"),
-    ("stop", "stopwords", "_russian_"),
-    ("stemmer", "language", "russian"),
+    {"type": "stop", "stopwords": "_english_"},
+    {"type": "stemmer", "language": "english"},
+    {"type": "stemmer", "language": "possessive_english"},
+    {"type": "stop", "stopwords": "_russian_"},
+    {"type": "stemmer", "language": "russian"},
 ]
 _SERVER_TYPES = {"double": "float", "int": "integer", "bigint": "long", "string": "keyword"}
 
@@ -108,7 +108,7 @@ class SearchServerReceiver:
 
 def index_definition(schema: StructType) -> dict:
     """The settings and the strict mapping with which a search server indexes documents of this schema."""
-    filters = {f"{value.strip('_')}_{kind}": {"type": kind, setting: value} for kind, setting, value in _TOKEN_FILTERS}
+    filters = {f"{ANALYZER_NAME}_{step}": settings for step, settings in enumerate(_TOKEN_FILTERS, 1)}
     analyzer = {"tokenizer": "standard", "filter": ["lowercase", *filters]}
     return {
         "settings": {"analysis": {"filter": filters, "analyzer": {ANALYZER_NAME: analyzer}}},

@@ -33,6 +33,7 @@ class DocumentStream(StreamJob):
         super().__init__(sync.spark, f"{sync.state}/stream")
         self.sync = sync
         self.tables = tables
+        self.watched = sorted({name for entity in sync.entities for name in entity.embedded_tables})
         self.last_edits = StoredTable(self.spark, f"{self.folder}/last_edits", SCHEMAS["catalog_edits"], ROW_KEY)
 
     def seed(self) -> None:
@@ -42,15 +43,11 @@ class DocumentStream(StreamJob):
                 self.sync.load(lambda entity: entity.extract(self.tables))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        watched = {table for entity in self.sync.entities for table in entity.embedded_tables}
-        return feed.where(F.col("source_table").isin(sorted(watched)))
+        return feed.where(F.col("source_table").isin(self.watched))
 
     def apply(self, batch: DataFrame) -> None:
         winners = _keep_winners(self.last_edits, batch)
-
-        def edited(table: str) -> DataFrame:
-            return winners.where(F.col("source_table") == table)
-
+        edited = {name: winners.where(F.col("source_table") == name) for name in self.watched}
         entities = self.sync.entities
         found = materialize_all(*(affected_ids(self.tables, entity.root, entity.links, edited) for entity in entities))
         affected = {entity.name: ids for entity, ids in zip(entities, found)}

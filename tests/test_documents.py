@@ -11,10 +11,10 @@ from reelfold.jobs import syncing
 from reelfold.operators.validation import Rule, check_documents
 from reelfold.plans.genres import GENRES
 from reelfold.plans.movies import MOVIES
-from reelfold.plans.persons import PERSON_SCHEMA, PERSONS
+from reelfold.plans.persons import PERSON_FILMS, PERSON_SCHEMA, PERSONS
 from reelfold.schema import indexed_leaves
 from reelfold.sources.tables import NAME_COLUMNS, open_source
-from tests.catalogues import MARK, film, genre, person
+from tests.catalogues import MARK, NEW, OLD, film, genre, person
 from tests.support import by_id, tuples
 
 MARKS = dict.fromkeys(NAME_COLUMNS, MARK)
@@ -75,6 +75,12 @@ def test_an_increment_rebuilds_affected_movies_whole_and_skips_rows_at_the_mark(
     assert by_id(GENRES.extract(tables, MARKS)).keys() == {genre(2)}
 
 
+def test_polling_can_be_told_to_follow_films_to_their_people(tables):
+    following = replace(PERSONS, links=(replace(PERSON_FILMS, polled=True),))
+    marks = {"person": NEW, "film_work": OLD}
+    assert (by_id(PERSONS.extract(tables, marks)), by_id(following.extract(tables, marks)).keys()) == ({}, {person(6)})
+
+
 def test_filtering_before_grouping_truncates_documents(spark, tiny_dir):
     found = by_id(syncing.movies_row_filter(spark, tiny_dir))
     assert {key: movie["truncated"] for key, movie in found.items()} == {film(1): True, film(2): True, film(3): False}

@@ -10,7 +10,8 @@ from datetime import timedelta
 from reelfold.jobs import estimates
 from reelfold.operators import sketches
 from tests import brute_force
-from tests.support import by_id, read_table, records, run_sql
+from tests.catalogues import OLD, film
+from tests.support import by_id, read_table, records, run_sql, write_tables
 
 
 def test_distinct_people_per_genre(spark, data_dir):
@@ -111,3 +112,11 @@ def test_similar_films(spark, data_dir):
         assert listed == sorted(listed, key=lambda row: (-round(row["similarity"], 6), row["other_id"]))
         assert all(math.isclose(row["similarity"], cosines[row["other_id"]]) for row in listed)
     assert sum(row["similarity"] for listed in found.values() for row in listed) >= 0.8 * best_possible
+
+
+def test_copies_of_a_text_of_common_words_find_each_other(spark, tmp_path):
+    words = ["lake", "camp", "lamp", "trip", "storm"]
+    titles = words * 20 + [" ".join(words)] * 50
+    films = [(film(number), title, None, 5.0, OLD) for number, title in enumerate(titles)]
+    found = records(estimates.approx_similar_films(spark, write_tables(tmp_path, {"film_work": films})))
+    assert [round(row["similarity"], 9) for row in found] == [1] * 5 * len(films)

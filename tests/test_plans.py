@@ -61,6 +61,12 @@ def test_no_list_is_folded_unless_it_is_used_whole(spark, tiny_dir, plan_of):
         assert "collect_set" not in plan_of(units)
 
 
+@pytest.mark.parametrize("entity", [MOVIES, PERSONS], ids=lambda entity: entity.name)
+def test_an_increment_is_folded_from_its_own_links_only(spark, tiny_dir, entity):
+    increment = entity.extract(open_source(spark, tiny_dir), dict.fromkeys(entity.polled_tables, MARK))
+    assert not any(path.endswith("_film_work.parquet") for path in increment.inputFiles())
+
+
 def test_the_mark_reaches_the_scan(spark, tiny_dir, plan_of):
     plan = plan_of(changed_since(open_source(spark, tiny_dir)["film_work"], MARK).select("id"))
     assert "GreaterThan(modified,2024-02-01" in plan

@@ -9,6 +9,8 @@ from pathlib import Path
 from urllib.error import HTTPError
 from uuid import UUID
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,12 @@ def test_a_database_gives_the_same_documents_as_files(spark, tiny_dir):
     assert by_id(changed_since(open_source(spark, url)["film_work"], MARK)).keys() == {film(3)}
 
 
+def test_timestamps_stored_with_a_zone_are_read_as_utc(spark, tmp_path):
+    modified = pa.array([MARK], pa.timestamp("us", "UTC"))
+    pq.write_table(pa.table({"id": [film(1)], "modified": modified}), tmp_path / "film_work.parquet")
+    assert open_source(spark, str(tmp_path))["film_work"].first().modified == MARK
+
+
 def test_a_backup_restores_every_value_and_sets_damaged_lines_aside(spark, awkward_dir, tmp_path):
     write_backup(open_source(spark, awkward_dir), f"{tmp_path}/backup")
     # Made-up damage.

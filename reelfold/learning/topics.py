@@ -46,9 +46,7 @@ def assign_topics(texts: DataFrame, folder: str, topics: int = 40, seed: int = 0
     vectors = materialize(vectors).where(F.size(F.unwrap_udt("features").getField("values")) > 0)
 
     clusters = max(2, min(topics, rows // FILMS_PER_TOPIC))
-    means = KMeans(
-        k=clusters, distanceMeasure="cosine", maxIter=15, seed=seed, predictionCol="topic"
-    )
+    means = KMeans(k=clusters, distanceMeasure="cosine", maxIter=15, seed=seed, predictionCol="topic")
     model = means.fit(vectors.where("learn_from"))
     PipelineModel([*stages, model]).save(OutputFolder(texts.sparkSession, folder).next_path())
 

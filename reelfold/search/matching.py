@@ -128,6 +128,7 @@ def nested_hits(matches: DataFrame, group: Sequence[str] = ("query_id",)) -> Dat
 
 def top_hits(hits: DataFrame, size: int = PAGE_SIZE, group: Sequence[str] = ("query_id",)) -> DataFrame:
     """Each query's best hits with their ``rank`` from 1, and the ``total`` number of its hits."""
+    # Counting the score keeps both branches on the same columns, so they share one shuffle of the matches.
     totals = hits.groupBy(*group).agg(F.expr("count(score) AS total"))
     best = top_k(hits.drop("clause", "field", "element_id"), group, best_first("score", "id"), size)
     leading = [*group, "rank", "id", "score", "total"]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import time
 import uuid
 from collections.abc import Mapping, Sequence
 from http import HTTPStatus
 from urllib.error import HTTPError
+from urllib.parse import urlparse
 from urllib.request import Request, urlopen
 
 from pyarrow import fs
@@ -35,7 +37,7 @@ class FolderReceiver:
     """Keeps documents by index and id in a shared folder, refusing undeclared map keys as a strict index would."""
 
     def __init__(self, folder: str, schemas: Mapping[str, StructType]):
-        self.folder = folder
+        self.folder = folder if urlparse(folder).scheme else os.path.abspath(folder)
         self.declared_keys = {
             index: {field.name: set(field.metadata["keys"]) for field in schema if "keys" in field.metadata}
             for index, schema in schemas.items()

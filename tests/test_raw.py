@@ -10,8 +10,9 @@ import pytest
 
 from reelfold.jobs import raw, streams
 from reelfold.plans.genres import GENRES
-from reelfold.plans.raw import RawLoader
-from reelfold.sources.tables import SCHEMAS
+from reelfold.plans.persons import PERSONS
+from reelfold.plans.raw import RawLoader, check_lines
+from reelfold.sources.tables import SCHEMAS, open_source
 from tests.catalogues import MARK, NEW, OLD, film, genre
 from tests.support import assert_same_rows, by_id, read_table, records, tuples, write_tables
 
@@ -182,6 +183,18 @@ def test_numbers_and_strings_that_look_alike_stay_apart(spark, tmp_path):
     assert [converted[n]["title"] for n in range(len(cases))] == list(cases.values())
 
 
+def test_a_body_with_one_character_changed_is_judged_like_a_strict_parser_would(spark, tmp_path):
+    body = json.dumps({"id": film(1), "x": [1.5, {"y": None}], "full_name": 'Ё "\\', "films": [{"role": True}]})
+    changes = [
+        (place, cut, char) for place in range(len(body)) for cut in (0, 1) for char in ["", *'"\\{}[],:0e-. \nx']
+    ]
+    lines = [(n, "persons", body[:at] + char + body[at + cut :], OLD) for n, (at, cut, char) in enumerate(changes)]
+    folder = write_tables(tmp_path, {"raw_documents": lines})
+    checked = check_lines(open_source(spark, folder)["raw_documents"], PERSONS)
+    found = {row.body: (row.outcome, sorted(row.undeclared)) for row in checked.collect()}
+    assert found == {line["body"]: (line["outcome"], sorted(line["extra"])) for line in judged_lines(folder)}
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
 def test_an_older_or_bad_line_never_replaces_a_newer_good_one(spark, tmp_path, order):
     versions = [("Old", OLD), ("Good", MARK), (None, NEW)]

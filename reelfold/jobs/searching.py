@@ -56,7 +56,7 @@ def match_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_term_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each term of the saved searches to the description terms that it could be a typo of."""
     tables = open_source(spark, data_dir)
-    index = film_index(tables, "description")
+    index = film_index(tables, "description").with_stored_terms()
     terms = clause_terms(index, _first_clause(tables, ["description"])).withColumnRenamed("term", "query_term")
     return expansions(index, materialize(terms)).drop("field")
 

@@ -26,12 +26,12 @@ def near_matches(words: DataFrame, vocabulary: DataFrame, max_edits: int = MAX_E
     * A long word is cut into k + 1 pieces with a character between them, so that k edits, swaps included,
       leave one piece whole and at most k places from where it was.
     """
-    words = before_fan_out(words.select("word", "allowed"), "word")
+    words = before_fan_out(words.select("word", "allowed"))
     long_words = words.where(f"length(word) > {SHORT_WORD}").selectExpr("*", "length(word) AS size", "0 AS shift")
     short_words = words.where(f"length(word) <= {SHORT_WORD}")
     probes = union_all([_deletion_keys(short_words, "word", "allowed"), _piece_keys(long_words, "word", max_edits)])
 
-    vocabulary = before_fan_out(vocabulary.select("match"), "match")
+    vocabulary = before_fan_out(vocabulary.select("match"))
     alignments = (
         vocabulary.where(f"length(match) > {SHORT_WORD - max_edits}")
         .selectExpr("match", f"explode(sequence(length(match) - {max_edits}, length(match) + {max_edits})) AS size")

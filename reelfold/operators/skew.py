@@ -24,9 +24,9 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return routed.drop("_route")
 
 
-def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition rows that are about to multiply, which adaptive execution would merge for being so few."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+def before_fan_out(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are about to multiply, which adaptive execution would merge for being so few."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ a document (``element_id`` is empty) or that field of one nested object.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +36,15 @@ class TextIndex:
     ``postings``  field, term, id, element_id, tf (the term's count in the unit), dl (the unit's length)
     ``terms``     field, term, doc_freq (the units holding it)
     ``fields``    field, units (those with a term), total_length
+
+    In a ``stored`` index all three are tables on disk, and each file of postings is sorted by term.
     """
 
     postings: DataFrame
     terms: DataFrame
     fields: DataFrame
     analyzer: Analyzer
-    sorted_by_term: bool = False
+    stored: bool = False
 
     @classmethod
     def build(cls, units: DataFrame, analyzer: Analyzer) -> TextIndex:
@@ -60,9 +62,13 @@ class TextIndex:
         statistics = self.fields.selectExpr("field", "units", "total_length / units AS mean_length")
         return rows.join(F.broadcast(statistics), "field")
 
+    def with_stored_terms(self) -> TextIndex:
+        """The same index with its vocabulary counted once, for work that reads the vocabulary repeatedly."""
+        return self if self.stored else replace(self, terms=materialize(self.terms))
+
     def postings_for(self, wanted: DataFrame) -> DataFrame:
         """Postings that include all those of the ``term`` values in ``wanted``."""
-        if self.sorted_by_term:
+        if self.stored:
             terms = [row.term for row in wanted.select("term").distinct().take(MAX_PUSHED_TERMS + 1)]
             if len(terms) <= MAX_PUSHED_TERMS:
                 return self.postings.where(is_in("term", terms))

@@ -37,6 +37,7 @@ def clauses_of(queries: DataFrame, text: str, fields: Sequence[str], clause: int
 
 def match(index: TextIndex, clauses: DataFrame, fuzzy: bool = False) -> DataFrame:
     """The BM25 score of every unit that holds a term of a clause. Fields that the index lacks match nothing."""
+    index = index.with_stored_terms() if fuzzy else index
     return match_terms(index, clause_terms(index, clauses, fuzzy))
 
 

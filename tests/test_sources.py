@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import io
 import json
+import subprocess
+import sys
 from collections import Counter
 from pathlib import Path
 from urllib.error import HTTPError
@@ -12,6 +14,7 @@ from uuid import UUID
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from reelfold.jobs import loading
@@ -138,6 +141,15 @@ def test_a_transport_failure_is_retried_and_then_fails_the_run(spark, tmp_path,
             answers.collect()
 
 
+def test_receivers_can_be_loaded_where_the_package_is_not_installed(tmp_path):
+    shipped = [
+        receivers.FolderReceiver(str(tmp_path), {PERSONS.name: PERSONS.schema}),
+        receivers.SearchServerReceiver("http://search.invalid"),
+    ]
+    script = "import pickle, sys; sys.modules['reelfold'] = None; pickle.load(sys.stdin.buffer)[0]('persons', [])"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(shipped), check=True, timeout=60)
+
+
 def test_a_search_server_gets_an_index_and_bulk_requests(monkeypatch):
     sent = []
     # Made-up answers of a search server; no connection is opened.

@@ -15,7 +15,7 @@ from reelfold.jobs.common import analyzer_of, film_index, whole_texts
 from reelfold.learning import genres, ratings, reranking
 from reelfold.learning.common import report
 from reelfold.learning.synonyms import related_terms, widen
-from reelfold.learning.topics import assign_topics
+from reelfold.learning.topics import TOPICS, assign_topics
 from reelfold.operators.links import links_to
 from reelfold.operators.skew import skew_join, spread
 from reelfold.plans.movies import FILM_GENRES
@@ -74,13 +74,15 @@ def suggest_film_genres(
     return suggestions
 
 
-def cluster_film_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cluster_film_topics(
+    spark: SparkSession, data_dir: str, output: str | None = None, topics: int = TOPICS
+) -> DataFrame:
     """Discover themes in the descriptions and give every film one; a film without one is placed by its title."""
     tables = open_source(spark, data_dir)
     described = f"ifnull(trim(description) NOT IN ('', '{PLACEHOLDER}'), false)"
     terms = analyzer_of(tables).term_counts(F.expr(f"if({described}, description, title)")).terms.term
     texts = spread(tables["film_work"]).select("id", terms.alias("terms"), F.expr(described).alias("learn_from"))
-    return assign_topics(materialize(texts), output or scratch_folder(spark))
+    return assign_topics(materialize(texts), output or scratch_folder(spark), topics)
 
 
 def learned_query_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from reelfold.workspace import materialize
 
 # The share of a film's words that are taken to come from its genre rather than from the language at large.
 GENRE_SHARE = 0.2
-# Words seen fewer times than this say more about single films than about genres.
-MIN_SIGHTINGS = 8
+# A rare word says more about single films than about genres, so each counts as seen this often in no genre too.
+PRIOR_SIGHTINGS = 20
 
 
 def train(labels: DataFrame, terms: DataFrame, folder: str) -> None:
@@ -26,7 +26,7 @@ def train(labels: DataFrame, terms: DataFrame, folder: str) -> None:
     store(labels.groupBy("genre_id").agg(F.expr("ln(count(*)) AS prior")), f"{folder}/priors")
 
     counts = materialize(skew_join(terms, labels, "id").groupBy("term", "genre_id").agg(F.expr("count(*) AS together")))
-    per_term = counts.groupBy("term").agg(F.expr("sum(together) AS of_term")).where(f"of_term >= {MIN_SIGHTINGS}")
+    per_term = counts.groupBy("term").agg(F.expr(f"sum(together) + {PRIOR_SIGHTINGS} AS of_term"))
     per_genre = counts.groupBy("genre_id").agg(F.expr("sum(together) AS of_genre"))
     odds = GENRE_SHARE / (1 - GENRE_SHARE) * (counts.agg(F.sum("together")).first()[0] or 0)
     evidence = F.log1p(odds * F.expr("together / of_genre / of_term")).alias("evidence")

@@ -14,8 +14,9 @@ from reelfold.workspace import materialize
 
 # Terms are neighbours if at most this far apart, so a text yields a fixed number of pairs per term.
 WINDOW = 3
-MIN_FILMS = 2
-# A pair's score is computed as if it had also been unrelated in this many films.
+# One sighting is mostly chance, so a pair's score is shrunk as if it had been seen DISCOUNT times less, and had also
+# been unrelated in SHRINKAGE films. No pair is dropped for being rare.
+DISCOUNT = 0.9
 SHRINKAGE = 3
 
 
@@ -67,11 +68,12 @@ def _substitutions(films: DataFrame, log: DataFrame, analyzer: Analyzer) -> Data
 
 
 def _associations(sightings: DataFrame) -> DataFrame:
-    """Score the pairs that were seen often enough, and more often than chance would have it."""
+    """Score the pairs that were seen more often than chance would have it."""
     counts = materialize(sightings.groupBy("term", "related_term").agg(F.expr("count(*) AS films")))
     total = (counts.agg(F.sum("films")).first()[0] or 0) + 1
-    pairs = counts.where(f"films >= {MIN_FILMS}")
+    pairs = counts
     for side in ("term", "related_term"):
         pairs = skew_join(pairs, counts.groupBy(side).agg(F.sum("films").alias(f"with_{side}")), side)
     information = f"ln(films / with_term / with_related_term * {total}) / ln({total} / films)"
-    return pairs.selectExpr("*", f"{information} * films / (films + {SHRINKAGE}) AS score").where("score > 0")
+    trust = f"(films - {DISCOUNT}D) / (films + {SHRINKAGE})"
+    return pairs.selectExpr("*", f"{information} * {trust} AS score").where("score > 0")

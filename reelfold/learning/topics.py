@@ -1,57 +1,81 @@
-"""Themes in the films' texts, found by spherical k-means on tf-idf vectors."""
+"""Themes in the films' texts, found by spherical k-means on idf-weighted term sets.
+
+The centroids are a table with one row per term, and both steps of k-means are joins with it. So every term counts,
+however large the vocabulary is, and nothing is collected but one length and one label per topic.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfold.sources.store import OutputFolder
+from reelfold.functions.relevance import idf
+from reelfold.operators.ranking import top_k
+from reelfold.operators.skew import skew_join
+from reelfold.sources.store import store
 from reelfold.workspace import materialize
 
-# The model is as large as topics times vocabulary, however many films there are.
-VOCABULARY_SIZE = 4096
-MIN_FILMS_PER_TERM = 3
-FILMS_PER_TOPIC = 20
+TOPICS = 40
 LABEL_TERMS = 4
 
 NO_TOPIC, NO_LABEL = -1, "other"
 
 
-def assign_topics(texts: DataFrame, folder: str, topics: int = 40, seed: int = 0) -> DataFrame:
-    """Give each row of ``texts`` (id, terms, learn_from) a ``topic`` and the ``label`` of that topic.
+def assign_topics(texts: DataFrame, folder: str, topics: int = TOPICS, iterations: int = 8) -> DataFrame:
+    """Give each row of ``texts`` (id, distinct terms, learn_from) a ``topic`` and the ``label`` of that topic.
 
-    At most ``topics`` themes are learnt, from the rows marked ``learn_from``, and the model is stored under
-    ``folder``. A label holds the terms that set a theme apart. Text with no known term has no theme.
+    The themes start from ``topics`` different texts among the rows marked ``learn_from``, or from all if there are
+    fewer, and the model is stored under ``folder``. A label holds the terms that set a theme apart. Only a text
+    without any term that was seen in training has no theme.
     """
-    training = texts.where("learn_from")
-    rows = training.count()
-    counts = training.selectExpr("explode(terms) AS term").groupBy("term").count()
-    counts = counts.where(F.col("count").between(MIN_FILMS_PER_TERM, rows - 1)).orderBy(F.desc("count"), "term")
-    frequencies = dict(counts.take(VOCABULARY_SIZE))
-    if not frequencies:
+    training = texts.where("learn_from AND size(terms) > 0").selectExpr("*", "xxhash64(sort_array(terms)) AS lot")
+    held = training.selectExpr("id", "explode(terms) AS term")
+    counts = held.groupBy("term").agg(F.expr("count(*) AS doc_freq")).withColumn("units", F.lit(training.count()))
+    rarity = materialize(counts.select("term", idf("units", "doc_freq").alias("weight")))
+    weighted = skew_join(held, rarity, "term")
+    lengths = weighted.groupBy("id").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    vectors = materialize(weighted.join(lengths, "id").selectExpr("id", "term", "weight / length AS weight"))
+
+    seeds = training.groupBy("lot").agg(F.expr("min(id) AS id")).orderBy("lot").take(topics)
+    if not seeds:
         return texts.select("id", F.lit(NO_TOPIC).alias("topic"), F.lit(NO_LABEL).alias("label"))
+    place = F.array_position(F.lit([seed.id for seed in seeds]), F.col("id")) - 1
+    members = training.select("id", place.alias("topic")).where("topic >= 0")
+    for _ in range(iterations):
+        members = _nearest(vectors, _centroids(vectors, members, len(seeds)), len(seeds))
+    # A text that no theme has reached joins one by its hash, so that its terms are in the model too.
+    members = training.join(members, "id", "left").selectExpr("id", f"ifnull(topic, pmod(lot, {len(seeds)})) AS topic")
+    model = store(_centroids(vectors, members, len(seeds)).join(rarity, "term"), folder)
+
+    assigned = _nearest(texts.selectExpr("id", "explode(terms) AS term"), model, len(seeds))
+    labelled = assigned.join(F.broadcast(_labels(model)), "topic")
+    return texts.select("id").join(labelled, "id", "left").fillna({"topic": NO_TOPIC, "label": NO_LABEL})
+
+
+def _per_topic(template: str, topics: int) -> str:
+    return f"array({', '.join(template.format(topic=topic) for topic in range(topics))})"
+
+
+def _centroids(vectors: DataFrame, members: DataFrame, topics: int) -> DataFrame:
+    """``term, centroids``: the term's component in the unit-length mean of each topic's members."""
+    sums = F.expr(_per_topic("sum(if(topic = {topic}, weight, 0))", topics)).alias("sums")
+    summed = materialize(vectors.join(members, "id").groupBy("term").agg(sums))
+    [lengths] = summed.selectExpr(_per_topic("sqrt(sum(pow(sums[{topic}], 2)))", topics)).first()
+    scaled = ", ".join(f"sums[{topic}] / {length or 1}D" for topic, length in enumerate(lengths))
+    return summed.selectExpr("term", f"array({scaled}) AS centroids")
+
+
+def _nearest(terms: DataFrame, centroids: DataFrame, topics: int) -> DataFrame:
+    """``id, topic`` by cosine, for the texts that share a term with a topic. Either side may bring the ``weight``."""
+    cosines = F.expr(_per_topic("float(sum(weight * centroids[{topic}]))", topics)).alias("cosines")
+    scored = skew_join(terms, centroids, "term").groupBy("id").agg(cosines)
+    return scored.selectExpr("id", "int(array_position(cosines, array_max(cosines)) - 1) AS topic")
+
 
-    vocabulary = list(frequencies)
-    rarity = Vectors.dense(np.log(rows / np.array(list(frequencies.values()))))
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "held"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="held", outputCol="features"),
-    ]
-    vectors = PipelineModel(stages).transform(texts).select("id", "learn_from", "features")
-    vectors = materialize(vectors).where(F.size(F.unwrap_udt("features").getField("values")) > 0)
-
-    clusters = max(2, min(topics, rows // FILMS_PER_TOPIC))
-    means = KMeans(k=clusters, distanceMeasure="cosine", maxIter=15, seed=seed, predictionCol="topic")
-    model = means.fit(vectors.where("learn_from"))
-    PipelineModel([*stages, model]).save(OutputFolder(texts.sparkSession, folder).next_path())
-
-    centres = np.array(model.clusterCenters())
-    telling = np.argsort(centres.mean(axis=0) - centres, axis=1, kind="stable")[:, :LABEL_TERMS]
-    labels = F.lit([" ".join(vocabulary[term] for term in terms) for terms in telling])
-    assigned = model.transform(vectors).select("id", "topic", F.get(labels, "topic").alias("label"))
-    return texts.select("id").join(assigned, "id", "left").fillna({"topic": NO_TOPIC, "label": NO_LABEL})
+def _labels(model: DataFrame) -> DataFrame:
+    """One row per topic, with the terms that weigh most in it beyond their mean over all topics."""
+    mean = "aggregate(centroids, 0D, (total, component) -> total + component) / size(centroids) AS mean"
+    parts = model.selectExpr("*", mean).selectExpr("term", "mean", "posexplode(centroids) AS (topic, component)")
+    telling = top_k(parts.where("component > 0"), ["topic"], [F.expr("float(mean - component)"), "term"], LABEL_TERMS)
+    in_order = "array_join(sort_array(collect_list(struct(rank, term))).term, ' ') AS label"
+    return telling.groupBy("topic").agg(F.expr(in_order))

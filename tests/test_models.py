@@ -42,6 +42,23 @@ def test_reranking_beats_the_order_shown(spark, sample_dir, tmp_path):
     assert learned > fmean(1 / places[key] for key in opened) + 0.1
     assert load(spark, f"{tmp_path}/quality").first().mrr == pytest.approx(learned)
 
+    terms = brute_force.terms_of(sample_dir)
+    titles = {row["id"]: held for row in read_table(sample_dir, "film_work") if (held := terms(row["title"]))}
+    holding, mean = Counter(term for held in titles.values() for term in set(held)), fmean(map(len, titles.values()))
+
+    def bm25(text: str, title: list[str]) -> float:
+        damping = 1.2 * (0.25 + 0.75 * len(title) / mean)
+        counts = [(title.count(term), brute_force.idf(len(titles), holding[term])) for term in terms(text)]
+        return round(sum(idf * tf * 2.2 / (tf + damping) for tf, idf in counts), 6)
+
+    def title_rank(request: dict) -> int:
+        shown = set(filter(None, request["shown_ids"]))
+        order = sorted(shown, key=lambda key: (-bm25(request["query_text"], titles.get(key, [])), key))
+        return order.index(request["opened_id"]) + 1
+
+    requests = {row["request_id"]: row for row in later}
+    assert learned >= fmean(1 / title_rank(requests[request_id]) for request_id, _ in opened)
+
 
 def test_predicted_ratings_beat_the_mean(spark, sample_dir, tmp_path):
     predicted = by_id(models.predict_missing_ratings(spark, sample_dir, str(tmp_path)))
@@ -147,6 +164,15 @@ def test_no_topic_mixes_subjects_and_every_film_gets_one(spark, themed_dir):
     assert set(topics[film(0)]["label"].split()) <= {"rocket", "orbit", "planet", "comet", "alien"}
 
 
+def test_every_training_term_counts_and_the_number_of_topics_is_honoured(spark, tmp_path):
+    words = [[f"w{n}x{place}" for place in range(100)] for n in range(100)]
+    films = [(film(n), None, " ".join(own), 5.0, OLD) for n, own in enumerate(words)]
+    films += [(film(1000 + n), own[-1], None, 5.0, OLD) for n, own in enumerate(words)]
+    topics = by_id(models.cluster_film_topics(spark, write_tables(tmp_path, {"film_work": films}), topics=12))
+    assert {row["topic"] for row in topics.values()} == set(range(12))
+    assert all(topics[film(1000 + n)]["topic"] == topics[film(n)]["topic"] for n in range(100))
+
+
 def test_related_terms_widen_a_search_that_found_nothing(spark, themed_dir):
     related = models.learned_query_synonyms(spark, themed_dir)
     assert set(by_id(related.where("term = 'rocket'"), "related_term")) == {"orbit", "planet", "comet", "alien"}

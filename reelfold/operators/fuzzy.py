@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,25 +18,28 @@ SHORT_WORD = 24
 MAX_BROADCAST_BYTES = 32 << 20
 
 
-def near_matches(words: DataFrame, vocabulary: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def near_matches(
+    words: DataFrame, vocabulary: DataFrame, max_edits: int = MAX_EDITS, within: Sequence[str] = ()
+) -> DataFrame:
     """``word, match, edits`` for every vocabulary entry within a word's allowed edits. No pair is missed.
 
     ``words`` has a distinct ``word`` and its ``allowed`` edits, at most ``max_edits``; ``vocabulary`` has a
-    distinct ``match``. Only pairs that share a key are measured:
+    distinct ``match``. With ``within``, both are distinct per value of those columns, and meet only where these
+    are equal. Only pairs that share a key are measured:
 
     * Strings within k edits become equal once at most k characters are deleted from each.
     * A long word is cut into k + 1 pieces with a character between them, so that k edits, swaps included,
       leave one piece whole and at most k places from where it was.
     """
-    words = before_fan_out(words.select("word", "allowed"))
+    words = before_fan_out(words.select(*within, "word", "allowed"))
     long_words = words.where(f"length(word) > {SHORT_WORD}").selectExpr("*", "length(word) AS size", "0 AS shift")
     short_words = words.where(f"length(word) <= {SHORT_WORD}")
     probes = union_all([_deletion_keys(short_words, "word", "allowed"), _piece_keys(long_words, "word", max_edits)])
 
-    vocabulary = before_fan_out(vocabulary.select("match"))
+    vocabulary = before_fan_out(vocabulary.select(*within, "match"))
     alignments = (
         vocabulary.where(f"length(match) > {SHORT_WORD - max_edits}")
-        .selectExpr("match", f"explode(sequence(length(match) - {max_edits}, length(match) + {max_edits})) AS size")
+        .selectExpr("*", f"explode(sequence(length(match) - {max_edits}, length(match) + {max_edits})) AS size")
         .selectExpr("*", f"explode(sequence(-{max_edits}, {max_edits})) AS shift", "0 AS deleted")
     )
     entries = [
@@ -43,9 +48,9 @@ def near_matches(words: DataFrame, vocabulary: DataFrame, max_edits: int = MAX_E
     ]
 
     candidates = (
-        skew_join(union_all(entries), _sized(probes.select("word", "allowed", "key")), "key")
+        skew_join(union_all(entries), _sized(probes.select(*within, "word", "allowed", "key")), [*within, "key"])
         .where("greatest(deleted, abs(length(word) - length(match))) <= allowed")
-        .select("word", "match", "allowed")
+        .select(*within, "word", "match", "allowed")
         .distinct()
     )
     # A generator pins the distance: as a plain column, the filter would pull it back ahead of the distinct.
@@ -55,7 +60,7 @@ def near_matches(words: DataFrame, vocabulary: DataFrame, max_edits: int = MAX_E
 
 def _sized(probes: DataFrame) -> DataFrame:
     """Choose the join by the measured size of the keys. Spark's own estimate ignores that they were exploded."""
-    size = probes.selectExpr("ifnull(sum(octet_length(word) + 40), 0)").first()[0]
+    size = probes.selectExpr("ifnull(sum(octet_length(concat_ws('', * EXCEPT (key))) + 40), 0)").first()[0]
     return F.broadcast(probes) if size <= MAX_BROADCAST_BYTES else probes.hint("merge")
 
 

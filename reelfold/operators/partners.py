@@ -1,9 +1,10 @@
 """Each member's most frequent partners in a bipartite graph, exactly, without pairing up large teams.
 
-Members whose largest teams are the same have the same partners through those teams. So a member's few
-largest teams form a *path*, and the partners along a path are worked out once for everyone who shares it.
-A team that holds a third of all rows is first on the path of each of its members, and is read only once.
-The remaining memberships, in small teams or beyond the end of a path, are followed one by one.
+Members whose largest teams are the same have the same partners through those teams. So a member's large
+teams, largest first, form a *path*, and the partners along a path are worked out once for everyone who shares
+it. A team that holds a third of all rows is first on the path of each of its members, and is read only once.
+A path has no fixed length. Its nth step costs as much as n members following that team on their own, so it
+goes on for as long as that many share it. The remaining memberships are followed one by one.
 """
 
 from __future__ import annotations
@@ -17,23 +18,18 @@ from reelfold.operators.skew import skew_join
 from reelfold.workspace import materialize, materialize_all
 
 SMALL_TEAM = 32
-PATH_LENGTH = 4
 MEMBERS_PER_BLOCK = 256
 
 
-def top_partners(
-    memberships: DataFrame, k: int, small_team: int = SMALL_TEAM, path_length: int = PATH_LENGTH
-) -> DataFrame:
+def top_partners(memberships: DataFrame, k: int, small_team: int = SMALL_TEAM) -> DataFrame:
     """``member, rank, other, shared, partners`` from distinct rows of ``member`` and ``team``.
 
     These are the ``k`` others with whom a member shares most teams, the least first among equals, and the
-    number of all with whom they share any. ``small_team`` and ``path_length`` affect only the cost.
+    number of all with whom they share any. ``small_team`` affects only the cost.
     """
     sizes = memberships.groupBy("team").agg(F.expr("count(*) AS size"))
     sized = materialize(skew_join(memberships, sizes, "team").where("size > 1"))
-    largest = top_k(sized.where(f"size > {small_team}"), ["member"], [F.desc("size"), "team"], path_length)
-    path_so_far = F.collect_list("team").over(Window.partitionBy("member").orderBy("rank"))
-    steps = materialize(largest.withColumn("path", path_so_far))
+    steps = materialize(_shared_steps(sized.where(f"size > {small_team}")))
     on_paths, direct = materialize_all(_partners_on_paths(steps, sized), _direct_partners(steps, sized))
 
     # Everyone counts at the first team of a path that they belong to, or else directly.
@@ -55,6 +51,16 @@ def top_partners(
     return top_k(pairs.where("other != member"), ["member"], order, k).join(totals, "member")
 
 
+def _shared_steps(large: DataFrame) -> DataFrame:
+    """The memberships that lie on a path, with their ``rank`` on it and the ``path`` up to there."""
+    largest_first = Window.partitionBy("member").orderBy(F.desc("size"), "team")
+    so_far = {"rank": F.row_number().over(largest_first), "prefix": F.bit_xor(F.xxhash64("team")).over(largest_first)}
+    ranked = materialize(large.withColumns(so_far))
+    worthwhile = ranked.groupBy("prefix", "rank").count().where("count >= rank")
+    steps = skew_join(ranked, worthwhile, ["prefix", "rank"], "left_semi").drop("prefix")
+    return steps.withColumn("path", F.collect_list("team").over(largest_first))
+
+
 def _partners_on_paths(steps: DataFrame, sized: DataFrame) -> DataFrame:
     """``path, other, shared``: each member of a path's last team, and how many of its teams they are in."""
     reached = _teammates(steps.select("path", "team", "size").distinct(), sized)

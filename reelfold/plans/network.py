@@ -73,16 +73,17 @@ class CreditGraph:
 def duplicate_people(tables: Tables) -> DataFrame:
     """Pairs of people who share a film and whose plain names are at most one edit apart.
 
-    Alike names are found first, among the distinct names. Each credit then looks for just those names in
-    its own film, so a cast is never paired up and namesakes in different films never meet.
+    Names meet on their deletion keys within one film, so a cast is never paired up, and alike names in
+    different films never meet, however many the catalogue has.
     """
     people = real_people(tables).select(F.col("id").alias("person_id"), plain_text("full_name").alias("word"))
     credits = links_of(tables, FILM_PEOPLE, tables["film_work"]).select("film_work_id", "person_id").distinct()
     cast = materialize(skew_join(credits, people, "person_id")).where("word != ''")
 
-    names = cast.select("word").distinct()
-    alike = near_matches(names.selectExpr("word", "1 AS allowed"), names.selectExpr("word AS match"), max_edits=1)
-    sought = skew_join(cast, alike.where("word <= match"), "word")
+    names = cast.select("film_work_id", "word").distinct()
+    others = names.withColumnRenamed("word", "match")
+    alike = near_matches(names.withColumn("allowed", F.lit(1)), others, max_edits=1, within=["film_work_id"])
+    sought = skew_join(cast, alike.where("word <= match"), ["film_work_id", "word"])
     castmates = cast.selectExpr("film_work_id", "word AS match", "person_id AS other_id")
     return (
         skew_join(sought, castmates, ["film_work_id", "match"])

@@ -43,8 +43,10 @@ def similar_documents(index: TextIndex, size: int = 5, breadth: int = 8) -> Data
     shortlist = top_k(finds, ["doc"], [F.desc("overlap"), "other"], max(breadth, size))
 
     others = vectors.selectExpr("doc AS other", "id AS other_id", "terms AS other_terms", "weights AS other_weights")
-    product = "weights[array_position(terms, term) - 1] * other_weights[array_position(other_terms, term) - 1]"
-    cosine = f"aggregate(array_intersect(terms, other_terms), 0D, (total, term) -> total + {product}) AS similarity"
+    # Zipping two maps goes through a hash table, so a pair costs the sum of its two lengths and not their product.
+    products = """map_zip_with(map_from_arrays(terms, weights), map_from_arrays(other_terms, other_weights),
+        (term, weight, other_weight) -> ifnull(weight * other_weight, 0))"""
+    cosine = f"aggregate(map_values({products}), 0D, (total, product) -> total + product) AS similarity"
     scored = skew_join(shortlist, others, "other").join(vectors, "doc").selectExpr("doc", "id", "other_id", cosine)
     ranked = top_k(scored, ["doc", "id"], best_first("similarity", "other_id"), size)
     return ranked.select("id", "other_id", "rank", "similarity")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -114,6 +115,16 @@ def test_similar_films(spark, data_dir):
     assert sum(row["similarity"] for listed in found.values() for row in listed) >= 0.8 * best_possible
 
 
+def test_very_long_texts_get_exact_cosines_in_linear_time(spark, tmp_path):
+    common = " ".join(f"w{number}" for number in range(8000))
+    folder = write_tables(tmp_path, {"film_work": [(film(n), f"own{n}", common, 5.0, OLD) for n in range(24)]})
+    started = time.monotonic()
+    found = records(estimates.approx_similar_films(spark, folder))
+    shared, own = 8000 * brute_force.idf(24, 24) ** 2, brute_force.idf(24, 1) ** 2
+    assert len(found) == 24 * 5 and all(math.isclose(row["similarity"], shared / (shared + own)) for row in found)
+    assert time.monotonic() - started < 90
+
+
 def test_copies_of_a_text_of_common_words_find_each_other(spark, tmp_path):
     words = ["lake", "camp", "lamp", "trip", "storm"]
     titles = words * 20 + [" ".join(words)] * 50

@@ -69,10 +69,10 @@ def test_duplicate_people(spark, data_dir):
     assert_same_rows(records(network.duplicate_person_candidates(spark, data_dir)), expected)
 
 
-@pytest.mark.parametrize(("small_team", "path_length"), [(1, 1), (4, 3), (1, 50)])
-def test_partners_are_exact_however_the_teams_are_split(spark, small_team, path_length):
-    draw = random.Random(small_team + path_length)
-    teams = {1000 + team: draw.sample(range(90), draw.choice([1, 2, 3, 5, 9, 40])) for team in range(40)}
+@pytest.mark.parametrize(("small_team", "largest"), [(1, 40), (4, 40), (1, 88), (50, 40)])
+def test_partners_are_exact_however_the_teams_are_split(spark, small_team, largest):
+    draw = random.Random(small_team + largest)
+    teams = {1000 + team: draw.sample(range(90), draw.choice([1, 2, 3, 5, 9, largest])) for team in range(40)}
     shared = defaultdict(Counter)
     for member, other in (pair for members in teams.values() for pair in permutations(members, 2)):
         shared[member][other] += 1
@@ -82,7 +82,7 @@ def test_partners_are_exact_however_the_teams_are_split(spark, small_team, path_
         for rank, (other, count) in enumerate(sorted(others.items(), key=lambda item: (-item[1], item[0]))[:3], 1)
     ]
     edges = spark.createDataFrame([(member, team) for team, members in teams.items() for member in members], EDGES)
-    assert_same_rows(records(top_partners(edges, 3, small_team, path_length)), expected)
+    assert_same_rows(records(top_partners(edges, 3, small_team)), expected)
 
 
 def test_huge_overlapping_teams_are_not_paired_up(spark):
@@ -98,6 +98,15 @@ def test_huge_overlapping_teams_are_not_paired_up(spark):
     }
 
 
+def test_eight_huge_overlapping_teams_are_not_paired_up(spark):
+    edges = spark.range(200_000).selectExpr("id AS member", "explode(sequence(-1L, -1 - id DIV 25000)) AS team")
+    best = top_partners(edges, 1).groupBy("other", "shared", "partners").count()
+    firsts = [(25_000 * (teams - 1), teams) for teams in range(1, 9)]
+    assert set(tuples(best)) == {
+        (first + own, teams, 199_999, 1 if own else 24_999) for first, teams in firsts for own in (0, 1)
+    }
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(1, 400).selectExpr("explode(array(id, id + 1)) AS member", "-id AS team")
     labelled = connected_components(chain.union(spark.createDataFrame([(5000, -5000)], EDGES)))

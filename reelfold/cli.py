@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -21,11 +22,12 @@ from reelfold.search.stored_index import StoredIndex
 from reelfold.session import build_session
 from reelfold.sources.backup import restore_backup, write_backup
 from reelfold.sources.receivers import SearchServerReceiver
-from reelfold.sources.tables import open_source
+from reelfold.sources.tables import JDBC_SETTINGS, open_source
 from reelfold.streaming.documents import DocumentStream
 from reelfold.streaming.runner import read_feed
 
 ENTITIES = {entity.name: entity for entity in CATALOGUE}
+PASSWORD_VARIABLE = "REELFOLD_JDBC_PASSWORD"
 
 _LOCATIONS = {
     "source": "folder of source tables, or a JDBC URL",
@@ -92,13 +94,22 @@ def restore(spark: SparkSession, args: argparse.Namespace) -> None:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made jobs."""
     job = all_jobs()[args.job]
-    stores = "output" in inspect.signature(job).parameters
-    _emit(job(spark, args.source, **({"output": args.output} if stores else {})), args.result)
+    taken = inspect.signature(job).parameters.keys() & {"output", "index", "topics", "state_partitions"}
+    options = {name: value for name, value in vars(args).items() if name in taken and value is not None}
+    _emit(job(spark, args.source, **options), args.result)
 
 
 def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="reelfold", description="Keeps a relational film catalogue searchable.")
     root.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+    root.add_argument(
+        "--jdbc",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help=f"a database option such as user, namespace or chunks; the password is read from {PASSWORD_VARIABLE}",
+    )
     commands = root.add_subparsers(required=True)
 
     def command(action: Callable, *locations: str) -> argparse.ArgumentParser:
@@ -126,6 +137,9 @@ def parser() -> argparse.ArgumentParser:
     options = command(run, "source", "result")
     options.add_argument("job", choices=all_jobs(), metavar="JOB")
     options.add_argument("--output", help="folder for the tables and models that the job stores")
+    options.add_argument("--index", help="for searches: the output folder of search_index_build, to reuse")
+    options.add_argument("--topics", type=int, help="for cluster_film_topics: how many themes to find")
+    options.add_argument("--state-partitions", type=int, help="for streams with state; fixed by the first start")
     summaries = (f"  {name:30}{job.__doc__.splitlines()[0]}" for name, job in all_jobs().items())
     options.epilog = "\n".join(["jobs:", *summaries])
     return root
@@ -135,7 +149,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelfold").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(args.local), args)
+    spark = SparkSession.getActiveSession() or build_session(args.local)
+    for name, value in [("password", os.environ.get(PASSWORD_VARIABLE)), *args.jdbc]:
+        if value is not None:
+            spark.conf.set(JDBC_SETTINGS + name, value)
+    args.action(spark, args)
 
 
 def _stored_index(spark: SparkSession, args: argparse.Namespace, entity: Entity) -> StoredIndex:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from dataclasses import replace
 from functools import partial
 
@@ -10,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfold.jobs.common import BetweenPolls, full_load, sync_in
 from reelfold.operators.merging import union_all
 from reelfold.plans.delivery import deliver, deliver_changes
+from reelfold.plans.edits import edited_credits, write_edited_tables
 from reelfold.plans.entity import Entity
 from reelfold.plans.genres import GENRE_PROFILES, GENRES
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.persons import PERSONS, films_as_columns
-from reelfold.plans.sync import CATALOGUE
-from reelfold.sources.bulk import Receiver, bulk_actions, export_actions, read_export
+from reelfold.plans.sync import CATALOGUE, for_each_entity
+from reelfold.sources.bulk import Receiver, bulk_actions, export_actions, read_export, removal_actions
 from reelfold.sources.receivers import FolderReceiver
 from reelfold.sources.tables import NAME_COLUMNS, open_source
 from reelfold.workspace import concurrently, materialize, scratch_folder
@@ -53,7 +55,7 @@ def bulk_export_documents(spark: SparkSession, data_dir: str, output: str | None
     tables, folder = open_source(spark, data_dir), output or scratch_folder(spark)
 
     def export(entity: Entity) -> DataFrame:
-        export_actions(bulk_actions(entity.documents(tables), entity.name), f"{folder}/{entity.name}")
+        export_actions(bulk_actions(entity.documents(tables), entity.name), folder, entity.name)
         label = f"from_json(_source, '{NAME_COLUMNS[entity.root]} string').{NAME_COLUMNS[entity.root]} AS label"
         exported = read_export(spark, f"{folder}/{entity.name}")
         return exported.selectExpr("_index AS index_name", "_id AS id", "_source AS document", label)
@@ -70,12 +72,40 @@ def bulk_load_outcomes(
     """
     tables, folder = open_source(spark, data_dir), output or scratch_folder(spark)
     entities = [replace(entity, folds=("loaded", "refused")) for entity in CATALOGUE]
-    receiver = receiver or FolderReceiver(f"{folder}/received", {entity.name: entity.schema for entity in entities})
 
     def valid_documents(entity: Entity) -> DataFrame:
-        return materialize(entity.extract(tables)).where("outcome != 'rejected'").select(entity.schema.names)
+        valid = materialize(entity.extract(tables)).where("outcome != 'rejected'")
+        return bulk_actions(valid.select(entity.schema.names), entity.name)
 
-    return deliver(sync_in(spark, folder, entities), valid_documents, receiver)
+    return deliver(sync_in(spark, folder, entities), valid_documents, receiver or _folder_receiver(folder))
+
+
+def bulk_remove_orphans(
+    spark: SparkSession, data_dir: str, output: str | None = None, receiver: Receiver | None = None
+) -> DataFrame:
+    """Fill a receiver, apply both edit feeds, and withdraw the documents that the catalogue no longer yields.
+
+    ``source_deleted`` tells a row that is gone from one that is still there but can no longer be loaded.
+    """
+    tables, folder = open_source(spark, data_dir), output or scratch_folder(spark)
+    receiver = receiver or _folder_receiver(folder)
+    steps = [
+        partial(bulk_load_outcomes, spark, data_dir, folder, receiver),
+        partial(write_edited_tables, tables, tables["catalog_edits"], f"{folder}/edited"),
+        partial(materialize, edited_credits(tables["person_film_work"], tables["credit_edits"])),
+    ]
+    sent, edited, credits = concurrently(spark, steps)
+    truth = ChainMap({"person_film_work": credits}, edited)
+
+    def removals(entity: Entity) -> DataFrame:
+        held = sent.where(sent.ok & (sent.entity == entity.name))
+        loadable = entity.outcomes(truth).where("outcome = 'loaded'")
+        return removal_actions(materialize(held.join(loadable, "id", "left_anti")), entity.name)
+
+    answers = deliver(sync_in(spark, folder), removals, receiver)
+    remaining = for_each_entity(spark, lambda entity: truth[entity.root].selectExpr("id", "true AS remains"))
+    answers = answers.join(remaining, ["entity", "id"], "left")
+    return answers.selectExpr("entity", "id", "remains IS NULL AS source_deleted", "ok", "chunk")
 
 
 def bulk_load_changes(
@@ -83,6 +113,10 @@ def bulk_load_changes(
 ) -> DataFrame:
     """Send a first load of the movies to a receiver, poll for edits, and send only what the poll rewrote."""
     run = BetweenPolls(spark, data_dir, output, [MOVIES])
-    receiver = receiver or FolderReceiver(f"{run.folder}/received", {MOVIES.name: MOVIES.schema})
+    receiver = receiver or _folder_receiver(run.folder)
     deliver_changes(run.sync, receiver)
     return deliver_changes(run.poll().sync, receiver).drop("chunk")
+
+
+def _folder_receiver(folder: str) -> FolderReceiver:
+    return FolderReceiver(f"{folder}/received", {entity.name: entity.schema for entity in CATALOGUE})

@@ -57,9 +57,21 @@ def custom_film_rules(
 
 
 def movie_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the invalid movies, and list each error with the path of its field or nested element."""
-    rejected = MOVIES.rejects(open_source(spark, data_dir))
-    return store(rejected, output or scratch_folder(spark)).selectExpr("id", "inline(errors)")
+    """Quarantine the invalid movies, and list each error with the path of its field or nested element.
+
+    No cast is folded for this: the movies' genres and people are stored beside them as flat ``elements``.
+    """
+    tables, folder = open_source(spark, data_dir), output or scratch_folder(spark)
+    rejected = store(MOVIES.rejects(tables), f"{folder}/documents")
+    store(MOVIES.elements(MOVIES.only(tables, rejected.select("id"))), f"{folder}/elements")
+    return rejected.selectExpr("id", "inline(errors)")
+
+
+def person_film_faults(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the persons, and name the film, role and field of every fault that kept one of them out."""
+    sync = sync_in(spark, output, [PERSONS])
+    sync.run_cycle(open_source(spark, data_dir))
+    return sync.faults(PERSONS).read().withColumnRenamed("child_id", "film_id")
 
 
 def person_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

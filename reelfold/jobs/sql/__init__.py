@@ -17,6 +17,11 @@ def statements() -> dict[str, str]:
     return {path.stem: _expand(path) for path in sorted(_FOLDER.glob("*.sql"))}
 
 
+def shared_statement(name: str) -> str:
+    """The complete SQL that ``$name`` stands for."""
+    return _expand(_FOLDER / "shared" / f"{name}.sql")
+
+
 def _expand(path: Path) -> str:
     text = path.read_text(encoding="utf-8")
-    return re.sub(r"\$([a-z_0-9]+)", lambda used: _expand(_FOLDER / "shared" / f"{used[1]}.sql"), text)
+    return re.sub(r"\$([a-z_0-9]+)", lambda used: shared_statement(used[1]), text)

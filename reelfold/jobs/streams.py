@@ -41,16 +41,20 @@ def raw_documents_stream(spark: SparkSession, data_dir: str, output: str | None
     return stream.loader.outcomes.read()
 
 
-def edit_windows_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def edit_windows_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Monitor how much changes in each source table during every polling interval."""
-    stream = EditWindowStream(spark, output or scratch_folder(spark))
+    stream = EditWindowStream(spark, output or scratch_folder(spark), state_partitions=state_partitions)
     replay(stream, open_source(spark, data_dir), "catalog_edits")
     return stream.windows.read()
 
 
-def edit_bursts_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def edit_bursts_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Collapse bursts of edits to the same row into single rebuild requests."""
-    stream = EditBurstStream(spark, output or scratch_folder(spark))
+    stream = EditBurstStream(spark, output or scratch_folder(spark), state_partitions=state_partitions)
     replay(stream, open_source(spark, data_dir), "catalog_edits")
     return stream.bursts.read()
 
@@ -63,9 +67,11 @@ def saved_search_alerts_stream(spark: SparkSession, data_dir: str, output: str |
     return stream.alerts.read()
 
 
-def trending_searches_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def trending_searches_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Track the most frequent searches over a sliding day."""
-    stream = TrendingSearchStream(spark, output or scratch_folder(spark))
+    stream = TrendingSearchStream(spark, output or scratch_folder(spark), state_partitions=state_partitions)
     replay(stream, open_source(spark, data_dir), "search_log")
     return stream.leaders()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 from functools import partial
 
@@ -10,20 +12,25 @@ from pyspark.sql import DataFrame
 from reelfold.operators.merging import union_all
 from reelfold.plans.entity import Entity
 from reelfold.plans.sync import Sync
-from reelfold.sources.bulk import Receiver, bulk_actions, send_actions
+from reelfold.sources.bulk import Receiver, bulk_actions, removal_actions, send_actions
 from reelfold.sources.store import StoredTable, literal_rows, store
 from reelfold.workspace import concurrently
 
+logger = logging.getLogger(__name__)
 
-def deliver(sync: Sync, documents: Callable[[Entity], DataFrame], receiver: Receiver) -> DataFrame:
-    """Send each entity's ``documents`` in chunks of its batch size; return ``entity, id, ok, error, chunk``.
+
+def deliver(sync: Sync, actions: Callable[[Entity], DataFrame], receiver: Receiver) -> DataFrame:
+    """Send each entity's bulk ``actions`` in chunks of its batch size; return ``entity, id, ok, error, chunk``.
 
     The answers are stored, so reading them sends nothing again, and refusals go to the load-error ledger.
     """
 
     def send(entity: Entity) -> DataFrame:
-        answers = send_actions(bulk_actions(documents(entity), entity.name), entity.name, receiver, entity.batch_size)
-        return store(answers, f"{sync.state}/deliveries/{entity.name}")
+        started = time.monotonic()
+        answers = send_actions(actions(entity), entity.name, receiver, entity.batch_size)
+        answers = store(answers, f"{sync.state}/deliveries/{entity.name}")
+        logger.info("%s: sent %d actions in %.2f s", entity.name, answers.count(), time.monotonic() - started)
+        return answers
 
     answers = union_all(concurrently(sync.spark, [partial(send, entity) for entity in sync.entities]))
     sync.record(answers.where("NOT ok").selectExpr("'load_error' AS ledger", "entity", "id", "error"))
@@ -31,14 +38,15 @@ def deliver(sync: Sync, documents: Callable[[Entity], DataFrame], receiver: Rece
 
 
 def deliver_changes(sync: Sync, receiver: Receiver) -> DataFrame:
-    """``deliver`` the stored documents that were written since the last delivery that finished."""
+    """``deliver`` the documents that were stored or removed since the last delivery that finished."""
     cursors = StoredTable(sync.spark, f"{sync.state}/delivered", "entity string, version bigint")
     sent = dict(cursors.read().collect())
     written = {entity.name: sync.documents(entity).folder.version() for entity in sync.entities}
 
     def unsent(entity: Entity) -> DataFrame:
-        stored = sync.documents(entity).read_versioned()
-        return stored.where(f"_version > {sent.get(entity.name, 0)}").drop("_version")
+        changes = sync.documents(entity).changes_since(sent.get(entity.name, 0))
+        stored = bulk_actions(changes.where("NOT _removed").drop("_removed"), entity.name)
+        return stored.union(removal_actions(changes.where("_removed"), entity.name))
 
     answers = deliver(sync, unsent, receiver)
     cursors.replace(literal_rows(sync.spark, list((sent | written).items()), cursors.schema))

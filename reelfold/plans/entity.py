@@ -7,14 +7,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
 from reelfold.operators.changes import Marks, affected_ids, changed_since, undated_ids
 from reelfold.operators.links import Link, Tables, narrow
 from reelfold.operators.unfolding import Collection
 from reelfold.operators.validation import OUTCOMES, Rule, check_documents
+from reelfold.sources.tables import JdbcSource
 from reelfold.workspace import materialize, materialize_all
 
+# A fault of the root row itself has neither a child nor a role.
+FAULTS_SCHEMA = "id string, child_id string, role string, field string, code string"
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -26,7 +31,10 @@ class Entity:
     ``batch_size``  the most documents in one request to a sink
     ``screen``      optional: finds on flat rows the ``id`` of every root that its linked rows will make fail,
                     with ``errors`` or ``undeclared``, so that outcomes are known before anything is folded
-    ``folds``       with a screen, the outcomes whose documents are worth folding; the rest stay without lists
+    ``locate``      optional: a costlier screen whose errors name the failing elements, for the few that fail
+    ``faults``      optional: lists each fault as a row of ``FAULTS_SCHEMA``; a sync stores these with its
+                    quarantine, and hands them to the screen as the table ``faults``
+    ``folds``       with a screen, the outcomes whose documents are worth folding; the others' lists are null
     ``elements``    optional: the nested objects as flat rows, so that they can be indexed without being folded
     """
 
@@ -38,6 +46,8 @@ class Entity:
     rules: tuple[Rule, ...] = ()
     batch_size: int = 100
     screen: Callable[[Tables], DataFrame] | None = None
+    locate: Callable[[Tables], DataFrame] | None = None
+    faults: Callable[[Tables], DataFrame] | None = None
     folds: tuple[str, ...] = OUTCOMES
     elements: Callable[[Tables], DataFrame] | None = None
 
@@ -60,25 +70,41 @@ class Entity:
         if not self._can_screen or self.folds == OUTCOMES:
             return self._check(self.query(tables))
         judged = self._judge(tables)
-        unfolded = materialize(judged.where(~judged.outcome.isin(*self.folds)))
+        unfolded = materialize(self._without_lists(judged.where(~judged.outcome.isin(*self.folds))))
         return self._check(self.query(self._without(tables, unfolded))).unionByName(unfolded)
 
     def rebuild(self, tables: Tables, ids: DataFrame) -> DataFrame:
         """``build`` for the given distinct ids only. Each document is rebuilt whole."""
-        return self.build(narrow(tables, self.root, self.links, materialize(ids)))
+        return self.build(self.only(tables, ids))
 
     def extract(self, tables: Tables, marks: Marks | None = None) -> DataFrame:
         """``build`` for the documents that changed since the marks; without marks, a full load."""
+        return self.build(self.changed(tables, marks))
+
+    def only(self, tables: Tables, ids: DataFrame) -> Tables:
+        """The tables, cut down to what the documents with the given distinct ids are made of."""
+        return narrow(tables, self.root, self.links, materialize(ids))
+
+    def changed(self, tables: Tables, marks: Marks | None = None) -> Tables:
+        """The tables, cut down to the documents that changed since the marks or, without any, are dated at all."""
         marks = marks or {}
+        if marks and self.links and isinstance(tables, JdbcSource):
+            return tables.changed(self.root, self.links, marks)
         if marks and self.links:
             # Stored, the changed ids have a known size, so that the link tables need no shuffle to meet them.
             found = (changed_since(tables[name], marks.get(name)).select("id") for name in self.polled_tables)
             changed = dict(zip(self.polled_tables, materialize_all(*found)))
-            return self.rebuild(tables, affected_ids(tables, self.root, self.polled_links, changed))
+            return self.only(tables, affected_ids(tables, self.root, self.polled_links, changed))
         if not self.polled_links:
-            return self.build(ChainMap({self.root: changed_since(tables[self.root], marks.get(self.root))}, tables))
+            return ChainMap({self.root: changed_since(tables[self.root], marks.get(self.root))}, tables)
         # A full load reads nearly every root, so it is cheaper to find the few that it does not.
-        return self.build(tables).join(self._unread(tables), "id", "left_anti")
+        return self._without(tables, self._unread(tables))
+
+    def with_faults(self, tables: Tables) -> Tables:
+        """The tables and, if this type lists them, the ``faults`` of their roots."""
+        if self.faults is None or "faults" in tables:
+            return tables
+        return ChainMap({"faults": materialize(self.faults(tables))}, tables)
 
     def loadable(self, checked: DataFrame) -> DataFrame:
         """The declared fields of the checked documents that passed."""
@@ -89,8 +115,13 @@ class Entity:
         return self._judge(tables).join(self._unread(tables), "id", "left_anti").select("id", "outcome")
 
     def rejects(self, tables: Tables) -> DataFrame:
-        """``build`` for just the documents that a full load rejects."""
-        return self.rebuild(tables, self.outcomes(tables).where("outcome = 'rejected'").select("id"))
+        """The documents that a full load rejects. With a screen none is folded, and their lists are null."""
+        rejected = self._judge(tables).where("outcome = 'rejected'").join(self._unread(tables), "id", "left_anti")
+        if not self._can_screen:
+            return rejected
+        if self.locate:
+            rejected = self._judge(self.only(tables, rejected.select("id")), self.locate)
+        return self._without_lists(rejected)
 
     def collection(self, tables: Tables) -> Collection:
         """What a full load would store, for jobs that have no stored table to read.
@@ -117,12 +148,17 @@ class Entity:
     def _check(self, documents: DataFrame) -> DataFrame:
         return check_documents(documents, self.schema, self.rules)
 
-    def _judge(self, tables: Tables) -> DataFrame:
+    def _judge(self, tables: Tables, screen: Callable[[Tables], DataFrame] | None = None) -> DataFrame:
         """Checked documents with the right outcome but, if there is a screen, without their lists."""
         if not self._can_screen:
             return self.build(tables)
         unlinked = ChainMap({link.table: tables[link.table].limit(0) for link in self.links}, tables)
-        return self._check(self.query(unlinked).join(self.screen(tables), "id", "left"))
+        return self._check(self.query(unlinked).join((screen or self.screen)(tables), "id", "left"))
+
+    def _without_lists(self, documents: DataFrame) -> DataFrame:
+        """A list that was not folded is unknown, which is not the same as empty."""
+        lists = [field.name for field in self.schema if not isinstance(field.dataType, AtomicType)]
+        return documents.withColumns({name: F.lit(None).cast(documents.schema[name].dataType) for name in lists})
 
     def _without(self, tables: Tables, roots: DataFrame) -> Tables:
         return ChainMap({self.root: tables[self.root].join(roots, "id", "left_anti")}, tables)

@@ -11,6 +11,7 @@ from reelfold.operators.changes import Marks, change_reasons, changed_since
 from reelfold.operators.links import Link, Tables, linked_children, links_to
 from reelfold.operators.merging import union_all
 from reelfold.operators.nesting import distinct_objects, distinct_values, nest
+from reelfold.operators.ranking import number_rows
 from reelfold.operators.skew import skew_join
 from reelfold.plans.entity import Entity
 from reelfold.workspace import materialize, materialize_all
@@ -29,9 +30,9 @@ MOVIE_SCHEMA = StructType(
         schema.objects("genres", [schema.uuid(), schema.text("name")]),
         schema.text("title", raw=True),
         schema.text("description", optional=True),
-        schema.texts("directors_names", null_items=True),
-        schema.texts("actors_names"),
-        schema.texts("writers_names"),
+        schema.texts("directors_names", of="directors.full_name", null_items=True),
+        schema.texts("actors_names", of="actors.full_name"),
+        schema.texts("writers_names", of="writers.full_name"),
         *(schema.objects(f"{role}s", [schema.uuid(), schema.text("full_name")]) for role in ROLES),
     ]
 )
@@ -80,7 +81,20 @@ def screen_links(tables: Tables) -> DataFrame:
     return union_all(faults).groupBy("id").agg(distinct_objects(["path", "'missing' AS code"]).alias("errors"))
 
 
-# Rejected movies are folded too, so that their errors can name the failing element.
+def locate_faults(tables: Tables) -> DataFrame:
+    """What ``screen_links`` finds, by the positions that the failing elements would have in their lists.
+
+    The elements are numbered as flat rows, so that a cast of any size is spread over all tasks.
+    """
+    numbered = number_rows(movie_elements(tables), ["root_id", "list"], ["id"])
+    paths = """array_compact(array(
+        concat_ws('.', list, position - 1, if(list = 'genres', 'name', 'full_name')),
+        if(id IS NULL, concat_ws('.', list, position - 1, 'id'), NULL),
+        if(list IN ('actors', 'writers'), list || '_names.0', NULL)))"""
+    faults = numbered.where("ifnull(name, full_name) IS NULL").selectExpr("root_id AS id", f"explode({paths}) AS path")
+    return faults.groupBy("id").agg(distinct_objects(["path", "'missing' AS code"]).alias("errors"))
+
+
 MOVIES = Entity(
     name="movies",
     root="film_work",
@@ -89,6 +103,7 @@ MOVIES = Entity(
     links=(FILM_PEOPLE, FILM_GENRES),
     batch_size=50,
     screen=screen_links,
+    locate=locate_faults,
     elements=movie_elements,
 )
 

@@ -52,24 +52,43 @@ def person_elements(tables: Tables) -> DataFrame:
     return credited_films(tables).distinct().selectExpr("*", "'films.' || role AS list")
 
 
+def person_faults(tables: Tables) -> DataFrame:
+    """One row per fault that keeps a person out: a missing name, or a field of one of their distinct credits.
+
+    Bad films and odd roles are both rare, so each is picked out before it is joined.
+    """
+    credits = tables["person_film_work"].selectExpr("person_id AS id", "film_work_id AS child_id", "role")
+    films = tables["film_work"].withColumnRenamed("id", "child_id")
+    codes = F.create_map(
+        F.lit("title"),
+        F.expr("if(title IS NULL, 'missing', NULL)"),
+        F.lit("imdb_rating"),
+        F.when(F.col("rating").isNull(), "missing").when(~is_finite("rating"), "not_finite"),
+    )
+    bad_fields = films.select("child_id", F.explode(codes).alias("field", "code")).where("code IS NOT NULL")
+    in_odd_role = credits.where(f"NOT {HAS_KNOWN_ROLE}").selectExpr("*", "'role' AS field", "'undeclared' AS code")
+    faulty = [skew_join(credits, bad_fields, "child_id"), skew_join(in_odd_role, films, "child_id", "left_semi")]
+    nameless = tables["person"].where("full_name IS NULL").selectExpr("id", "'full_name' AS field", "'missing' AS code")
+    of_credits = skew_join(union_all(faulty).distinct(), tables["person"], "id", "left_semi")
+    return union_all([of_credits, nameless]).select("id", "child_id", "role", "field", "code")
+
+
 def credit_faults(tables: Tables) -> DataFrame:
-    """For each credited ``id`` with a faulty credit: how many distinct films have each kind of fault.
+    """For each person with a faulty credit: how many distinct films have each kind of fault.
 
-    ``first_film`` is the least of those films and ``odd_role`` the least undeclared role, if any. Bad films
-    and odd roles are both rare, so each is picked out before it is joined.
+    ``first_film`` is the least of those films and ``odd_role`` the least undeclared role, if any.
     """
-    credits = tables["person_film_work"].selectExpr("person_id AS id", "film_work_id AS film", "role")
-    films = tables["film_work"].select(
-        F.col("id").alias("film"), F.col("title").isNull().alias("untitled"), (~is_finite("rating")).alias("unrated")
+    faults = (tables["faults"] if "faults" in tables else person_faults(tables)).where("child_id IS NOT NULL")
+    per_film = faults.groupBy("id", "child_id").agg(
+        F.expr("any(field = 'title') AS untitled"),
+        F.expr("any(field = 'imdb_rating') AS unrated"),
+        F.expr(f"min({_ROLE_KEY}) FILTER (WHERE field = 'role') AS odd_role"),
     )
-    in_odd_role = credits.where(f"NOT {HAS_KNOWN_ROLE}").withColumn("odd_role", F.expr(_ROLE_KEY))
-    faulty = [skew_join(credits, films.where("untitled OR unrated"), "film"), skew_join(in_odd_role, films, "film")]
-    per_film = union_all(faulty).groupBy("id", *films.columns).agg(F.expr("min(odd_role) AS odd_role"))
     return per_film.groupBy("id").agg(
         F.expr("count_if(untitled) AS untitled_films"),
         F.expr("count_if(unrated) AS unrated_films"),
         F.expr("count(odd_role) AS odd_role_films"),
-        F.expr("min(film) AS first_film"),
+        F.expr("min(child_id) AS first_film"),
         F.expr("min(odd_role) AS odd_role"),
     )
 
@@ -94,6 +113,7 @@ PERSONS = Entity(
     query=person_documents,
     links=(PERSON_FILMS,),
     screen=screen_credits,
+    faults=person_faults,
     folds=("loaded",),
     elements=person_elements,
 )

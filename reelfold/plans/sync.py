@@ -8,19 +8,22 @@ from __future__ import annotations
 
 import logging
 import time
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelfold.operators.changes import newest_modified
 from reelfold.operators.ledgers import LEDGER_SCHEMA, distinct_entries, ledger_entries, unrecorded
 from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
 from reelfold.operators.validation import ERRORS_TYPE
-from reelfold.plans.entity import Entity
+from reelfold.plans.entity import FAULTS_SCHEMA, Entity
 from reelfold.plans.genres import GENRES
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.persons import PERSONS
@@ -32,14 +35,43 @@ logger = logging.getLogger(__name__)
 CATALOGUE = (MOVIES, PERSONS, GENRES)
 POLL_SECONDS = 120
 
-MARKS_SCHEMA = "entity string, source_table string, mark timestamp_ntz, cycle int"
+# Marks are kept per entity and source table, so a document type added later starts with a full load.
+MARKS_SCHEMA = (
+    "entity string, source_table string, mark timestamp_ntz, cycle int, "
+    "totals struct<stored: bigint, documents_version: bigint, validated_ever: bigint, ledger_version: bigint>"
+)
 RUN_LOG_SCHEMA = (
     "cycle int, entity string, extracted bigint, rejected bigint, refused bigint, loaded bigint, "
     "stored bigint, validated_ever bigint, mark timestamp_ntz"
 )
 
-# Marks are kept per entity and source table, so a document type added later starts with a full load.
-EntityMarks = dict[tuple[str, str], datetime | None]
+
+class Totals(NamedTuple):
+    """An entity's running totals, each with the version of the table at which it held."""
+
+    stored: int = 0
+    documents_version: int = 0
+    validated_ever: int = 0
+    ledger_version: int = 0
+
+
+class _Batch(NamedTuple):
+    """One entity's checked documents, ready to be written, and how many have each outcome."""
+
+    entity: Entity
+    checked: DataFrame
+    counts: Counter[str]
+    faults: DataFrame | None
+    replaced: DataFrame | None
+
+    @property
+    def ids(self) -> DataFrame:
+        """The ids whose earlier failures this batch settles."""
+        return (self.checked if self.replaced is None else self.replaced).select("id")
+
+    @property
+    def outcomes(self) -> DataFrame:
+        return self.checked.select(F.lit(self.entity.name).alias("entity"), "id", "outcome", "errors")
 
 
 def for_each_entity(
@@ -76,48 +108,54 @@ class Sync:
         schema = f"id string, outcome string, errors {ERRORS_TYPE}, undeclared array<string>, document string"
         return StoredTable(self.spark, f"{self.state}/quarantine/{entity.name}", schema, ["id"])
 
+    def faults(self, entity: Entity) -> StoredTable:
+        """Each fault of the quarantined documents, for an entity that lists them. A fault is its own key."""
+        schema = StructType.fromDDL(FAULTS_SCHEMA)
+        return StoredTable(self.spark, f"{self.state}/quarantine/{entity.name}_faults", schema, schema.names)
+
     def run_cycle(self, tables: Tables, look_back: timedelta = timedelta(0)) -> int:
         """Load everything that changed since the stored marks, and return the number of the cycle.
 
         The new marks are taken before anything is read, so a row that changes during the cycle is read by
-        the next one. ``look_back`` also rereads that long before the marks, for rows that commit late.
+        the next one. ``look_back`` also rereads that long before the marks, for rows that commit late. An
+        entity whose tables hold nothing newer costs no more than finding that out.
         """
         started = time.monotonic()
-        stored = self.marks.ensure().read().collect()
+        stored = self.marks.read().collect() if self.marks.ensure().is_written() else []
         cycle = max((row.cycle for row in stored), default=0) + 1
         old = {(row.entity, row.source_table): row.mark for row in stored}
-        new = self._advance(old, tables)
+        totals = defaultdict(Totals, {row.entity: Totals(*row.totals) for row in stored if row.totals})
+        polled = [(entity.name, table) for entity in self.entities for table in entity.polled_tables]
+        newest = newest_modified(tables, {table for _, table in polled})
+        # A mark never moves backwards.
+        new = old | {key: max(filter(None, [old.get(key), newest.get(key[1])]), default=None) for key in polled}
 
-        def extract(entity: Entity) -> DataFrame:
+        def changed(entity: Entity) -> Tables | None:
             marks = {table: mark - look_back for (name, table), mark in old.items() if name == entity.name and mark}
-            return entity.extract(tables, marks)
+            dated = newest.keys() & entity.polled_tables
+            is_idle = all(table in marks and newest[table] <= marks[table] for table in dated)
+            return None if is_idle else entity.changed(tables, marks)
 
         with scratch_scope(self.spark):
-            self._log_cycle(cycle, self.load(extract), new)
-        rows = [(name, table, mark, cycle) for (name, table), mark in new.items()]
+            counts = defaultdict(Counter, {batch.entity.name: batch.counts for batch in self._load(changed, {})})
+        log = []
+        for entity, total in zip(self.entities, self._totals(totals)):
+            totals[entity.name], count = total, counts[entity.name]
+            read = (count.total(), count["rejected"], count["refused"], count["loaded"])
+            log.append((cycle, entity.name, *read, total.stored, total.validated_ever, new[entity.name, entity.root]))
+        self.run_log.upsert(literal_rows(self.spark, log, self.run_log.schema))
+        rows = [(name, table, mark, cycle, totals[name]) for (name, table), mark in new.items()]
         self.marks.replace(literal_rows(self.spark, rows, self.marks.schema))
         logger.info("Cycle %d finished in %.2f s", cycle, time.monotonic() - started)
         return cycle
 
-    def load(self, build: Callable[[Entity], DataFrame], replaces: Mapping[str, DataFrame] | None = None) -> DataFrame:
-        """Load the checked documents that ``build`` gives per entity; return ``entity, id, outcome, errors``.
+    def load(self, scope: Callable[[Entity], Tables], replaces: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """Build and load all documents of the tables that ``scope`` gives; return ``entity, id, outcome, errors``.
 
         A stored document normally stays when its new version fails. The ids in ``replaces`` (by entity name)
         are stricter: each is loaded anew or else removed.
         """
-
-        def stage(entity: Entity) -> DataFrame:
-            return materialize(build(entity))
-
-        built = concurrently(self.spark, [partial(stage, entity) for entity in self.entities])
-        writes, outcomes = [], []
-        for entity, checked in zip(self.entities, built):
-            replaced = (replaces or {}).get(entity.name)
-            writes.append(partial(self._write_documents, entity, checked, replaced))
-            writes.append(partial(self._write_quarantine, entity, checked, replaced))
-            outcomes.append(checked.select(F.lit(entity.name).alias("entity"), "id", "outcome", "errors"))
-        concurrently(self.spark, [*writes, partial(self.record, ledger_entries(union_all(outcomes)))])
-        return union_all(outcomes)
+        return union_all(batch.outcomes for batch in self._load(scope, replaces or {}))
 
     def record(self, entries: DataFrame) -> None:
         """Merge distinct ledger entries into the stored ledgers."""
@@ -130,9 +168,7 @@ class Sync:
     def retry_rejected(self, tables: Tables) -> DataFrame:
         """Rebuild just the documents in the reject ledger and load the repaired ones. The marks stay."""
         rejects = self.ledger.read().where("ledger = 'reject'")
-        return self.load(
-            lambda entity: entity.rebuild(tables, rejects.where(rejects.entity == entity.name).select("id"))
-        )
+        return self.load(lambda entity: entity.only(tables, rejects.where(rejects.entity == entity.name).select("id")))
 
     def outcomes(self) -> DataFrame:
         """``entity, id, outcome`` for every document ever read, as of the last time that it was read."""
@@ -144,38 +180,69 @@ class Sync:
 
         return for_each_entity(self.spark, latest_outcomes, self.entities)
 
-    def _write_documents(self, entity: Entity, checked: DataFrame, replaced: DataFrame | None) -> None:
-        loaded = entity.loadable(checked)
-        withdrawn = None if replaced is None else replaced.join(loaded, "id", "left_anti")
-        self.documents(entity).ensure().upsert(loaded, remove=withdrawn)
-
-    def _write_quarantine(self, entity: Entity, checked: DataFrame, replaced: DataFrame | None) -> None:
-        table = self.quarantine(entity)
-        document = F.to_json(F.struct(*entity.schema.names), {"ignoreNullFields": "false"})
-        failed = checked.where("outcome != 'loaded'").withColumn("document", document)
-        released = table.read(keys=checked if replaced is None else replaced).join(failed, "id", "left_anti")
-        table.upsert(failed, remove=released)
-
-    def _advance(self, old: EntityMarks, tables: Tables) -> EntityMarks:
-        """The marks that this cycle will store. A mark never moves backwards."""
-        keys = [(entity.name, table) for entity in self.entities for table in entity.polled_tables]
-        newest = newest_modified(tables, {table for _, table in keys})
-        return old | {key: max(filter(None, [old.get(key), newest.get(key[1])]), default=None) for key in keys}
-
-    def _log_cycle(self, cycle: int, outcomes: DataFrame, marks: EntityMarks) -> None:
-        validated = self.ledger.read().where("ledger = 'success'").selectExpr("entity", "'validated_ever' AS outcome")
-        validated = validated.where(F.col("entity").isin([entity.name for entity in self.entities]))
-        stored = [
-            self.documents(entity).read().select(F.lit(entity.name).alias("entity"), F.lit("stored").alias("outcome"))
-            for entity in self.entities
-        ]
-        # One row per entity carries its mark, and gets it a line of zeros when there is nothing to count.
-        own_marks = [(entity.name, entity.root, marks[entity.name, entity.root], cycle) for entity in self.entities]
-        heads = literal_rows(self.spark, own_marks, self.marks.schema)
-        counted = ("rejected", "refused", "loaded", "stored", "validated_ever")
-        counts = (
-            union_all([heads, outcomes, validated, *stored])
-            .groupBy("entity")
-            .agg(F.expr("max(mark) AS mark"), *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in counted))
-        )
-        self.run_log.upsert(counts.selectExpr("*", f"{cycle} AS cycle", "rejected + refused + loaded AS extracted"))
+    def _load(self, scope: Callable[[Entity], Tables | None], replaces: Mapping[str, DataFrame]) -> list[_Batch]:
+        def stage(entity: Entity) -> _Batch | None:
+            started = time.monotonic()
+            self.documents(entity).ensure()
+            if (tables := scope(entity)) is None:
+                return None
+            tables = entity.with_faults(tables)
+            checked = materialize(entity.build(tables))
+            counts = Counter(dict(checked.groupBy("outcome").count().collect()))
+            logger.info("%s: built and checked %s in %.2f s", entity.name, dict(counts), time.monotonic() - started)
+            return _Batch(entity, checked, counts, tables.get("faults"), replaces.get(entity.name))
+
+        batches = [*filter(None, concurrently(self.spark, [partial(stage, entity) for entity in self.entities]))]
+        steps = (self._write_documents, self._write_quarantine, self._write_faults)
+        writes = [partial(step, batch) for batch in batches for step in steps]
+        if outcomes := [batch.outcomes for batch in batches if batch.counts]:
+            writes.append(lambda: self.record(ledger_entries(union_all(outcomes))))
+        concurrently(self.spark, writes)
+        return batches
+
+    def _write_documents(self, batch: _Batch) -> None:
+        if batch.counts["loaded"] or batch.replaced is not None:
+            started, loaded = time.monotonic(), batch.entity.loadable(batch.checked)
+            withdrawn = None if batch.replaced is None else batch.replaced.join(loaded, "id", "left_anti")
+            self.documents(batch.entity).upsert(loaded, remove=withdrawn)
+            seconds = time.monotonic() - started
+            logger.info("%s: stored %d documents in %.2f s", batch.entity.name, batch.counts["loaded"], seconds)
+
+    def _write_quarantine(self, batch: _Batch) -> None:
+        table = self.quarantine(batch.entity)
+        document = F.to_json(F.struct(*batch.entity.schema.names), {"ignoreNullFields": "false"})
+        failed = batch.checked.where("outcome != 'loaded'").withColumn("document", document)
+        released = table.read(keys=batch.ids).join(failed, "id", "left_anti") if table.is_written() else None
+        if batch.counts.keys() - {"loaded"} or (released is not None and not released.isEmpty()):
+            table.upsert(failed, remove=released)
+
+    def _write_faults(self, batch: _Batch) -> None:
+        """Only the faults that came or went are written, however many a document has."""
+        if batch.faults is None:
+            return
+        table = self.faults(batch.entity)
+        changes = batch.faults.withColumn("step", F.lit(1))
+        if table.is_written():
+            both = union_all([changes, table.read(keys=batch.ids).withColumn("step", F.lit(-1))])
+            changes = materialize(both.groupBy(*table.key).agg(F.expr("sum(step) AS step")).where("step != 0"))
+        if not changes.isEmpty():
+            table.upsert(changes.where("step > 0"), remove=changes.where("step < 0"))
+
+    def _totals(self, before: Mapping[str, Totals]) -> list[Totals]:
+        """Each entity's totals, brought forward by whatever has been written since, by any run, failed or not."""
+
+        def stored(entity: Entity) -> tuple[int, int]:
+            table, known = self.documents(entity), before[entity.name]
+            return table.count(known.documents_version, known.stored), table.folder.version()
+
+        def validated(entity: Entity) -> tuple[int, int]:
+            known = before[entity.name]
+            if known.ledger_version == ledger_version:
+                return known.validated_ever, ledger_version
+            added = self.ledger.changes_since(known.ledger_version).where("ledger = 'success'")
+            return known.validated_ever + added.where(F.col("entity") == entity.name).count(), ledger_version
+
+        ledger_version = self.ledger.folder.version()
+        counts = [partial(count, entity) for entity in self.entities for count in (stored, validated)]
+        found = concurrently(self.spark, counts)
+        return [Totals(*documents, *ledger) for documents, ledger in zip(found[::2], found[1::2])]

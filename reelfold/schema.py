@@ -8,6 +8,7 @@ A field that is not nullable is required. Field metadata carries the rest:
 ``format``   ``"uuid"``, or ``"quoted"`` for a string that no other JSON type may stand in for
 ``default``  the value of an absent field; it does not replace an explicit null
 ``keys``     the keys that a map may have
+``of``       the nested field, such as ``actors.full_name``, whose distinct values a list of strings holds
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ def text(name: str, optional: bool = False, raw: bool = False) -> StructField:
     return StructField(name, StringType(), optional, {"index": "text", "raw": raw})
 
 
-def texts(name: str, null_items: bool = False) -> StructField:
-    return StructField(name, ArrayType(StringType(), null_items), False, {"index": "text"})
+def texts(name: str, null_items: bool = False, **metadata: object) -> StructField:
+    return StructField(name, ArrayType(StringType(), null_items), False, {"index": "text", **metadata})
 
 
 def number(name: str, optional: bool = False) -> StructField:

@@ -5,33 +5,56 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from http import HTTPStatus
 from itertools import islice
+from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfold.sources.store import MARK_SUCCESS, OutputFolder
+from reelfold.workspace import file_system
 
 # Takes an index name and (id, JSON document) pairs, and answers each with None or a reason for refusing it.
+# A document that is None is a removal, which succeeds whether or not the id is there.
 # It raises OSError when the store cannot be reached, and must be safe to call twice with the same documents.
-Receiver = Callable[[str, Sequence[tuple[str, str]]], Sequence[str | None]]
+Receiver = Callable[[str, Sequence[tuple[str, str | None]]], Sequence[str | None]]
 
 RETRY_DELAYS = (0.1, 0.4, 1.6, 6.4, 10.0)
 
 
+def is_transient(status: int) -> bool:
+    """Whether a request that got this HTTP status may succeed if it is sent again."""
+    busy = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
+    return status in busy or status >= HTTPStatus.INTERNAL_SERVER_ERROR
+
+
 def bulk_actions(documents: DataFrame, index: str) -> DataFrame:
     """Wrap each document as ``_index, _id, _source``, the last as JSON with its null fields kept."""
     source = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     return documents.select(F.lit(index).alias("_index"), F.col("id").alias("_id"), source.alias("_source"))
 
 
-def export_actions(actions: DataFrame, folder: str) -> str:
-    """Write one JSON line per action to a new subfolder, which supersedes earlier exports. Return its path."""
-    path = OutputFolder(actions.sparkSession, folder).next_path()
+def removal_actions(ids: DataFrame, index: str) -> DataFrame:
+    """Actions that withdraw each ``id``: they have no ``_source``."""
+    return bulk_actions(ids.select("id"), index).withColumn("_source", F.lit(None).cast("string"))
+
+
+def export_actions(actions: DataFrame, folder: str, index: str) -> None:
+    """Write one JSON line per action under ``<folder>/<index>``, in place of the export before it.
+
+    Only once the new export is complete does the old one move to ``<folder>/_superseded/<index>``, where it can
+    still be read. So a failed export changes nothing, and no file is ever deleted.
+    """
+    spark = actions.sparkSession
+    exports = OutputFolder(spark, f"{folder}/{index}")
     lines = actions.selectExpr("""concat(rtrim('}', to_json(struct(_index, _id))), ',"_source":', _source, '}')""")
-    lines.write.options(**MARK_SUCCESS).text(path)
-    return path
+    lines.write.options(**MARK_SUCCESS).text(exports.next_path())
+    for earlier in exports.superseded():
+        files, archived = file_system(spark, OutputFolder(spark, f"{folder}/_superseded/{index}").next_path())
+        if not (files.mkdirs(archived.getParent()) and files.rename(file_system(spark, earlier)[1], archived)):
+            raise OSError(f"The earlier export {earlier} could not be archived")
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,14 +69,16 @@ def send_actions(
 
     Every action on the result sends again, so write it once and read the outcomes from there. A refused
     document affects no other. A transport failure is retried after each of ``retry_delays`` (in seconds),
-    and then fails the job.
+    and then fails the job. An HTTP status that a retry cannot mend, such as 401, fails it at once.
     """
 
-    def deliver(chunk: list[tuple[str, str]]) -> Sequence[str | None]:
+    def deliver(chunk: list[tuple[str, str | None]]) -> Sequence[str | None]:
         for delay in retry_delays:
             try:
                 return receiver(index, chunk)
-            except OSError:
+            except OSError as error:
+                if isinstance(error, HTTPError) and not is_transient(error.code):
+                    raise
                 time.sleep(delay)
         return receiver(index, chunk)
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from reelfold.operators.ledgers import STRICT_MAPPING
 from reelfold.operators.merging import latest
+from reelfold.sources.bulk import is_transient
 
 ANALYZER_NAME = "ru_en"
 
@@ -43,7 +44,7 @@ class FolderReceiver:
             for index, schema in schemas.items()
         }
 
-    def __call__(self, index: str, documents: Sequence[tuple[str, str]]) -> list[str | None]:
+    def __call__(self, index: str, documents: Sequence[tuple[str, str | None]]) -> list[str | None]:
         answers = [self._refusal(index, source) for _, source in documents]
         accepted = [document for document, refusal in zip(documents, answers) if refusal is None]
         header = {"entity": index, "received": time.time_ns()}
@@ -59,34 +60,36 @@ class FolderReceiver:
         files.move(draft, f"{root}/{index}/{hashlib.sha256(repr(accepted).encode()).hexdigest()}.json")
         return answers
 
-    def _refusal(self, index: str, source: str) -> str | None:
-        maps = self.declared_keys[index]
+    def _refusal(self, index: str, source: str | None) -> str | None:
+        maps = self.declared_keys[index] if source else {}
         document = json.loads(source) if maps else {}
         return None if all(keys.issuperset(document[name] or ()) for name, keys in maps.items()) else STRICT_MAPPING
 
 
 def received_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``entity, id, document``: the last version of each document that a ``FolderReceiver`` has accepted."""
+    """``entity, id, document``: the last version of each document that a ``FolderReceiver`` holds."""
     schema = "entity string, id string, document string, received bigint"
     received = spark.read.schema(schema).json(folder, recursiveFileLookup=True)
-    return latest(received, ["entity", "id"], ["received"]).drop("received")
+    return latest(received, ["entity", "id"], ["received"]).where("document IS NOT NULL").drop("received")
 
 
 class SearchServerReceiver:
-    """Indexes documents by id through the ``_bulk`` HTTP API of a search server."""
+    """Indexes and removes documents by id through the ``_bulk`` HTTP API of a search server."""
 
     def __init__(self, url: str, headers: Mapping[str, str] | None = None, timeout_seconds: float = 60):
         self.url = url.rstrip("/")
         self.headers = dict(headers or {})
         self.timeout_seconds = timeout_seconds
 
-    def __call__(self, index: str, documents: Sequence[tuple[str, str]]) -> list[str | None]:
-        body = "".join(
-            f"{json.dumps({'index': {'_id': document_id}})}\n{source}\n" for document_id, source in documents
-        )
-        results = [item["index"] for item in self.request("POST", f"{index}/_bulk", body)["items"]]
+    def __call__(self, index: str, documents: Sequence[tuple[str, str | None]]) -> list[str | None]:
+        lines = []
+        for document_id, source in documents:
+            target = {"_id": document_id}
+            lines += [json.dumps({"delete": target})] if source is None else [json.dumps({"index": target}), source]
+        items = self.request("POST", f"{index}/_bulk", "\n".join([*lines, ""]))["items"]
+        results = [result for item in items for result in item.values()]
         for status in (result["status"] for result in results):
-            if status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR:
+            if is_transient(status):
                 raise ConnectionError(f"The server could not take a document of {index}: status {status}")
         errors = [result.get("error", {}).get("type") for result in results]
         return [STRICT_MAPPING if error == "strict_dynamic_mapping_exception" else error for error in errors]

@@ -6,6 +6,7 @@ Spark has put its ``_SUCCESS`` file there. A folder has one writer at a time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from contextlib import closing
 
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelfold.operators.merging import latest, union_all, upsert, with_keys
-from reelfold.workspace import file_system
+from reelfold.workspace import file_system, java_class
 
 # A table is rewritten whole after this many partial writes: once a day when it is written every two minutes.
 COMPACT_AFTER = 720
@@ -37,9 +38,18 @@ class OutputFolder:
 
     def current(self) -> list[str]:
         """The paths of the last finished full write and of the finished writes after it."""
-        finished = [path.removesuffix("/_SUCCESS") for path in self._glob(f"{_WRITE_NAME}/_SUCCESS")]
-        fulls = [place for place, path in enumerate(finished) if path.endswith("-full")]
-        return finished[fulls[-1] :] if fulls else []
+        names = self._names()
+        for place in reversed(range(len(names))):
+            if names[place].endswith("-full"):
+                finished = self._names(f"{{{','.join(names[place:])}}}/_SUCCESS")
+                if names[place] in finished:
+                    return [f"{self.path}/{name}" for name in finished]
+        return []
+
+    def superseded(self) -> list[str]:
+        """The paths of the writes, finished or not, that came before the current ones."""
+        first = min(map(_number, self.current()), default=0)
+        return [f"{self.path}/{name}" for name in self._names() if _number(name) < first]
 
     def version(self) -> int:
         """The number of the last finished write, 0 if there is none."""
@@ -47,15 +57,18 @@ class OutputFolder:
 
     def next_version(self) -> int:
         """The number of the next write. That of a failed write is not used again."""
-        return max(map(_number, self._glob(_WRITE_NAME)), default=0) + 1
+        return max(map(_number, self._names()), default=0) + 1
 
     def next_path(self, kind: str = "full") -> str:
         """Where the next write goes."""
         return f"{self.path}/{self.next_version():0{_DIGITS}d}-{kind}"
 
-    def _glob(self, pattern: str) -> list[str]:
+    def _names(self, pattern: str = _WRITE_NAME) -> list[str]:
+        """The writes that match a pattern. They come out of the JVM as one string, however many there are."""
         files, location = file_system(self.spark, f"{self.path}/{pattern}")
-        return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
+        paths = java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.globStatus(location))
+        listed = java_class(self.spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(re.findall(rf"/(\d{{{_DIGITS}}}-(?:full|append|upsert))(?:/_SUCCESS)?[,}}]", listed))
 
 
 class StoredTable:
@@ -106,18 +119,33 @@ class StoredTable:
 
         ``keys`` may hold just some of the key columns. It is applied before the writes are merged.
         """
-        writes = self.folder.current()
-        if not any(path.endswith("-upsert") for path in writes):
-            return self._scan(writes, keys).drop("_removed")
-        changes = self._scan(writes[1:], keys)
-        if len(writes) > 2:
-            changes = latest(changes, self.key, ["_version"])
-        return upsert(self._scan(writes[:1], keys), changes, self.key, "_removed").drop("_removed")
+        return self._merge(self.folder.current(), keys).where("NOT _removed").drop("_removed")
 
-    def keys_changed_since(self, version: int) -> DataFrame | None:
-        """The distinct keys written or removed after a version; None if the table was written whole since."""
+    def changes_since(self, version: int) -> DataFrame:
+        """The latest state of each row written after a version. A key that is ``_removed`` has no other value.
+
+        Only the writes since then are read. Versions and removals outlast compaction, but ``replace`` leaves no
+        trace of the keys that it drops.
+        """
         newer = [path for path in self.folder.current() if _number(path) > version]
-        return None if newer and newer[0].endswith("-full") else self._scan(newer).select(self.key).distinct()
+        return self._merge(newer).where(f"_version > {version}").drop("_version")
+
+    def written_whole_since(self, version: int) -> bool:
+        """Whether the table was replaced or compacted after a version."""
+        return any(_number(path) > version for path in self.folder.current()[:1])
+
+    def count(self, version: int = 0, rows_then: int = 0) -> int:
+        """The number of rows. Given that of an earlier version, only the keys written since then are looked up."""
+        writes = self.folder.current()
+        older = [path for path in writes if _number(path) <= version]
+        if older == writes:
+            return rows_then
+        if not older:
+            return self.read().count()
+        changes = self.changes_since(version)
+        replaced = self._merge(older, changes).where("NOT _removed").selectExpr("-1 AS step")
+        steps = changes.where("NOT _removed").selectExpr("1 AS step").union(replaced)
+        return rows_then + (steps.agg(F.sum("step")).first()[0] or 0)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -136,7 +164,7 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table as one full write, after which the earlier subfolders are no longer read."""
-        self._write(self.read_versioned().withColumn("_removed", F.lit(False)), "full")
+        self._write(self._merge(self.folder.current()), "full")
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({"_version": F.lit(self.folder.next_version()), "_removed": F.lit(False)})
@@ -154,6 +182,15 @@ class StoredTable:
         typed = [f"cast(`{name}` AS {type_name}) AS `{name}`" for name, type_name in self._types.items()]
         rows.selectExpr(*typed).write.options(**MARK_SUCCESS).parquet(self.folder.next_path(kind))
 
+    def _merge(self, writes: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        """The last version of every key in these writes, removals included."""
+        if not any(path.endswith("-upsert") for path in writes[1:]):
+            return self._scan(writes, keys)
+        changes = self._scan(writes[1:], keys)
+        if len(writes) > 2:
+            changes = latest(changes, self.key, ["_version"])
+        return upsert(self._scan(writes[:1], keys), changes, self.key)
+
     def _scan(self, paths: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         schema = ", ".join(f"`{name}` {type_name}" for name, type_name in self._types.items())
         if not paths:

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Iterator, Mapping
+from collections import ChainMap
+from collections.abc import Iterator, Mapping, Sequence
 from uuid import UUID
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelfold.operators.changes import Marks
+from reelfold.operators.links import Link, Tables
+from reelfold.workspace import materialize
+
+JDBC_SETTINGS = "spark.reelfold.jdbc."
+
 SCHEMAS = {
     "film_work": "id string, title string, description string, rating double, modified timestamp_ntz",
     "person": "id string, full_name string, modified timestamp_ntz",
@@ -32,6 +39,7 @@ SCHEMAS = {
         "request_id bigint, requested_at timestamp_ntz, query_text string, shown_ids array<string>, "
         "opened_id string"
     ),
+    "search_requests": "request_id bigint, body string",
     "documents": "doc_id bigint, text string",
 }
 
@@ -94,9 +102,32 @@ class JdbcSource(Source):
         self.chunks = chunks
         self.properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **(properties or {})}
 
-    def scan(self, name: str) -> DataFrame:
+    def changed(self, root: str, links: Sequence[Link], marks: Marks) -> Tables:
+        """The roots that changed since the marks or link to a polled child that did, with their links and children.
+
+        The database does the narrowing, so only these rows leave it. Roots are read first and children last: a row
+        that changes in between can add to what is read later, but cannot leave a root without its links.
+        """
+
+        def changed_ids(name: str) -> str:
+            test = f"> '{marks[name].isoformat(' ')}'" if marks.get(name) else "IS NOT NULL"
+            return f"SELECT id FROM {self.namespace}.{name} WHERE modified {test}"
+
+        def across(link: Link, wanted: str, known: str, ids: str) -> str:
+            return f"SELECT {wanted} FROM {self.namespace}.{link.table} WHERE {known} IN ({ids})"
+
+        polled = [link for link in links if link.polled]
+        reached = [across(link, link.root_key, link.child_key, changed_ids(link.child)) for link in polled]
+        roots = " UNION ".join([changed_ids(root), *reached])
+        conditions = {root: f"id IN ({roots})"}
+        conditions |= {link.table: f"{link.root_key} IN ({roots})" for link in links}
+        conditions |= {link.child: f"id IN ({across(link, link.child_key, link.root_key, roots)})" for link in links}
+        return ChainMap({name: materialize(self.scan(name, where)) for name, where in conditions.items()}, self)
+
+    def scan(self, name: str, where: str = "1 = 1") -> DataFrame:
         schema = StructType.fromDDL(SCHEMAS[name])
-        ranges = uuid_ranges(schema.names[0], self.chunks) if name in CATALOGUE_TABLES else None
+        chunks = uuid_ranges(schema.names[0], self.chunks if name in CATALOGUE_TABLES else 1)
+        ranges = [f"{chunk} AND {where}" for chunk in chunks]
         table = f"{self.namespace}.{name}"
         rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self.properties)
         return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in schema])
@@ -112,5 +143,14 @@ def uuid_ranges(column: str, chunks: int) -> list[str]:
 
 
 def open_source(spark: SparkSession, location: str) -> Source:
-    """The source at ``location``: a JDBC URL or a folder."""
-    return JdbcSource(spark, location) if location.startswith("jdbc:") else ParquetSource(spark, location)
+    """The source at ``location``: a folder, or a JDBC URL.
+
+    A database's options are the session's settings that start with ``JDBC_SETTINGS``: ``namespace``, ``chunks``,
+    and any connection property, such as ``user`` and ``password``.
+    """
+    if not location.startswith("jdbc:"):
+        return ParquetSource(spark, location)
+    settings = spark.conf.getAll.items()
+    options = {name.removeprefix(JDBC_SETTINGS): value for name, value in settings if name.startswith(JDBC_SETTINGS)}
+    layout = {name: read(options.pop(name)) for name, read in (("namespace", str), ("chunks", int)) if name in options}
+    return JdbcSource(spark, location, properties=options, **layout)

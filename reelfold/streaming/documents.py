@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfold.operators.changes import affected_ids
-from reelfold.operators.links import Tables, narrow
+from reelfold.operators.links import Tables, links_of, narrow
 from reelfold.operators.merging import latest, union_all
+from reelfold.operators.skew import skew_join
 from reelfold.plans.edits import CREDIT_KEY, EDIT_ORDER, ROW_KEY, edited_tables
 from reelfold.plans.entity import Entity
 from reelfold.plans.movies import HAS_KNOWN_ROLE
@@ -40,7 +43,7 @@ class DocumentStream(StreamJob):
         """Make the full load that the feed starts from, unless the stream has begun already."""
         if not self.last_edits.is_written():
             with scratch_scope(self.spark):
-                self.sync.load(lambda entity: entity.extract(self.tables))
+                self.sync.load(lambda entity: entity.changed(self.tables))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.where(F.col("source_table").isin(self.watched))
@@ -51,16 +54,37 @@ class DocumentStream(StreamJob):
         entities = self.sync.entities
         found = materialize_all(*(affected_ids(self.tables, entity.root, entity.links, edited) for entity in entities))
         affected = {entity.name: ids for entity, ids in zip(entities, found)}
-        self.sync.load(lambda entity: entity.extract(self._current(entity, affected[entity.name])), replaces=affected)
 
-    def _current(self, entity: Entity, ids: DataFrame) -> Tables:
-        """The present state of just the rows that the documents in ``ids`` are made of."""
-        given = narrow(self.tables, entity.root, entity.links, ids)
+        def scope(entity: Entity) -> Tables:
+            ids = affected[entity.name]
+            if entity.faults is None:
+                return self._current(entity, ids, {})
+            # A document with a fault is not folded, so none of its other links is needed.
+            faults = materialize(self._faults(entity, ids, edited))
+            sound = materialize(ids.join(faults.select("id").distinct(), "id", "left_anti"))
+            links = {link.table: links_of(self.tables, link, sound) for link in entity.links}
+            return ChainMap({"faults": faults}, self._current(entity, ids, links))
+
+        self.sync.load(scope, replaces=affected)
+
+    def _faults(self, entity: Entity, ids: DataFrame, edited: Tables) -> DataFrame:
+        """The faults of ``ids``: as stored, but found anew on the links that have an edited row at either end."""
+        [link] = entity.links
+        roots, children = edited[entity.root].select("id"), edited[link.child].selectExpr("id AS child_id")
+        to_children = skew_join(self.tables[link.table], children.toDF(link.child_key), link.child_key, "left_semi")
+        touched = union_all([links_of(self.tables, link, roots), to_children])
+        stored = self.sync.faults(entity).read(keys=ids).where("child_id IS NOT NULL")
+        standing = skew_join(skew_join(stored, roots, "id", "left_anti"), children, "child_id", "left_anti")
+        return union_all([entity.faults(self._current(entity, ids, {link.table: touched})), standing])
+
+    def _current(self, entity: Entity, ids: DataFrame, links: Tables) -> Tables:
+        """The present state of just the rows that the documents in ``ids`` are made of, or that ``links`` reach."""
+        given = narrow(ChainMap(links, self.tables), entity.root, entity.links, ids)
         needed = [ids.selectExpr(f"'{entity.root}' AS source_table", "id")]
         for link in entity.links:
             needed.append(given[link.table].selectExpr(f"'{link.child}' AS source_table", f"{link.child_key} AS id"))
         edits = materialize(self.last_edits.read(keys=union_all(needed).distinct()))
-        return edited_tables(given, edits, entity.embedded_tables)
+        return entity.changed(edited_tables(given, edits, entity.embedded_tables))
 
 
 class CastListStream(StreamJob):

@@ -21,8 +21,10 @@ from reelfold.workspace import materialize
 class EditWindowStream(StreamJob):
     """Counts the edits, deletes and distinct rows of each source table in every window of ``seconds``."""
 
-    def __init__(self, spark: SparkSession, folder: str, seconds: int = POLL_SECONDS):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, seconds: int = POLL_SECONDS, state_partitions: int | None = None
+    ):
+        super().__init__(spark, folder, state_partitions)
         self.seconds = seconds
         schema = (
             "window_start timestamp_ntz, source_table string, edits bigint, deletes bigint, rows_touched bigint, "
@@ -58,8 +60,10 @@ class EditBurstStream(StreamJob):
     cell. Bursts are then chained from cells, of which even the busiest row has only one per gap.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = POLL_SECONDS):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, gap_seconds: int = POLL_SECONDS, state_partitions: int | None = None
+    ):
+        super().__init__(spark, folder, state_partitions)
         self.gap_seconds = gap_seconds
         schema = (
             "source_table string, id string, first_at timestamp_ntz, last_at timestamp_ntz, edits bigint, "

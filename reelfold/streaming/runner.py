@@ -17,7 +17,6 @@ from reelfold.plans.sync import POLL_SECONDS
 from reelfold.sources.tables import SCHEMAS
 from reelfold.workspace import materialize, scratch_scope
 
-
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
@@ -28,14 +27,16 @@ class StreamJob(ABC):
     Spark delivers a batch again if the stream stopped before finishing it, so ``apply`` must leave the same
     tables however often, and however partially, it has run before on that batch.
 
-    ``state_partitions`` is fixed by the first start. Each costs a commit per batch and none is ever merged, so
-    it defaults to one per core and not to the far larger number that batch shuffles need.
+    ``state_partitions`` is fixed by the first start, and each costs a commit per batch. On one machine it defaults
+    to the cores. A cluster may start with few of its cores, so there it defaults to the shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         self.spark = spark
         self.folder = folder
-        self.state_partitions = spark.sparkContext.defaultParallelism
+        is_local = spark.sparkContext.master.startswith("local")
+        usual = spark.sparkContext.defaultParallelism if is_local else spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.state_partitions = state_partitions or int(usual)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the work. Its new and updated rows are handed to ``apply``."""
@@ -78,12 +79,13 @@ def read_feed(spark: SparkSession, name: str, inbox: str, max_bytes_per_batch: i
 def replay(job: StreamJob, tables: Tables, name: str, deliveries: int = 3) -> None:
     """Put a whole recorded feed through a stream, in several deliveries with a stop and a restart between them.
 
-    Rows are dealt to the deliveries by their hash, without regard to their times, so many of them arrive late.
+    Rows are dealt to the deliveries at random, so many of them arrive late, and copies in different batches.
     """
     inbox = f"{job.folder}/inbox"
-    delivery = F.pmod(F.xxhash64(*tables[name].columns), deliveries)
+    delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), deliveries)
+    dealt = materialize(tables[name].withColumn("_delivery", delivery))
     for number in range(deliveries):
-        tables[name].where(delivery == number).write.mode("append").parquet(inbox)
+        dealt.where(f"_delivery = {number}").drop("_delivery").write.mode("append").parquet(inbox)
         job.drain(read_feed(job.spark, name, inbox))
 
 

@@ -51,8 +51,15 @@ class SavedSearchStream(StreamJob):
 class TrendingSearchStream(StreamJob):
     """Counts the requests for each search text in sliding windows. Late requests count, so no window closes."""
 
-    def __init__(self, spark: SparkSession, folder: str, length: str = "24 hours", slide: str = "6 hours"):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        length: str = "24 hours",
+        slide: str = "6 hours",
+        state_partitions: int | None = None,
+    ):
+        super().__init__(spark, folder, state_partitions)
         self.length = length
         self.slide = slide
         schema = "window_start timestamp_ntz, plain_text string, requests bigint"

@@ -16,7 +16,7 @@ from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +25,14 @@ Result = TypeVar("Result")
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class by its full name, which spares a call into the JVM for each part of that name."""
+    return JavaClass(name, spark.sparkContext._gateway._gateway_client)
+
+
 def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and ``path`` in the form that it takes."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -44,7 +49,10 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelfold-"))
+    temporary = tempfile.mkdtemp(prefix="reelfold-")
+    files, location = file_system(spark, temporary)
+    files.deleteOnExit(location)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

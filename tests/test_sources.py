@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 
 from reelfold.jobs import loading
 from reelfold.jobs.common import sync_in
-from reelfold.jobs.sql import statements
+from reelfold.jobs.sql import shared_statement, statements
 from reelfold.operators.changes import changed_since
+from reelfold.plans.delivery import deliver_changes
+from reelfold.plans.genres import GENRES
 from reelfold.plans.movies import MOVIES, ROLES
 from reelfold.plans.persons import PERSONS
 from reelfold.sources import receivers
 from reelfold.sources.backup import restore_backup, write_backup
-from reelfold.sources.bulk import bulk_actions, send_actions
-from reelfold.sources.tables import CATALOGUE_TABLES, JdbcSource, open_source, uuid_ranges
-from tests.catalogues import MARK, film
+from reelfold.sources.bulk import bulk_actions, export_actions, send_actions
+from reelfold.sources.tables import CATALOGUE_TABLES, JDBC_SETTINGS, open_source, uuid_ranges
+from tests.catalogues import MARK, NEW, film, genre
 from tests.support import assert_same_rows, by_id, read_table, records, run_sql, tuples
 
 
@@ -50,7 +52,7 @@ def test_id_ranges_take_every_row_exactly_once(spark, chunks):
     assert tuples(spark.createDataFrame([(key,) for key in ids], "id string").selectExpr(met).distinct()) == [(1,)]
 
 
-def test_a_database_gives_the_same_documents_as_files(spark, tiny_dir):
+def test_a_database_gives_the_same_documents_as_files(spark, tiny_dir, configure, monkeypatch):
     """The database is the Derby that ships with Spark, held in this process's memory."""
     files, url = open_source(spark, tiny_dir), "jdbc:derby:memory:catalogue"
     connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
@@ -63,10 +65,18 @@ def test_a_database_gives_the_same_documents_as_files(spark, tiny_dir):
             connection.createStatement().execute(f"INSERT INTO content.{name} VALUES ({', '.join(values)}, 0)")
     connection.close()
 
-    database = JdbcSource(spark, url, chunks=3)
+    configure({f"{JDBC_SETTINGS}chunks": "3", f"{JDBC_SETTINGS}fetchsize": "7"})
+    database = open_source(spark, url)
+    assert database.properties["fetchsize"] == "7"
     assert database["film_work"].rdd.getNumPartitions() == 3
     assert by_id(MOVIES.extract(database)) == by_id(MOVIES.extract(files))
-    assert by_id(changed_since(open_source(spark, url)["film_work"], MARK)).keys() == {film(3)}
+    assert by_id(changed_since(database["film_work"], MARK)).keys() == {film(3)}
+
+    fetched, scan = {}, database.scan
+    monkeypatch.setattr(database, "scan", lambda name, *where: fetched.setdefault(name, scan(name, *where)))
+    marks = {"film_work": NEW, "person": NEW, "genre": MARK}
+    assert by_id(MOVIES.extract(database, marks)) == by_id(MOVIES.extract(files, marks))
+    assert [fetched[name].count() for name in CATALOGUE_TABLES] == [1, 2, 2, 2, 2]
 
 
 def test_timestamps_stored_with_a_zone_are_read_as_utc(spark, tmp_path):
@@ -99,6 +109,57 @@ def test_an_export_parses_to_the_documents_and_replaces_the_one_before(spark, ti
         assert [row["label"]] == [document[name] for name in ("title", "full_name", "name") if name in document]
 
 
+def test_an_index_folder_holds_only_the_last_export_that_finished(spark, tmp_path):
+    def export(ids: str) -> None:
+        export_actions(bulk_actions(spark.range(2).selectExpr(f"{ids} AS id"), "things"), str(tmp_path), "things")
+
+    def exported() -> list[str]:
+        lines = (line for path in (tmp_path / "things").rglob("part-*") for line in path.read_text().splitlines())
+        return sorted(json.loads(line)["_id"] for line in lines)
+
+    export("'old' || id")
+    (tmp_path / "things" / "notes").write_text("not ours")
+    with pytest.raises(Exception, match="made-up failure"):
+        export("string(raise_error('made-up failure'))")
+    assert exported() == ["old0", "old1"]
+    export("'new' || id")
+    assert exported() == ["new0", "new1"] and (tmp_path / "things" / "notes").exists()
+
+
+def test_the_receiver_loses_exactly_the_orphans(spark, data_dir, tmp_path):
+    removed = records(loading.bulk_remove_orphans(spark, data_dir, str(tmp_path)).drop("chunk"))
+    assert_same_rows(removed, run_sql(data_dir, shared_statement("orphans")))
+    remaining = expected_documents(data_dir)
+    assert removed and all(remaining.pop((row["entity"], row["id"])) for row in removed)
+    held = records(receivers.received_documents(spark, f"{tmp_path}/received"))
+    assert {(row["entity"], row["id"]): json.loads(row["document"]) for row in held} == remaining
+
+
+def test_a_removal_from_a_stored_table_is_delivered_once_even_after_compaction(spark, tiny_dir, tmp_path):
+    sync = sync_in(spark, str(tmp_path), [GENRES])
+    receiver = receivers.FolderReceiver(f"{tmp_path}/received", {GENRES.name: GENRES.schema})
+    sync.run_cycle(open_source(spark, tiny_dir))
+    deliver_changes(sync, receiver)
+    table = sync.documents(GENRES)
+    table.upsert(table.read().limit(0), remove=table.read().where(f"id = '{genre(1)}'"))
+    table.compact()
+    assert tuples(deliver_changes(sync, receiver).select("id", "ok")) == [(genre(1), True)]
+    assert deliver_changes(sync, receiver).isEmpty() and receiver(GENRES.name, [(genre(1), None)]) == [None]
+    assert by_id(receivers.received_documents(spark, receiver.folder)).keys() == {genre(2), genre(3)}
+
+
+@pytest.mark.parametrize(("status", "attempts"), [(400, 1), (401, 1), (429, 3), (503, 3)])
+def test_only_http_errors_that_may_pass_are_retried(spark, tmp_path, status, attempts):
+    def failing(index, documents):
+        (tmp_path / str(len(list(tmp_path.iterdir())))).touch()
+        raise HTTPError("http://search.invalid", status, "made-up refusal", None, None)
+
+    actions = bulk_actions(spark.sql("SELECT 'a' AS id"), "things")
+    with pytest.raises(Exception, match="made-up refusal"):
+        send_actions(actions, "things", failing, 10, retry_delays=[0, 0]).collect()
+    assert len(list(tmp_path.iterdir())) == attempts
+
+
 def test_the_receiver_gets_exactly_the_accepted_documents_once(spark, data_dir, tmp_path):
     def received_files() -> dict[Path, int]:
         return {path: path.stat().st_mtime_ns for path in (tmp_path / "received").rglob("*.json")}
@@ -173,6 +234,10 @@ def test_a_search_server_gets_an_index_and_bulk_requests(monkeypatch):
     assert (acted["type"], acted["dynamic"]) == ("nested", "strict")
     assert acted["properties"]["title"]["fields"] == {"raw": {"type": "keyword"}}
 
+    items[1] = {"status": 404, "result": "not_found"}
+    assert server("persons", [("a", None), ("b", None)]) == [None, None]
+    assert sent[-1][2].decode() == '{"delete": {"_id": "a"}}\n{"delete": {"_id": "b"}}\n'
+
     items[1] = {"status": 429}
     with pytest.raises(ConnectionError):
         server("persons", [("a", "{}"), ("b", "{}")])

@@ -34,7 +34,7 @@ def test_a_new_table_is_empty_and_an_existing_one_is_left_alone(table):
 
 
 def test_upserts_and_removals_behave_like_a_dict_across_compactions(table):
-    draw, expected = random.Random(0), {}
+    draw, expected, counted = random.Random(0), {}, [(0, 0)]
     for step in range(10):
         written, also_written, removed = draw.sample(["a", "b", "c", "d", None], 3)
         changes = {written: step, also_written: None}
@@ -42,16 +42,19 @@ def test_upserts_and_removals_behave_like_a_dict_across_compactions(table):
         expected = {key: value for key, value in (expected | changes).items() if key != removed}
         assert tuples(table.read()) == sorted(expected.items(), key=repr)
         assert len(table.folder.current()) <= 4
+        assert {table.count(*known) for known in counted[-2:]} == {len(expected)}
+        counted.append((table.folder.version(), len(expected)))
 
 
 def test_an_upsert_writes_only_its_own_rows_and_remembers_when(table):
     table.replace(rows(table, ("a", 1), ("b", 1), ("c", 1)))
     table.upsert(rows(table, ("b", 2)), remove=rows(table, ("c", 0)))
-    assert tuples(table.keys_changed_since(1)) == [("b",), ("c",)]
+    changes = [("b", 2, False), ("c", None, True)]
+    assert (tuples(table.changes_since(1)), table.written_whole_since(1)) == (changes, False)
     assert tuples(table.read(keys=rows(table, ("b", 0), ("c", 0)))) == [("b", 2)]
     table.compact()
     assert tuples(table.read_versioned()) == [("a", 1, 1), ("b", 2, 2)]
-    assert table.keys_changed_since(1) is None
+    assert (tuples(table.changes_since(1)), table.written_whole_since(1)) == (changes, True)
 
 
 def test_a_failed_write_is_never_read_and_does_not_block_the_next(spark, table):

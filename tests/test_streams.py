@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -68,6 +69,27 @@ def test_documents_follow_repairs_and_deletes_and_ignore_late_edits(spark, tiny_
     assert sync.quarantine(MOVIES).read().isEmpty()
 
 
+def test_an_edited_film_updates_a_quarantined_persons_faults_without_their_other_credits(spark, tiny_dir, tmp_path):
+    seen = set()
+
+    def watching(step):
+        def watched(tables):
+            seen.update(tuples(tables["person_film_work"].select("film_work_id", "person_id")))
+            return step(tables)
+
+        return watched
+
+    persons = replace(PERSONS, query=watching(PERSONS.query), faults=watching(PERSONS.faults))
+    sync = sync_in(spark, str(tmp_path), [persons])
+    job = DocumentStream(sync, open_source(spark, tiny_dir))
+    job.seed()
+    seen.clear()
+    deliver_with_crash(job, "catalog_edits", edit(1, "film_work", film(2), None, 6.0))
+    assert (film(2), person(4)) in seen and (film(4), person(4)) not in seen
+    faults = sync.faults(persons).read().where(f"id = '{person(4)}'").select("child_id", "field")
+    assert tuples(faults) == [(film(2), "title"), (film(4), "imdb_rating")]
+
+
 def test_a_cast_list_that_empties_is_removed_and_stays_so(spark, tiny_dir, tmp_path):
     job = CastListStream(spark, str(tmp_path))
     job.seed(open_source(spark, tiny_dir)["person_film_work"])
@@ -92,8 +114,7 @@ def test_a_late_edit_joins_two_bursts_with_the_state_kept_as_on_a_cluster(spark,
 
 
 def test_window_counts_ignore_copies_in_later_batches(spark, tmp_path):
-    job = EditWindowStream(spark, str(tmp_path))
-    job.state_partitions, settings = 2, spark.conf.getAll
+    job, settings = EditWindowStream(spark, str(tmp_path), state_partitions=2), spark.conf.getAll
     copied = edit(1, "person", person(1), modified=OLD, seconds=119.999999)
     deliver(job, "catalog_edits", copied, copied, edit(2, "person", person(1), modified=None, seconds=86_400))
     deliver_with_crash(job, "catalog_edits", copied, edit(3, "person", person(1), modified=None, deleted=True))
@@ -111,10 +132,10 @@ def test_an_alert_needs_every_term_and_keeps_the_earliest_edit(spark, tmp_path):
     assert tuples(job.alerts.read()) == [(7, film(1), at(0), 2)]
 
 
-def test_a_running_stream_counts_a_request_in_four_windows(spark, tmp_path):
-    job = TrendingSearchStream(spark, str(tmp_path))
-    deliver_with_crash(job, "search_log", (1, at(0), "Big  LAKE", None, None))
-    running = job.start(arrive(job, "search_log", (2, at(1), "big lake!", None, None)), poll_seconds=1)
+def test_a_running_stream_counts_a_request_in_four_windows_and_its_later_copy_in_none(spark, tmp_path):
+    job, copied = TrendingSearchStream(spark, str(tmp_path)), (1, at(0), "Big  LAKE", None, None)
+    deliver_with_crash(job, "search_log", copied)
+    running = job.start(arrive(job, "search_log", copied, (2, at(1), "big lake!", None, None)), poll_seconds=1)
     running.processAllAvailable()
     running.stop()
     assert set(tuples(job.leaders())) == {(at(-3600 * hours), 1, "big lake", 2) for hours in (0, 6, 12, 18)}

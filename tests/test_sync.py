@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -10,9 +11,13 @@ from py4j.protocol import Py4JJavaError
 from reelfold.jobs.common import sync_in
 from reelfold.plans.genres import GENRE_PROFILES, GENRES
 from reelfold.plans.movies import MOVIES
+from reelfold.plans.persons import PERSONS
 from reelfold.plans.sync import CATALOGUE, Sync
-from reelfold.sources.store import StoredTable
-from reelfold.sources.tables import open_source
+from reelfold.search.analysis import Analyzer
+from reelfold.search.index import TextIndex
+from reelfold.search.stored_index import StoredIndex
+from reelfold.sources.store import StoredTable, literal_rows
+from reelfold.sources.tables import NAME_COLUMNS, open_source
 from tests.catalogues import NEW, OLD, TINY, film, genre, person
 from tests.support import by_id, tuples, write_tables
 
@@ -27,8 +32,10 @@ def genres_source(spark, tmp_path_factory):
 
 
 def state_of(sync: Sync) -> list[list[tuple]]:
-    tables = [sync.documents(GENRES), sync.quarantine(GENRES), sync.ledger, sync.run_log, sync.marks]
-    return [tuples(table.read()) for table in tables]
+    """All that a sync has stored, but for the numbers of its writes."""
+    tables = [sync.documents(GENRES), sync.quarantine(GENRES), sync.ledger, sync.run_log]
+    marks = sync.marks.read().select("*", "totals.stored", "totals.validated_ever").drop("totals")
+    return [tuples(marks), *(tuples(table.read()) for table in tables)]
 
 
 def test_a_first_cycle_fills_tables_ledgers_and_marks_and_a_second_changes_nothing(spark, tiny_dir, tmp_path):
@@ -110,6 +117,53 @@ def test_a_retry_loads_repairs_that_polling_cannot_see(spark, genres_source, tmp
     assert (tuples(sync.marks.read()), tuples(sync.ledger.read().where("ledger = 'reject'"))) == untouched
 
 
+def test_an_idle_cycle_reads_and_writes_nothing_but_its_marks_and_log(spark, tiny_dir, tmp_path, monkeypatch, caplog):
+    sync, tables = sync_in(spark, str(tmp_path)), open_source(spark, tiny_dir)
+    with caplog.at_level("INFO", "reelfold"):
+        sync.run_cycle(tables)
+    assert all(re.search(rf"{entity.name}: stored \d+ documents in [\d.]+ s", caplog.text) for entity in CATALOGUE)
+
+    before, scanned, scan = set(tmp_path.rglob("_SUCCESS")), set(), StoredTable._scan
+    monkeypatch.setattr(StoredTable, "_scan", lambda table, *args: scanned.add(table.folder.path) or scan(table, *args))
+    sync.run_cycle({name: tables[name] for name in NAME_COLUMNS})
+    assert scanned == {sync.marks.folder.path}
+    assert sorted(path.parts[-3] for path in set(tmp_path.rglob("_SUCCESS")) - before) == ["marks", "run_log"]
+    totals = sync.run_log.read().where("cycle = 2").select("entity", "stored", "validated_ever")
+    assert tuples(totals) == [("genres", 3, 3), ("movies", 4, 4), ("persons", 4, 5)]
+
+
+def test_a_quarantined_person_names_the_film_until_it_is_repaired(spark, tiny_dir, tmp_path):
+    sync = sync_in(spark, f"{tmp_path}/sync", [PERSONS])
+    sync.run_cycle(open_source(spark, tiny_dir))
+    producer = (person(6), film(5), "producer", "role", "undeclared")
+    assert tuples(sync.faults(PERSONS).read()) == [(person(4), film(4), "actor", "imdb_rating", "missing"), producer]
+    assert all('"films":null' in row.document for row in sync.quarantine(PERSONS).read().collect())
+
+    repaired = {"film_work": [(film(4), "Rated", None, 1.0, OLD)], "person": [(person(4), "Touched", LATER)]}
+    sync.run_cycle(open_source(spark, write_tables(tmp_path / "repaired", TINY | repaired)))
+    assert tuples(sync.faults(PERSONS).read()) == [producer]
+
+
+def test_an_index_refresh_after_compaction_analyses_only_what_changed(spark, tmp_path, monkeypatch):
+    documents = sync_in(spark, str(tmp_path)).documents(GENRES)
+    index, analysed, build = StoredIndex(spark, f"{tmp_path}/index", Analyzer()), [], TextIndex.build
+
+    def genres(*rows: tuple):
+        return literal_rows(spark, [(genre(number), "Name", text) for number, text in rows], documents.schema)
+
+    documents.upsert(genres((1, "kept"), (2, "old"), (3, "gone")))
+    index.refresh(documents)
+    documents.upsert(genres((2, "new")), remove=genres((3, None)))
+    documents.compact()
+    monkeypatch.setattr(TextIndex, "build", lambda units, how: analysed.extend(by_id(units)) or build(units, how))
+    index.refresh(documents)
+    assert (analysed, set(by_id(index.terms.read(), "term"))) == ([genre(2)], {"kept", "new"})
+
+    documents.replace(genres((4, "last")))
+    index.refresh(documents)
+    assert tuples(index.postings.read().select("id", "term")) == [(genre(4), "last")]
+
+
 def test_unwritable_state_is_an_error_before_anything_is_loaded(spark, tiny_dir, tmp_path):
     (tmp_path / "state").write_text("a file where the folder should be")
     with pytest.raises(Py4JJavaError):

@@ -14,6 +14,7 @@ from reelfold.plans.entity import Entity
 from reelfold.plans.sync import CATALOGUE, Sync
 from reelfold.search.analysis import Analyzer
 from reelfold.search.index import TextIndex, column_units
+from reelfold.search.stored_index import StoredIndex
 from reelfold.sources.tables import open_source
 from reelfold.workspace import concurrently, scratch_folder
 
@@ -48,9 +49,21 @@ def whole_texts(tables: Tables) -> DataFrame:
     return tables["film_work"].selectExpr("id", "concat_ws(' ', title, description) AS text")
 
 
-def indexed(tables: Tables, entity: Entity, fields: Sequence[str]) -> tuple[Collection, TextIndex]:
-    """An entity's loadable documents, and an index of the given text fields."""
+def text_index(tables: Tables, entity: Entity, fields: Sequence[str] | None, folder: str | None) -> TextIndex:
+    """The entity's index as stored under ``folder`` or, without one, a new index of these fields (by default all)."""
+    analyzer = analyzer_of(tables)
+    if folder:
+        return StoredIndex(tables[entity.root].sparkSession, f"{folder}/{entity.name}", analyzer).read()
+    return TextIndex.build(entity.collection(tables).text_units(fields), analyzer)
+
+
+def indexed(
+    tables: Tables, entity: Entity, fields: Sequence[str] | None, folder: str | None
+) -> tuple[Collection, TextIndex]:
+    """An entity's loadable documents, and its ``text_index``."""
     collection = entity.collection(tables)
+    if folder:
+        return collection, text_index(tables, entity, fields, folder)
     return collection, TextIndex.build(collection.text_units(fields), analyzer_of(tables))
 
 

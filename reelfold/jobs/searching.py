@@ -1,4 +1,8 @@
-"""Answering the table of saved searches, browsing tables, and reports on the search log."""
+"""Answering the table of saved searches, browsing tables, and reports on the search log.
+
+A search of the documents takes as ``index`` the folder that ``search_index_build`` wrote, and then reads only the
+postings of its own terms. Without one, it first indexes the fields that it needs.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfold.jobs.common import FILM_TEXTS, analyzer_of, film_index, indexed
+from reelfold.jobs.common import FILM_TEXTS, analyzer_of, film_index, indexed, text_index
 from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
 from reelfold.operators.skew import skew_join
-from reelfold.operators.unfolding import Collection
 from reelfold.plans.entity import Entity
 from reelfold.plans.movies import MOVIES, ROLES
 from reelfold.plans.persons import PERSONS
@@ -32,6 +35,7 @@ from reelfold.search.matching import (
     top_hits,
 )
 from reelfold.search.phrases import phrase_occurrences
+from reelfold.search.stored_index import StoredIndex
 from reelfold.sources.store import store
 from reelfold.sources.tables import open_source
 from reelfold.workspace import materialize, scratch_folder
@@ -41,10 +45,23 @@ FACET_FIELDS = ("genres.name", "actors.id", "writers.id", "directors.id", "title
 FACET_SIZE = 100
 
 
-def replay_requests(tables: Tables, requests: DataFrame, entity: Entity = MOVIES) -> DataFrame:
-    """Index an entity's documents and answer ``requests`` (request_id, body) written as a search server's JSON."""
-    collection = Collection(materialize(entity.documents(tables)), entity.schema)
-    return answer_requests(requests, collection, TextIndex.build(collection.text_units(), analyzer_of(tables)))
+def replay_requests(
+    tables: Tables, requests: DataFrame, entity: Entity = MOVIES, index: str | None = None
+) -> DataFrame:
+    """Answer ``requests`` (request_id, body), written as a search server's JSON, over an entity's documents."""
+    return answer_requests(requests, *indexed(tables, entity, None, index))
+
+
+def search_request_replay(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
+    """Answer the table of JSON requests to the movies index with their totals, hits, scores and buckets.
+
+    They are answered from a stored index, as a server would. Without ``index``, one is stored first.
+    """
+    tables, folder = open_source(spark, data_dir), index or scratch_folder(spark)
+    movies, stored = MOVIES.collection(tables), StoredIndex(spark, f"{folder}/{MOVIES.name}", analyzer_of(tables))
+    if not index:
+        stored.rebuild(movies.text_units())
+    return answer_requests(tables["search_requests"], movies, stored.read())
 
 
 def match_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,75 +78,77 @@ def fuzzy_term_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     return expansions(index, materialize(terms)).drop("field")
 
 
-def movie_fuzzy_search(spark: SparkSession, data_dir: str, fields: Sequence[str] = SEARCH_BOX_FIELDS) -> DataFrame:
+def movie_fuzzy_search(
+    spark: SparkSession, data_dir: str, fields: Sequence[str] = SEARCH_BOX_FIELDS, index: str | None = None
+) -> DataFrame:
     """Search several movie fields, tolerating typos. The best field sets the score; unknown ones are ignored."""
     tables = open_source(spark, data_dir)
-    _, index = indexed(tables, MOVIES, fields)
-    return top_hits(best_field(match(index, _first_clause(tables, fields), fuzzy=True)))
+    searched = text_index(tables, MOVIES, fields, index)
+    return top_hits(best_field(match(searched, _first_clause(tables, fields), fuzzy=True)))
 
 
-def search_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_all_fields(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Search all top-level movie fields, analysed and exact. The best field sets the score."""
     tables = open_source(spark, data_dir)
     analysed = [leaf.path for leaf in text_leaves(MOVIES.schema) if not leaf.parent]
     exact = [leaf.path for leaf in keyword_leaves(MOVIES.schema) if not leaf.parent]
-    movies, index = indexed(tables, MOVIES, analysed)
+    movies, searched = indexed(tables, MOVIES, analysed, index)
     matches = [
-        match(index, _first_clause(tables, analysed)),
+        match(searched, _first_clause(tables, analysed)),
         match_exact(movies.keyword_units(exact), _first_clause(tables, exact)),
     ]
     return top_hits(best_field(union_all(matches)))
 
 
-def bool_must_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def bool_must_search(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Find the movies that match a search in the title and, if it has one, its second clause in the cast."""
     tables = open_source(spark, data_dir)
-    _, index = indexed(tables, MOVIES, ["title", "actors_names"])
+    searched = text_index(tables, MOVIES, ["title", "actors_names"], index)
     clauses = _both_clauses(tables, "title", "actors_names")
-    return top_hits(bool_must(match(index, clauses), clauses))
+    return top_hits(bool_must(match(searched, clauses), clauses))
 
 
-def nested_actor_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def nested_actor_search(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Find movies by actor, with all clauses matching within the name of one and the same actor."""
     tables = open_source(spark, data_dir)
-    _, index = indexed(tables, MOVIES, ["actors.full_name"])
+    searched = text_index(tables, MOVIES, ["actors.full_name"], index)
     clauses = _both_clauses(tables, "actors.full_name", "actors.full_name")
-    hits = nested_hits(bool_must(match(index, clauses), clauses))
+    hits = nested_hits(bool_must(match(searched, clauses), clauses))
     return top_hits(hits).withColumnRenamed("matched", "matched_actors")
 
 
-def person_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_name_search(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Find people by their name in the persons index, tolerating typos."""
     tables = open_source(spark, data_dir)
-    _, index = indexed(tables, PERSONS, ["full_name"])
-    return top_hits(match(index, _first_clause(tables, ["full_name"]), fuzzy=True))
+    searched = text_index(tables, PERSONS, ["full_name"], index)
+    return top_hits(match(searched, _first_clause(tables, ["full_name"]), fuzzy=True))
 
 
-def person_search_by_film(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_search_by_film(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Find, per role, the people whose films have a title that matches a search."""
     tables = open_source(spark, data_dir)
     fields = [f"films.{role}.title" for role in ROLES]
-    _, index = indexed(tables, PERSONS, fields)
-    matches = match(index, _first_clause(tables, fields)).withColumn("role", F.expr("split_part(field, '.', 2)"))
+    searched = text_index(tables, PERSONS, fields, index)
+    matches = match(searched, _first_clause(tables, fields)).withColumn("role", F.expr("split_part(field, '.', 2)"))
     per_role = ["query_id", "role"]
     return top_hits(nested_hits(matches, per_role), group=per_role).withColumnRenamed("matched", "matched_films")
 
 
-def genre_filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_filtered_search(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Search titles within a search's genre, if it has one. The filter narrows the hits but not their scores."""
     tables = open_source(spark, data_dir)
-    movies, index = indexed(tables, MOVIES, ["title"])
-    hits = skew_join(match(index, _first_clause(tables, ["title"])), tables["search_queries"], "query_id")
+    movies, searched = indexed(tables, MOVIES, ["title"], index)
+    hits = skew_join(match(searched, _first_clause(tables, ["title"])), tables["search_queries"], "query_id")
     hits = skew_join(hits, movies.documents.selectExpr("id", "title", "imdb_rating", "genres.id AS genre_ids"), "id")
     passed = hits.where("genre_id IS NULL OR array_contains(genre_ids, genre_id)")
     return top_hits(passed.select("query_id", "id", "score", "title", "imdb_rating"))
 
 
-def search_result_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_result_facets(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Break each search's whole result set down by genre, with counts and mean rating."""
     tables = open_source(spark, data_dir)
-    movies, index = indexed(tables, MOVIES, FILM_TEXTS)
-    return browsing.hits_by_genre(best_field(match(index, _first_clause(tables, FILM_TEXTS))), movies.documents)
+    movies, searched = indexed(tables, MOVIES, FILM_TEXTS, index)
+    return browsing.hits_by_genre(best_field(match(searched, _first_clause(tables, FILM_TEXTS))), movies.documents)
 
 
 def term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

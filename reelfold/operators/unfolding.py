@@ -31,20 +31,28 @@ class Collection:
         """``id, field, element_id, values``: one row per unit of the given fields.
 
         A unit is a top-level field (``element_id`` is empty) or that field of one nested object. A list of
-        strings is a single unit, so it needs the folded document, which then serves for all fields.
+        strings is a single unit too but, where it is read from the flat elements, comes as one row per value.
         """
-        nested = [leaf for leaf in leaves if leaf.parent]
-        if self.elements is None or not nested or any(leaf.is_list for leaf in leaves):
+        if self.elements is None:
             return _document_units(self.documents, leaves)
-        parts = [_element_units(self.elements, nested)]
-        if len(nested) < len(leaves):
-            parts.append(_document_units(self.documents, [leaf for leaf in leaves if not leaf.parent]))
-        return union_all(parts)
+        nested, lists = [leaf for leaf in leaves if leaf.parent], self._flat_lists(leaves)
+        own = [leaf for leaf in leaves if leaf not in nested + lists]
+        sources = [
+            (_element_units, self.elements, nested),
+            (_list_units, self.elements, lists),
+            (_document_units, self.documents, own),
+        ]
+        return union_all(read(rows, wanted) for read, rows, wanted in sources if wanted)
 
     def text_units(self, fields: Container[str] | None = None) -> DataFrame:
-        """``id, field, element_id, text`` for the analysed fields: all, or those of ``fields`` that exist."""
-        units = self.units(_chosen(text_leaves(self.schema), fields))
-        return units.selectExpr("id", "field", "element_id", "array_join(values, ' ') AS text")
+        """``id, field, element_id, text`` for the analysed fields: all, or those of ``fields`` that exist.
+
+        If some units come in several rows, the further column ``partial`` marks those rows.
+        """
+        leaves = _chosen(text_leaves(self.schema), fields)
+        lists = [leaf.path for leaf in self._flat_lists(leaves)]
+        partial = [f"{is_in('field', lists)} AS partial"] if lists else []
+        return self.units(leaves).selectExpr("id", "field", "element_id", "array_join(values, ' ') AS text", *partial)
 
     def keyword_units(self, fields: Container[str] | None = None) -> DataFrame:
         """``id, field, element_id, text`` for the exact fields: all, or those of ``fields`` that exist."""
@@ -60,6 +68,9 @@ class Collection:
         values = self.units(leaves).selectExpr("field", "explode(values) AS value", "id")
         return values.where("value IS NOT NULL").distinct()
 
+    def _flat_lists(self, leaves: Sequence[Leaf]) -> list[Leaf]:
+        return [leaf for leaf in leaves if self.elements is not None and "of" in leaf.field.metadata]
+
 
 def _document_units(documents: DataFrame, leaves: Sequence[Leaf]) -> DataFrame:
     def units_sql(leaf: Leaf) -> str:
@@ -81,6 +92,17 @@ def _element_units(elements: DataFrame, leaves: Sequence[Leaf]) -> DataFrame:
     return items.selectExpr("id", f"inline(CASE list {cases} END)")
 
 
+def _list_units(elements: DataFrame, leaves: Sequence[Leaf]) -> DataFrame:
+    origins = {leaf.path: leaf.field.metadata["of"].rsplit(".", 1) for leaf in leaves}
+    cases = " ".join(
+        f"WHEN '{objects}' THEN named_struct('field', '{path}', 'value', `{name}`)"
+        for path, (objects, name) in origins.items()
+    )
+    items = elements.where(is_in("list", [objects for objects, _ in origins.values()]))
+    values = items.selectExpr("root_id AS id", f"inline(array(CASE list {cases} END))").distinct()
+    return values.selectExpr("id", "field", "'' AS element_id", "array(value) AS values")
+
+
 def _unit_sql(leaf: Leaf) -> str:
     """SQL for one unit. A nested field is read from the object called ``item``."""
     element_id, value = ("item.id", f"item.`{leaf.field.name}`") if leaf.parent else ("''", f"`{leaf.field.name}`")

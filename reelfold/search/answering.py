@@ -24,6 +24,8 @@ from reelfold.search.matching import best_field, bool_must, match, match_exact,
 from reelfold.search.requests import read_leaves, read_requests
 from reelfold.workspace import concurrently, materialize
 
+_FACET_KEY = ["query_key", "path", "field"]
+
 
 def answer_requests(requests: DataFrame, collection: Collection, index: TextIndex) -> DataFrame:
     """Answer ``requests`` (request_id, body) with rows of ``request_id, section, name, rank, key, score, count``.
@@ -31,21 +33,26 @@ def answer_requests(requests: DataFrame, collection: Collection, index: TextInde
     ``total``   one row, whose ``count`` is the number of matching documents
     ``hit``     the requested page: ``key`` is a document's id, with its ``rank`` and ``score``
     ``bucket``  for the aggregation called ``name``: ``key`` is an exact value and ``count`` its documents
+                or, in an aggregation ``outer>inner`` under a nested one, its nested objects
+    ``nested``  for the nested aggregation called ``name``: the ``count`` of the hits' objects on its path
     ``error``   the only row of a request that cannot be answered; ``key`` is the reason
     """
     requests = materialize(read_requests(requests, collection.schema))
     queries = requests.where("fault IS NULL").select("query_key", "query").distinct()
     leaves = materialize(read_leaves(queries, collection.schema))
-    faulty = leaves.where("fault IS NOT NULL").selectExpr("query_key", "fault AS query_fault").distinct()
+    faulty = leaves.where("fault IS NOT NULL").groupBy("query_key").agg(F.expr("min(fault) AS query_fault"))
     requests = skew_join(requests, faulty, "query_key", "left").withColumn("fault", F.coalesce("fault", "query_fault"))
     sound = materialize(requests.where("fault IS NULL").select("request_id", "query_key", "skip", "size", "facets"))
 
     hits = materialize(_hits(leaves.join(faulty, "query_key", "left_anti"), collection, index))
     totals = skew_join(sound, hits.groupBy("query_key").count(), "query_key", "left").fillna({"count": 0})
+    facets = materialize(sound.selectExpr("request_id", "query_key", "inline(facets)"))
+    counts = materialize(_value_counts(facets, hits, collection))
     sections = {
         "total": totals.select("request_id", "count"),
         "hit": _pages(sound, hits),
-        "bucket": _buckets(sound, hits, collection),
+        "bucket": _buckets(facets, counts),
+        "nested": _object_counts(facets, counts),
         "error": requests.where("fault IS NOT NULL").selectExpr("request_id", "fault AS key"),
     }
     answers = union_all(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
@@ -111,14 +118,22 @@ def _pages(requests: DataFrame, hits: DataFrame) -> DataFrame:
     return skew_join(wanted, ranked, ["query_key", "rank"]).selectExpr("request_id", "rank", "id AS key", "score")
 
 
-def _buckets(requests: DataFrame, hits: DataFrame, collection: Collection) -> DataFrame:
-    facet = ["query_key", "field"]
-    wanted = requests.selectExpr("request_id", "query_key", "inline(facets)")
-    wanted = wanted.where(F.col("field").isin([leaf.path for leaf in indexed_leaves(collection.schema)]))
-    widest, fields = wanted.selectExpr("ifnull(max(size), 0)", "collect_set(field)").first()
+def _value_counts(facets: DataFrame, hits: DataFrame, collection: Collection) -> DataFrame:
+    """How often each ``key`` occurs among a query's hits. As on the server, a field is seen only from its own path."""
+    own_paths = [f"{leaf.parent or ''}>{leaf.path}" for leaf in keyword_leaves(collection.schema)]
+    wanted = facets.where(F.concat_ws(">", "path", "field").isin(own_paths)).select(_FACET_KEY).distinct()
+    [fields] = wanted.selectExpr("collect_set(field)").first()
+    held = skew_join(skew_join(hits, wanted, "query_key"), collection.keyword_units(fields or None), ["field", "id"])
+    return held.groupBy(*_FACET_KEY, F.col("text").alias("key")).count()
+
+
+def _buckets(facets: DataFrame, counts: DataFrame) -> DataFrame:
+    [widest] = facets.selectExpr("ifnull(max(size), 0)").first()
+    ranked = skew_join(facets, top_k(counts, _FACET_KEY, [F.desc("count"), "key"], widest), _FACET_KEY)
+    return ranked.where("rank <= size").select("request_id", "name", "rank", "key", "count")
+
 
-    faceted = skew_join(hits, wanted.select(facet).distinct(), "query_key")
-    held = skew_join(faceted, collection.exact_values(fields or None), ["field", "id"])
-    counts = held.groupBy(*facet, F.col("value").alias("key")).count()
-    ranked = top_k(counts, facet, [F.desc("count"), "key"], widest)
-    return skew_join(wanted, ranked, facet).where("rank <= size").select("request_id", "name", "rank", "key", "count")
+def _object_counts(facets: DataFrame, counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy(*_FACET_KEY).agg(F.expr("sum(count) AS count"))
+    counted = skew_join(facets.where("size = 0"), totals, _FACET_KEY, "left")
+    return counted.selectExpr("request_id", "name", "ifnull(count, 0) AS count")

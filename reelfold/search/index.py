@@ -1,7 +1,8 @@
 """The inverted index, as ordinary tables.
 
 It is built from *units*: rows of ``id, field, element_id, text``, where a unit is one top-level field of
-a document (``element_id`` is empty) or that field of one nested object.
+a document (``element_id`` is empty) or that field of one nested object. A unit that could be too long for
+one row, such as all names of a cast, may come in many, marked by a column ``partial``.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions.sql_text import is_in
-from reelfold.operators.skew import spread
+from reelfold.operators.merging import union_all
+from reelfold.operators.skew import skew_join, spread
 from reelfold.search.analysis import Analyzer
 from reelfold.workspace import materialize
 
+UNIT_KEY = ["field", "id", "element_id"]
 POSTING_KEY = ["field", "term", "id", "element_id"]
 
 # Up to this many query terms are sent to the scan of a stored index, so that it can skip the other terms' pages.
@@ -37,7 +40,7 @@ class TextIndex:
     ``terms``     field, term, doc_freq (the units holding it)
     ``fields``    field, units (those with a term), total_length
 
-    In a ``stored`` index all three are tables on disk, and each file of postings is sorted by term.
+    In a ``stored`` index all three are tables on disk, and the postings are sorted by field and term across their files.
     """
 
     postings: DataFrame
@@ -48,11 +51,16 @@ class TextIndex:
 
     @classmethod
     def build(cls, units: DataFrame, analyzer: Analyzer) -> TextIndex:
-        """Analyse every unit once. Terms are counted within the row, so the postings need no shuffle."""
-        counts = analyzer.term_counts("text").alias("counts")
-        analysed = spread(units.where("text != ''")).select("field", "id", "element_id", counts)
-        analysed = materialize(analysed.select("field", "id", "element_id", "counts.*")).where("dl > 0")
-        postings = analysed.selectExpr("*", "inline(terms)").select(*POSTING_KEY, "tf", "dl")
+        """Analyse every unit once. Terms are counted within the row, so only ``partial`` rows need a shuffle."""
+        analysed = spread(units.where("text != ''")).withColumn("counts", analyzer.term_counts("text"))
+        analysed = materialize(analysed.select("*", "counts.*").drop("text", "counts")).where("dl > 0")
+        postings = analysed.selectExpr("*", "inline(terms)")
+        if "partial" in units.columns:
+            lengths = analysed.where("partial").groupBy(*UNIT_KEY).agg(F.expr("int(sum(dl)) AS dl"))
+            counts = postings.where("partial").groupBy(*POSTING_KEY).agg(F.expr("int(sum(tf)) AS tf"))
+            postings = union_all([postings.where("NOT partial"), materialize(skew_join(counts, lengths, UNIT_KEY))])
+            analysed = union_all([analysed.where("NOT partial"), lengths])
+        postings = postings.select(*POSTING_KEY, "tf", "dl")
         terms = postings.groupBy("field", "term").agg(F.expr("count(*) AS doc_freq"))
         fields = analysed.groupBy("field").agg(F.expr("count(*) AS units"), F.expr("sum(dl) AS total_length"))
         return cls(postings, terms, fields, analyzer)
@@ -67,9 +75,10 @@ class TextIndex:
         return self if self.stored else replace(self, terms=materialize(self.terms))
 
     def postings_for(self, wanted: DataFrame) -> DataFrame:
-        """Postings that include all those of the ``term`` values in ``wanted``."""
+        """Postings that include all those of the ``field, term`` pairs in ``wanted``."""
         if self.stored:
-            terms = [row.term for row in wanted.select("term").distinct().take(MAX_PUSHED_TERMS + 1)]
-            if len(terms) <= MAX_PUSHED_TERMS:
-                return self.postings.where(is_in("term", terms))
+            pairs = wanted.select("field", "term").distinct().take(MAX_PUSHED_TERMS + 1)
+            if len(pairs) <= MAX_PUSHED_TERMS:
+                fields, terms = ({pair[name] for pair in pairs} for name in ("field", "term"))
+                return self.postings.where(is_in("field", fields)).where(is_in("term", terms))
         return self.postings

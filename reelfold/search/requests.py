@@ -2,12 +2,13 @@
 
 Understood are:
 
-* ``match_all``, ``term``, ``match``, ``multi_match`` (best field) and ``query_string`` (as plain text),
+* ``match_all``, ``term``, ``match``, ``multi_match`` (best field) and ``query_string`` (plain words only),
   with ``"fuzziness": "auto"`` in the two kinds of match;
 * ``bool`` with ``must`` and ``filter``, and ``nested``, alone or inside such a ``bool``;
-* ``from``, ``size`` and ``terms`` aggregations.
+* ``from``, ``size``, and ``terms`` aggregations on exact fields, alone or inside a ``nested`` aggregation.
 
-Anything else gives a ``fault``, so that a request is never answered with a guess.
+Anything else gives a ``fault``, and so does what the server itself refuses, so that a request is never answered
+with a guess.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from reelfold.functions.sql_text import quote, string_array
-from reelfold.schema import indexed_leaves
+from reelfold.schema import indexed_leaves, text_leaves
 from reelfold.search.matching import PAGE_SIZE
 
 # The server's own limit on from + size, and on the buckets of an aggregation.
@@ -35,31 +36,31 @@ _LEAF_OPTIONS = {
 }
 _MATCH_ALL = quote('{"match_all":{}}')
 _NAMES_ITS_FIELD = "kind IN ('match', 'term')"
+# What the server reads as syntax in a query string. A sign inside a word is not, and // is an empty pattern.
+_QUERY_SYNTAX = quote(r"""(?<!\S)([-+<>]|(AND|OR|NOT|&&|\|\|)(?!\S))|[!(){}\[\]^"~*?:\\]|(?<!/)/(//)*(?!/)""")
 
 
 def read_requests(requests: DataFrame, schema: StructType) -> DataFrame:
     """From ``request_id, body``: the ``query`` (still JSON), the page (``skip``, ``size``), ``facets`` and ``fault``.
 
-    Requests with the same query have the same ``query_key``. An empty body asks for all documents.
+    Requests with the same query have the same ``query_key``. An empty body asks for all documents. A facet has a
+    ``name``, the ``path`` that it is nested in or '', a ``field`` and a ``size``; one of size 0 counts nested objects.
     """
-    terms = _member("entry.value", "terms")
-    facet = f"""named_struct(
-        'name', entry.key, 'field', {_member(terms, "field")}, 'size', {_count(terms, "size", PAGE_SIZE)},
-        'known', {_has_only("entry.value", ["terms"])} AND {_has_only(terms, ["field", "size"])})"""
-    aggregations = f"coalesce({_member('body', 'aggs')}, {_member('body', 'aggregations')}, '{{}}')"
     read = requests.selectExpr("request_id", "if(trim(body) != '', body, '{}') AS body").selectExpr(
         "*",
         f"ifnull({_member('body', 'query')}, {_MATCH_ALL}) AS query",
         f"{_count('body', 'from', 0)} AS skip",
         f"{_count('body', 'size', PAGE_SIZE)} AS size",
-        f"transform({_entries(aggregations)}, entry -> {facet}) AS facets",
+        f"flatten(transform({_aggregations('body')}, entry -> {_facets('entry')})) AS facets",
     )
-    sound_facet = f"facet.known AND {_is_plain('facet.field', schema)} AND facet.size BETWEEN 1 AND {MAX_RESULT_WINDOW}"
+    sound_facet = f"facet.known AND {_is_plain('facet.field', schema)} AND facet.size <= {MAX_RESULT_WINDOW}"
+    analysed = string_array(leaf.path for leaf in text_leaves(schema))
     fault = f"""CASE
         WHEN json_object_keys(body) IS NULL THEN 'unreadable'
         WHEN NOT {_has_only("body", _REQUEST_OPTIONS)} THEN 'unsupported_option'
         WHEN (skip >= 0 AND size >= 0 AND skip + size <= {MAX_RESULT_WINDOW}) IS NOT TRUE THEN 'bad_page'
-        WHEN forall(facets, facet -> {sound_facet}) IS NOT TRUE THEN 'unsupported_aggregation' END AS fault"""
+        WHEN forall(facets, facet -> {sound_facet}) IS NOT TRUE THEN 'unsupported_aggregation'
+        WHEN arrays_overlap(facets.field, {analysed}) THEN 'aggregation_on_text' END AS fault"""
     return read.selectExpr("*", "unhex(sha1(query)) AS query_key", fault).drop("body")
 
 
@@ -100,10 +101,40 @@ def read_leaves(queries: DataFrame, schema: StructType) -> DataFrame:
     )
     understood = f"""known AND forall(fields, name -> {_is_plain("name", schema)})
         AND ifnull(fuzziness, 'auto') = 'auto' AND (text IS NOT NULL OR kind = 'match_all')"""
-    fault = f"if({understood}, NULL, 'unsupported_query') AS fault"
+    paths = string_array(sorted({leaf.parent for leaf in indexed_leaves(schema) if leaf.parent}))
+    fault = f"""CASE
+        WHEN ({understood}) IS NOT TRUE THEN 'unsupported_query'
+        WHEN kind = 'query_string' AND text RLIKE {_QUERY_SYNTAX} THEN 'query_syntax'
+        WHEN NOT array_contains({paths}, path) THEN 'unknown_path' END AS fault"""
     return leaves.selectExpr("*", "fuzziness IS NOT NULL AS fuzzy", fault).drop("fuzziness", "known")
 
 
+def _aggregations(holder: str) -> str:
+    return _entries(f"coalesce({_member(holder, 'aggs')}, {_member(holder, 'aggregations')}, '{{}}')")
+
+
+def _facets(entry: str) -> str:
+    """SQL for the facets of one named aggregation: itself or, if it is nested, its count and those inside it."""
+
+    def facet(name: str, path: str, field: str, size: str, known: str) -> str:
+        return f"named_struct('name', {name}, 'path', {path}, 'field', {field}, 'size', {size}, 'known', {known})"
+
+    def terms_facet(name: str, path: str, body: str) -> str:
+        terms = _member(body, "terms")
+        size = _count(terms, "size", PAGE_SIZE)
+        known = f"{_has_only(body, ['terms'])} AND {_has_only(terms, ['field', 'size'])} AND {size} > 0"
+        return facet(name, path, _member(terms, "field"), size, known)
+
+    name, body = f"{entry}.key", f"{entry}.value"
+    nested = _member(body, "nested")
+    path = _member(nested, "path")
+    known = f"{_has_only(body, ['nested', 'aggs', 'aggregations'])} AND {_has_only(nested, ['path'])} AND {path} != ''"
+    itself = facet(name, path, f"{path} || '.id'", "0L", known)
+    child = terms_facet(f"{name} || '>' || child.key", path, "child.value")
+    inside = f"concat(array({itself}), transform({_aggregations(body)}, child -> {child}))"
+    return f"if({nested} IS NULL, array({terms_facet(name, quote(''), body)}), {inside})"
+
+
 def _required(query: str) -> str:
     """SQL for the numbered queries that must all hold: those under a ``bool``, or else the query itself."""
     body = _member(query, "bool")

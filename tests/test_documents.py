@@ -66,7 +66,7 @@ def test_a_person_who_cannot_be_loaded_is_explained_but_never_folded(persons):
     unrated, producer = persons[person(4)], persons[person(6)]
     assert (unrated["outcome"], unrated["errors"]) == ("rejected", [{"path": "films", "code": "unrated"}])
     assert (producer["outcome"], producer["undeclared"]) == ("refused", ["films.producer"])
-    assert unrated["films"] == producer["films"] == []
+    assert unrated["films"] is producer["films"] is None
 
 
 def test_an_increment_rebuilds_affected_movies_whole_and_skips_rows_at_the_mark(tables, movies):
@@ -92,8 +92,9 @@ def test_filtering_before_grouping_truncates_documents(spark, tiny_dir):
 def test_flat_rows_give_the_same_outcomes_and_units_as_folded_documents(spark, awkward_dir, entity):
     tables, folding = open_source(spark, awkward_dir), replace(entity, screen=None, elements=None)
     assert tuples(entity.outcomes(tables)) == tuples(folding.outcomes(tables))
-    leaves = [leaf for leaf in indexed_leaves(entity.schema) if not leaf.is_list]
-    assert tuples(entity.collection(tables).units(leaves)) == tuples(folding.collection(tables).units(leaves))
+    flat, folded = (each.collection(tables).units(indexed_leaves(entity.schema)) for each in (entity, folding))
+    each_value = {"values": F.explode("values")}
+    assert tuples(flat.withColumns(each_value)) == tuples(folded.withColumns(each_value))
 
 
 def test_a_rule_on_a_list_sees_the_folded_list(tables):

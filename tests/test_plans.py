@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from reelfold.operators.changes import changed_since
 from reelfold.operators.ranking import number_rows, top_k
 from reelfold.operators.skew import skew_join
+from reelfold.plans.audits import find_placeholders
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.persons import PERSONS
 from reelfold.plans.raw import check_lines
@@ -57,10 +60,15 @@ def test_documents_are_built_and_checked_in_the_jvm_with_equi_joins(spark, tiny_
 
 def test_no_list_is_folded_unless_it_is_used_whole(spark, tiny_dir, plan_of):
     movies, persons = (entity.collection(open_source(spark, tiny_dir)) for entity in (MOVIES, PERSONS))
-    for units in (movies.exact_values(), movies.text_units(["title", "actors.full_name"]), persons.text_units()):
+    for units in (movies.exact_values(), movies.text_units(), persons.text_units(), find_placeholders(movies)):
         assert "collect_set" not in plan_of(units)
 
 
+def test_a_rejected_movie_collects_its_errors_and_not_its_cast(spark, awkward_dir, plan_of):
+    plan = plan_of(MOVIES.rejects(open_source(spark, awkward_dir)))
+    assert plan.count("collect_set(") == plan.count("collect_set(struct(path") > 0
+
+
 @pytest.mark.parametrize("entity", [MOVIES, PERSONS], ids=lambda entity: entity.name)
 def test_an_increment_is_folded_from_its_own_links_only(spark, tiny_dir, entity):
     increment = entity.extract(open_source(spark, tiny_dir), dict.fromkeys(entity.polled_tables, MARK))
@@ -81,6 +89,15 @@ def test_a_few_query_terms_reach_the_scan_of_a_stored_index(spark, tiny_dir, tmp
     assert tuples(matches.select("id")) == [(film(5),)]
 
 
+def test_the_files_of_a_stored_index_hold_separate_ranges_of_terms(spark, sample_dir, tmp_path, configure):
+    configure(AS_IF_LARGE)
+    index = StoredIndex(spark, str(tmp_path), Analyzer())
+    index.rebuild(column_units(open_source(spark, sample_dir)["film_work"], ["title", "description"]))
+    keys = index.postings.read().selectExpr("input_file_name() AS file", "struct(field, term) AS key")
+    spans = sorted(row[1:] for row in keys.groupBy("file").agg(F.min("key"), F.max("key")).collect())
+    assert len(spans) > 8 and all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+
+
 def test_a_filter_on_the_outcome_does_not_parse_a_body_twice(spark, tiny_dir, plan_of):
     checked = check_lines(open_source(spark, tiny_dir)["raw_documents"], MOVIES)
     assert plan_of(checked.where("outcome = 'accepted'")).count("regexp_replace(body") == 1

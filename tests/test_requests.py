@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 
 import pytest
 
+from reelfold.jobs import indexing, searching
 from reelfold.jobs.searching import replay_requests
+from reelfold.jobs.sql import statements
 from reelfold.sources.tables import open_source
 from tests.catalogues import film, genre, person
-from tests.support import records
+from tests.support import assert_same_rows, read_table, records, run_sql
 
 
 def nested(path: str, query: dict) -> dict:
@@ -27,7 +30,8 @@ def actor(name: str) -> dict:
 
 CAMP = {"match": {"title": "camp"}}
 IS_COMEDY = nested("genres", {"term": {"genres.id": genre(2)}})
-BY_GENRE = {"kinds": {"terms": {"field": "genres.name", "size": 2}}}
+KINDS = {"kinds": {"terms": {"field": "genres.id", "size": 2}}}
+BY_GENRE = {"genres": {"nested": {"path": "genres"}, "aggs": KINDS}}
 
 # Each query, and the films that it finds, best first.
 QUERIES = {
@@ -62,6 +66,8 @@ OTHER_BODIES = {
     "no body": None,
     "page": json.dumps({"from": 1, "size": 2}),
     "facet": json.dumps({"size": 0, "aggs": BY_GENRE | {"unmapped": {"terms": {"field": "genre"}}}}),
+    "off its path": json.dumps({"aggs": KINDS | {"crew": {"nested": {"path": "crew"}, "aggs": KINDS}}}),
+    "titles": json.dumps({"query": CAMP, "aggs": {"titles": {"terms": {"field": "title.raw"}}}}),
     "facet of hits": json.dumps({"query": CAMP, "aggregations": BY_GENRE}),
 }
 # Made-up requests that cannot be answered.
@@ -79,7 +85,14 @@ ERRORS = {
     '{"query": {"multi_match": {"query": "a", "fields": ["title^2"]}}}': "unsupported_query",
     '{"query": {"term": {"imdb_rating": 7.5}}}': "unsupported_query",
     '{"query": {"match": {"title": null}}}': "unsupported_query",
+    '{"aggs": {"x": {"terms": {"field": "description"}}}}': "aggregation_on_text",
+    '{"aggs": {"x": {"terms": {"field": "genres.name"}}}}': "aggregation_on_text",
+    '{"aggs": {"x": {"nested": {}}}}': "unsupported_aggregation",
+    json.dumps({"query": nested("crew", {"match_all": {}})}): "unknown_path",
+    json.dumps({"query": must(nested("crew", CAMP), {"regexp": {}})}): "unknown_path",
 }
+OPERATORS = ["a NOT b", "a -b", "+a", "a AND b", "a || b", '"a b"', "title:a", "ca*", "ca?", "a~", "(a)", "/a/", "N/A"]
+ERRORS |= {json.dumps({"query": {"query_string": {"query": text}}}): "query_syntax" for text in OPERATORS}
 
 
 @pytest.fixture(scope="module")
@@ -121,10 +134,64 @@ def test_buckets_count_all_matches_and_not_only_the_page(answer):
     def buckets(name: str) -> list[tuple]:
         return [(row["name"], row["key"], row["count"]) for row in answer(name, "bucket")]
 
-    assert (answer("facet", "hit"), buckets("facet")) == ([], [("kinds", "Drama", 2), ("kinds", "Sci-Fi", 2)])
-    assert buckets("facet of hits") == [("kinds", "Drama", 2), ("kinds", "Comedy", 1)]
+    assert answer("facet", "hit") == buckets("off its path") == []
+    assert buckets("facet") == [("genres>kinds", genre(1), 2), ("genres>kinds", genre(3), 2)]
+    assert buckets("facet of hits") == [("genres>kinds", genre(1), 2), ("genres>kinds", genre(2), 1)]
+    assert buckets("titles") == [("titles", "Camping Trips", 1), ("titles", "Summer Camp", 1)]
+    assert [row["count"] for name in ("facet", "off its path") for row in answer(name, "nested")] == [5, 0]
 
 
 @pytest.mark.parametrize("body", ERRORS)
 def test_what_is_not_understood_gets_an_error_and_nothing_else(answer, body):
     assert [(row["section"], row["key"]) for row in answer(body)] == [("error", ERRORS[body])]
+
+
+@pytest.fixture(scope="module")
+def stored_index(spark, awkward_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("index"))
+    indexing.search_index_build(spark, awkward_dir, folder)
+    return folder
+
+
+@pytest.mark.parametrize("job", [searching.bool_must_search, searching.person_search_by_film])
+def test_a_stored_index_gives_the_same_hits_without_the_catalogue(spark, awkward_dir, stored_index, capsys, job):
+    hits = job(spark, awkward_dir, index=stored_index)
+    assert_same_rows(records(hits), run_sql(awkward_dir, statements()[job.__name__]))
+    hits.explain("formatted")
+    assert "In(term, [" in capsys.readouterr().out
+    assert not any("film_work" in path for path in hits.inputFiles())
+
+
+def test_replayed_requests_agree_with_the_search_jobs(spark, awkward_dir, stored_index):
+    bodies = []
+    for query_id, text, second, genre_id in map(dict.values, read_table(awkward_dir, "search_queries")):
+        in_genre = [nested("genres", {"term": {"genres.id": genre_id}})] if genre_id else []
+        fuzzy = {"query": text, "fuzziness": "auto", "fields": [*searching.SEARCH_BOX_FIELDS, "genre"]}
+        same_search = {
+            "search_all_fields": {"query_string": {"query": text}},
+            "movie_fuzzy_search": {"multi_match": fuzzy},
+            "nested_actor_search": nested("actors", must(actor(text), *([] if second is None else [actor(second)]))),
+            "genre_filtered_search": {"bool": {"must": {"match": {"title": text}}, "filter": in_genre}},
+        }
+        bodies += [(f"{job} {query_id}", json.dumps({"query": query})) for job, query in same_search.items()]
+    requests = spark.createDataFrame(bodies, "request_id string, body string")
+    answers = replay_requests(open_source(spark, awkward_dir), requests, index=stored_index).collect()
+
+    totals = {row.request_id: row["count"] for row in answers if row.section == "total"}
+    has_syntax = {row.request_id for row in answers if row.key == "query_syntax"}
+    expected = {
+        (f"{job} {hit.query_id}", hit.rank): (hit.id, pytest.approx(hit.score), hit.total)
+        for job in same_search
+        for hit in getattr(searching, job)(spark, awkward_dir).collect()
+        if f"{job} {hit.query_id}" not in has_syntax
+    }
+    hits = [row for row in answers if row.section == "hit"]
+    assert {(row.request_id, row.rank): (row.key, row.score, totals[row.request_id]) for row in hits} == expected
+
+
+def test_every_recorded_request_gets_one_total_or_one_error(spark, sample_dir):
+    answers = records(searching.search_request_replay(spark, sample_dir))
+    closed = [row["request_id"] for row in answers if row["section"] in ("total", "error")]
+    assert sorted(closed) == sorted(row["request_id"] for row in read_table(sample_dir, "search_requests"))
+    sections = Counter(row["section"] for row in answers)
+    assert sections["hit"] and sections["bucket"] and sections["nested"] and sections["error"] < 0.03 * len(closed)

@@ -6,6 +6,7 @@ dictionary that already holds its words and syllables, and the gap to the runner
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
 from functools import partial
 
@@ -29,6 +30,8 @@ _LEVEL = 6
 # Zstandard stores a window as it is unless compressing saves several bytes. This padding always does, so that a
 # saving of a single byte in a text of a few words still shows.
 _PADDING = b" " + bytes(32)
+_SYMBOLS = (string.digits + string.punctuation).replace("'", "").encode()
+_LINE_BREAKS = bytes.maketrans(b"\t\n\r", b"   ")
 
 
 def learn_dictionaries(labelled: DataFrame, sample_documents: int = 900, passages: int = 900) -> dict[str, bytes]:
@@ -89,7 +92,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _folded(texts: pa.Array) -> list[bytes]:
-    return pc.utf8_lower(texts.fill_null("")).cast(pa.large_binary()).to_pylist()
+    """Lower case without digits and symbols, which would favour the dictionary that happens to hold the same ones."""
+    lowered = pc.utf8_lower(texts.fill_null("")).cast(pa.large_binary()).to_pylist()
+    return [text.translate(_LINE_BREAKS, _SYMBOLS).replace(b"  ", b" ") for text in lowered]
 
 
 def _classify(texts: pa.Array, judge: _Judge, min_margin: float) -> list:

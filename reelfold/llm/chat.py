@@ -16,9 +16,14 @@ from pyspark.sql.types import StructType
 
 from reelfold.llm.batches import SLICE_BYTES, slices
 from reelfold.llm.frames import whole_text
-from reelfold.llm.template_compiler import Fragment, Template
+from reelfold.llm.template_compiler import Fragment, Stretch, Template
+from reelfold.operators.merging import union_all
+from reelfold.operators.ranking import Order, number_rows
+from reelfold.operators.skew import skew_join
+from reelfold.workspace import materialize
 
 PART_CHARS = 1 << 20
+STRETCH_TURNS = 2048
 
 CONTROL_STRINGS = ("<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[ROLE]", "[/ROLE]")
 INSTRUCT_TEMPLATE = """
@@ -37,7 +42,7 @@ INSTRUCT_TEMPLATE = """
 """
 _INSTRUCT_TURN = re.compile(r"\[INST\](.*?)\[/INST\]|\[REPLY\](.*?)</s>|\[ROLE\](.*?)\[/ROLE\](.*?)</s>", re.DOTALL)
 
-_PARTS = "conv_id bigint, part int, text string, loss_spans array<struct<start: bigint, end: bigint>>"
+_PARTS = "conv_id bigint, part bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
 _DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
     formatted_chars bigint"""
 
@@ -70,25 +75,30 @@ def read_instruct_turns(text: str) -> Iterator[tuple[str, str]]:
         yield Escaper.unescape(role), Escaper.unescape(turn[turn.lastindex])
 
 
-def format_conversations(turns: DataFrame, template: Template, part_chars: int = PART_CHARS) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: Template, part_chars: int = PART_CHARS, stretch_turns: int = STRETCH_TURNS
+) -> DataFrame:
     """``conv_id, part, text, loss_spans`` from rows of ``conv_id, turn, role, text``.
 
-    The spans, in code points of their part, are the template's generation blocks. A conversation is one part unless
-    it outgrows ``part_chars``; it then goes on in further parts, cut between turns. Turns are sorted by Spark and
-    stream through the template, so with a template that ``streams`` no conversation has to fit in memory.
+    The spans, in code points of their part, are the template's generation blocks. A conversation is part 0 alone
+    unless it outgrows ``part_chars`` or ``stretch_turns``; it then goes on in parts of rising number, cut between
+    turns. With a template that ``streams``, no conversation has to fit in memory, and each stretch of a long one is
+    rendered by a task of its own. Any other template needs all turns of a conversation at once.
 
     A null role or text is empty. Turns without a number come last, and ties are ordered by role and text. Repeated
     rows are all rendered. Rows with a null ``conv_id`` are one conversation. No rows give no rows.
     """
     rows = turns.select(F.col("conv_id").cast("bigint"), "turn", whole_text("role"), whole_text())
-    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    rows = _in_stretches(rows, order, stretch_turns) if template.streams else rows.withColumn("start", F.lit(0))
+    ordered = rows.repartition("conv_id", "start").sortWithinPartitions("conv_id", "start", *order)
     schema = to_arrow_schema(StructType.fromDDL(_PARTS))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for conv_id, own in groupby(_records(batches), itemgetter("conv_id")):
-            fragments = template.fragments({"role": row["role"], "content": row["text"]} for row in own)
-            for part, (text, spans) in enumerate(_parts(fragments, part_chars)):
+        for (conv_id, stretch), own in groupby(_records(batches), _place):
+            fragments = template.fragments(({"role": row["role"], "content": row["text"]} for row in own), stretch)
+            for part, (text, spans) in enumerate(_parts(fragments, part_chars), stretch.start):
                 pending.append({"conv_id": conv_id, "part": part, "text": text, "loss_spans": spans})
                 size += len(text) + 1
                 if size >= SLICE_BYTES:
@@ -119,6 +129,27 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, _DIGESTS)
 
 
+def _in_stretches(rows: DataFrame, order: Order, length: int) -> DataFrame:
+    """Add the ``start`` of each turn's stretch and, in long conversations, the stretch's two neighbours."""
+    keyed = rows.withColumn("key", F.struct("conv_id"))
+    long = materialize(keyed.groupBy("key").count().where(f"count > {length}").select("key"))
+    if long.isEmpty():
+        return rows.withColumn("start", F.lit(0))
+    numbered = number_rows(skew_join(keyed, long, "key", "left_semi"), ["key"], order)
+    numbered = numbered.withColumn("start", F.expr(f"(position - 1) DIV {length} * {length}"))
+    stretches, message = numbered, "struct(role, text AS content)"
+    for name, place, step in (("previous", length, length), ("following", 1, -length)):
+        neighbours = numbered.where(f"position = start + {place}")
+        neighbours = neighbours.selectExpr("key", f"start + {step} AS start", f"{message} AS `{name}`")
+        stretches = stretches.join(neighbours, ["key", "start"], "left")
+    short = skew_join(keyed, long, "key", "left_anti").withColumn("start", F.lit(0))
+    return union_all([short, stretches]).drop("key", "position")
+
+
+def _place(row: dict) -> tuple[int | None, Stretch]:
+    return row["conv_id"], Stretch(row["start"], row.get("previous"), row.get("following"))
+
+
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for part in slices(batches, "text"):
         yield from part.to_pylist()

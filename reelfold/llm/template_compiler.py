@@ -27,6 +27,14 @@ class Fragment(NamedTuple):
     generated: bool = False
 
 
+class Stretch(NamedTuple):
+    """Where some messages lie in a longer conversation: the index of the first, and their two neighbours."""
+
+    start: int = 0
+    previous: dict[str, Any] | None = None
+    following: dict[str, Any] | None = None
+
+
 def _text(value: Any) -> str:
     return "" if value is None else str(value)
 
@@ -105,15 +113,24 @@ class Template:
         rebound = {"messages", "loop", *(node.value for node in _walk(parsed) if node.kind in ("set", "for"))}
         self._constants = dict(constants or {})
         self.tree = _fold(parsed, {k: v for k, v in self._constants.items() if k not in rebound}, operations)
-        self._run = _statement(self.tree, operations, outermost=True)
 
-        # A template whose only use of the messages is one outer loop never needs them all in memory.
-        messages = Node("name", "messages")
-        loops = [node for node in self.tree.children if node.kind == "for" and node.children[0] == messages]
+        # A template whose only use of the messages is one outer loop never needs them all in one place.
+        messages, statements = Node("name", "messages"), self.tree.children
+        loops = [at for at, node in enumerate(statements) if node.kind == "for" and node.children[0] == messages]
         self.streams = len(loops) == sum(node == messages for node in _walk(self.tree)) == 1
-
-    def fragments(self, messages: Iterable[dict[str, Any]]) -> Iterator[Fragment]:
-        return self._run({**self._constants, "messages": messages if self.streams else list(messages)})
+        at = loops[0] if self.streams else len(statements)
+        self._opening = _statement(Node("block", children=statements[:at]), operations, outermost=not self.streams)
+        self._loop = _loop(statements[at], operations, outermost=True) if self.streams else None
+        self._closing = _statement(Node("block", children=statements[at + 1 :]), operations, outermost=False)
+
+    def fragments(self, messages: Iterable[dict[str, Any]], stretch: Stretch = Stretch()) -> Iterator[Fragment]:
+        """The output for a conversation or, if the template ``streams``, just that for a ``stretch`` of one."""
+        scope = {**self._constants, "messages": None if self.streams else list(messages)}
+        yield from (fragment for fragment in self._opening(scope) if not stretch.start)
+        if self._loop:
+            yield from self._loop(scope, messages, stretch)
+        if stretch.following is None:
+            yield from self._closing(scope)
 
     def render(self, messages: Iterable[dict[str, Any]]) -> str:
         return "".join(fragment.text or "" for fragment in self.fragments(messages))
@@ -186,7 +203,10 @@ def _statement(node: Node, operations: Operations, outermost: bool) -> Callable[
         return lambda scope: [Fragment("".join(fragment.text for fragment in inner(scope)), generated=True)]
 
     name, evaluate = node.value, _expression(node.children[0], operations)
-    blocks = [_statement(child, operations, outermost and node.kind == "if") for child in node.children[1:]]
+    if node.kind == "for":
+        repeat = _loop(node, operations, outermost)
+        return lambda scope: repeat(scope, evaluate(scope) or (), Stretch())
+    blocks = [_statement(child, operations, outermost) for child in node.children[1:]]
 
     def output(scope: Scope) -> Iterable[Fragment]:
         return [Fragment(_text(evaluate(scope)))]
@@ -198,14 +218,21 @@ def _statement(node: Node, operations: Operations, outermost: bool) -> Callable[
         scope[name] = evaluate(scope)
         return []
 
-    def repeat(scope: Scope) -> Iterable[Fragment]:
-        end, previous = object(), None
-        for index, (item, following) in enumerate(pairwise(chain(evaluate(scope) or (), [end]))):
-            loop = {"index": index + 1, "index0": index, "first": not index, "last": following is end}
-            loop |= {"previtem": previous, "nextitem": None if following is end else following}
-            yield from blocks[0]({**scope, name: item, "loop": loop})
+    return {"output": output, "if": branch, "set": assign}[node.kind]
+
+
+def _loop(node: Node, operations: Operations, outermost: bool) -> Callable[..., Iterator[Fragment]]:
+    name, body = node.value, _statement(node.children[1], operations, outermost=False)
+
+    def repeat(scope: Scope, items: Iterable[Any], stretch: Stretch) -> Iterator[Fragment]:
+        end, previous = object(), stretch.previous
+        for index, (item, ahead) in enumerate(pairwise(chain(items, [end])), stretch.start):
+            following = stretch.following if ahead is end else ahead
+            loop = {"index": index + 1, "index0": index, "previtem": previous, "nextitem": following}
+            loop |= {"first": not index, "last": ahead is end and following is None}
+            yield from body({**scope, name: item, "loop": loop})
             previous = item
-            if outermost and following is not end:
+            if outermost and ahead is not end:
                 yield Fragment(None)
 
-    return {"output": output, "if": branch, "set": assign, "for": repeat}[node.kind]
+    return repeat

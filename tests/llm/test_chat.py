@@ -15,6 +15,7 @@ from reelfold.llm.chat import (
     instruct_template,
     read_instruct_turns,
 )
+from reelfold.llm.template_compiler import Template
 from tests.llm.corpora import with_clashes
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -61,5 +62,20 @@ def test_odd_rows_and_a_conversation_of_many_parts(spark):
     assert not digests
 
 
+def test_long_conversations_are_rendered_in_many_tasks_as_if_in_one(spark):
+    template = Template(
+        "{% set gap = ' ' %}<{% for m in messages %}{{ loop.index }}{{ loop.previtem.content }}{{ m.content }}"
+        "{{ loop.nextitem.content }}{{ '!' if loop.first or loop.last else gap }}{% endfor %}>"
+    )
+    texts = {conv_id: [f"t{at // 3:03}" for at in range(size)] for conv_id, size in ((None, 21), (1, 10), (2, 300))}
+    rows = [(conv_id, at // 30, "user", text) for conv_id, own in texts.items() for at, text in enumerate(own)]
+    formatted = format_conversations(spark.createDataFrame(rows, TURNS), template, stretch_turns=10)
+    parts = formatted.orderBy("part").collect()
+    assert len(parts) == 3 + 1 + 30
+    for conv_id, own in texts.items():
+        whole = template.render({"content": text} for text in own)
+        assert "".join(part.text for part in parts if part.conv_id == conv_id) == whole
+
+
 def test_no_turns(spark):
     assert digest_conversations(format_conversations(spark.createDataFrame([], TURNS), instruct_template())).isEmpty()

@@ -28,7 +28,8 @@ def fingerprint(*values: Column | str) -> Column:
 
 def keeping_columns(rows: DataFrame, shown: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step that may filter rows and change the ``shown`` columns, but cannot add or replace any other."""
-    result = step(rows.select(*shown, F.struct("*").alias("_row")))
+    others = F.struct("*", F.lit(0).alias("_never_empty")).dropFields(*shown)
+    result = step(rows.select(*shown, others.alias("_row")))
     return result.select(*(name if name in shown else F.col("_row")[name].alias(name) for name in rows.columns))
 
 

@@ -36,9 +36,10 @@ def text_key(text: str = "text", doc_id: str = "doc_id") -> Column:
 def shard_by_bytes(rows: DataFrame, key: Column, size: Column, shards: int, tolerance: float = 0.001) -> DataFrame:
     """``rows`` plus ``shard`` and ``slot``, both from 0 and rising with the integer ``key``.
 
-    Each cut lies within ``tolerance`` times the mean shard's ``size`` of its ideal place, or else as near to it as
-    the keys allow: rows of equal key are never parted, and are ordered by a hash of their columns. A shard is empty
-    if there are too few keys. A null key or size counts as 0. Both must be deterministic.
+    Each cut misses its ideal place by at most ``tolerance`` times the mean shard's ``size`` or, if that is more, by
+    half the largest row. Rows of equal key are never parted, whatever their size, and are ordered by a hash of their
+    columns. A shard is empty if there are too few keys, and no rows give no rows. A null key or size counts as 0.
+    Both must be deterministic.
 
     Each shard is itself cut into ranges, about one per shuffle partition in all. The histogram has the number of
     rows before each range, so slots are gapless although no task ever sorts a whole shard.
@@ -70,14 +71,16 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def find_splitters(weights: DataFrame, slack: list[float]) -> list[Probe]:
     """The probes that cut the ``key, size`` rows into ``len(slack) + 1`` ranges of equal size.
 
-    Cut ``i`` may miss its place by the share ``slack[i]`` of the total size.
+    Cut ``i`` may miss its place by the share ``slack[i]`` of the total size, or by half the largest row.
     """
-    low, high, total, count = weights.selectExpr("min(key)", "max(key)", "sum(size)", "count(*)").first()
+    extent = weights.selectExpr("min(key)", "max(key)", "max(size)", "sum(size)", "count(*)")
+    low, high, largest, total, count = extent.first()
     if not count:
         return [Probe(0, 0, 0)] * len(slack)
     targets = [total * (cut + 1) / (len(slack) + 1) for cut in range(len(slack))]
+    allowed = [max(share * total, largest / 2) for share in slack]
 
-    # A cell is an aligned range of 2**bits keys, and is known by the probe at its start.
+    # A cell is an aligned range of 2**bits keys, and is known by the probes at its two ends.
     bits = ((high - low) // PROBES_PER_PASS).bit_length()
     probes = [Probe(low, 0, 0), Probe(high + 1, total, count)]
     cells = _histogram(weights, bits, Probe(low, 0, 0))
@@ -85,7 +88,7 @@ def find_splitters(weights: DataFrame, slack: list[float]) -> list[Probe]:
         probes = sorted({*probes, *(probe for cell in cells for probe in cell)})
         below = [probe.bytes for probe in probes]
         best = [_nearest(probes, below, target) for target in targets]
-        missed = [at for at, probe, share in zip(targets, best, slack) if abs(probe.bytes - at) > share * total]
+        missed = [at for at, probe, most in zip(targets, best, allowed) if abs(probe.bytes - at) > most]
         starts = [start.bytes for start, _ in cells]
         around = {cells[bisect_right(starts, target) - 1] for target in missed}
         wide = [start for start, end in sorted(around) if end.key - start.key > 1]

@@ -64,6 +64,7 @@ def test_the_sample_corpus(spark, sample_dir):
     assert sorted(row[:3] for row in rows) == sorted(expected)
     sizes, largest = shard_sizes(rows), max(row.size for row in rows)
     assert list(sizes.values()) == pytest.approx([sum(sizes.values()) / 24] * 24, abs=largest)
+    assert len({(row.text_crc32, row.shard) for row in rows}) == len(set(texts.values()))
 
 
 @pytest.mark.parametrize(

@@ -74,8 +74,11 @@ class LogBilinear:
                 peak = scores.max(axis=1)
                 scores -= peak[:, None]
                 normalisers[chunk] = peak + np.log(np.exp(scores, out=scores).sum(axis=1))
-            own = np.einsum("nd,nd->n", self._predict(contexts), target.take(texts.values, axis=0))
-            return (own + bias[texts.values] - normalisers[codes]).astype(np.float64)
+            result = (bias[texts.values] - normalisers[codes]).astype(np.float64)
+            for start in range(0, len(result), _LARGEST_BATCH):
+                at = slice(start, start + _LARGEST_BATCH)
+                result[at] += np.einsum("nd,nd->n", self._predict(contexts[:, at]), target[texts.values[at]])
+            return result
 
         return log_probabilities
 

@@ -60,7 +60,8 @@ def train_quality_model(
     described = with_computed(chosen, ["text", "metadata"], _as_lists, "features array<int>, values array<float>")
     described = materialize(described.selectExpr("xxhash64(doc_id, text) AS lot", "label", "features", "values"))
 
-    sizes = described.groupBy("lot").agg(F.expr("max(size(features)) AS size")).orderBy("lot").limit(max_examples).toArrow()
+    sizes = described.groupBy("lot").agg(F.expr("max(size(features)) AS size"))
+    sizes = sizes.orderBy("lot").limit(max_examples).toArrow()
     fitting = to_numpy(sizes["lot"])[np.cumsum(to_numpy(sizes["size"])) <= max_values]
     machine = FactorizationMachine(WORD_BUCKETS + _OTHER_BUCKETS, rank)
     if len(fitting):

@@ -23,6 +23,7 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 SHARDS = 24
 QUALITY_THRESHOLD = 0.3
 
+# The counts and the base score of language_model_scores in DuckDB, over the documents with their held_out column.
 UNIGRAM_SCORES_SQL = r"""
 WITH tokens AS (
     SELECT row, doc_id, held_out, unnest(list_append(regexp_extract_all(

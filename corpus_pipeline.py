@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
 columns that they were given. ``sf_dir`` is a folder that holds ``documents.parquet`` and ``benchmark.parquet``.
+
+In every stage, no rows give no rows, texts of any length are read whole, and extra columns pass through unchanged
+whatever their names. A null in any column other than ``text`` is never a reason to drop a row.
 """
 
 from __future__ import annotations
@@ -17,27 +20,30 @@ from reelfold.workspace import materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that no language compresses clearly best."""
+    """Drop the texts that are null or have no letter, and those that no language compresses clearly best.
+
+    Languages are learnt from the ``lang`` of these documents, so if none has one, none is identified.
+    """
     return keeping_columns(docs, ["doc_id", "text", "lang"], lambda rows: with_languages(rows).where("NOT rejected"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id; of repeated rows, one."""
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain half of a benchmark item or more. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. They have the same length, so ``n_chars`` stays true."""
+    """Put pseudonyms of the same length in place of personal data, so ``n_chars`` stays true; nulls stay."""
     return keeping_columns(docs, ["text"], lambda rows: pseudonymize(rows, pseudonym_secret(spark)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ``ids`` of every document, with their count and checksums."""
+    """The SentencePiece ``ids`` of every document, with their count and checksums. A null text is empty."""
     return piece_digests(docs).drop("starts", "ends")
 
 

@@ -56,13 +56,17 @@ def _neighbours(films: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 
 def _substitutions(films: DataFrame, log: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Per opened film: a term that was typed but is not in its title, and a title term that was not typed."""
+    """Per opened film: a term that was typed but is not in its title, and a title term that was not typed.
+
+    The two must be within the window of each other among such terms, so long texts do not multiply.
+    """
     opened = skew_join(log.selectExpr("query_text", "opened_id AS id").distinct(), films.select("id", "title"), "id")
-    typed, titled = (analyzer.term_counts(text).terms.term for text in ("query_text", "title"))
+    typed, titled = (F.array_compact(analyzer.terms(text)) for text in ("query_text", "title"))
+    in_window = f"slice(untyped, greatest(place - {WINDOW}, 0) + 1, least(place, {WINDOW}) + {WINDOW} + 1)"
     return (
-        opened.select("id", typed.alias("typed"), titled.alias("titled"))
-        .selectExpr("*", "explode(array_except(typed, titled)) AS term")
-        .selectExpr("id", "term", "explode(array_except(titled, typed)) AS related_term")
+        opened.withColumns({"unmet": F.array_except(typed, titled), "untyped": F.array_except(titled, typed)})
+        .selectExpr("*", "posexplode(unmet) AS (place, term)")
+        .selectExpr("id", "term", f"explode({in_window}) AS related_term")
         .distinct()
     )
 

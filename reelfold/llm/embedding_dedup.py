@@ -78,7 +78,7 @@ def embedding_near_duplicates(
         f"inline(array({', '.join(f'struct({subset})' for subset in subsets)}))",
         "node",
         f"1 / {BLOCK_VECTORS} AS load",
-        "false AS guest",
+        "0 AS standing",
     )
     payload = described.select("node", "id", "copies", "embedding", "pivots")
     seated = deal_into_tiles(postings, lists).join(payload, "node")

@@ -20,9 +20,21 @@ from pyspark.sql import functions as F
 
 from reelfold.llm.batches import Ragged, ranges, slices, to_numpy, with_computed
 from reelfold.llm.frames import fingerprint, join_ids, whole_text
-from reelfold.llm.linking import classes, deal_into_tiles, least_connected, link_tiles, map_groups, merge_copies
+from reelfold.llm.linking import (
+    GUEST,
+    HOST,
+    IN_CLIQUE,
+    classes,
+    deal_into_tiles,
+    least_connected,
+    link_cliques,
+    link_tiles,
+    map_groups,
+    merge_copies,
+)
 from reelfold.llm.shingles import as_sets, minhashes, mix, shingle_hashes, word_hashes
 from reelfold.operators.merging import union_all
+from reelfold.operators.ranking import top_k
 from reelfold.operators.skew import skew_join, spread
 from reelfold.workspace import materialize
 
@@ -32,6 +44,8 @@ DEPTHS = (4, 6, 8)
 SMALL_BUCKET = 64
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 1 << 20
+_CROWDED_BLOCKS = 0.25
+_CENTRE_VOTERS = 9
 _RARE_SHINGLE = 4
 _COLUMNS_PER_PRODUCT = 2048
 
@@ -57,13 +71,16 @@ def jaccard_join(
     nodes = merge_copies(items)
 
     cells = _similar_cells(nodes, threshold, runs_needed(threshold, recall))
-    candidates = materialize(cells.join(nodes.drop("tokens"), "node"))
-    wanted = candidates.selectExpr("id AS doc_id", "fingerprint", "node", "id", "copies")
-    found = skew_join(join_ids(texts, wanted, "left_semi"), wanted, ["doc_id", "fingerprint"])
-    found = found.select("node", "id", "copies", "text").dropDuplicates(["node"])
-
-    seated = deal_into_tiles(_homes_and_visits(candidates), ["home"]).join(found, "node")
+    load = F.expr(f"least(1, greatest(1 / {BLOCK_TEXTS}, size / {BLOCK_SHINGLES}))")
+    candidates = cells.join(nodes.drop("tokens"), "node").withColumns({"home": F.array_min("cells"), "load": load})
+    candidates = materialize(candidates.withColumn("doc_id", F.col("id")))
+    found = skew_join(join_ids(texts, candidates, "left_semi"), candidates, ["doc_id", "fingerprint"])
+    found = materialize(found.select("node", "id", "copies", "home", "load", "text").dropDuplicates(["node"]))
+
+    cliques = materialize(_cliques(found, threshold, shingle_words))
+    seated = deal_into_tiles(_homes_and_visits(candidates, cliques), ["home"]).join(found.drop("home", "load"), "node")
     linked = link_tiles(seated, ["home"], partial(_similar, threshold=threshold, width=shingle_words))
+    linked = linked.union(link_cliques(cliques, ["home"]))
     return classes(items, nodes, linked).selectExpr("id AS doc_id", "class_id", "n_links", "kept")
 
 
@@ -150,28 +167,61 @@ def _brute_force(bucket: pa.RecordBatch, least_shared: int) -> np.ndarray:
     return np.column_stack([nodes, cells])[alike.sum(axis=1) > 1]
 
 
-def _homes_and_visits(candidates: DataFrame) -> DataFrame:
-    """``home, node, load, guest``: buckets in which any two nodes of a cell meet exactly once over all runs.
+def _homes_and_visits(candidates: DataFrame, cliques: DataFrame) -> DataFrame:
+    """``home, node, load, standing``: buckets in which any two nodes of a cell meet exactly once over all runs.
 
     A node lives in the least of its cells, and is a guest in each lesser home of a node that it shares a cell with.
     """
-    load = f"least(1, greatest(1 / {BLOCK_TEXTS}, size / {BLOCK_SHINGLES})) AS load"
-    residents = candidates.selectExpr("array_min(cells) AS home", "node", load, "cells")
-    members = residents.withColumn("cell", F.explode("cells")).drop("cells")
+    members = candidates.selectExpr("home", "node", "load", "explode(cells) AS cell")
     hosts = members.selectExpr("cell", "home AS host").distinct()
     guests = skew_join(members, hosts, "cell").where("host < home").select("host", "node", "load").distinct()
-    return residents.selectExpr("home", "node", "load", "false AS guest").union(guests.withColumn("guest", F.lit(True)))
+    residents = candidates.join(cliques.selectExpr("node", f"{IN_CLIQUE} AS standing"), "node", "left")
+    residents = residents.selectExpr("home", "node", "load", f"ifnull(standing, {HOST}) AS standing")
+    return residents.union(guests.withColumn("standing", F.lit(GUEST)))
+
+
+def _cliques(found: DataFrame, threshold: float, width: int) -> DataFrame:
+    """``home, node, id, copies`` for the texts of crowded homes that are certain to be linked with each other.
+
+    A home's centre is the ``n`` shingles that most of a few members hold. Two texts that together miss ``m`` of
+    these and add ``a`` others have a similarity of at least ``(n - m) / (n + a)``. So all texts that use up less
+    than half of the slack which this leaves are a clique. The centre decides only how much work is saved.
+    """
+
+    def vote(voters: pa.Array) -> list[pa.Array]:
+        centres = []
+        for texts in voters:
+            shingles, votes = np.unique(_shingle_sets(texts.values, width).values, return_counts=True)
+            centres.append(shingles[2 * votes > len(texts)].tobytes())
+        return [pa.array(centres, pa.binary())]
+
+    def is_near(texts: pa.Array, centres: pa.Array) -> list[pa.Array]:
+        sets, near = _shingle_sets(texts, width), []
+        for own, stored in zip(np.split(sets.values, sets.offsets[1:-1]), centres, strict=True):
+            centre = np.frombuffer(stored.as_py(), np.uint64)
+            shared = len(np.intersect1d(own, centre, assume_unique=True))
+            used = len(centre) - shared + threshold * (len(own) - shared)
+            near.append(used < 0.4999 * (1 - threshold) * len(centre))
+        return [pa.array(near)]
+
+    crowded = found.groupBy("home").agg(F.expr("sum(load) AS blocks")).where(f"blocks > {_CROWDED_BLOCKS}")
+    crowd = skew_join(found, materialize(crowded), "home", "left_semi")
+    voters = top_k(crowd, ["home"], [F.xxhash64("id"), "node"], _CENTRE_VOTERS)
+    voters = voters.groupBy("home").agg(F.expr("collect_list(text) AS texts"))
+    centres = materialize(with_computed(voters, ["texts"], vote, "centre binary").drop("texts"))
+    judged = with_computed(skew_join(crowd, centres, "home"), ["text", "centre"], is_near, "near boolean")
+    return judged.where("near").select("home", "node", "id", "copies")
 
 
 def _similar(left: pa.RecordBatch, right: pa.RecordBatch, threshold: float, width: int) -> np.ndarray:
-    rows = _shingle_sets(left, width)
-    columns = rows if right is left else _shingle_sets(right, width)
+    rows = _shingle_sets(left["text"], width)
+    columns = rows if right is left else _shingle_sets(right["text"], width)
     shared = intersection_sizes(rows, columns)
     return shared / (rows.sizes[:, None] + columns.sizes - shared) >= threshold
 
 
-def _shingle_sets(side: pa.RecordBatch, width: int) -> Ragged:
-    return as_sets(shingle_hashes(word_hashes(side["text"]), width))
+def _shingle_sets(texts: pa.Array, width: int) -> Ragged:
+    return as_sets(shingle_hashes(word_hashes(texts), width))
 
 
 def intersection_sizes(rows: Ragged, columns: Ragged) -> np.ndarray:

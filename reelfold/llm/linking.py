@@ -2,7 +2,8 @@
 
 Exact copies are first merged into *nodes*. Buckets of nodes are then cut into bounded *tiles*, and each tile is
 compared in one matrix product. A tile reports only how many links each of its nodes has and a spanning forest of
-them, so a group of any size yields rows in proportion to its tiles' sides and never one row per pair.
+them, so a group of any size yields rows in proportion to its tiles' sides and never one row per pair. A large
+group of near copies is not even compared: those near enough to its centre are provably a *clique*, and are counted.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from reelfold.workspace import materialize
 EDGES_PER_TASK = 1_000_000
 _ROWS_PER_BATCH = 10_000
 
+# The standing of a bucket's members. A host meets everyone, and the others meet all but their like.
+STANDINGS = HOST, GUEST, IN_CLIQUE = 0, 1, 2
+
 Comparison = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 
 
@@ -34,21 +38,18 @@ def merge_copies(items: DataFrame) -> DataFrame:
 
 
 def deal_into_tiles(members: DataFrame, bucket: Sequence[str]) -> DataFrame:
-    """Seat the ``node, load, guest`` rows of each bucket in tiles; returns the bucket, ``tile, side, node``.
+    """Seat the ``node, load, standing`` rows of each bucket in tiles; returns the bucket, ``tile, side, node``.
 
-    A bucket is cut into blocks whose ``load`` adds up to about 1, and a tile is two blocks (sides -1 and 1) or one
-    with itself (side 0). Every two members meet in exactly one tile, except that guests never meet each other.
+    The members of each standing are cut into blocks whose ``load`` adds up to about 1, and a tile is two blocks
+    (sides -1 and 1) or one with itself (side 0). Two members that have to meet do so in exactly one tile.
     """
-    blocks = members.groupBy(*bucket).agg(
-        F.expr("ceil(sum(if(guest, 0, load))) AS own_blocks"),
-        F.expr("ceil(sum(if(guest, load, 0))) AS guest_blocks"),
-        F.expr("count(*) AS members"),
-    )
-    seats = skew_join(members, blocks.where("members > 1"), bucket).selectExpr(
-        *bucket,
-        "node",
-        "if(guest, own_blocks + pmod(xxhash64(node), guest_blocks), pmod(xxhash64(node), own_blocks)) AS block",
-        "explode(sequence(0, own_blocks + if(guest, 0, guest_blocks) - 1)) AS other",
+    by_standing = ", ".join(f"ceil(sum(if(standing = {standing}, load, 0)))" for standing in STANDINGS)
+    sizes = members.groupBy(*bucket).agg(F.expr(f"array({by_standing}) AS blocks"), F.expr("count(*) AS members"))
+    # Block number n of a standing is called 3 * n + standing.
+    met = f"""flatten(transform(blocks, (count, theirs) ->
+        if(count > 0 AND (theirs != standing OR theirs = {HOST}), sequence(theirs, 3 * count - 1, 3), array())))"""
+    seats = skew_join(members, sizes.where("members > 1"), bucket).selectExpr(
+        *bucket, "node", "3 * pmod(xxhash64(node), blocks[standing]) + standing AS block", f"explode({met}) AS other"
     )
     tile = "shiftleft(least(block, other), 32) + greatest(block, other) AS tile"
     return seats.selectExpr(*bucket, tile, "int(sign(block - other)) AS side", "node")
@@ -102,6 +103,12 @@ def link_tiles(seated: DataFrame, bucket: Sequence[str], compare: Comparison) ->
     return materialize(map_groups(seated, [*bucket, "tile"], "side", link, ["node", "links", "id", "root"]))
 
 
+def link_cliques(members: DataFrame, clique: Sequence[str]) -> DataFrame:
+    """The rows of ``link_tiles`` for nodes (``node, id, copies``) that are linked to all others of their ``clique``."""
+    totals = members.groupBy(*clique).agg(F.expr("sum(copies) AS total"), F.expr("min(id) AS root"))
+    return skew_join(members, totals, clique).selectExpr("node", "total - copies AS links", "id", "root")
+
+
 def least_connected(values: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each position, the least of the ``values`` that edges between positions connect it to."""
     parent = np.arange(len(values), dtype=left.dtype)

@@ -5,10 +5,14 @@ from __future__ import annotations
 import random
 from collections.abc import Callable, Iterable, Sequence
 from itertools import combinations
+from types import ModuleType
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from reelfold.llm.linking import link_tiles
+
 _VERY_LONG = ["w" * 70_000, "ab " * 40_000]
 ODD_TEXTS = [None, "", " ", "\n\t \r\n", "x", "12 34 !?", "a\u0301 😀 \u00a0 中文 ▁ \x00 end ", *_VERY_LONG]
 
@@ -62,5 +66,17 @@ def brute_force_classes(items: Sequence, linked: Callable[[object, object], bool
     return dict(enumerate(zip(links, root, strict=True)))
 
 
+def watch_seats(monkeypatch: pytest.MonkeyPatch, operator: ModuleType) -> list[int]:
+    """A list that gets the number of rows which the operator sends to be compared."""
+    seats: list[int] = []
+
+    def counting(seated: DataFrame, *arguments: object) -> DataFrame:
+        seats.append(seated.count())
+        return link_tiles(seated, *arguments)
+
+    monkeypatch.setattr(operator, "link_tiles", counting)
+    return seats
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

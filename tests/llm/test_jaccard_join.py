@@ -14,7 +14,17 @@ from reelfold.llm import frames, jaccard_join, linking
 from reelfold.llm.jaccard_join import drop_near_duplicates, intersection_sizes, runs_needed
 from reelfold.llm.queries import near_duplicate_classes
 from reelfold.llm.shingles import as_sets, shingle_hashes, word_hashes
-from tests.llm.corpora import ODD_TEXTS, brute_force_classes, documents, edited, prose, rows_of, table, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    brute_force_classes,
+    documents,
+    edited,
+    prose,
+    rows_of,
+    table,
+    watch_seats,
+    with_clashes,
+)
 
 
 def shingles(text, width=5):
@@ -64,6 +74,14 @@ def test_hot_groups_chains_and_shared_passages(spark, monkeypatch, cramped):
     assert_matches_all_pairs(jaccard_join.jaccard_join(documents(spark, texts)), texts)
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    seats = watch_seats(monkeypatch, jaccard_join)
+    texts = spark.range(20_000).selectExpr("id AS doc_id", f"'{prose(1, 60)} ' || id || ' {prose(2, 60)}' AS text")
+    result = jaccard_join.jaccard_join(texts)
+    assert result.groupBy("n_links", "class_id").count().collect() == [(19_999, 0, 20_000)]
+    assert seats == [0]
+
+
 def test_pairs_exactly_at_the_threshold_and_just_below(spark):
     originals = [prose(seed, 104) for seed in range(600)]
     shortened = [text.rsplit(" ", 20 + seed % 2)[0] for seed, text in enumerate(originals)]

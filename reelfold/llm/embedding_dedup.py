@@ -5,6 +5,9 @@ After Amato, Gennaro and Savino, "MI-File" (2014), and Tellez, Chávez and Navar
 order. Two vectors are candidates if their descriptions share ``shared`` pivots. There is one inverted list for each
 combination of that many pivots, which holds exactly the vectors whose lists of single pivots would intersect there,
 so lists stay short as the table grows. A pair is verified in the list of the first pivots that it shares.
+
+A cloud of near copies that is large enough to matter is in the sample, and gets a pivot at its centre. Vectors within
+half the link angle of a pivot are all linked with each other, and with none that is as near to another pivot.
 """
 
 from __future__ import annotations
@@ -21,10 +24,12 @@ from pyspark.sql import functions as F
 
 from reelfold.llm.batches import Ragged, to_numpy, with_computed
 from reelfold.llm.frames import distinct_sample, fingerprint
-from reelfold.llm.linking import classes, deal_into_tiles, link_tiles, merge_copies
+from reelfold.llm.linking import HOST, IN_CLIQUE, classes, deal_into_tiles, link_cliques, link_tiles, merge_copies
 from reelfold.workspace import materialize
 
 BLOCK_VECTORS = 1024
+QUERY_COMPONENTS = 1 << 22
+_SLICE_COMPONENTS = 1 << 17
 _USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> abs(x) < double('inf'))"""
 
@@ -38,6 +43,13 @@ class PivotIndex(NamedTuple):
     sample_size: int = 4096
 
 
+class Pivots(NamedTuple):
+    """Unit ``vectors``, and for each whether it is more than twice the link angle ``apart`` from all others."""
+
+    vectors: np.ndarray
+    apart: np.ndarray
+
+
 def embedding_near_duplicates(
     vectors: DataFrame, threshold: float = 0.98, index: PivotIndex = PivotIndex()
 ) -> DataFrame:
@@ -50,13 +62,7 @@ def embedding_near_duplicates(
     Rows with a null id or label, and vectors that are null, empty or zero or hold a null or non-finite component,
     link with nothing and are kept. Repeated rows are copies of each other. No rows give no rows.
     """
-    items = vectors.select(
-        F.col("vec_id").cast("bigint").alias("id"),
-        F.when(F.expr(_USABLE), fingerprint("label", "embedding")).alias("fingerprint"),
-        "label",
-        F.size("embedding").alias("length"),
-        "embedding",
-    )
+    items = _items(vectors)
     nodes = merge_copies(items)
     sample = distinct_sample(nodes.select("length", "embedding"), "length", index.sample_size)
     sample = sample.select("embedding", F.xxhash64("embedding").alias("lot")).toArrow().sort_by("lot")
@@ -64,8 +70,9 @@ def embedding_near_duplicates(
         directions.shape[1]: choose_pivots(directions, index.pivots, threshold)
         for _, directions in _by_length(sample["embedding"])
     }
-    describe = partial(_nearest_pivots, pivots=pivots, count=index.nearest)
-    described = materialize(with_computed(nodes, ["embedding"], describe, "pivots array<int>", size=1 << 17))
+    describe = partial(_nearest_pivots, pivots=pivots, count=index.nearest, threshold=threshold)
+    described = with_computed(nodes, ["embedding"], describe, "pivots array<int>, central boolean", _SLICE_COMPONENTS)
+    described = materialize(described)
 
     lists = ["label", "length", *(f"pivot_{place}" for place in range(index.shared))]
     subsets = [
@@ -78,28 +85,74 @@ def embedding_near_duplicates(
         f"inline(array({', '.join(f'struct({subset})' for subset in subsets)}))",
         "node",
         f"1 / {BLOCK_VECTORS} AS load",
-        "0 AS standing",
+        f"if(central, {IN_CLIQUE}, {HOST}) AS standing",
     )
     payload = described.select("node", "id", "copies", "embedding", "pivots")
     seated = deal_into_tiles(postings, lists).join(payload, "node")
     verify = partial(_verify, threshold=threshold, shared=index.shared, last_pivot=lists[-1])
-    linked = link_tiles(seated, lists, verify)
+    cliques = described.where("central").withColumn("pivot", F.col("pivots")[0])
+    linked = link_tiles(seated, lists, verify).union(link_cliques(cliques, ["label", "length", "pivot"]))
     return classes(items, nodes, linked).toDF("vec_id", "n_links", "component_id", "kept")
 
 
-def choose_pivots(sample: np.ndarray, count: int, threshold: float) -> np.ndarray:
-    """``count`` unit vectors: those of ``sample`` that lie well apart, and random ones if these are too few.
+def measure_recall(vectors: DataFrame, found: DataFrame, threshold: float = 0.98, every: int = 50) -> float:
+    """The share of their true links that ``found`` gives the vectors whose id is divisible by ``every``.
+
+    The truth comes from brute force: these queries meet all rows, about ``QUERY_COMPONENTS`` numbers at a time.
+    Without any true link, the recall is 1.
+    """
+    usable = _items(vectors).where("fingerprint IS NOT NULL")
+    usable = usable.select("id", "length", "embedding", F.xxhash64("label").alias("label"))
+    queries = materialize(usable.where(f"id % {every} = 0"))
+    count, components = queries.selectExpr("count(*)", "ifnull(sum(length), 0)").first()
+    blocks, true_links = math.ceil(components / QUERY_COMPONENTS), -count
+    for block in range(blocks):
+        own = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
+        labels = to_numpy(own["label"])
+        by_length = {each.shape[1]: (each, labels[rows]) for rows, each in _by_length(own["embedding"])}
+        compare = partial(_close_queries, queries=by_length, threshold=threshold)
+        counted = with_computed(usable, ["embedding", "label"], compare, "links bigint", _SLICE_COMPONENTS)
+        true_links += counted.agg(F.sum("links")).first()[0]
+    answers = found.join(queries.selectExpr("id AS vec_id"), "vec_id", "left_semi")
+    return answers.agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
+
+
+def choose_pivots(sample: np.ndarray, count: int, threshold: float) -> Pivots:
+    """``count`` pivots: centres of near copies in ``sample`` that lie well apart, and random ones if those are few.
 
     Pivots from within one cloud of near copies would be ordered at random by its members, who would then share few.
     """
-    closest = math.cos(min(2 * math.acos(threshold), math.pi / 3))
+    twice_the_angle = math.cos(min(2 * math.acos(threshold), math.pi))
     chosen = _unit(np.random.default_rng(0).standard_normal((count, sample.shape[1])))
     taken = 0
     for vector in sample:
-        if taken < count and not (chosen[:taken] @ vector >= closest).any():
-            chosen[taken] = vector
+        if taken < count and not (chosen[:taken] @ vector >= max(twice_the_angle, 0.5)).any():
+            chosen[taken] = _unit(vector + sample[sample @ vector >= threshold].sum(axis=0, keepdims=True))
             taken += 1
-    return chosen.astype(np.float32)
+    return Pivots(chosen, (chosen @ chosen.T >= twice_the_angle).sum(axis=1) == 1)
+
+
+def _items(vectors: DataFrame) -> DataFrame:
+    return vectors.select(
+        F.col("vec_id").cast("bigint").alias("id"),
+        F.when(F.expr(_USABLE), fingerprint("label", "embedding")).alias("fingerprint"),
+        "label",
+        F.size("embedding").alias("length"),
+        "embedding",
+    )
+
+
+def _close_queries(
+    embeddings: pa.Array, labels: pa.Array, queries: dict[int, tuple[np.ndarray, np.ndarray]], threshold: float
+) -> list[np.ndarray]:
+    counts = np.zeros(len(embeddings), np.int64)
+    for rows, directions in _by_length(embeddings):
+        asked, asked_labels = queries.get(directions.shape[1], ((), ()))
+        for start in range(0, len(asked), BLOCK_VECTORS):
+            at = slice(start, start + BLOCK_VECTORS)
+            alike = to_numpy(labels)[rows, None] == asked_labels[at]
+            counts[rows] += (alike & (directions @ asked[at].T >= threshold)).sum(axis=1)
+    return [counts]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -116,15 +169,18 @@ def _by_length(embeddings: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(rows, _unit(vectors.take(rows).values.reshape(len(rows), -1))) for rows in groups]
 
 
-def _nearest_pivots(embeddings: pa.Array, pivots: dict[int, np.ndarray], count: int) -> list[pa.Array]:
-    """Each vector's ``count`` nearest pivots, nearest first."""
-    nearest = np.empty((len(embeddings), count), np.int32)
+def _nearest_pivots(embeddings: pa.Array, pivots: dict[int, Pivots], count: int, threshold: float) -> list:
+    """Each vector's ``count`` nearest pivots, nearest first, and whether it is in the clique of the first."""
+    half_the_angle = math.cos(math.acos(threshold) / 2) + 1e-9
+    nearest, central = np.empty((len(embeddings), count), np.int32), np.empty(len(embeddings), bool)
     for rows, directions in _by_length(embeddings):
-        cosines = directions.astype(np.float32) @ pivots[directions.shape[1]].T
+        vectors, apart = pivots[directions.shape[1]]
+        cosines = directions @ vectors.T
+        central[rows] = (cosines.max(axis=1) > half_the_angle) & apart[cosines.argmax(axis=1)]
         for rank in range(count):
             nearest[rows, rank] = best = cosines.argmax(axis=1)
             cosines[np.arange(len(rows)), best] = -np.inf
-    return [Ragged(nearest.ravel(), count * np.arange(len(nearest) + 1)).to_lists()]
+    return [Ragged(nearest.ravel(), count * np.arange(len(nearest) + 1)).to_lists(), central]
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:

@@ -7,8 +7,8 @@ from collections import Counter
 import numpy as np
 
 from reelfold.llm import embedding_dedup
-from reelfold.llm.embedding_dedup import choose_pivots, embedding_near_duplicates
-from tests.llm.corpora import brute_force_classes, by_id, with_clashes
+from reelfold.llm.embedding_dedup import choose_pivots, embedding_near_duplicates, measure_recall
+from tests.llm.corpora import brute_force_classes, by_id, watch_seats, with_clashes
 
 VECTORS = "vec_id bigint, embedding array<float>, label int"
 
@@ -28,12 +28,16 @@ def frame(spark, vectors, labels):
     return spark.createDataFrame([*zip(range(len(labels)), vectors.tolist(), labels, strict=True)], VECTORS)
 
 
-def test_recall_at_the_threshold_and_no_link_below_it(spark):
+def test_recall_at_the_threshold_and_no_link_below_it(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "QUERY_COMPONENTS", 130_000)
     random = np.random.default_rng(1)
     base = unit(random.standard_normal((2000, 64)))
     vectors = np.vstack([base, turned(base[:1000], 0.9801, random), turned(base[1000:], 0.9799, random)])
-    rows = by_id(embedding_near_duplicates(frame(spark, vectors, [0] * 4000)))
-    assert sum(rows[2000 + at][1:] == (1, at, False) for at in range(1000)) >= 970
+    source = frame(spark, vectors, [0] * 4000)
+    result = embedding_near_duplicates(source)
+    rows = by_id(result)
+    recall = sum(rows[2000 + at][1:] == (1, at, False) for at in range(1000)) / 1000
+    assert measure_recall(source, result, every=1) == recall >= 0.97
     assert all(rows[at][1:] == (0, at, True) for at in range(3000, 4000))
 
 
@@ -44,7 +48,7 @@ def test_a_hot_cloud_copies_and_a_chain_in_many_tiles(spark, monkeypatch):
     chain = [base[2:3]]
     for _ in range(30):
         chain.append(turned(chain[-1], 0.995, random))
-    cloud = turned(np.repeat(base[:1], 150, axis=0), 0.998, random)
+    cloud = turned(np.repeat(base[:1], 150, axis=0), np.resize([0.998, 0.998, 0.994], (150, 1)), random)
     vectors = np.vstack([base, cloud, np.repeat(base[1:2], 40, axis=0), 3 * base[1:2], *chain]).astype(np.float32)
     labels = [int(at % 10 == 9) for at in range(len(vectors))]
 
@@ -54,10 +58,18 @@ def test_a_hot_cloud_copies_and_a_chain_in_many_tiles(spark, monkeypatch):
     assert {row.vec_id: (row.n_links, row.component_id) for row in rows} == expected
 
 
+def test_a_huge_tight_cloud_is_counted_without_being_compared(spark, monkeypatch):
+    seats = watch_seats(monkeypatch, embedding_dedup)
+    noisy = "transform(sequence(1, 64), at -> float(sin(at) + hash(id, at) / 3e10)) AS embedding"
+    result = embedding_near_duplicates(spark.range(20_000).selectExpr("id AS vec_id", noisy, "int(id % 2) AS label"))
+    assert set(result.groupBy("n_links", "component_id").count().collect()) == {(9999, 0, 10_000), (9999, 1, 10_000)}
+    assert seats == [0]
+
+
 def test_pivots_avoid_a_cloud_of_near_copies():
     random = np.random.default_rng(3)
     cloud = turned(np.repeat(unit(random.standard_normal((1, 64))), 500, axis=0), 0.995, random)
-    assert (choose_pivots(cloud, 64, 0.98) @ cloud[0] > 0.9).sum() == 1
+    assert (choose_pivots(cloud, 64, 0.98).vectors @ cloud[0] > 0.9).sum() == 1
 
 
 def test_odd_rows(spark):

@@ -85,13 +85,18 @@ def link_tiles(seated: DataFrame, bucket: Sequence[str], compare: Comparison) ->
 
     ``seated`` is the result of ``deal_into_tiles`` joined to the nodes, and ``compare`` gives the boolean matrix
     of links between two sides. ``links`` counts copies, and ``root`` is the least id reached within the tile.
+    A tile with one empty side has none.
     """
+    no_links = np.empty((0, 4), np.int64)
 
     def link(tile: pa.RecordBatch) -> np.ndarray:
-        split = int((to_numpy(tile["side"]) < 0).sum())
+        sides = to_numpy(tile["side"])
+        if sides[0] == sides[-1] != 0:
+            return no_links
+        split = int((sides < 0).sum())
         linked = compare(tile.slice(0, split), tile.slice(split)) if split else np.triu(compare(tile, tile), 1)
         if not linked.any():
-            return np.empty((0, 4), np.int64)
+            return no_links
         node, ids, copies = (to_numpy(tile[name]) for name in ("node", "id", "copies"))
         left, right = (ends.astype(np.int32) for ends in np.nonzero(linked))
         right += split

@@ -89,6 +89,12 @@ def test_pairs_exactly_at_the_threshold_and_just_below(spark):
     assert {(row.class_id, row.doc_id) for row in rows} == {(seed, 600 + seed) for seed in range(0, 600, 2)}
 
 
+def test_texts_as_large_as_a_block_leave_some_blocks_empty(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 100)
+    texts = [edited(prose(seed % 3, 200), seed, seed % 5) for seed in range(45)]
+    assert_matches_all_pairs(jaccard_join.jaccard_join(documents(spark, texts)), texts)
+
+
 def test_more_recall_takes_more_runs():
     assert runs_needed(1, 0.99) == 1 < runs_needed(0.8, 0.9) < runs_needed(0.8, 0.99) < runs_needed(0.7, 0.99)
     with pytest.raises(ValueError, match="recall"):

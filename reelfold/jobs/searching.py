@@ -21,7 +21,6 @@ from reelfold.plans.persons import PERSONS
 from reelfold.schema import keyword_leaves, text_leaves
 from reelfold.search import browsing, log_analysis
 from reelfold.search.answering import answer_requests
-from reelfold.search.index import TextIndex
 from reelfold.search.matching import (
     best_field,
     bool_must,

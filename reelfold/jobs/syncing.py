@@ -38,7 +38,7 @@ DEFAULT_POLLS = (datetime(2024, 3, 3), datetime(2024, 3, 6))
 class _HaltingSync(Sync):
     """A sync that writes its documents but dies without having written its ledgers or marks."""
 
-    def record(self, entries: DataFrame) -> None:
+    def record(self, entries: DataFrame, entities: Sequence[str] = ()) -> None:
         raise InterruptedError("Stopped for a recovery drill")
 
 

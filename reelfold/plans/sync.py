@@ -10,7 +10,7 @@ import logging
 import time
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelfold.operators.changes import newest_modified
+from reelfold.operators.changes import changed_since, newest_modified
 from reelfold.operators.ledgers import LEDGER_SCHEMA, distinct_entries, ledger_entries, unrecorded
 from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
@@ -35,7 +35,6 @@ logger = logging.getLogger(__name__)
 CATALOGUE = (MOVIES, PERSONS, GENRES)
 POLL_SECONDS = 120
 
-# Marks are kept per entity and source table, so a document type added later starts with a full load.
 MARKS_SCHEMA = (
     "entity string, source_table string, mark timestamp_ntz, cycle int, "
     "totals struct<stored: bigint, documents_version: bigint, validated_ever: bigint, ledger_version: bigint>"
@@ -45,6 +44,9 @@ RUN_LOG_SCHEMA = (
     "stored bigint, validated_ever bigint, mark timestamp_ntz"
 )
 
+# Marks are kept per entity and source table, so a document type added later starts with a full load.
+EntityMarks = dict[tuple[str, str], datetime | None]
+
 
 class Totals(NamedTuple):
     """An entity's running totals, each with the version of the table at which it held."""
@@ -84,7 +86,7 @@ def for_each_entity(
 
 def document_table(spark: SparkSession, target: str, entity: Entity) -> StoredTable:
     """The entity's loaded documents under a sync's target folder."""
-    return StoredTable(spark, f"{target}/{entity.name}", entity.schema, ["id"])
+    return StoredTable(spark, f"{target}/{entity.name}", entity.schema, ["id"], keep_removals=True)
 
 
 class Sync:
@@ -124,17 +126,16 @@ class Sync:
         stored = self.marks.read().collect() if self.marks.ensure().is_written() else []
         cycle = max((row.cycle for row in stored), default=0) + 1
         old = {(row.entity, row.source_table): row.mark for row in stored}
-        totals = defaultdict(Totals, {row.entity: Totals(*row.totals) for row in stored if row.totals})
+        totals = defaultdict(Totals, {row.entity: Totals(*row.totals) for row in stored})
         polled = [(entity.name, table) for entity in self.entities for table in entity.polled_tables]
-        newest = newest_modified(tables, {table for _, table in polled})
+        since = {key: old.get(key) and old[key] - look_back for key in polled}
+        newest = _newest_changes(tables, since)
         # A mark never moves backwards.
-        new = old | {key: max(filter(None, [old.get(key), newest.get(key[1])]), default=None) for key in polled}
+        new = old | {key: max(filter(None, [old.get(key), newest.get(key)]), default=None) for key in polled}
 
         def changed(entity: Entity) -> Tables | None:
-            marks = {table: mark - look_back for (name, table), mark in old.items() if name == entity.name and mark}
-            dated = newest.keys() & entity.polled_tables
-            is_idle = all(table in marks and newest[table] <= marks[table] for table in dated)
-            return None if is_idle else entity.changed(tables, marks)
+            marks = {table: mark for (name, table), mark in since.items() if name == entity.name and mark}
+            return entity.changed(tables, marks) if any(name == entity.name for name, _ in newest) else None
 
         with scratch_scope(self.spark):
             counts = defaultdict(Counter, {batch.entity.name: batch.counts for batch in self._load(changed, {})})
@@ -157,9 +158,12 @@ class Sync:
         """
         return union_all(batch.outcomes for batch in self._load(scope, replaces or {}))
 
-    def record(self, entries: DataFrame) -> None:
-        """Merge distinct ledger entries into the stored ledgers."""
-        self.ledger.append(unrecorded(self.ledger.read(), entries))
+    def record(self, entries: DataFrame, entities: Sequence[str] = ()) -> None:
+        """Merge distinct ledger entries into the stored ledgers. Naming their ``entities`` spares reading the rest."""
+        if self.ledger.is_written():
+            stored = self.ledger.read()
+            entries = unrecorded(stored.where(stored.entity.isin(entities)) if entities else stored, entries)
+        self.ledger.append(entries)
 
     def adopt_ledgers(self, entries: DataFrame) -> None:
         """Take over the ledgers that earlier syncs left elsewhere."""
@@ -195,8 +199,8 @@ class Sync:
         batches = [*filter(None, concurrently(self.spark, [partial(stage, entity) for entity in self.entities]))]
         steps = (self._write_documents, self._write_quarantine, self._write_faults)
         writes = [partial(step, batch) for batch in batches for step in steps]
-        if outcomes := [batch.outcomes for batch in batches if batch.counts]:
-            writes.append(lambda: self.record(ledger_entries(union_all(outcomes))))
+        if outcomes := {batch.entity.name: batch.outcomes for batch in batches if batch.counts}:
+            writes.append(lambda: self.record(ledger_entries(union_all(outcomes.values())), list(outcomes)))
         concurrently(self.spark, writes)
         return batches
 
@@ -246,3 +250,13 @@ class Sync:
         counts = [partial(count, entity) for entity in self.entities for count in (stored, validated)]
         found = concurrently(self.spark, counts)
         return [Totals(*documents, *ledger) for documents, ledger in zip(found[::2], found[1::2])]
+
+
+def _newest_changes(tables: Tables, since: EntityMarks) -> EntityMarks:
+    """The greatest ``modified`` after each mark that has one. Rows before a table's earliest mark are not read."""
+    earliest: dict[str, datetime | None] = {}
+    for (_, table), mark in sorted(since.items(), key=lambda item: item[1] or datetime.min):
+        earliest.setdefault(table, mark)
+    newest = newest_modified({table: changed_since(tables[table], mark) for table, mark in earliest.items()}, earliest)
+    found = {key: newest[key[1]] for key in since if key[1] in newest}
+    return {key: modified for key, modified in found.items() if since[key] is None or modified > since[key]}

@@ -40,7 +40,7 @@ class TextIndex:
     ``terms``     field, term, doc_freq (the units holding it)
     ``fields``    field, units (those with a term), total_length
 
-    In a ``stored`` index all three are tables on disk, and the postings are sorted by field and term across their files.
+    In a ``stored`` index all three are tables on disk, and the postings are sorted by field and term throughout.
     """
 
     postings: DataFrame

@@ -72,7 +72,10 @@ class OutputFolder:
 
 
 class StoredTable:
-    """A Parquet table with a declared schema, where an upsert writes only the rows that it changes."""
+    """A Parquet table with a declared schema, where an upsert writes only the rows that it changes.
+
+    With ``keep_removals``, compaction keeps the removed keys, for readers that follow ``changes_since``.
+    """
 
     def __init__(
         self,
@@ -81,12 +84,14 @@ class StoredTable:
         schema: StructType | str,
         key: Sequence[str] = (),
         compact_after: int = COMPACT_AFTER,
+        keep_removals: bool = False,
     ):
         self.spark = spark
         self.folder = OutputFolder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.compact_after = compact_after
+        self.keep_removals = keep_removals
         self._types = {field.name: field.dataType.simpleString() for field in self.schema}
         self._types |= {"_version": "bigint", "_removed": "boolean"}
 
@@ -124,8 +129,8 @@ class StoredTable:
     def changes_since(self, version: int) -> DataFrame:
         """The latest state of each row written after a version. A key that is ``_removed`` has no other value.
 
-        Only the writes since then are read. Versions and removals outlast compaction, but ``replace`` leaves no
-        trace of the keys that it drops.
+        Only the writes since then are read. Versions outlast compaction, but ``replace`` leaves no trace of the
+        keys that it drops.
         """
         newer = [path for path in self.folder.current() if _number(path) > version]
         return self._merge(newer).where(f"_version > {version}").drop("_version")
@@ -164,7 +169,8 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table as one full write, after which the earlier subfolders are no longer read."""
-        self._write(self._merge(self.folder.current()), "full")
+        merged = self._merge(self.folder.current())
+        self._write(merged if self.keep_removals else merged.where("NOT _removed"), "full")
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({"_version": F.lit(self.folder.next_version()), "_removed": F.lit(False)})

@@ -18,7 +18,7 @@ from tests.support import tuples
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), "id string, value int", ["id"], compact_after=4)
+    return StoredTable(spark, str(tmp_path), "id string, value int", ["id"], compact_after=4, keep_removals=True)
 
 
 def rows(table: StoredTable, *values: tuple):
@@ -33,7 +33,9 @@ def test_a_new_table_is_empty_and_an_existing_one_is_left_alone(table):
         StoredTable(table.spark, table.folder.path, "id string, value double").ensure()
 
 
-def test_upserts_and_removals_behave_like_a_dict_across_compactions(table):
+@pytest.mark.parametrize("keep_removals", [False, True])
+def test_upserts_and_removals_behave_like_a_dict_across_compactions(table, keep_removals):
+    table.keep_removals = keep_removals
     draw, expected, counted = random.Random(0), {}, [(0, 0)]
     for step in range(10):
         written, also_written, removed = draw.sample(["a", "b", "c", "d", None], 3)

@@ -9,6 +9,8 @@ whatever their names. A null in any column other than ``text`` is never a reason
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfold.llm.decontamination import drop_contaminated
@@ -16,6 +18,7 @@ from reelfold.llm.frames import keeping_columns
 from reelfold.llm.jaccard_join import drop_near_duplicates
 from reelfold.llm.pseudonyms import pseudonymize
 from reelfold.llm.queries import piece_digests, pseudonym_secret, read_table, with_languages
+from reelfold.session import build_session
 from reelfold.workspace import materialize
 
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("result", help="new folder for the encoded documents")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+    args = parser.parse_args()
+    run(build_session(args.local), args.source).write.parquet(args.result)
+
+
+if __name__ == "__main__":
+    main()

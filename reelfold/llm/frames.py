@@ -12,8 +12,8 @@ from reelfold.workspace import materialize
 
 BROADCAST_IDS = 1_000_000
 MAX_STRATA = 1_000
-# Rows drawn for each one wanted, so that a sample still fills when most rows are copies.
-_OVERDRAW = 8
+# Rows drawn for each one wanted, and how many times more if copies have left a sample short.
+_OVERDRAW, _REDRAW = 3, 16
 
 
 def whole_text(name: str = "text") -> Column:
@@ -47,10 +47,14 @@ def distinct_sample(rows: DataFrame, stratum: str, size: int) -> DataFrame:
     sample, and only a bounded number of distinct rows is shuffled.
     """
     populations = materialize(rows.groupBy(stratum).agg(F.expr("count(*) AS population")))
-    if populations.count() > MAX_STRATA:
+    sizes = populations.take(MAX_STRATA + 1)
+    if len(sizes) > MAX_STRATA:
         raise ValueError(f"{stratum} has more than {MAX_STRATA} values")
-    lot = F.xxhash64(*rows.columns)
-    drawn = rows.join(F.broadcast(populations), stratum).where(
-        (lot / 2.0**64 + 0.5) * F.col("population") <= _OVERDRAW * size
-    )
-    return top_k(drawn.distinct(), [stratum], [lot], size).drop("rank")
+    lot, draws = F.xxhash64(*rows.columns), _OVERDRAW * size
+    while True:
+        drawn = rows.join(F.broadcast(populations), stratum).where((lot / 2.0**64 + 0.5) * F.col("population") <= draws)
+        sample = materialize(top_k(drawn.distinct(), [stratum], [lot], size))
+        partly_drawn = sum(population > draws for _, population in sizes)
+        if not partly_drawn or sample.where(f"rank = {size} AND population > {draws}").count() == partly_drawn:
+            return sample.drop("rank")
+        draws *= _REDRAW

@@ -24,6 +24,11 @@ def test_dictionaries_are_bounded_and_not_flooded_by_copies(dictionaries):
     assert all(50 * PASSAGE_CHARS < len(each.decode()) < 101 * PASSAGE_CHARS for each in dictionaries.values())
 
 
+def test_a_language_of_nothing_but_copies_is_still_learnt(spark):
+    copies = spark.range(50_000).selectExpr("'echo' AS lang", "'the same words' AS text")
+    assert learn_dictionaries(copies, sample_documents=10) == {"echo": b"the same words"}
+
+
 def test_held_out_accuracy(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in table(sample_dir, "documents")}
     rows = language_predictions(spark, sample_dir).collect()

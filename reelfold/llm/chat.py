@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelfold.llm.batches import SLICE_BYTES, slices
+from reelfold.llm.batches import SLICE_BYTES, slices, with_computed
 from reelfold.llm.frames import whole_text
 from reelfold.llm.template_compiler import Fragment, Stretch, Template
 from reelfold.operators.merging import union_all
@@ -24,6 +24,7 @@ from reelfold.workspace import materialize
 
 PART_CHARS = 1 << 20
 STRETCH_TURNS = 2048
+_DIGESTS_PER_BATCH = 10_000
 
 CONTROL_STRINGS = ("<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[ROLE]", "[/ROLE]")
 INSTRUCT_TEMPLATE = """
@@ -42,9 +43,8 @@ INSTRUCT_TEMPLATE = """
 """
 _INSTRUCT_TURN = re.compile(r"\[INST\](.*?)\[/INST\]|\[REPLY\](.*?)</s>|\[ROLE\](.*?)\[/ROLE\](.*?)</s>", re.DOTALL)
 
-_PARTS = "conv_id bigint, part bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
-_DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
-    formatted_chars bigint"""
+_PARTS = "conv_id bigint, part bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>, last boolean"
+_CHECKSUMS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 
 
 class Escaper:
@@ -78,12 +78,12 @@ def read_instruct_turns(text: str) -> Iterator[tuple[str, str]]:
 def format_conversations(
     turns: DataFrame, template: Template, part_chars: int = PART_CHARS, stretch_turns: int = STRETCH_TURNS
 ) -> DataFrame:
-    """``conv_id, part, text, loss_spans`` from rows of ``conv_id, turn, role, text``.
+    """``conv_id, part, text, loss_spans, last`` from rows of ``conv_id, turn, role, text``.
 
     The spans, in code points of their part, are the template's generation blocks. A conversation is part 0 alone
-    unless it outgrows ``part_chars`` or ``stretch_turns``; it then goes on in parts of rising number, cut between
-    turns. With a template that ``streams``, no conversation has to fit in memory, and each stretch of a long one is
-    rendered by a task of its own. Any other template needs all turns of a conversation at once.
+    unless it outgrows ``part_chars`` or ``stretch_turns``; it is then cut between turns, into parts of rising number
+    up to the ``last``. With a template that ``streams``, no conversation has to fit in memory, and the stretches of
+    a long one are spread over all tasks. Any other template needs all turns of a conversation at once.
 
     A null role or text is empty. Turns without a number come last, and ties are ordered by role and text. Repeated
     rows are all rendered. Rows with a null ``conv_id`` are one conversation. No rows give no rows.
@@ -98,8 +98,9 @@ def format_conversations(
         pending, size = [], 0
         for (conv_id, stretch), own in groupby(_records(batches), _place):
             fragments = template.fragments(({"role": row["role"], "content": row["text"]} for row in own), stretch)
-            for part, (text, spans) in enumerate(_parts(fragments, part_chars), stretch.start):
-                pending.append({"conv_id": conv_id, "part": part, "text": text, "loss_spans": spans})
+            for part, (text, spans, ends) in enumerate(_parts(fragments, part_chars), stretch.start):
+                last = ends and stretch.following is None
+                pending.append({"conv_id": conv_id, "part": part, "text": text, "loss_spans": spans, "last": last})
                 size += len(text) + 1
                 if size >= SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(pending, schema)
@@ -114,19 +115,30 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 
     Gives ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``. A turn is hashed as its role
     and its text, each followed by a line feed; the loss columns cover the unescaped text under the mask.
+
+    A conversation of one part is read where it lies. SHA-256 is sequential, so the parts of a longer one are
+    shuffled to one task and stream through it.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
+    result = f"conv_id bigint, {_CHECKSUMS}"
+    schema = to_arrow_schema(StructType.fromDDL(result))
+
+    def digest_whole(texts: pa.Array, spans: pa.Array, whole: pa.Array) -> list[pa.Array]:
+        parts = pa.record_batch({"text": texts, "loss_spans": spans, "whole": whole}).to_pylist()
+        return [pa.array([_digest([part]) if part["whole"] else None for part in parts], pa.struct([*schema][1:]))]
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
-        for conv_id, parts in groupby(_records(batches), itemgetter("conv_id")):
-            pending.append(dict(zip(schema.names, (conv_id, *_digest(parts)), strict=True)))
-            if len(pending) == 10_000:
+        for (conv_id, known), parts in groupby(_records(batches), itemgetter("conv_id", "known")):
+            pending.append({"conv_id": conv_id, **(known or dict(zip(schema.names[1:], _digest(parts))))})
+            if len(pending) == _DIGESTS_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(pending, schema)
                 pending = []
         yield pa.RecordBatch.from_pylist(pending, schema)
 
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, _DIGESTS)
+    parts = formatted.selectExpr("conv_id", "part", "text", "loss_spans", "part = 0 AND last AS whole")
+    parts = with_computed(parts, ["text", "loss_spans", "whole"], digest_whole, f"known struct<{_CHECKSUMS}>")
+    rest = parts.withColumn("text", F.expr("if(whole, '', text)"))
+    return rest.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest_rest, result)
 
 
 def _in_stretches(rows: DataFrame, order: Order, length: int) -> DataFrame:
@@ -155,7 +167,7 @@ def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         yield from part.to_pylist()
 
 
-def _parts(fragments: Iterable[Fragment], part_chars: int) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+def _parts(fragments: Iterable[Fragment], part_chars: int) -> Iterator[tuple[str, list[tuple[int, int]], bool]]:
     texts, spans, length = [], [], 0
     for text, generated in fragments:
         if text is not None:
@@ -164,9 +176,9 @@ def _parts(fragments: Iterable[Fragment], part_chars: int) -> Iterator[tuple[str
             if generated:
                 spans.append((length - len(text), length))
         elif length >= part_chars:
-            yield "".join(texts), spans
+            yield "".join(texts), spans, False
             texts, spans, length = [], [], 0
-    yield "".join(texts), spans
+    yield "".join(texts), spans, True
 
 
 def _digest(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:

@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfold.llm.batches import Ragged, to_numpy, with_computed
@@ -30,6 +30,7 @@ from reelfold.workspace import materialize
 BLOCK_VECTORS = 1024
 QUERY_COMPONENTS = 1 << 22
 _SLICE_COMPONENTS = 1 << 17
+_SIGNS = 128
 _USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> abs(x) < double('inf'))"""
 
@@ -70,9 +71,9 @@ def embedding_near_duplicates(
         directions.shape[1]: choose_pivots(directions, index.pivots, threshold)
         for _, directions in _by_length(sample["embedding"])
     }
-    describe = partial(_nearest_pivots, pivots=pivots, count=index.nearest, threshold=threshold)
-    described = with_computed(nodes, ["embedding"], describe, "pivots array<int>, central boolean", _SLICE_COMPONENTS)
-    described = materialize(described)
+    describe = partial(_describe, pivots=pivots, count=index.nearest, threshold=threshold)
+    description = "pivots array<int>, central boolean, signs bigint, more_signs bigint"
+    described = materialize(with_computed(nodes, ["embedding"], describe, description, _SLICE_COMPONENTS))
 
     lists = ["label", "length", *(f"pivot_{place}" for place in range(index.shared))]
     subsets = [
@@ -88,7 +89,8 @@ def embedding_near_duplicates(
         f"if(central, {IN_CLIQUE}, {HOST}) AS standing",
     )
     payload = described.select("node", "id", "copies", "embedding", "pivots")
-    seated = deal_into_tiles(postings, lists).join(payload, "node")
+    seats = deal_into_tiles(postings, lists).join(described.select("node", "signs", "more_signs"), "node")
+    seated = _with_likely_partner(seats, [*lists, "tile"], threshold).join(payload, "node")
     verify = partial(_verify, threshold=threshold, shared=index.shared, last_pivot=lists[-1])
     cliques = described.where("central").withColumn("pivot", F.col("pivots")[0])
     linked = link_tiles(seated, lists, verify).union(link_cliques(cliques, ["label", "length", "pivot"]))
@@ -169,18 +171,35 @@ def _by_length(embeddings: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(rows, _unit(vectors.take(rows).values.reshape(len(rows), -1))) for rows in groups]
 
 
-def _nearest_pivots(embeddings: pa.Array, pivots: dict[int, Pivots], count: int, threshold: float) -> list:
-    """Each vector's ``count`` nearest pivots, nearest first, and whether it is in the clique of the first."""
+def _describe(embeddings: pa.Array, pivots: dict[int, Pivots], count: int, threshold: float) -> list:
+    """Each vector's ``count`` nearest pivots, nearest first, whether it is in the first's clique, and its signs."""
     half_the_angle = math.cos(math.acos(threshold) / 2) + 1e-9
     nearest, central = np.empty((len(embeddings), count), np.int32), np.empty(len(embeddings), bool)
+    signs = np.empty((len(embeddings), 2), np.int64)
     for rows, directions in _by_length(embeddings):
+        planes = np.random.default_rng(1).standard_normal((directions.shape[1], _SIGNS))
+        signs[rows] = np.packbits(directions @ planes > 0, axis=1).view(np.int64)
         vectors, apart = pivots[directions.shape[1]]
         cosines = directions @ vectors.T
         central[rows] = (cosines.max(axis=1) > half_the_angle) & apart[cosines.argmax(axis=1)]
         for rank in range(count):
             nearest[rows, rank] = best = cosines.argmax(axis=1)
             cosines[np.arange(len(rows)), best] = -np.inf
-    return [Ragged(nearest.ravel(), count * np.arange(len(nearest) + 1)).to_lists(), central]
+    return [Ragged(nearest.ravel(), count * np.arange(len(nearest) + 1)).to_lists(), central, *signs.T]
+
+
+def _with_likely_partner(seats: DataFrame, tile: list[str], threshold: float) -> DataFrame:
+    """The seats that are worth sending a vector to. In a large table, most share their pivots by chance.
+
+    Two vectors lie on different sides of a random plane with a chance of their angle over pi. A pair at the
+    threshold differs in more signs than are allowed here less than once in 100,000 times.
+    """
+    chance = math.acos(threshold) / math.pi
+    allowed = math.ceil(_SIGNS * chance + 5 * math.sqrt(_SIGNS * chance * (1 - chance))) + 1
+    differing = "bit_count(other.signs ^ signs) + bit_count(other.more_signs ^ more_signs)"
+    others = F.collect_list(F.struct("node", "signs", "more_signs")).over(Window.partitionBy(*tile))
+    likely = f"exists(others, other -> other.node != node AND {differing} <= {allowed})"
+    return seats.withColumn("others", others).where(likely).select(*tile, "side", "node")
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:

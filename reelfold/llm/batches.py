@@ -12,7 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Ragged(NamedTuple):
@@ -99,6 +101,21 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
         yield pa.concat_batches(parts)
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in batches of ``BATCH_BYTES``, which becomes the session's size unless it has set one.
+
+    A batch is held several times over outside the JVM's heap, and with long texts Spark's own are tens of megabytes.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def with_computed(
     rows: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], schema: str, size: int = SLICE_BYTES
 ) -> DataFrame:
@@ -117,4 +134,4 @@ def with_computed(
         for part in slices(batches, read[0], size):
             yield pa.record_batch([*map(part.column, kept), *compute(*map(part.column, read))], names=result.names)
 
-    return numbered.mapInArrow(extend, result).toDF(*(rows.columns[place] for place in kept), *added.names)
+    return map_batches(numbered, extend, result).toDF(*(rows.columns[place] for place in kept), *added.names)

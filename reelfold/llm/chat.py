@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelfold.llm.batches import SLICE_BYTES, slices, with_computed
+from reelfold.llm.batches import SLICE_BYTES, map_batches, slices, with_computed
 from reelfold.llm.frames import whole_text
 from reelfold.llm.template_compiler import Fragment, Stretch, Template
 from reelfold.operators.merging import union_all
@@ -107,7 +107,7 @@ def format_conversations(
                     pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, schema)
 
-    return ordered.drop("turn").mapInArrow(render, _PARTS)
+    return map_batches(ordered.drop("turn"), render, _PARTS)
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     parts = formatted.selectExpr("conv_id", "part", "text", "loss_spans", "part = 0 AND last AS whole")
     parts = with_computed(parts, ["text", "loss_spans", "whole"], digest_whole, f"known struct<{_CHECKSUMS}>")
     rest = parts.withColumn("text", F.expr("if(whole, '', text)"))
-    return rest.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest_rest, result)
+    return map_batches(rest.repartition("conv_id").sortWithinPartitions("conv_id", "part"), digest_rest, result)
 
 
 def _in_stretches(rows: DataFrame, order: Order, length: int) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfold.llm.batches import Ragged, ranges, slices, to_numpy
+from reelfold.llm.batches import Ragged, map_batches, ranges, slices, to_numpy
 from reelfold.llm.frames import join_ids, whole_text
 from reelfold.llm.shingles import as_sets, minhashes, permutations, shingle_hashes, word_hashes
 from reelfold.operators.merging import union_all
@@ -53,7 +53,7 @@ def find_leaks(
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
         index = ContainmentIndex(own, threshold, shingle_words, recall)
-        leaks.append(materialize(texts.mapInArrow(partial(_search, index=index), _LEAKS)))
+        leaks.append(materialize(map_batches(texts, partial(_search, index=index), _LEAKS)))
     return union_all(leaks)
 
 

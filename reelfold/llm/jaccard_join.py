@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfold.llm.batches import Ragged, ranges, slices, to_numpy, with_computed
+from reelfold.llm.batches import Ragged, map_batches, ranges, slices, to_numpy, with_computed
 from reelfold.llm.frames import fingerprint, join_ids, whole_text
 from reelfold.llm.linking import (
     GUEST,
@@ -126,7 +126,7 @@ def _tokens(rows: pa.RecordBatch) -> np.ndarray:
 
 def _walk(batches: Iterator[pa.RecordBatch], runs: int) -> Iterator[pa.RecordBatch]:
     """Each set's bucket at each of ``DEPTHS``, per run. A bucket's own name samples the token that splits it."""
-    for part in slices(batches, "tokens", 1 << 20):
+    for part in slices(batches, "tokens"):
         tokens = _tokens(part)
         path = np.tile(mix(np.arange(runs)), (len(part), 1))
         columns = {"node": np.repeat(to_numpy(part["node"]), runs)}
@@ -141,7 +141,7 @@ def _similar_cells(nodes: DataFrame, threshold: float, runs: int) -> DataFrame:
     """``node, cells`` for nodes with candidates. A cell is a connected group of them, named by its least node."""
     sets = nodes.select("node", "tokens")
     paths = [f"path_{depth}" for depth in DEPTHS]
-    crowded = sets.mapInArrow(partial(_walk, runs=runs), ", ".join(f"{name} bigint" for name in ["node", *paths]))
+    crowded = map_batches(sets, partial(_walk, runs=runs), ", ".join(f"{name} bigint" for name in ["node", *paths]))
     small = []
     for level, path in enumerate(paths):
         crowded = crowded.select("node", *paths[level:])

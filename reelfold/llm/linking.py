@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfold.llm.batches import sorted_groups, to_numpy
+from reelfold.llm.batches import map_batches, sorted_groups, to_numpy
 from reelfold.operators.graph import connected_components
 from reelfold.operators.skew import skew_join
 from reelfold.workspace import materialize
@@ -77,7 +77,7 @@ def map_groups(
     # An explicit count keeps adaptive execution from merging partitions that are small but slow to compare.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartition(partitions, *keys).sortWithinPartitions(*keys, order)
-    return ordered.mapInArrow(run, ", ".join(f"{name} bigint" for name in names))
+    return map_batches(ordered, run, ", ".join(f"{name} bigint" for name in names))
 
 
 def link_tiles(seated: DataFrame, bucket: Sequence[str], compare: Comparison) -> DataFrame:
@@ -152,4 +152,4 @@ def _least_reachable(edges: DataFrame) -> DataFrame:
             ids, places = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
             yield pa.record_batch([ids, least_connected(ids, places[::2], places[1::2])], names=["id", "root"])
 
-    return edges.coalesce(1).mapInArrow(close, "id bigint, root bigint")
+    return map_batches(edges.coalesce(1), close, "id bigint, root bigint")

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfold.llm.batches import Ragged, slices, to_numpy, with_computed
+from reelfold.llm.batches import BATCH_BYTES, Ragged, map_batches, slices, to_numpy, with_computed
 from reelfold.llm.frames import whole_text
 from reelfold.llm.log_bilinear import LogBilinear, train_and_average
 from reelfold.operators.skew import skew_join, spread
@@ -31,7 +31,6 @@ from reelfold.workspace import materialize
 CARRIED_WORDS = 1 << 18
 _CARRIED_WORD_BYTES = 32
 _ENDING_CHARS = 2
-_COUNTING_SLICE_BYTES = 16 << 20
 _SLICE_BYTES = 4 << 20
 # Training reads every document once. The tasks' models are averaged when these shares of them have been read.
 _AVERAGE_AFTER = (0.1, 0.4, 1.0)
@@ -75,7 +74,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Count every token of every ``text``, and train on every one. A null text is empty; there may be no rows."""
     texts = documents.select(whole_text())
-    partial_counts = spread(texts).mapInArrow(_count, "token string, count bigint")
+    partial_counts = map_batches(spread(texts), _count, "token string, count bigint")
     counts = materialize(partial_counts.groupBy("token").agg(F.expr("sum(count) AS count")))
 
     tier = "floor(8 * log2(count))"
@@ -129,7 +128,7 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text", _COUNTING_SLICE_BYTES):
+    for part in slices(batches, "text", BATCH_BYTES):
         yield pa.record_batch(_tokens(part["text"]).flatten().value_counts().flatten(), names=["token", "count"])
 
 

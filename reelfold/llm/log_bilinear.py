@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from reelfold.llm.batches import Ragged, to_numpy
+from reelfold.llm.batches import Ragged, map_batches, to_numpy
 
 NOISE_SAMPLES = 16
 # This many examples share their noise samples, which turns the work on those into small matrix products.
@@ -164,7 +164,7 @@ def train_and_average(
         if totals:
             yield as_batch(totals)
 
-    totals = texts.mapInArrow(train, _BLOCKS).repartition("block").mapInArrow(add, _BLOCKS).collect()
+    totals = map_batches(map_batches(texts, train, _BLOCKS).repartition("block"), add, _BLOCKS).collect()
     mean = copy.copy(model)
     if totals:
         parts = [np.array(row.weights) / row.examples for row in sorted(totals)]

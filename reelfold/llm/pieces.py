@@ -21,7 +21,6 @@ from reelfold.llm.batches import Ragged, to_numpy, with_computed
 from reelfold.llm.piece_normalizer import SPACE_SYMBOL, Normalizer
 from reelfold.operators.skew import spread
 
-_SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 64
 
 # Field numbers in a model file, which is a protocol buffer.
@@ -123,7 +122,7 @@ def encode_pieces(
 
     valid = spread(documents).withColumn("text", F.make_valid_utf8("text"))
     schema = "ids array<int>, starts array<int>, ends array<int>" + ", decoded string" * decode
-    return with_computed(valid, ["text"], encode, schema, _SLICE_BYTES)
+    return with_computed(valid, ["text"], encode, schema)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:

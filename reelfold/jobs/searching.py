@@ -1,12 +1,12 @@
 """Answering the table of saved searches, browsing tables, and reports on the search log.
 
 A search of the documents takes as ``index`` the folder that ``search_index_build`` wrote, and then reads only the
-postings of its own terms. Without one, it first indexes the fields that it needs.
+postings of its own terms. Without one, it first indexes the fields that it needs. Equal searches are scored once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from reelfold.search.matching import (
     match,
     match_exact,
     nested_hits,
+    once_per_search,
     top_hits,
 )
 from reelfold.search.phrases import phrase_occurrences
@@ -66,15 +67,16 @@ def search_request_replay(spark: SparkSession, data_dir: str, index: str | None
 def match_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all films for each saved search by the BM25 relevance of their description."""
     tables = open_source(spark, data_dir)
-    return top_hits(match(film_index(tables, "description"), _first_clause(tables, ["description"])))
+    searched = film_index(tables, "description")
+    return _answered(tables, lambda queries: top_hits(match(searched, _first_clause(queries, ["description"]))))
 
 
 def fuzzy_term_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each term of the saved searches to the description terms that it could be a typo of."""
     tables = open_source(spark, data_dir)
     index = film_index(tables, "description").with_stored_terms()
-    terms = clause_terms(index, _first_clause(tables, ["description"])).withColumnRenamed("term", "query_term")
-    return expansions(index, materialize(terms)).drop("field")
+    terms = clause_terms(index, _first_clause(tables["search_queries"], ["description"]))
+    return expansions(index, materialize(terms.withColumnRenamed("term", "query_term"))).drop("field")
 
 
 def movie_fuzzy_search(
@@ -83,7 +85,11 @@ def movie_fuzzy_search(
     """Search several movie fields, tolerating typos. The best field sets the score; unknown ones are ignored."""
     tables = open_source(spark, data_dir)
     searched = text_index(tables, MOVIES, fields, index)
-    return top_hits(best_field(match(searched, _first_clause(tables, fields), fuzzy=True)))
+
+    def answer(queries: DataFrame) -> DataFrame:
+        return top_hits(best_field(match(searched, _first_clause(queries, fields), fuzzy=True)))
+
+    return _answered(tables, answer)
 
 
 def search_all_fields(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
@@ -92,35 +98,50 @@ def search_all_fields(spark: SparkSession, data_dir: str, index: str | None = No
     analysed = [leaf.path for leaf in text_leaves(MOVIES.schema) if not leaf.parent]
     exact = [leaf.path for leaf in keyword_leaves(MOVIES.schema) if not leaf.parent]
     movies, searched = indexed(tables, MOVIES, analysed, index)
-    matches = [
-        match(searched, _first_clause(tables, analysed)),
-        match_exact(movies.keyword_units(exact), _first_clause(tables, exact)),
-    ]
-    return top_hits(best_field(union_all(matches)))
+
+    def answer(queries: DataFrame) -> DataFrame:
+        matches = [
+            match(searched, _first_clause(queries, analysed)),
+            match_exact(movies.keyword_units(exact), _first_clause(queries, exact)),
+        ]
+        return top_hits(best_field(union_all(matches)))
+
+    return _answered(tables, answer)
 
 
 def bool_must_search(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Find the movies that match a search in the title and, if it has one, its second clause in the cast."""
     tables = open_source(spark, data_dir)
     searched = text_index(tables, MOVIES, ["title", "actors_names"], index)
-    clauses = _both_clauses(tables, "title", "actors_names")
-    return top_hits(bool_must(match(searched, clauses), clauses))
+
+    def answer(queries: DataFrame) -> DataFrame:
+        clauses = _both_clauses(queries, "title", "actors_names")
+        return top_hits(bool_must(match(searched, clauses), clauses))
+
+    return _answered(tables, answer, "second_text")
 
 
 def nested_actor_search(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Find movies by actor, with all clauses matching within the name of one and the same actor."""
     tables = open_source(spark, data_dir)
     searched = text_index(tables, MOVIES, ["actors.full_name"], index)
-    clauses = _both_clauses(tables, "actors.full_name", "actors.full_name")
-    hits = nested_hits(bool_must(match(searched, clauses), clauses))
-    return top_hits(hits).withColumnRenamed("matched", "matched_actors")
+
+    def answer(queries: DataFrame) -> DataFrame:
+        clauses = _both_clauses(queries, "actors.full_name", "actors.full_name")
+        return top_hits(nested_hits(bool_must(match(searched, clauses), clauses)))
+
+    return _answered(tables, answer, "second_text").withColumnRenamed("matched", "matched_actors")
 
 
 def person_name_search(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Find people by their name in the persons index, tolerating typos."""
     tables = open_source(spark, data_dir)
     searched = text_index(tables, PERSONS, ["full_name"], index)
-    return top_hits(match(searched, _first_clause(tables, ["full_name"]), fuzzy=True))
+
+    def answer(queries: DataFrame) -> DataFrame:
+        return top_hits(match(searched, _first_clause(queries, ["full_name"]), fuzzy=True))
+
+    return _answered(tables, answer)
 
 
 def person_search_by_film(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
@@ -128,26 +149,38 @@ def person_search_by_film(spark: SparkSession, data_dir: str, index: str | None
     tables = open_source(spark, data_dir)
     fields = [f"films.{role}.title" for role in ROLES]
     searched = text_index(tables, PERSONS, fields, index)
-    matches = match(searched, _first_clause(tables, fields)).withColumn("role", F.expr("split_part(field, '.', 2)"))
-    per_role = ["query_id", "role"]
-    return top_hits(nested_hits(matches, per_role), group=per_role).withColumnRenamed("matched", "matched_films")
+    role, per_role = F.expr("split_part(field, '.', 2)"), ["query_id", "role"]
+
+    def answer(queries: DataFrame) -> DataFrame:
+        matches = match(searched, _first_clause(queries, fields)).withColumn("role", role)
+        return top_hits(nested_hits(matches, per_role), group=per_role)
+
+    return _answered(tables, answer).withColumnRenamed("matched", "matched_films")
 
 
 def genre_filtered_search(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Search titles within a search's genre, if it has one. The filter narrows the hits but not their scores."""
     tables = open_source(spark, data_dir)
     movies, searched = indexed(tables, MOVIES, ["title"], index)
-    hits = skew_join(match(searched, _first_clause(tables, ["title"])), tables["search_queries"], "query_id")
-    hits = skew_join(hits, movies.documents.selectExpr("id", "title", "imdb_rating", "genres.id AS genre_ids"), "id")
-    passed = hits.where("genre_id IS NULL OR array_contains(genre_ids, genre_id)")
-    return top_hits(passed.select("query_id", "id", "score", "title", "imdb_rating"))
+    films = movies.documents.selectExpr("id", "title", "imdb_rating", "genres.id AS genre_ids")
+
+    def answer(queries: DataFrame) -> DataFrame:
+        hits = skew_join(match(searched, _first_clause(queries, ["title"])), queries, "query_id")
+        passed = skew_join(hits, films, "id").where("genre_id IS NULL OR array_contains(genre_ids, genre_id)")
+        return top_hits(passed.select("query_id", "id", "score", "title", "imdb_rating"))
+
+    return _answered(tables, answer, "genre_id")
 
 
 def search_result_facets(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Break each search's whole result set down by genre, with counts and mean rating."""
     tables = open_source(spark, data_dir)
     movies, searched = indexed(tables, MOVIES, FILM_TEXTS, index)
-    return browsing.hits_by_genre(best_field(match(searched, _first_clause(tables, FILM_TEXTS))), movies.documents)
+
+    def answer(queries: DataFrame) -> DataFrame:
+        return browsing.hits_by_genre(best_field(match(searched, _first_clause(queries, FILM_TEXTS))), movies.documents)
+
+    return _answered(tables, answer)
 
 
 def term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,10 +240,14 @@ def _texts(tables: Tables) -> DataFrame:
     return tables["search_queries"].selectExpr("query_id", "query_text AS text")
 
 
-def _first_clause(tables: Tables, fields: Sequence[str]) -> DataFrame:
-    return clauses_of(tables["search_queries"], "query_text", fields)
+def _answered(tables: Tables, answer: Callable[[DataFrame], DataFrame], *further_columns: str) -> DataFrame:
+    return once_per_search(tables["search_queries"], ["query_text", *further_columns], answer)
+
+
+def _first_clause(queries: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return clauses_of(queries, "query_text", fields)
 
 
-def _both_clauses(tables: Tables, first_field: str, second_field: str) -> DataFrame:
-    with_second = tables["search_queries"].where("second_text IS NOT NULL")
-    return union_all([_first_clause(tables, [first_field]), clauses_of(with_second, "second_text", [second_field], 1)])
+def _both_clauses(queries: DataFrame, first_field: str, second_field: str) -> DataFrame:
+    with_second = queries.where("second_text IS NOT NULL")
+    return union_all([_first_clause(queries, [first_field]), clauses_of(with_second, "second_text", [second_field], 1)])

@@ -10,7 +10,7 @@ when their size allows and shuffles otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,18 @@ MAX_EXPANSIONS = 50
 MATCH_KEY = ["query_id", "clause", "field", "id", "element_id"]
 
 
+def once_per_search(queries: DataFrame, columns: Sequence[str], answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``answer(queries)``, where only one of the queries that are equal in ``columns`` is put to the index.
+
+    The others get copies of its final rows, so a popular search costs its matches once. Nulls count as equal.
+    """
+    asked = queries.select(F.col("query_id").alias("_asker"), F.struct(*columns).alias("_search"))
+    searches = asked.groupBy("_search").agg(F.expr("min(_asker) AS query_id"))
+    answers = answer(searches.select("query_id", "_search.*"))
+    askers = skew_join(asked, searches, "_search").drop("_search")
+    return skew_join(askers, answers, "query_id").withColumn("query_id", F.col("_asker")).select(answers.columns)
+
+
 def clauses_of(queries: DataFrame, text: str, fields: Sequence[str], clause: int = 0) -> DataFrame:
     """One clause per query, which searches its column ``text`` in each of ``fields``."""
     each_field = F.explode(F.lit(list(fields))).alias("field")

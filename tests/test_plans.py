@@ -18,7 +18,7 @@ from reelfold.plans.raw import check_lines
 from reelfold.plans.sync import CATALOGUE
 from reelfold.search.analysis import Analyzer
 from reelfold.search.index import column_units
-from reelfold.search.matching import clauses_of, match
+from reelfold.search.matching import clauses_of, match, once_per_search
 from reelfold.search.stored_index import StoredIndex
 from reelfold.sources.tables import open_source
 from tests.catalogues import MARK, film
@@ -98,6 +98,19 @@ def test_the_files_of_a_stored_index_hold_separate_ranges_of_terms(spark, sample
     assert len(spans) > 8 and all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
 
 
+def test_equal_searches_are_answered_once_and_all_get_the_answer(spark):
+    searches = [("lamp", None), ("lamp", None), ("lamp", "ann"), (None, None), (None, None), ("nothing", None)]
+    rows = [(at, *search) for at, search in enumerate(searches)]
+    queries, asked = spark.createDataFrame(rows, "query_id bigint, text string, second string"), []
+
+    def answer(chosen: DataFrame) -> DataFrame:
+        asked.append(chosen.count())
+        return chosen.where("NOT text <=> 'nothing'").selectExpr("query_id", "explode(array(1, 2))", "text", "second")
+
+    assert sorted(once_per_search(queries, ["text", "second"], answer).collect()) == sorted(answer(queries).collect())
+    assert asked == [4, 6]
+
+
 def test_a_filter_on_the_outcome_does_not_parse_a_body_twice(spark, tiny_dir, plan_of):
     checked = check_lines(open_source(spark, tiny_dir)["raw_documents"], MOVIES)
     assert plan_of(checked.where("outcome = 'accepted'")).count("regexp_replace(body") == 1

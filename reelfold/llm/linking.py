@@ -131,15 +131,25 @@ def least_connected(values: np.ndarray, left: np.ndarray, right: np.ndarray) ->
 
 def classes(items: DataFrame, nodes: DataFrame, linked: DataFrame) -> DataFrame:
     """``id, n_links, class_id, kept`` for every item. An item without a fingerprint is a class of its own."""
-    degrees = linked.groupBy("node").agg(F.expr("sum(links) AS links"))
-    roots = _least_reachable(materialize(linked.where("id != root").select("id", "root").distinct()))
-    nodes = nodes.select("fingerprint", "node", "id", "copies").join(degrees, "node", "left").join(roots, "id", "left")
+    nodes = nodes.select("fingerprint", "node", "id", "copies").join(merge_tiles(linked), "node", "left")
     nodes = nodes.selectExpr("fingerprint", "copies - 1 + ifnull(links, 0) AS n_links", "ifnull(root, id) AS root")
     return skew_join(items.select("id", "fingerprint"), nodes, "fingerprint", "left").selectExpr(
         "id", "ifnull(n_links, 0) AS n_links", "ifnull(root, id) AS class_id", "ifnull(root = id, true) AS kept"
     )
 
 
+def merge_tiles(linked: DataFrame) -> DataFrame:
+    """``node, links, root`` over all tiles: each linked node's total of links, and the least id that it reaches.
+
+    A tile has already joined its nodes to their roots, so only the *bridges* are left to follow: those between the
+    roots of a node that has several. A class that lies within one tile or clique has none.
+    """
+    merged = materialize(linked.groupBy("node").agg(F.expr("sum(links) AS links"), F.expr("min(root) AS id")))
+    bridges = linked.select("node", "root").join(merged, "node").where("id != root").select("id", "root")
+    roots = _least_reachable(materialize(bridges.distinct()))
+    return skew_join(merged, roots, "id", "left").selectExpr("node", "links", "ifnull(root, id) AS root")
+
+
 def _least_reachable(edges: DataFrame) -> DataFrame:
     """``id, root`` for both ends of every edge. Up to ``EDGES_PER_TASK`` edges need no shuffle; the rows are equal."""
     if edges.count() > EDGES_PER_TASK:

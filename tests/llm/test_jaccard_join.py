@@ -95,6 +95,19 @@ def test_texts_as_large_as_a_block_leave_some_blocks_empty(spark, monkeypatch):
     assert_matches_all_pairs(jaccard_join.jaccard_join(documents(spark, texts)), texts)
 
 
+@pytest.mark.parametrize("edges_per_task", [0, 100])
+def test_only_bridges_between_tiles_are_followed(spark, monkeypatch, edges_per_task):
+    followed, follow = [], linking._least_reachable
+    monkeypatch.setattr(linking, "EDGES_PER_TASK", edges_per_task)
+    monkeypatch.setattr(linking, "_least_reachable", lambda edges: followed.extend(edges.collect()) or follow(edges))
+    tiles = [range(100, 1100), [7, 8, 9], [5, 9], [1, 5]]
+    rows = [(-member, 1, member, min(tile)) for tile in tiles for member in tile]
+    merged = linking.merge_tiles(spark.createDataFrame(rows, "node bigint, links bigint, id bigint, root bigint"))
+    chain = [(-1, 1, 1), (-5, 2, 1), (-7, 1, 1), (-8, 1, 1), (-9, 2, 1)]
+    assert sorted(merged.collect(), reverse=True) == [*chain, *((-member, 1, 100) for member in tiles[0])]
+    assert sorted(followed) == [(1, 5), (5, 7)]
+
+
 def test_more_recall_takes_more_runs():
     assert runs_needed(1, 0.99) == 1 < runs_needed(0.8, 0.9) < runs_needed(0.8, 0.99) < runs_needed(0.7, 0.99)
     with pytest.raises(ValueError, match="recall"):

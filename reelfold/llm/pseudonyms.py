@@ -10,12 +10,13 @@ Nothing is shuffled and no table of values is kept.
 from __future__ import annotations
 
 import hashlib
+from calendar import monthrange
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfold.functions.sql_text import let, quote
+from reelfold.functions.sql_text import let, quote, string_array
 from reelfold.operators.skew import spread
 
 FEISTEL_STEPS = 10
@@ -90,6 +91,12 @@ _FIRST_OF_ALPHABET = """CASE WHEN char BETWEEN 'a' AND 'z' THEN 97 WHEN char BET
     WHEN char BETWEEN '0' AND '9' THEN 48 ELSE ascii(char) END"""
 _ALPHABET_SIZE = "CASE WHEN lower(char) != upper(char) THEN 26 WHEN char BETWEEN '0' AND '9' THEN 10 ELSE 1 END"
 _SUBSCRIBER = "least(10, length(digits) - int(startswith(found, '+')))"
+_SLASHED_DATE = r"\d\d/\d\d/\d{4}"
+_YEAR = "int(right(digits, 4))"
+# Day and month of the 221 days of a common year whose day could not be a month.
+_LATE_DAYS = string_array(
+    f"{day}{month:02}" for month in range(1, 13) for day in range(13, monthrange(2001, month)[1] + 1)
+)
 
 # Letters stay letters of their case, digits stay digits, and the domain stays.
 EMAIL = Kind(
@@ -150,10 +157,29 @@ IPV4 = Kind(
         octet -> {_place(f"int(octet) - {_LEAST_OCTET}", "array(10, 90, 156)[length(octet) - 1]")})""",
     render=f"array_join(zip_with({_OCTETS}, values, (octet, value) -> {_LEAST_OCTET} + value), '.')",
 )
+# A date with slashes is read month first where it can be. The others, such as 25/12/1984, are permuted among
+# themselves, so that a pseudonym is read the same way as its original; so are the 49 leap days among them.
+DAY_FIRST_DATE = Kind(
+    "date",
+    _SLASHED_DATE,
+    valid=f"array_contains({_LATE_DAYS}, left(digits, 4)) AND {_YEAR} BETWEEN 1900 AND 2099",
+    places=f"""array({_place(f"array_position({_LATE_DAYS}, left(digits, 4)) - 1", 221)},
+        {_place(f"{_YEAR} - 1900", 200)})""",
+    render=_with_digits(f"{_LATE_DAYS}[int(values[0])] || string(1900 + values[1])"),
+)
+DAY_FIRST_LEAP_DAY = Kind(
+    "date",
+    _SLASHED_DATE,
+    valid=f"left(digits, 4) = '2902' AND {_YEAR} BETWEEN 1904 AND 2096 AND {_YEAR} % 4 = 0",
+    places=let("leap", f"({_YEAR} - 1904) DIV 4", f"array({_place('leap DIV 7', 7)}, {_place('leap % 7', 7)})"),
+    render="'29/02/' || string(1904 + 4 * (values[0] * 7 + values[1]))",
+)
 DATES = (
     _date("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", year=1, month=5, day=7),
     _date("date", r"\d\d\.\d\d\.\d{4}", year=5, month=3, day=1),
-    _date("date", r"\d\d/\d\d/\d{4}", year=5, month=1, day=3),
+    _date("date", _SLASHED_DATE, year=5, month=1, day=3),
+    DAY_FIRST_DATE,
+    DAY_FIRST_LEAP_DAY,
 )
 KINDS = (EMAIL, IBAN, CARD, PHONE, SSN, IPV4, *DATES)
 
@@ -177,8 +203,9 @@ def _rewrite(documents: DataFrame, secret: str, kinds: tuple[Kind, ...], forward
     if not secret:
         raise ValueError("The secret must not be empty")
     key = f"key:{hashlib.sha256(secret.encode()).hexdigest()}"
+    any_kind = "|".join(dict.fromkeys(kind.pattern for kind in kinds))
     # Letters may follow a date only as the T of a timestamp.
-    pattern = quote(rf"(?<!\w)(?<!\d[./-])(?:{'|'.join(kind.pattern for kind in kinds)})(?!(?!T\d\d:)\w|[./-]\d)")
+    pattern = quote(rf"(?<!\w)(?<!\d[./-])(?:{any_kind})(?!(?!T\d\d:)\w|[./-]\d)")
 
     cases = " ".join(
         f"""WHEN if(found RLIKE {quote(f"^(?:{kind.pattern})$")}, {kind.valid}, false) THEN named_struct(

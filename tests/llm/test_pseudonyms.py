@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import string
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 
 import pytest
@@ -56,6 +56,18 @@ def test_pseudonyms_are_valid_distinct_and_reversible(spark, kind):
     assert [row.text for row in rewritten(spark, [row.text for row in rows], step=restore)] == texts
 
 
+def test_day_first_dates_stay_day_first(spark):
+    days = [date(1900, 1, 1) + timedelta(days) for days in range(0, 73049, 97)]
+    days += [date(year, 2, 29) for year in range(1904, 2100, 4)]
+    texts, invalid = sorted({f"{day:%d/%m/%Y}" for day in days if day.day > 12}), "31/04/2001 29/02/1900 13/13/2001"
+    *rows, untouched = rewritten(spark, [*texts, invalid])
+    pseudonyms = [row.text for row in rows]
+    assert all(row.pii_kinds == ["date"] and datetime.strptime(row.text, "%d/%m/%Y").day > 12 for row in rows)
+    assert len(set(pseudonyms)) == len(texts) and sum(map(str.__eq__, texts, pseudonyms)) < 5
+    assert [row.text for row in rewritten(spark, pseudonyms, step=restore)] == texts
+    assert untouched.text == invalid
+
+
 def test_equal_values_stay_linked_across_documents_and_spellings(spark):
     texts = [
         "4111111111111111 +1 (212) 555-0199 1984-02-29T10:00",

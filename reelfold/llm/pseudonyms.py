@@ -68,6 +68,11 @@ def _iban_remainder(iban: str) -> str:
     return f"aggregate({_chars(moved)}, 0, (rest, char) -> {step})"
 
 
+def _shape(day: str) -> str:
+    """The pattern of letters and digits in a day's label. May, both a full name and a short one, has its own."""
+    return f"mask(replace({day}, 'May'))"
+
+
 def _date(name: str, pattern: str, year: int, month: int, day: int) -> Kind:
     """Dates from 1900 to 2099, which are 17 * 4297 days. The arguments say where each field starts in the digits."""
     fields = {year: ("year", 4), month: ("month", 2), day: ("day", 2)}
@@ -93,10 +98,25 @@ _ALPHABET_SIZE = "CASE WHEN lower(char) != upper(char) THEN 26 WHEN char BETWEEN
 _SUBSCRIBER = "least(10, length(digits) - int(startswith(found, '+')))"
 _SLASHED_DATE = r"\d\d/\d\d/\d{4}"
 _YEAR = "int(right(digits, 4))"
+_YEAR_INDEX = f"{_YEAR} - 1900"
+_IS_LEAP_YEAR = f"{_YEAR} BETWEEN 1904 AND 2096 AND {_YEAR} % 4 = 0"
 # Day and month of the 221 days of a common year whose day could not be a month.
 _LATE_DAYS = string_array(
     f"{day}{month:02}" for month in range(1, 13) for day in range(13, monthrange(2001, month)[1] + 1)
 )
+# The English months, which are also recognised by their first three letters.
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH_NUMBERS = {name: number for number, month in enumerate(_MONTHS, 1) for name in (month, month[:3])}
+_MONTH = f"(?=[A-Z])(?:{'|'.join(_MONTH_NUMBERS)})"
+_WORDED_DATE = rf"(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) (?:19|20)\d\d"
+# A day of the year is labelled as in "May5". These are the day that was found, and all days of its shape.
+_WORDED_DAY = "regexp_extract(found, '[A-Za-z]+', 0) || string(int(digits) DIV 10000)"
+_WORDED_DAYS = " ".join(
+    f"{name}{day + 1}" for name, number in _MONTH_NUMBERS.items() for day in range(monthrange(2001, number)[1])
+)
+_ALIKE_DAYS = let(
+    "shape", _shape(_WORDED_DAY), f"filter(split('{_WORDED_DAYS}', ' '), label -> {_shape('label')} = shape)"
+)
 
 # Letters stay letters of their case, digits stay digits, and the domain stays.
 EMAIL = Kind(
@@ -164,15 +184,36 @@ DAY_FIRST_DATE = Kind(
     _SLASHED_DATE,
     valid=f"array_contains({_LATE_DAYS}, left(digits, 4)) AND {_YEAR} BETWEEN 1900 AND 2099",
     places=f"""array({_place(f"array_position({_LATE_DAYS}, left(digits, 4)) - 1", 221)},
-        {_place(f"{_YEAR} - 1900", 200)})""",
+        {_place(_YEAR_INDEX, 200)})""",
     render=_with_digits(f"{_LATE_DAYS}[int(values[0])] || string(1900 + values[1])"),
 )
 DAY_FIRST_LEAP_DAY = Kind(
     "date",
     _SLASHED_DATE,
-    valid=f"left(digits, 4) = '2902' AND {_YEAR} BETWEEN 1904 AND 2096 AND {_YEAR} % 4 = 0",
+    valid=f"left(digits, 4) = '2902' AND {_IS_LEAP_YEAR}",
     places=let("leap", f"({_YEAR} - 1904) DIV 4", f"array({_place('leap DIV 7', 7)}, {_place('leap % 7', 7)})"),
-    render="'29/02/' || string(1904 + 4 * (values[0] * 7 + values[1]))",
+    render="left(found, length(found) - 4) || string(1904 + 4 * (values[0] * 7 + values[1]))",
+)
+# In 5 March 1984 or Mar 5, 1984, the day keeps its number of digits and the month its number of letters. So May, August
+# and September stay, and only their day and year change.
+WORDED_DATE = Kind(
+    "date",
+    _WORDED_DATE,
+    valid=f"contains(' {_WORDED_DAYS} ', ' ' || {_WORDED_DAY} || ' ')",
+    places=let(
+        "alike",
+        _ALIKE_DAYS,
+        f"array({_place(f'array_position(alike, {_WORDED_DAY}) - 1', 'size(alike)')}, {_place(_YEAR_INDEX, 200)})",
+    ),
+    render=let(
+        "moved",
+        f"split({_ALIKE_DAYS}[int(values[0])], '(?=[0-9])', 2)",
+        f"""regexp_replace({_with_digits("lpad(moved[1], length(digits) - 4, '0') || string(1900 + values[1])")},
+            '[A-Za-z]+', moved[0])""",
+    ),
+)
+WORDED_LEAP_DAY = DAY_FIRST_LEAP_DAY._replace(
+    pattern=_WORDED_DATE, valid=f"{_WORDED_DAY} IN ('Feb29', 'February29') AND {_IS_LEAP_YEAR}"
 )
 DATES = (
     _date("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", year=1, month=5, day=7),
@@ -180,6 +221,8 @@ DATES = (
     _date("date", _SLASHED_DATE, year=5, month=1, day=3),
     DAY_FIRST_DATE,
     DAY_FIRST_LEAP_DAY,
+    WORDED_DATE,
+    WORDED_LEAP_DAY,
 )
 KINDS = (EMAIL, IBAN, CARD, PHONE, SSN, IPV4, *DATES)
 

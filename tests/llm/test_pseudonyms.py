@@ -68,6 +68,20 @@ def test_day_first_dates_stay_day_first(spark):
     assert untouched.text == invalid
 
 
+def test_dates_with_month_names_keep_their_shape(spark):
+    days = [date(1900, 1, 1) + timedelta(days) for days in range(0, 73049, 331)] + [date(1984, 2, 29)]
+    spellings = {"%d %B %Y": "%-d %B %Y", "%B %d, %Y": "%B %d, %Y", "%d %b %Y": "%d %b %Y", "%b %d, %Y": "%b %-d, %Y"}
+    texts = ["; ".join(map(day.strftime, spellings.values())) for day in days]
+    invalid = "31 April 2001, 29 Feb 1900, May 0, 2001, 5 Mayday 2001, 5 May 1850, 105 May 2001"
+    *rows, untouched = rewritten(spark, [*texts, invalid])
+    for text, row in zip(texts, rows, strict=True):
+        read = [*map(datetime.strptime, row.text.split("; "), spellings)]
+        assert read[0] == read[1] and read[2] == read[3] and row.pii_kinds == ["date"] * 4
+        assert row.text != text and row.text.translate(SHAPES) == text.translate(SHAPES)
+    assert [row.text for row in rewritten(spark, [row.text for row in rows], step=restore)] == texts
+    assert untouched.text == invalid
+
+
 def test_equal_values_stay_linked_across_documents_and_spellings(spark):
     texts = [
         "4111111111111111 +1 (212) 555-0199 1984-02-29T10:00",

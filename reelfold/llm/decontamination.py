@@ -18,58 +18,57 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelfold.llm.batches import Ragged, map_batches, ranges, slices, to_numpy
-from reelfold.llm.frames import join_ids, whole_text
+from reelfold.llm.frames import document_key, join_documents, whole_text
 from reelfold.llm.shingles import as_sets, minhashes, permutations, shingle_hashes, word_hashes
 from reelfold.operators.merging import union_all
 from reelfold.operators.skew import skew_join, spread
 from reelfold.workspace import materialize
 
+THRESHOLD = 0.5
+SHINGLE_WORDS = 5
+RECALL = 0.9999
 BLOCK_BYTES = 8 << 20
 _BYTES_PER_SIGNATURE = 256
 _FILTER_BITS = 22
-_LEAKS = "doc_id bigint, item_id bigint, containment double"
+_FOUND = "item_id array<bigint>, containment array<double>"
 
 
 def find_leaks(
-    documents: DataFrame, items: DataFrame, threshold: float = 0.5, shingle_words: int = 5, recall: float = 0.9999
+    documents: DataFrame,
+    items: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    recall: float = RECALL,
 ) -> DataFrame:
     """``doc_id, item_id, containment`` wherever a document holds at least ``threshold`` of an item's shingles.
 
     Case and punctuation are ignored. ``recall`` is the least chance of finding a pair that is exactly at the
     threshold. The items travel to the documents in blocks of about ``BLOCK_BYTES``, and no text is shuffled.
 
-    An item with fewer than ``shingle_words`` words proves nothing and matches nothing; nor do null texts and rows
-    with a null id. Repeated rows give repeated pairs.
+    An item with fewer than ``shingle_words`` words proves nothing and matches nothing; nor do null texts and items
+    with a null id. A document is searched whatever its id. Repeated rows give repeated pairs.
     """
-    if not (0 < threshold <= 1 and 0 < recall < 1):
-        raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
-    texts = spread(documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), whole_text()))
-    items = items.where("item_id IS NOT NULL").select(F.col("item_id").cast("bigint"), whole_text())
-    total_bytes = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_SIGNATURE)).first()[0] or 1
-    blocks = math.ceil(total_bytes / BLOCK_BYTES)
-    leaks = []
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
-        index = ContainmentIndex(own, threshold, shingle_words, recall)
-        leaks.append(materialize(map_batches(texts, partial(_search, index=index), _LEAKS)))
-    return union_all(leaks)
+    searched = _search_blocks(documents, items, threshold, shingle_words, recall)
+    return _leaks(searched).select("key.doc_id", "item_id", "containment")
 
 
 def flag_contaminated(documents: DataFrame, items: DataFrame, **options: float) -> DataFrame:
     """``doc_id, contaminated, n_items, item_id, containment`` for every row of ``documents``.
 
     ``item_id`` is the most fully contained item, the least on a tie, and null for a clean document, whose
-    ``containment`` is 0. Rows that share an id share a result. See ``find_leaks`` for the options.
+    ``containment`` is 0. Each row is judged by its own text. See ``find_leaks`` for the options.
     """
-    leaks = find_leaks(documents, items, **options).groupBy("doc_id").agg(
+    searched = _search_blocks(documents, items, **options)
+    leaks = _leaks(searched).groupBy("key").agg(
         F.expr("count(DISTINCT item_id) AS n_items"),
         F.expr("min_by(item_id, struct(-containment, item_id)) AS item_id"),
         F.expr("max(containment) AS containment"),
     )
-    return skew_join(documents.select(F.col("doc_id").cast("bigint")), leaks, "doc_id", "left").selectExpr(
-        "doc_id",
+    return skew_join(searched[0].select("key"), leaks, "key", "left").selectExpr(
+        "key.doc_id",
         "n_items IS NOT NULL AS contaminated",
         "ifnull(n_items, 0) AS n_items",
         "item_id",
@@ -78,8 +77,9 @@ def flag_contaminated(documents: DataFrame, items: DataFrame, **options: float)
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, **options: float) -> DataFrame:
-    """``documents`` without the ids that ``find_leaks`` reports."""
-    return join_ids(documents, find_leaks(documents, items, **options).select("doc_id").distinct(), "left_anti")
+    """``documents`` without the rows that hold an item. A clean text stays, even under the id of one that does."""
+    leaks = _leaks(_search_blocks(documents, items, **options))
+    return join_documents(documents, leaks.select("key").distinct(), "left_anti")
 
 
 def hashes_needed(sizes: np.ndarray, window: int, threshold: float, recall: float) -> int:
@@ -147,10 +147,37 @@ class _Partition:
         return Ragged.from_sizes(found, np.bincount(rows, minlength=len(windows)))
 
 
+def _search_blocks(
+    documents: DataFrame,
+    items: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    recall: float = RECALL,
+) -> list[DataFrame]:
+    """For each block of items, every row's ``key`` with the lists ``item_id, containment`` of those that it holds."""
+    if not (0 < threshold <= 1 and 0 < recall < 1):
+        raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
+    texts = spread(documents.select(document_key().alias("key"), whole_text()))
+    schema = StructType([texts.schema["key"], *StructType.fromDDL(_FOUND)])
+    items = items.where("item_id IS NOT NULL").select(F.col("item_id").cast("bigint"), whole_text())
+    total_bytes = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_SIGNATURE)).first()[0] or 1
+    blocks = math.ceil(total_bytes / BLOCK_BYTES)
+    searched = []
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
+        index = ContainmentIndex(own, threshold, shingle_words, recall)
+        searched.append(materialize(map_batches(texts, partial(_search, index=index), schema)))
+    return searched
+
+
+def _leaks(searched: list[DataFrame]) -> DataFrame:
+    return union_all(searched).selectExpr("key", "inline(arrays_zip(item_id, containment))")
+
+
 def _search(batches: Iterator[pa.RecordBatch], index: ContainmentIndex) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
-        doc_ids = to_numpy(part["doc_id"])
-        for row, item_ids, containment in index.contained(part["text"]):
-            if len(item_ids):
-                columns = [np.full(len(item_ids), doc_ids[row]), item_ids, containment]
-                yield pa.record_batch(columns, names=["doc_id", "item_id", "containment"])
+        item_ids, shares = [None] * len(part), [None] * len(part)
+        for row, *found in index.contained(part["text"]):
+            item_ids[row], shares[row] = found
+        lists = [pa.array(item_ids, pa.list_(pa.int64())), pa.array(shares, pa.list_(pa.float64()))]
+        yield pa.record_batch([part["key"], *lists], names=["key", "item_id", "containment"])

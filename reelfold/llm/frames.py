@@ -26,6 +26,11 @@ def fingerprint(*values: Column | str) -> Column:
     return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
 
 
+def document_key() -> Column:
+    """What tells documents apart even if ids are null or shared: the ``doc_id`` with a hash of the text."""
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+
+
 def keeping_columns(rows: DataFrame, shown: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step that may filter rows and change the ``shown`` columns, but cannot add or replace any other."""
     others = F.struct("*", F.lit(0).alias("_never_empty")).dropFields(*shown)
@@ -33,11 +38,11 @@ def keeping_columns(rows: DataFrame, shown: Sequence[str], step: Callable[[DataF
     return result.select(*(name if name in shown else F.col("_row")[name].alias(name) for name in rows.columns))
 
 
-def join_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on ``doc_id`` that moves no text while there are at most ``BROADCAST_IDS`` ids."""
-    ids = materialize(ids.select("doc_id"))
-    side = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return documents.join(side, documents["doc_id"] == ids["doc_id"], how)
+def join_documents(documents: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with the ``document_key`` values in ``key``. Up to ``BROADCAST_IDS`` of them move no text."""
+    keys = materialize(chosen.select("key"))
+    side = F.broadcast(keys) if keys.count() <= BROADCAST_IDS else keys
+    return documents.join(side, document_key() == keys["key"], how)
 
 
 def distinct_sample(rows: DataFrame, stratum: str, size: int) -> DataFrame:

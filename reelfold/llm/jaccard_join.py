@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.llm.batches import Ragged, map_batches, ranges, slices, to_numpy, with_computed
-from reelfold.llm.frames import fingerprint, join_ids, whole_text
+from reelfold.llm.frames import document_key, fingerprint, join_documents, whole_text
 from reelfold.llm.linking import (
     GUEST,
     HOST,
@@ -38,6 +38,9 @@ from reelfold.operators.ranking import top_k
 from reelfold.operators.skew import skew_join, spread
 from reelfold.workspace import materialize
 
+THRESHOLD = 0.8
+SHINGLE_WORDS = 5
+RECALL = 0.99
 TOKENS = 128
 # The numbers of splits after which buckets are measured. Before the first, nearly all are large.
 DEPTHS = (4, 6, 8)
@@ -51,7 +54,7 @@ _COLUMNS_PER_PRODUCT = 2048
 
 
 def jaccard_join(
-    documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, recall: float = 0.99
+    documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, recall: float = RECALL
 ) -> DataFrame:
     """``doc_id, class_id, n_links, kept`` for every row of ``documents``.
 
@@ -62,37 +65,47 @@ def jaccard_join(
     A text with fewer words than a shingle is one shingle. Rows with a null id, or a text that is null or has no
     word, link with nothing and are kept. Repeated rows are copies of each other. No rows give no rows.
     """
+    return _classify(documents, threshold, shingle_words, recall).select("key.doc_id", "class_id", "n_links", "kept")
+
+
+def drop_near_duplicates(
+    documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, recall: float = RECALL
+) -> DataFrame:
+    """The rows that ``jaccard_join`` keeps. Of rows that repeat an id and its text, one stays.
+
+    Different texts under one id are judged each on its own.
+    """
+    judged = _classify(documents, threshold, shingle_words, recall).where("key.doc_id IS NOT NULL")
+    special = materialize(judged.groupBy("key", "kept").count().where("count > 1 OR NOT kept"))
+    single, repeated = join_documents(documents, special, "left_anti"), special.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(join_documents(documents, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
+def _classify(documents: DataFrame, threshold: float, shingle_words: int, recall: float) -> DataFrame:
+    """``key, n_links, class_id, kept`` for every row, by its ``document_key``."""
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text())
     texts = texts.withColumn("fingerprint", fingerprint("text"))
-    embed = partial(_embed, width=shingle_words)
-    embedded = with_computed(spread(texts), ["text"], embed, "size bigint, tokens binary")
+    embed, keyed = partial(_embed, width=shingle_words), spread(texts).withColumn("key", document_key())
+    embedded = with_computed(keyed, ["text"], embed, "size bigint, tokens binary")
     linkable = "if(size > 0 AND doc_id IS NOT NULL, fingerprint, NULL) AS fingerprint"
-    items = materialize(embedded.selectExpr("doc_id AS id", linkable, "size", "tokens"))
+    items = materialize(embedded.selectExpr("doc_id AS id", "key", linkable, "size", "tokens"))
     nodes = merge_copies(items)
 
     cells = _similar_cells(nodes, threshold, runs_needed(threshold, recall))
     load = F.expr(f"least(1, greatest(1 / {BLOCK_TEXTS}, size / {BLOCK_SHINGLES}))")
     candidates = cells.join(nodes.drop("tokens"), "node").withColumns({"home": F.array_min("cells"), "load": load})
-    candidates = materialize(candidates.withColumn("doc_id", F.col("id")))
-    found = skew_join(join_ids(texts, candidates, "left_semi"), candidates, ["doc_id", "fingerprint"])
+    first_copy = {"doc_id": F.col("id"), "key": F.col("key").withField("doc_id", F.col("id"))}
+    candidates = materialize(candidates.withColumns(first_copy))
+    found = skew_join(join_documents(texts, candidates, "left_semi"), candidates, ["doc_id", "fingerprint"])
     found = materialize(found.select("node", "id", "copies", "home", "load", "text").dropDuplicates(["node"]))
 
     cliques = materialize(_cliques(found, threshold, shingle_words))
     seated = deal_into_tiles(_homes_and_visits(candidates, cliques), ["home"]).join(found.drop("home", "load"), "node")
     linked = link_tiles(seated, ["home"], partial(_similar, threshold=threshold, width=shingle_words))
     linked = linked.union(link_cliques(cliques, ["home"]))
-    return classes(items, nodes, linked).selectExpr("id AS doc_id", "class_id", "n_links", "kept")
-
-
-def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
-    """The first document of each class of ``jaccard_join``. Of rows that repeat an id and its text, one stays."""
-    by_id = jaccard_join(documents, **options).groupBy("doc_id")
-    special = by_id.agg(F.expr("any(kept) AS kept"), F.expr("count(*) AS times")).where("times > 1 OR NOT kept")
-    special = materialize(special)
-    single = join_ids(documents, special, "left_anti")
-    if special.where("kept").isEmpty():
-        return single
-    return single.union(join_ids(documents, special.where("kept"), "left_semi").dropDuplicates(["doc_id", "text"]))
+    return classes(items, nodes, linked, named_by="key")
 
 
 def runs_needed(threshold: float, recall: float) -> int:

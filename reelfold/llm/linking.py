@@ -129,12 +129,12 @@ def least_connected(values: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     return least[parent]
 
 
-def classes(items: DataFrame, nodes: DataFrame, linked: DataFrame) -> DataFrame:
-    """``id, n_links, class_id, kept`` for every item. An item without a fingerprint is a class of its own."""
+def classes(items: DataFrame, nodes: DataFrame, linked: DataFrame, named_by: str = "id") -> DataFrame:
+    """Every item's column ``named_by``, with ``n_links, class_id, kept``. One without a fingerprint is alone."""
     nodes = nodes.select("fingerprint", "node", "id", "copies").join(merge_tiles(linked), "node", "left")
     nodes = nodes.selectExpr("fingerprint", "copies - 1 + ifnull(links, 0) AS n_links", "ifnull(root, id) AS root")
-    return skew_join(items.select("id", "fingerprint"), nodes, "fingerprint", "left").selectExpr(
-        "id", "ifnull(n_links, 0) AS n_links", "ifnull(root, id) AS class_id", "ifnull(root = id, true) AS kept"
+    return skew_join(items, nodes, "fingerprint", "left").selectExpr(
+        named_by, "ifnull(n_links, 0) AS n_links", "ifnull(root, id) AS class_id", "ifnull(root = id, true) AS kept"
     )
 
 

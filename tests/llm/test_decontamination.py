@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
-from reelfold.llm import decontamination
+from reelfold.llm import decontamination, frames
 from reelfold.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from reelfold.llm.queries import benchmark_contamination
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, rows_of, table, with_clashes
@@ -53,7 +54,7 @@ def test_the_sample_corpus(spark, sample_dir):
 def test_odd_rows(spark):
     leak = prose(1, 20)
     items = items_of(spark, [(1, None), (2, ""), (3, "x"), (None, "ab " * 9), (6, leak), (5, leak), (5, leak)])
-    clean = [*enumerate(ODD_TEXTS), (None, leak)]
+    clean = [*enumerate(ODD_TEXTS), (None, None)]
     texts = with_clashes(rows_of(spark, [*clean, (50, leak), (50, leak)]), "item_id containment")
     flagged = flag_contaminated(texts, with_clashes(items, "doc_id")).collect()
     assert [tuple(row) for row in flagged if row.contaminated] == [(50, True, 2, 5, 1)] * 2
@@ -61,6 +62,18 @@ def test_odd_rows(spark):
     assert [row[:2] for row in drop_contaminated(texts, items).collect()] == clean
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_a_row_is_judged_by_its_own_text_whatever_its_id(spark, monkeypatch, configure, broadcast_ids):
+    monkeypatch.setattr(frames, "BROADCAST_IDS", broadcast_ids)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    leak, clean = prose(1, 20), prose(2, 20)
+    texts = with_clashes(rows_of(spark, [(1, leak), (1, clean), (None, leak), (None, clean)]), "key leaks")
+    items = items_of(spark, [(7, leak)])
+    flagged = flag_contaminated(texts, items).select("doc_id", "item_id").collect()
+    assert Counter(map(tuple, flagged)) == Counter([(1, 7), (1, None), (None, 7), (None, None)])
+    assert Counter(row[:2] for row in drop_contaminated(texts, items).collect()) == Counter([(1, clean), (None, clean)])
+
+
 def test_no_items_and_no_documents(spark):
     assert drop_contaminated(documents(spark, ["a b c d e"]), items_of(spark, [])).count() == 1
     assert flag_contaminated(documents(spark, []), items_of(spark, [(1, "a b c d e")])).isEmpty()

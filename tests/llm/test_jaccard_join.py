@@ -127,5 +127,12 @@ def test_one_row_of_each_class_stays(spark):
     assert Counter(map(tuple, kept)) == Counter((*row, "clash", "clash") for row in [rows[0], *rows[3:]])
 
 
+def test_a_copy_goes_even_if_it_shares_its_id_with_a_text_that_stays(spark):
+    one, other = prose(1, 99), prose(2, 99)
+    staying = [(1, one), (2, other), (3, None), (None, one), (None, one)]
+    rows = rows_of(spark, [*staying, (2, edited(one, 0, 1)), (3, one), (3, None)])
+    assert Counter(row[:2] for row in drop_near_duplicates(with_clashes(rows, "key")).collect()) == Counter(staying)
+
+
 def test_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()

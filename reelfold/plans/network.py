@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelfold.functions.distance import edit_distance
+from reelfold.functions.ids import pack_ids, unpack_ids
 from reelfold.functions.text import plain_text
 from reelfold.operators.fuzzy import near_matches
 from reelfold.operators.graph import connected_components, pagerank, shortest_paths
-from reelfold.operators.links import Tables, links_of
+from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
 from reelfold.operators.partners import top_partners
+from reelfold.operators.sieve import sparse_join
 from reelfold.operators.skew import skew_join
-from reelfold.plans.movies import FILM_PEOPLE
 from reelfold.sources.tables import PLACEHOLDER
 from reelfold.workspace import materialize
 
+# Up to this size it is cheaper to compare a cast's names in place than to shuffle a key for each of their letters.
+SMALL_CAST = 1000
+
 
 def real_people(tables: Tables) -> DataFrame:
     """Everyone but the placeholders. A person without a name is still a person."""
@@ -70,24 +75,44 @@ class CreditGraph:
         return rows
 
 
-def duplicate_people(tables: Tables) -> DataFrame:
+def duplicate_people(tables: Tables, small_cast: int = SMALL_CAST) -> DataFrame:
     """Pairs of people who share a film and whose plain names are at most one edit apart.
 
-    Names meet on their deletion keys within one film, so a cast is never paired up, and alike names in
-    different films never meet, however many the catalogue has.
+    Alike names in different films never meet, however many the catalogue has. Within a film, a name is compared
+    with at most ``small_cast`` others; in a larger cast, names meet on their deletion keys instead.
     """
     people = real_people(tables).select(F.col("id").alias("person_id"), plain_text("full_name").alias("word"))
-    credits = links_of(tables, FILM_PEOPLE, tables["film_work"]).select("film_work_id", "person_id").distinct()
-    cast = materialize(skew_join(credits, people, "person_id")).where("word != ''")
+    credits = tables["person_film_work"].select("film_work_id", "person_id").dropna()
+    credits = pack_ids(credits, "film_work_id", "person_id").distinct()
+    cast = materialize(skew_join(credits, pack_ids(people, "person_id"), "person_id")).where("word != ''")
+
+    films = pack_ids(tables["film_work"].selectExpr("id AS film_work_id"), "film_work_id")
+    large = materialize(cast.groupBy("film_work_id").count().where(f"count > {small_cast}").drop("count"))
+    large_films = materialize(sparse_join(films, large, "film_work_id", "left_semi"))
+    small_casts = sparse_join(cast, large, "film_work_id", "left_anti").join(films, "film_work_id", "left_semi")
+    large_casts = sparse_join(cast, large_films, "film_work_id", "left_semi")
+    pairs = union_all([_alike_by_comparison(small_casts), _alike_by_keys(large_casts)])
+    return (
+        unpack_ids(pairs.where("edits > 0 OR person_id < other_id"), "person_id", "other_id")
+        .groupBy(F.expr("least(person_id, other_id) AS id_a"), F.expr("greatest(person_id, other_id) AS id_b"), "edits")
+        .agg(F.expr("count(*) AS shared_films"))
+    )
+
+
+def _castmates(cast: DataFrame) -> DataFrame:
+    return cast.selectExpr("film_work_id", "word AS match", "person_id AS other_id")
 
+
+def _alike_by_comparison(cast: DataFrame) -> DataFrame:
+    # Spark's own distance counts a swap as two edits, so it only rules pairs out.
+    close = "word <= match AND abs(length(word) - length(match)) <= 1 AND levenshtein(word, match, 2) >= 0"
+    candidates = cast.join(_castmates(cast), "film_work_id").where("word != match OR person_id < other_id").where(close)
+    return candidates.withColumn("edits", F.explode(F.array(edit_distance("word", "match")))).where("edits <= 1")
+
+
+def _alike_by_keys(cast: DataFrame) -> DataFrame:
     names = cast.select("film_work_id", "word").distinct()
     others = names.withColumnRenamed("word", "match")
     alike = near_matches(names.withColumn("allowed", F.lit(1)), others, max_edits=1, within=["film_work_id"])
     sought = skew_join(cast, alike.where("word <= match"), ["film_work_id", "word"])
-    castmates = cast.selectExpr("film_work_id", "word AS match", "person_id AS other_id")
-    return (
-        skew_join(sought, castmates, ["film_work_id", "match"])
-        .where("edits > 0 OR person_id < other_id")
-        .groupBy(F.expr("least(person_id, other_id) AS id_a"), F.expr("greatest(person_id, other_id) AS id_b"), "edits")
-        .agg(F.expr("count(*) AS shared_films"))
-    )
+    return skew_join(sought, _castmates(cast), ["film_work_id", "match"])

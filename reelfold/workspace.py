@@ -41,6 +41,12 @@ def count_input_files(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast the frame by its estimated size, even with a further column."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit // 2
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext

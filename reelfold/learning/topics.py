@@ -2,13 +2,19 @@
 
 The centroids are a table with one row per term, and both steps of k-means are joins with it. So every term counts,
 however large the vocabulary is, and nothing is collected but one length and one label per topic.
+
+A text stays one row. The centroids of the commonest terms, which make up most of every text, are broadcast to it,
+so that an iteration shuffles one row per occurrence for the rare terms only.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelfold.functions.ids import pack_ids, unpack_ids
 from reelfold.functions.relevance import idf
 from reelfold.operators.ranking import top_k
 from reelfold.operators.skew import skew_join
@@ -18,9 +24,22 @@ from reelfold.workspace import materialize
 TOPICS = 40
 LABEL_TERMS = 4
 
+# The most centroid components, terms times topics, that are broadcast. The result does not depend on it.
+BROADCAST_COMPONENTS = 4_000_000
+
 NO_TOPIC, NO_LABEL = -1, "other"
 
 
+class _Vectors(NamedTuple):
+    """Texts as ``rows`` of a packed ``id``, the ``codes`` of its common terms, its ``rare`` terms and its ``length``.
+
+    ``common`` has the ``term`` and ``weight`` of each ``code``; a rare term brings its weight along.
+    """
+
+    rows: DataFrame
+    common: DataFrame
+
+
 def assign_topics(texts: DataFrame, folder: str, topics: int = TOPICS, iterations: int = 8) -> DataFrame:
     """Give each row of ``texts`` (id, distinct terms, learn_from) a ``topic`` and the ``label`` of that topic.
 
@@ -32,22 +51,25 @@ def assign_topics(texts: DataFrame, folder: str, topics: int = TOPICS, iteration
     held = training.selectExpr("id", "explode(terms) AS term")
     counts = held.groupBy("term").agg(F.expr("count(*) AS doc_freq")).withColumn("units", F.lit(training.count()))
     rarity = materialize(counts.select("term", idf("units", "doc_freq").alias("weight")))
-    weighted = skew_join(held, rarity, "term")
-    lengths = weighted.groupBy("id").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
-    vectors = materialize(weighted.join(lengths, "id").selectExpr("id", "term", "weight / length AS weight"))
+    commonest = rarity.orderBy("weight", "term").limit(BROADCAST_COMPONENTS // max(topics, TOPICS))
+    common = materialize(commonest.coalesce(1).selectExpr("*", "int(monotonically_increasing_id()) AS code"))
+    vectors = _vectors(training, rarity, common)
 
     seeds = training.groupBy("lot").agg(F.expr("min(id) AS id")).orderBy("lot").take(topics)
     if not seeds:
         return texts.select("id", F.lit(NO_TOPIC).alias("topic"), F.lit(NO_LABEL).alias("label"))
     place = F.array_position(F.lit([seed.id for seed in seeds]), F.col("id")) - 1
-    members = training.select("id", place.alias("topic")).where("topic >= 0")
+    members = pack_ids(training.select("id", place.alias("topic")).where("topic >= 0"), "id")
     for _ in range(iterations):
         members = _nearest(vectors, _centroids(vectors, members, len(seeds)), len(seeds))
     # A text that no theme has reached joins one by its hash, so that its terms are in the model too.
-    members = training.join(members, "id", "left").selectExpr("id", f"ifnull(topic, pmod(lot, {len(seeds)})) AS topic")
-    model = store(_centroids(vectors, members, len(seeds)).join(rarity, "term"), folder)
+    members = pack_ids(training, "id").join(members, "id", "left")
+    members = members.selectExpr("id", f"ifnull(topic, pmod(lot, {len(seeds)})) AS topic")
+    model = store(_centroids(vectors, members, len(seeds)), folder)
 
-    assigned = _nearest(texts.selectExpr("id", "explode(terms) AS term"), model, len(seeds))
+    others = _vectors(texts.where("learn_from IS NOT TRUE"), rarity, common)
+    unscaled = vectors._replace(rows=vectors.rows.union(others.rows).withColumn("length", F.lit(1.0)))
+    assigned = unpack_ids(_nearest(unscaled, model, len(seeds)), "id")
     labelled = assigned.join(F.broadcast(_labels(model)), "topic")
     return texts.select("id").join(labelled, "id", "left").fillna({"topic": NO_TOPIC, "label": NO_LABEL})
 
@@ -56,19 +78,54 @@ def _per_topic(template: str, topics: int) -> str:
     return f"array({', '.join(template.format(topic=topic) for topic in range(topics))})"
 
 
-def _centroids(vectors: DataFrame, members: DataFrame, topics: int) -> DataFrame:
-    """``term, centroids``: the term's component in the unit-length mean of each topic's members."""
-    sums = F.expr(_per_topic("sum(if(topic = {topic}, weight, 0))", topics)).alias("sums")
-    summed = materialize(vectors.join(members, "id").groupBy("term").agg(sums))
-    [lengths] = summed.selectExpr(_per_topic("sqrt(sum(pow(sums[{topic}], 2)))", topics)).first()
-    scaled = ", ".join(f"sums[{topic}] / {length or 1}D" for topic, length in enumerate(lengths))
-    return summed.selectExpr("term", f"array({scaled}) AS centroids")
-
-
-def _nearest(terms: DataFrame, centroids: DataFrame, topics: int) -> DataFrame:
-    """``id, topic`` by cosine, for the texts that share a term with a topic. Either side may bring the ``weight``."""
-    cosines = F.expr(_per_topic("float(sum(weight * centroids[{topic}]))", topics)).alias("cosines")
-    scored = skew_join(terms, centroids, "term").groupBy("id").agg(cosines)
+def _by_text(rows: DataFrame) -> DataFrame:
+    """Deal out whole texts, so that their terms can be exploded and summed up again without a shuffle."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+
+
+def _vectors(texts: DataFrame, rarity: DataFrame, common: DataFrame) -> _Vectors:
+    texts, codes = pack_ids(texts.select("id", "terms"), "id"), F.broadcast(common)
+    term, square = F.explode("terms").alias("term"), F.expr("sum(weight * weight)")
+    coded = _by_text(texts).select("id", term).join(codes, "term").groupBy("id")
+    uncoded = skew_join(texts.select("id", term).join(codes, "term", "left_anti"), rarity, "term").groupBy("id")
+    coded = coded.agg(F.expr("sort_array(collect_list(code)) AS codes"), square.alias("common_square"))
+    uncoded = uncoded.agg(F.expr("collect_list(struct(term, weight)) AS rare"), square.alias("rare_square"))
+    rows = coded.join(uncoded, "id", "full").selectExpr(
+        "id",
+        "ifnull(codes, array()) AS codes",
+        "ifnull(rare, array()) AS rare",
+        "sqrt(ifnull(common_square, 0) + ifnull(rare_square, 0)) AS length",
+    )
+    return _Vectors(materialize(rows), common)
+
+
+def _centroids(vectors: _Vectors, members: DataFrame, topics: int) -> DataFrame:
+    """``term, centroids, weight, code``, with the term's component in the unit-length mean of each topic's members."""
+    # With as many nulls ahead of the rare terms as there are codes, each zipped pair is one or the other.
+    either = "inline(arrays_zip(codes, concat(array_repeat(NULL, size(codes)), rare))) AS (code, own)"
+    held = vectors.rows.join(members, "id").selectExpr("topic", "length", either)
+    # A term's weight is the same in all texts, so it is applied once, to the sums.
+    sums = F.expr(_per_topic("sum(if(topic = {topic}, 1 / length, 0))", topics)).alias("sums")
+    named = held.groupBy("code", "own.term", "own.weight").agg(sums).toDF("code", "rare_term", "rare_weight", "sums")
+    named = named.join(F.broadcast(vectors.common), "code", "left")
+    summed = materialize(
+        named.selectExpr("ifnull(term, rare_term) AS term", "sums", "ifnull(weight, rare_weight) AS weight", "code")
+    )
+    [lengths] = summed.selectExpr(_per_topic("sqrt(sum(pow(weight * sums[{topic}], 2)))", topics)).first()
+    scaled = ", ".join(f"weight * sums[{topic}] / {length or 1}D" for topic, length in enumerate(lengths))
+    return summed.selectExpr("term", f"array({scaled}) AS centroids", "weight", "code")
+
+
+def _nearest(vectors: _Vectors, centroids: DataFrame, topics: int) -> DataFrame:
+    """``id, topic`` by cosine, for the texts that share a term with a topic."""
+    common = _by_text(vectors.rows.drop("rare")).selectExpr("id", "length", "explode(codes) AS code")
+    common = common.join(F.broadcast(centroids.where("code IS NOT NULL")), "code")
+    rare = vectors.rows.selectExpr("id", "length", "explode(rare.term) AS term")
+    rare = skew_join(rare, centroids.where("code IS NULL").hint("merge"), "term")
+    products = F.expr(_per_topic("sum(weight / length * centroids[{topic}])", topics))
+    common, rare = common.groupBy("id").agg(products.alias("common")), rare.groupBy("id").agg(products.alias("rare"))
+    cosines = _per_topic("float(ifnull(common[{topic}], 0) + ifnull(rare[{topic}], 0))", topics)
+    scored = common.join(rare, "id", "full").selectExpr("id", f"{cosines} AS cosines")
     return scored.selectExpr("id", "int(array_position(cosines, array_max(cosines)) - 1) AS topic")
 
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from reelfold.learning import topics
 from reelfold.plans.network import duplicate_people
 from reelfold.sources.tables import open_source
 from tests.catalogues import OLD
@@ -74,3 +75,20 @@ def test_names_in_small_casts_are_not_shuffled_once_per_letter(tables, traffic):
 def test_small_and_large_casts_give_the_same_duplicates(tables):
     compared = tuples(duplicate_people(tables))
     assert compared and tuples(duplicate_people(tables, small_cast=20)) == compared
+
+
+@pytest.fixture
+def texts(spark):
+    draw, words = random.Random(0), [f"w{n}" for n in range(200)]
+    rows = [(f"text {n}", draw.sample(words, 40), n % 10 > 0) for n in range(300)]
+    return spark.createDataFrame(rows, "id string, terms array<string>, learn_from boolean")
+
+
+def test_clustering_does_not_shuffle_a_row_per_common_term(texts, traffic, tmp_path):
+    assert traffic(lambda: topics.assign_topics(texts, str(tmp_path), 4, iterations=2))["rows"] < 2 * 300 * 40
+
+
+def test_topics_are_the_same_however_few_terms_are_broadcast(texts, monkeypatch, tmp_path):
+    expected = tuples(topics.assign_topics(texts, str(tmp_path), 4, iterations=2))
+    monkeypatch.setattr(topics, "BROADCAST_COMPONENTS", 8 * topics.TOPICS)
+    assert tuples(topics.assign_topics(texts, str(tmp_path), 4, iterations=2)) == expected

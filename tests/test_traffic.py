@@ -10,7 +10,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from reelfold.learning import topics
+from reelfold.operators import sieve
 from reelfold.plans.network import duplicate_people
+from reelfold.search.analysis import Analyzer
+from reelfold.search.index import column_units
+from reelfold.search.stored_index import StoredIndex
+from reelfold.sources.store import StoredTable
 from reelfold.sources.tables import open_source
 from tests.catalogues import OLD
 from tests.support import tuples, write_tables
@@ -92,3 +97,20 @@ def test_topics_are_the_same_however_few_terms_are_broadcast(texts, monkeypatch,
     expected = tuples(topics.assign_topics(texts, str(tmp_path), 4, iterations=2))
     monkeypatch.setattr(topics, "BROADCAST_COMPONENTS", 8 * topics.TOPICS)
     assert tuples(topics.assign_topics(texts, str(tmp_path), 4, iterations=2)) == expected
+
+
+def test_reading_an_upserted_table_does_not_shuffle_the_untouched_rows(spark, traffic, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint, edition int", ["id"])
+    table.replace(spark.range(10_000).selectExpr("id", "1 AS edition"))
+    table.upsert(spark.range(100).selectExpr("id", "2 AS edition"), remove=spark.range(100, 110))
+    assert traffic(table.read)["rows"] < 1000
+    assert tuples(table.read().groupBy("edition").count()) == [(1, 9890), (2, 100)]
+
+
+def test_an_update_keeps_the_postings_that_pass_its_filter_by_chance(spark, tables, monkeypatch, tmp_path):
+    index, films = StoredIndex(spark, str(tmp_path), Analyzer()), tables["film_work"]
+    index.rebuild(column_units(films, ["title"]))
+    edited = films.where("title LIKE '%7'").selectExpr("id", "replace(title, 'Film', 'Reel') AS title")
+    monkeypatch.setattr(sieve, "FILTER_WORDS", 2)
+    changes = index.update(edited, column_units(edited, ["title"]))
+    assert tuples(changes.groupBy("term", "change").count()) == [("film", "removed", 100), ("reel", "added", 100)]

@@ -58,7 +58,8 @@ def search_request_replay(spark: SparkSession, data_dir: str, index: str | None
     They are answered from a stored index, as a server would. Without ``index``, one is stored first.
     """
     tables, folder = open_source(spark, data_dir), index or scratch_folder(spark)
-    movies, stored = MOVIES.collection(tables), StoredIndex(spark, f"{folder}/{MOVIES.name}", analyzer_of(tables))
+    movies = MOVIES.collection(tables).with_stored_elements()
+    stored = StoredIndex(spark, f"{folder}/{MOVIES.name}", analyzer_of(tables))
     if not index:
         stored.rebuild(movies.text_units())
     return answer_requests(tables["search_requests"], movies, stored.read())

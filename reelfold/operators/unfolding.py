@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Container, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from reelfold.functions.sql_text import is_in
 from reelfold.operators.merging import union_all
 from reelfold.schema import Leaf, indexed_leaves, keyword_leaves, text_leaves
+from reelfold.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,10 @@ class Collection:
     schema: StructType
     elements: DataFrame | None = None
 
+    def with_stored_elements(self) -> Collection:
+        """The same collection with its elements joined up once, for work that reads them repeatedly."""
+        return self if self.elements is None else replace(self, elements=materialize(self.elements))
+
     def units(self, leaves: Sequence[Leaf]) -> DataFrame:
         """``id, field, element_id, values``: one row per unit of the given fields.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelfold.functions.ids import pack_ids, unpack_ids
 from reelfold.functions.relevance import best_first
 from reelfold.functions.sql_text import string_array
 from reelfold.operators.merging import union_all
@@ -69,12 +70,14 @@ def _hits(leaves: DataFrame, collection: Collection, index: TextIndex) -> DataFr
     leaves = union_all([selective, unrestricted]).withColumn("query_id", F.struct("query_key", "part"))
     leaves = materialize(leaves.withColumn("clause", F.struct("clause", "scoring")))
 
-    matches = best_field(_matches(_clauses(leaves, collection.schema), collection, index))
+    matches = pack_ids(_matches(_clauses(leaves, collection.schema), collection, index), "id", "element_id")
+    # Fields and clauses are combined within these columns, so one shuffle serves both aggregates.
+    matches = best_field(matches.repartition("query_id", "id", "element_id"))
     parts = nested_hits(bool_must(matches.withColumn("score", F.expr("if(clause.scoring, score, 0)")), leaves))
     parts = parts.selectExpr("query_id.query_key AS query_id", "id", "'' AS element_id", "score")
     whole = bool_must(parts, leaves.selectExpr("query_key AS query_id", "part AS clause"))
     whole = skew_join(whole.withColumnRenamed("query_id", "query_key"), bonuses, "query_key", "left")
-    return whole.selectExpr("query_key", "id", "score + ifnull(bonus, 0) AS score")
+    return unpack_ids(whole.selectExpr("query_key", "id", "score + ifnull(bonus, 0) AS score"), "id")
 
 
 def _clauses(leaves: DataFrame, schema: StructType) -> DataFrame:
@@ -123,7 +126,8 @@ def _value_counts(facets: DataFrame, hits: DataFrame, collection: Collection) ->
     own_paths = [f"{leaf.parent or ''}>{leaf.path}" for leaf in keyword_leaves(collection.schema)]
     wanted = facets.where(F.concat_ws(">", "path", "field").isin(own_paths)).select(_FACET_KEY).distinct()
     [fields] = wanted.selectExpr("collect_set(field)").first()
-    held = skew_join(skew_join(hits, wanted, "query_key"), collection.keyword_units(fields or None), ["field", "id"])
+    values = pack_ids(collection.keyword_units(fields or None), "id")
+    held = skew_join(skew_join(pack_ids(hits, "id"), wanted, "query_key"), values, ["field", "id"])
     return held.groupBy(*_FACET_KEY, F.col("text").alias("key")).count()
 
 

@@ -19,6 +19,7 @@ from reelfold.functions.distance import allowed_edits
 from reelfold.functions.relevance import best_first, idf, saturation
 from reelfold.operators.fuzzy import near_matches
 from reelfold.operators.ranking import top_k
+from reelfold.operators.sieve import sparse_join
 from reelfold.operators.skew import skew_join
 from reelfold.search.index import TextIndex
 from reelfold.workspace import materialize
@@ -75,7 +76,7 @@ def weighted_terms(index: TextIndex, terms: DataFrame) -> DataFrame:
 def match_terms(index: TextIndex, terms: DataFrame) -> DataFrame:
     """``match`` for clauses that are given as terms already."""
     weighted = weighted_terms(index, terms)
-    scored = skew_join(index.postings_for(weighted), weighted, ["field", "term"])
+    scored = sparse_join(index.postings_for(weighted), weighted, ["field", "term"])
     scored = scored.select(*MATCH_KEY, (F.col("weight") * saturation("tf", "dl", "mean_length")).alias("score"))
     # Fields and clauses are combined within these columns, so one shuffle serves all of those aggregates.
     return scored.repartition("query_id", "id", "element_id").groupBy(*MATCH_KEY).agg(F.sum("score").alias("score"))

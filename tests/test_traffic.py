@@ -11,9 +11,11 @@ import pytest
 
 from reelfold.learning import topics
 from reelfold.operators import sieve
+from reelfold.plans.movies import MOVIES
 from reelfold.plans.network import duplicate_people
 from reelfold.search.analysis import Analyzer
-from reelfold.search.index import column_units
+from reelfold.search.index import TextIndex, column_units
+from reelfold.search.matching import clauses_of, match
 from reelfold.search.stored_index import StoredIndex
 from reelfold.sources.store import StoredTable
 from reelfold.sources.tables import open_source
@@ -114,3 +116,14 @@ def test_an_update_keeps_the_postings_that_pass_its_filter_by_chance(spark, tabl
     monkeypatch.setattr(sieve, "FILTER_WORDS", 2)
     changes = index.update(edited, column_units(edited, ["title"]))
     assert tuples(changes.groupBy("term", "change").count()) == [("film", "removed", 100), ("reel", "added", 100)]
+
+
+def test_a_search_shuffles_only_the_postings_of_its_terms(spark, traffic):
+    units = column_units(spark.range(10_000).selectExpr("id", "'w' || id % 100 AS title"), ["title"])
+    index, query = TextIndex.build(units, Analyzer()), spark.sql("SELECT 1 AS query_id, 'w7' AS text")
+    assert traffic(lambda: match(index, clauses_of(query, "text", ["title"])))["rows"] < 9000
+
+
+def test_stored_elements_are_not_joined_up_again(tables, traffic):
+    movies = MOVIES.collection(tables).with_stored_elements()
+    assert traffic(lambda: movies.keyword_units(["actors.id"]))["rows"] == 0

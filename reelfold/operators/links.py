@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from reelfold.operators.sieve import prefilter, sparse_join
 from reelfold.operators.skew import skew_join
 from reelfold.workspace import materialize_all
 
@@ -30,13 +31,13 @@ class Link:
 
 def links_of(tables: Tables, link: Link, roots: DataFrame) -> DataFrame:
     """The link rows that belong to one of ``roots``."""
-    return skew_join(tables[link.table], roots.selectExpr(f"id AS {link.root_key}"), link.root_key, "left_semi")
+    return sparse_join(tables[link.table], roots.selectExpr(f"id AS {link.root_key}"), link.root_key, "left_semi")
 
 
 def links_to(link_rows: DataFrame, link: Link, children: DataFrame) -> DataFrame:
     """``id`` (the root's) and ``child_id`` of each link row that points at one of ``children``."""
     pairs = link_rows.selectExpr(f"{link.root_key} AS id", f"{link.child_key} AS child_id")
-    return skew_join(pairs.where("id IS NOT NULL"), children.selectExpr("id AS child_id"), "child_id", "left_semi")
+    return sparse_join(pairs.where("id IS NOT NULL"), children.selectExpr("id AS child_id"), "child_id", "left_semi")
 
 
 def linked_children(tables: Tables, root: str, link: Link, keep_dangling: bool = False) -> DataFrame:
@@ -50,18 +51,19 @@ def linked_children(tables: Tables, root: str, link: Link, keep_dangling: bool =
     return joined.withColumnRenamed(link.root_key, "root_id").drop(link.child_key)
 
 
-def narrow(tables: Tables, root: str, links: Sequence[Link], ids: DataFrame) -> Tables:
-    """Cut the tables down to the roots in ``ids``, all of their links and all of their children.
+def narrow(tables: Tables, root: str, links: Sequence[Link], ids: DataFrame, chosen: Tables | None = None) -> Tables:
+    """Cut the tables down to the roots in ``ids``, all of their links, and all of their children among few others.
 
-    Pass distinct, stored ``ids``. The links are stored here, so Spark knows the size of both: for a small
-    increment it broadcasts them, and the large tables are scanned but never shuffled.
+    Pass distinct, stored ``ids``. The large tables are then scanned but never shuffled whole. ``chosen`` may hold,
+    by table name, links of these roots that are to be taken in place of all.
     """
+    chosen = chosen or {}
     roots, *cuts = materialize_all(
-        tables[root].join(ids, "id", "left_semi"), *(links_of(tables, link, ids) for link in links)
+        sparse_join(tables[root], ids, "id", "left_semi"),
+        *(chosen[link.table] if link.table in chosen else links_of(tables, link, ids) for link in links),
     )
     narrowed = {root: roots}
     for link, link_rows in zip(links, cuts):
-        child_ids = link_rows.selectExpr(f"{link.child_key} AS id").distinct()
         narrowed[link.table] = link_rows
-        narrowed[link.child] = tables[link.child].join(child_ids, "id", "left_semi")
+        narrowed[link.child] = prefilter(tables[link.child], link_rows.selectExpr(f"{link.child_key} AS id"), ["id"])
     return ChainMap(narrowed, tables)

@@ -17,6 +17,7 @@ from reelfold.operators.changes import changed_since
 from reelfold.operators.links import Link, Tables, linked_children
 from reelfold.operators.merging import union_all
 from reelfold.operators.nesting import distinct_objects, nest, regroup_by_key
+from reelfold.operators.sieve import sparse_join
 from reelfold.operators.skew import skew_join
 from reelfold.operators.validation import NO_ERRORS, error_sql
 from reelfold.plans.entity import Entity
@@ -67,7 +68,7 @@ def person_faults(tables: Tables) -> DataFrame:
     )
     bad_fields = films.select("child_id", F.explode(codes).alias("field", "code")).where("code IS NOT NULL")
     in_odd_role = credits.where(f"NOT {HAS_KNOWN_ROLE}").selectExpr("*", "'role' AS field", "'undeclared' AS code")
-    faulty = [skew_join(credits, bad_fields, "child_id"), skew_join(in_odd_role, films, "child_id", "left_semi")]
+    faulty = [sparse_join(credits, bad_fields, "child_id"), skew_join(in_odd_role, films, "child_id", "left_semi")]
     nameless = tables["person"].where("full_name IS NULL").selectExpr("id", "'full_name' AS field", "'missing' AS code")
     of_credits = skew_join(union_all(faulty).distinct(), tables["person"], "id", "left_semi")
     return union_all([of_credits, nameless]).select("id", "child_id", "role", "field", "code")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelfold.operators.changes import affected_ids
 from reelfold.operators.links import Tables, links_of, narrow
 from reelfold.operators.merging import latest, union_all
+from reelfold.operators.sieve import sparse_join
 from reelfold.operators.skew import skew_join
 from reelfold.plans.edits import CREDIT_KEY, EDIT_ORDER, ROW_KEY, edited_tables
 from reelfold.plans.entity import Entity
@@ -71,7 +72,8 @@ class DocumentStream(StreamJob):
         """The faults of ``ids``: as stored, but found anew on the links that have an edited row at either end."""
         [link] = entity.links
         roots, children = edited[entity.root].select("id"), edited[link.child].selectExpr("id AS child_id")
-        to_children = skew_join(self.tables[link.table], children.toDF(link.child_key), link.child_key, "left_semi")
+        rooted = self.tables[link.table].where(f"{link.root_key} IS NOT NULL")
+        to_children = sparse_join(rooted, children.toDF(link.child_key), link.child_key, "left_semi")
         touched = union_all([links_of(self.tables, link, roots), to_children])
         stored = self.sync.faults(entity).read(keys=ids).where("child_id IS NOT NULL")
         standing = skew_join(skew_join(stored, roots, "id", "left_anti"), children, "child_id", "left_anti")
@@ -79,7 +81,7 @@ class DocumentStream(StreamJob):
 
     def _current(self, entity: Entity, ids: DataFrame, links: Tables) -> Tables:
         """The present state of just the rows that the documents in ``ids`` are made of, or that ``links`` reach."""
-        given = narrow(ChainMap(links, self.tables), entity.root, entity.links, ids)
+        given = narrow(self.tables, entity.root, entity.links, ids, links)
         needed = [ids.selectExpr(f"'{entity.root}' AS source_table", "id")]
         for link in entity.links:
             needed.append(given[link.table].selectExpr(f"'{link.child}' AS source_table", f"{link.child_key} AS id"))

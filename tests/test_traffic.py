@@ -13,6 +13,7 @@ from reelfold.learning import topics
 from reelfold.operators import sieve
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.network import duplicate_people
+from reelfold.plans.persons import PERSONS
 from reelfold.search.analysis import Analyzer
 from reelfold.search.index import TextIndex, column_units
 from reelfold.search.matching import clauses_of, match
@@ -127,3 +128,8 @@ def test_a_search_shuffles_only_the_postings_of_its_terms(spark, traffic):
 def test_stored_elements_are_not_joined_up_again(tables, traffic):
     movies = MOVIES.collection(tables).with_stored_elements()
     assert traffic(lambda: movies.keyword_units(["actors.id"]))["rows"] == 0
+
+
+def test_an_increment_does_not_shuffle_the_other_peoples_credits(tables, traffic):
+    ids = tables["person"].where("id < '04'").select("id")
+    assert traffic(lambda: PERSONS.only(tables, ids)["film_work"])["rows"] < CREDITS / 10

@@ -133,3 +133,16 @@ def test_stored_elements_are_not_joined_up_again(tables, traffic):
 def test_an_increment_does_not_shuffle_the_other_peoples_credits(tables, traffic):
     ids = tables["person"].where("id < '04'").select("id")
     assert traffic(lambda: PERSONS.only(tables, ids)["film_work"])["rows"] < CREDITS / 10
+
+
+def test_nested_objects_are_joined_up_on_packed_ids(tables, traffic):
+    assert traffic(lambda: MOVIES.elements(tables))["bytes"] < 125 * CREDITS
+    assert traffic(lambda: MOVIES.query(tables))["bytes"] < 90 * CREDITS
+
+
+def test_short_and_long_units_are_both_merged_from_their_rows(spark, monkeypatch):
+    monkeypatch.setattr("reelfold.search.index.SHORT_UNIT", 3)
+    rows = spark.createDataFrame([("short", "x y"), ("short", "x"), ("long", "x y"), ("long", "x y y")], ["id", "text"])
+    units = rows.selectExpr("*", "'names' AS field", "'' AS element_id", "true AS partial")
+    postings = TextIndex.build(units, Analyzer()).postings.select("id", "term", "tf", "dl")
+    assert tuples(postings) == [("long", "x", 2, 5), ("long", "y", 3, 5), ("short", "x", 2, 3), ("short", "y", 1, 3)]

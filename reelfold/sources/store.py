@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from reelfold.operators.merging import latest, union_all, upsert, with_keys
 from reelfold.operators.sieve import needs_sieve, sieve
-from reelfold.workspace import file_system, java_class
+from reelfold.workspace import compression, file_system, java_class
 
 # A table is rewritten whole after this many partial writes: once a day when it is written every two minutes.
 COMPACT_AFTER = 720
@@ -195,7 +195,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         typed = [f"cast(`{name}` AS {type_name}) AS `{name}`" for name, type_name in self._types.items()]
-        rows.selectExpr(*typed).write.options(**MARK_SUCCESS).parquet(self.folder.next_path(kind))
+        rows.selectExpr(*typed).write.options(**MARK_SUCCESS, **compression(rows)).parquet(self.folder.next_path(kind))
 
     def _merge(self, writes: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         """The last version of every key in these writes, removals included."""
@@ -220,7 +220,7 @@ class StoredTable:
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as plain Parquet in place of whatever was stored at ``path``, and read them back."""
     written = OutputFolder(rows.sparkSession, path).next_path()
-    rows.write.options(**MARK_SUCCESS).parquet(written)
+    rows.write.options(**MARK_SUCCESS, **compression(rows)).parquet(written)
     return rows.sparkSession.read.schema(rows.schema).parquet(written)
 
 

@@ -86,11 +86,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.delete(location, True)
 
 
+def compression(rows: DataFrame) -> dict[str, str]:
+    """Options for writing Parquet. Rows with ids in text get Zstandard, since Snappy cannot shorten random digits."""
+    has_text_ids = any(kind == "string" and name.rpartition("_")[2] == "id" for name, kind in rows.dtypes)
+    return {"compression": "zstd"} if has_text_ids else {}
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into scratch storage, and read them back (in ``spark``) with their lineage cut."""
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**compression(rows)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -18,8 +18,9 @@ from reelfold.search.analysis import Analyzer
 from reelfold.search.index import TextIndex, column_units
 from reelfold.search.matching import clauses_of, match
 from reelfold.search.stored_index import StoredIndex
-from reelfold.sources.store import StoredTable
+from reelfold.sources.store import StoredTable, store
 from reelfold.sources.tables import open_source
+from reelfold.workspace import materialize
 from tests.catalogues import OLD
 from tests.support import tuples, write_tables
 
@@ -146,3 +147,9 @@ def test_short_and_long_units_are_both_merged_from_their_rows(spark, monkeypatch
     units = rows.selectExpr("*", "'names' AS field", "'' AS element_id", "true AS partial")
     postings = TextIndex.build(units, Analyzer()).postings.select("id", "term", "tf", "dl")
     assert tuples(postings) == [("long", "x", 2, 5), ("long", "y", 3, 5), ("short", "x", 2, 3), ("short", "y", 1, 3)]
+
+
+def test_a_stored_uuid_takes_little_more_than_its_sixteen_bytes(spark, tables, traffic, tmp_path):
+    ids, table = tables["person"].select("id"), StoredTable(spark, f"{tmp_path}/table", "id string")
+    for write in (materialize, table.replace, lambda rows: store(rows, f"{tmp_path}/plain")):
+        assert traffic(lambda write=write: write(ids))["written"] < 24 * PEOPLE

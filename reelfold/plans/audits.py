@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelfold.functions.values import is_finite, micros_between, period_start
 from reelfold.operators.links import Link, Tables, links_of, links_to
 from reelfold.operators.merging import union_all
+from reelfold.operators.sieve import sieve, sparse_join
 from reelfold.operators.skew import skew_join
 from reelfold.operators.unfolding import Collection
 from reelfold.plans.movies import FILM_GENRES, FILM_PEOPLE, HAS_KNOWN_ROLE, MOVIE_SCHEMA
@@ -107,9 +108,15 @@ def document_differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
 
 def reconcile(table: StoredTable, rebuilt: DataFrame) -> DataFrame:
-    """Make a document table equal to a full rebuild, writing only what differs. Return the differences."""
-    problems = materialize(document_differences(table.read(), rebuilt))
-    table.upsert(rebuilt.join(problems, "id", "left_semi"), remove=problems.where("problem = 'orphan'"))
+    """Make a document table equal to a full rebuild, writing only what differs. Return the differences.
+
+    Digests are compared first, so that hardly any of the many equal documents is shuffled.
+    """
+    sides = table.read(), rebuilt
+    digest = "struct(unhex(sha2(to_json(struct(*)), 256)) AS of_json, xxhash64(*) AS of_bytes) AS digest"
+    suspects = materialize(document_differences(*(rows.selectExpr("id", digest) for rows in sides)).select("id"))
+    problems = materialize(document_differences(*(sieve(rows, suspects, ["id"])[0] for rows in sides)))
+    table.upsert(sparse_join(rebuilt, problems, "id", "left_semi"), remove=problems.where("problem = 'orphan'"))
     return problems
 
 

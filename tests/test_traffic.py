@@ -11,6 +11,7 @@ import pytest
 
 from reelfold.learning import topics
 from reelfold.operators import sieve
+from reelfold.plans.audits import reconcile
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.network import duplicate_people
 from reelfold.plans.persons import PERSONS
@@ -153,3 +154,11 @@ def test_a_stored_uuid_takes_little_more_than_its_sixteen_bytes(spark, tables, t
     ids, table = tables["person"].select("id"), StoredTable(spark, f"{tmp_path}/table", "id string")
     for write in (materialize, table.replace, lambda rows: store(rows, f"{tmp_path}/plain")):
         assert traffic(lambda write=write: write(ids))["written"] < 24 * PEOPLE
+
+
+def test_reconciling_does_not_shuffle_the_equal_documents(spark, traffic, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint, text string", ["id"])
+    table.replace(spark.range(1000).selectExpr("id", f"{LONG_TEXT} AS text"))
+    rebuilt = materialize(spark.range(1, 1001).selectExpr("id", f"if(id = 5, NULL, {LONG_TEXT}) AS text"))
+    assert traffic(lambda: reconcile(table, rebuilt))["bytes"] < 1000 * LONG_TEXT_BYTES / 4
+    assert tuples(table.read()) == tuples(rebuilt)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from reelfold.functions.values import instant
 from reelfold.operators.links import Link, Tables, links_of, links_to
 from reelfold.operators.merging import union_all
+from reelfold.operators.sieve import prefilter
+from reelfold.operators.skew import skew_join
 
 Marks = Mapping[str, datetime]
 
@@ -46,8 +48,9 @@ def undated_ids(tables: Tables, root: str, links: Sequence[Link]) -> DataFrame:
     """The roots that no poll can see, because neither they nor any child has a ``modified`` time."""
     undated = unseen = tables[root].where("modified IS NULL").select("id")
     for link in links:
-        dated = links_to(links_of(tables, link, undated), link, changed_since(tables[link.child], None))
-        unseen = unseen.join(dated.select("id").distinct(), "id", "left_anti")
+        pairs = links_of(tables, link, undated).selectExpr(f"{link.root_key} AS root_id", f"{link.child_key} AS id")
+        dated = skew_join(pairs, prefilter(changed_since(tables[link.child], None), pairs, ["id"]), "id", "left_semi")
+        unseen = unseen.join(dated.selectExpr("root_id AS id").distinct(), "id", "left_anti")
     return unseen
 
 

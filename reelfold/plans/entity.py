@@ -67,12 +67,12 @@ class Entity:
         return [self.root, *(link.child for link in self.links)]
 
     def build(self, tables: Tables) -> DataFrame:
-        """Every document but those in a table ``unread``, with its ``errors``, ``undeclared`` and ``outcome``."""
+        """Every document, with its ``errors``, ``undeclared`` and ``outcome``."""
         if not self._can_screen or self.folds == OUTCOMES:
-            return _without_unread(self._check(self.query(tables)), tables)
+            return self._check(self.query(tables))
         judged = self._judge(tables)
         unfolded = materialize(self._without_lists(judged.where(~judged.outcome.isin(*self.folds))))
-        return _without_unread(self._fold_all_but(tables, unfolded).unionByName(unfolded), tables)
+        return self._fold_all_but(tables, unfolded).unionByName(unfolded)
 
     def rebuild(self, tables: Tables, ids: DataFrame) -> DataFrame:
         """``build`` for the given distinct ids only. Each document is rebuilt whole."""
@@ -98,14 +98,14 @@ class Entity:
             return self.only(tables, affected_ids(tables, self.root, self.polled_links, changed))
         if not self.polled_links:
             return ChainMap({self.root: changed_since(tables[self.root], marks.get(self.root))}, tables)
-        # A full load reads nearly every root, so it is cheaper to build all and then drop the few that it does not.
-        return ChainMap({"unread": self._unread(tables)}, tables)
+        # A full load reads nearly every root, so it is cheaper to find the few that it does not.
+        return self._without(tables, materialize(self._unread(tables)))
 
     def with_faults(self, tables: Tables) -> Tables:
         """The tables and, if this type lists them, the ``faults`` of their roots."""
         if self.faults is None or "faults" in tables:
             return tables
-        return ChainMap({"faults": materialize(_without_unread(self.faults(tables), tables))}, tables)
+        return ChainMap({"faults": materialize(self.faults(tables))}, tables)
 
     def loadable(self, checked: DataFrame) -> DataFrame:
         """The declared fields of the checked documents that passed."""
@@ -175,7 +175,3 @@ class Entity:
 
     def _unread(self, tables: Tables) -> DataFrame:
         return undated_ids(tables, self.root, self.polled_links)
-
-
-def _without_unread(rows: DataFrame, tables: Tables) -> DataFrame:
-    return rows.join(tables["unread"], "id", "left_anti") if "unread" in tables else rows

@@ -11,6 +11,7 @@ import pytest
 
 from reelfold.learning import topics
 from reelfold.operators import sieve
+from reelfold.operators.changes import undated_ids
 from reelfold.plans.audits import reconcile
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.network import duplicate_people
@@ -162,3 +163,7 @@ def test_reconciling_does_not_shuffle_the_equal_documents(spark, traffic, tmp_pa
     rebuilt = materialize(spark.range(1, 1001).selectExpr("id", f"if(id = 5, NULL, {LONG_TEXT}) AS text"))
     assert traffic(lambda: reconcile(table, rebuilt))["bytes"] < 1000 * LONG_TEXT_BYTES / 4
     assert tuples(table.read()) == tuples(rebuilt)
+
+
+def test_finding_undated_films_shuffles_neither_all_credits_nor_all_people(tables, traffic):
+    assert traffic(lambda: undated_ids(tables, MOVIES.root, MOVIES.links))["rows"] < PEOPLE / 10

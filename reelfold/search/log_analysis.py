@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfold.functions.distance import allowed_edits
+from reelfold.functions.ids import pack_ids, unpack_ids
 from reelfold.functions.relevance import best_first, saturation
 from reelfold.functions.text import plain_text, tokens
 from reelfold.operators.fuzzy import near_matches
@@ -63,14 +64,16 @@ def shown_films(log: DataFrame) -> DataFrame:
 def pair_scores(index: TextIndex, pairs: DataFrame, field: str, fuzzy: bool = False) -> DataFrame:
     """``query_text, id, score`` for those of the given pairs that match in ``field``.
 
-    A popular text is analysed once, and only the postings of the paired films are scored.
+    A popular text is analysed once, and only the postings of the paired films are scored. A pair is repeated for
+    the film's terms and not for the query's, whose expansions multiply as the vocabulary grows.
     """
-    pairs = pairs.selectExpr("query_text AS query_id", "id").distinct()
-    clauses = clauses_of(pairs.select("query_id").distinct(), "query_id", [field])
+    clauses = clauses_of(pairs.selectExpr("query_text AS query_id").distinct(), "query_id", [field])
     terms = weighted_terms(index, clause_terms(index, clauses, fuzzy))
-    held = skew_join(skew_join(pairs, terms, "query_id"), index.postings, ["field", "term", "id"])
+    pairs = pack_ids(pairs.selectExpr("query_text AS query_id", "id"), "id").distinct()
+    postings = pack_ids(index.postings.where(F.col("field") == field), "id")
+    held = skew_join(skew_join(pairs, postings, "id"), terms, ["query_id", "field", "term"])
     score = F.sum(F.col("weight") * saturation("tf", "dl", "mean_length"))
-    return held.groupBy(F.col("query_id").alias("query_text"), "id").agg(score.alias("score"))
+    return unpack_ids(held.groupBy(F.col("query_id").alias("query_text"), "id").agg(score.alias("score")), "id")
 
 
 def place_by(order: list[Column]) -> Column:

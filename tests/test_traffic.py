@@ -18,6 +18,7 @@ from reelfold.plans.network import duplicate_people
 from reelfold.plans.persons import PERSONS
 from reelfold.search.analysis import Analyzer
 from reelfold.search.index import TextIndex, column_units
+from reelfold.search.log_analysis import pair_scores
 from reelfold.search.matching import clauses_of, match
 from reelfold.search.stored_index import StoredIndex
 from reelfold.sources.store import StoredTable, store
@@ -167,3 +168,10 @@ def test_reconciling_does_not_shuffle_the_equal_documents(spark, traffic, tmp_pa
 
 def test_finding_undated_films_shuffles_neither_all_credits_nor_all_people(tables, traffic):
     assert traffic(lambda: undated_ids(tables, MOVIES.root, MOVIES.links))["rows"] < PEOPLE / 10
+
+
+def test_a_shown_film_is_not_repeated_for_every_expansion_of_the_query(spark, traffic):
+    films = spark.range(4000).selectExpr("string(id) AS id", "'lantern' || id % 50 AS title")
+    index = TextIndex.build(column_units(films, ["title"]), Analyzer())
+    shown = films.selectExpr("'lantern1' AS query_text", "id")
+    assert traffic(lambda: pair_scores(index, shown, "title", fuzzy=True))["rows"] < 10 * 4000

@@ -21,6 +21,7 @@ from reelfold.operators.changes import change_reasons, changed_since
 from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
 from reelfold.operators.ranking import number_rows
+from reelfold.operators.sieve import sparse_join
 from reelfold.plans import audits
 from reelfold.plans.edits import edited_credits, film_versions, write_edited_tables
 from reelfold.plans.genres import GENRES
@@ -71,7 +72,7 @@ def catalog_sync_restart(spark: SparkSession, data_dir: str, output: str | None
         for entity in CATALOGUE
     )
     rejects = run.sync.ledger.read().where("ledger = 'reject'").selectExpr("entity", "id", "true AS ever_rejected")
-    return stored.join(rejects, ["entity", "id"], "left").fillna({"ever_rejected": False})
+    return sparse_join(stored, rejects, ["entity", "id"], "left").fillna({"ever_rejected": False})
 
 
 def catalog_poll_cycles(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.operators.merging import union_all
+from reelfold.operators.sieve import sparse_join
 
 LEDGER_SCHEMA = "ledger string, entity string, id string, error string"
 STRICT_MAPPING = "strict_mapping"
@@ -54,8 +55,8 @@ def distinct_entries(entries: DataFrame) -> DataFrame:
 def unrecorded(stored: DataFrame, entries: DataFrame) -> DataFrame:
     """The ``entries`` that the ledger does not hold yet.
 
-    The ledger is first cut down to the run's ids, so a small run scans it without shuffling it.
+    The ledger is first cut down to the run's ids, so a run scans it without shuffling it whole.
     """
     candidates = entries.selectExpr("*", _REASON)
-    known = stored.selectExpr("*", _REASON).join(candidates, _KEY, "left_semi")
+    known = sparse_join(stored.selectExpr("*", _REASON), candidates, _KEY, "left_semi")
     return candidates.join(known, _KEY, "left_anti").select(entries.columns)

@@ -12,6 +12,7 @@ import pytest
 from reelfold.learning import topics
 from reelfold.operators import sieve
 from reelfold.operators.changes import undated_ids
+from reelfold.operators.ledgers import unrecorded
 from reelfold.plans.audits import reconcile
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.network import duplicate_people
@@ -175,3 +176,10 @@ def test_a_shown_film_is_not_repeated_for_every_expansion_of_the_query(spark, tr
     index = TextIndex.build(column_units(films, ["title"]), Analyzer())
     shown = films.selectExpr("'lantern1' AS query_text", "id")
     assert traffic(lambda: pair_scores(index, shown, "title", fuzzy=True))["rows"] < 10 * 4000
+
+
+def test_recording_a_run_does_not_shuffle_the_whole_ledger(spark, traffic):
+    entry = "'success' AS ledger", "'movies' AS entity", "string(id) AS id", "string(NULL) AS error"
+    stored, entries = spark.range(10_000).selectExpr(*entry), spark.range(9950, 10_001).selectExpr(*entry)
+    assert traffic(lambda: unrecorded(stored, entries))["rows"] < 1000
+    assert tuples(unrecorded(stored, entries).select("id")) == [("10000",)]

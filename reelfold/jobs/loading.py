@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelfold.jobs.common import BetweenPolls, full_load, sync_in
 from reelfold.operators.merging import union_all
+from reelfold.operators.sieve import prefilter
 from reelfold.plans.delivery import deliver, deliver_changes
 from reelfold.plans.edits import edited_credits, write_edited_tables
 from reelfold.plans.entity import Entity
@@ -104,7 +105,7 @@ def bulk_remove_orphans(
 
     answers = deliver(sync_in(spark, folder), removals, receiver)
     remaining = for_each_entity(spark, lambda entity: truth[entity.root].selectExpr("id", "true AS remains"))
-    answers = answers.join(remaining, ["entity", "id"], "left")
+    answers = answers.join(prefilter(remaining, answers, ["entity", "id"]), ["entity", "id"], "left")
     return answers.selectExpr("entity", "id", "remains IS NULL AS source_deleted", "ok", "chunk")
 
 

@@ -14,6 +14,7 @@ from reelfold.operators import sieve
 from reelfold.operators.changes import undated_ids
 from reelfold.operators.ledgers import unrecorded
 from reelfold.plans.audits import reconcile
+from reelfold.plans.edits import edited_credits
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.network import duplicate_people
 from reelfold.plans.persons import PERSONS
@@ -183,3 +184,10 @@ def test_recording_a_run_does_not_shuffle_the_whole_ledger(spark, traffic):
     stored, entries = spark.range(10_000).selectExpr(*entry), spark.range(9950, 10_001).selectExpr(*entry)
     assert traffic(lambda: unrecorded(stored, entries))["rows"] < 1000
     assert tuples(unrecorded(stored, entries).select("id")) == [("10000",)]
+
+
+def test_editing_credits_does_not_shuffle_the_unedited_ones(tables, traffic):
+    credits = tables["person_film_work"]
+    edits = credits.where("person_id < '04'").selectExpr("*", "true AS removed", "1 AS committed_at", "1 AS edit_id")
+    assert traffic(lambda: edited_credits(credits, edits))["rows"] < CREDITS / 5
+    assert tuples(edited_credits(credits, edits)) == tuples(credits.where("person_id >= '04'"))

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from reelfold.functions.ids import with_packed_ids
 from reelfold.functions.sql_text import is_in
 from reelfold.operators.merging import union_all
 from reelfold.schema import Leaf, indexed_leaves, keyword_leaves, text_leaves
@@ -71,7 +72,7 @@ class Collection:
         """
         leaves = keyword_leaves(self.schema) if fields is None else _chosen(indexed_leaves(self.schema), fields)
         values = self.units(leaves).selectExpr("field", "explode(values) AS value", "id")
-        return values.where("value IS NOT NULL").distinct()
+        return with_packed_ids(values.where("value IS NOT NULL"), ["value", "id"], lambda rows: rows.distinct())
 
     def _flat_lists(self, leaves: Sequence[Leaf]) -> list[Leaf]:
         return [leaf for leaf in leaves if self.elements is not None and "of" in leaf.field.metadata]

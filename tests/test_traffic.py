@@ -13,6 +13,7 @@ from reelfold.learning import topics
 from reelfold.operators import sieve
 from reelfold.operators.changes import undated_ids
 from reelfold.operators.ledgers import unrecorded
+from reelfold.operators.unfolding import Collection
 from reelfold.plans.audits import reconcile
 from reelfold.plans.edits import edited_credits
 from reelfold.plans.movies import MOVIES
@@ -191,3 +192,8 @@ def test_editing_credits_does_not_shuffle_the_unedited_ones(tables, traffic):
     edits = credits.where("person_id < '04'").selectExpr("*", "true AS removed", "1 AS committed_at", "1 AS edit_id")
     assert traffic(lambda: edited_credits(credits, edits))["rows"] < CREDITS / 5
     assert tuples(edited_credits(credits, edits)) == tuples(credits.where("person_id >= '04'"))
+
+
+def test_exact_values_are_made_distinct_on_packed_ids(tables, traffic):
+    movies = Collection(tables["film_work"], MOVIES.schema, materialize(MOVIES.elements(tables)))
+    assert traffic(lambda: movies.exact_values(["actors.id"]))["bytes"] < 42 * CREDITS

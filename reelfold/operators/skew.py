@@ -19,7 +19,8 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     that nothing shares, so it can always be split. A side that is small enough is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*keys)
+    # One bit sets the partitioning apart, and unlike a whole hash it compresses to nearly nothing.
+    route = F.hash(*keys).bitwiseAND(1)
     routed = rows.withColumn("_route", route).join(other.withColumn("_route", route), [*keys, "_route"], how)
     return routed.drop("_route")
 

@@ -13,6 +13,7 @@ from reelfold.learning import topics
 from reelfold.operators import sieve
 from reelfold.operators.changes import undated_ids
 from reelfold.operators.ledgers import unrecorded
+from reelfold.operators.skew import skew_join
 from reelfold.operators.unfolding import Collection
 from reelfold.plans.audits import reconcile
 from reelfold.plans.edits import edited_credits
@@ -197,3 +198,9 @@ def test_editing_credits_does_not_shuffle_the_unedited_ones(tables, traffic):
 def test_exact_values_are_made_distinct_on_packed_ids(tables, traffic):
     movies = Collection(tables["film_work"], MOVIES.schema, materialize(MOVIES.elements(tables)))
     assert traffic(lambda: movies.exact_values(["actors.id"]))["bytes"] < 42 * CREDITS
+
+
+def test_a_skew_join_shuffles_hardly_more_than_a_plain_one(spark, traffic):
+    rows, other = spark.range(20_000), spark.range(10)
+    plain = traffic(lambda: rows.join(other, "id"))["bytes"]
+    assert traffic(lambda: skew_join(rows, other, "id"))["bytes"] < plain + 3 * 20_000

@@ -204,3 +204,9 @@ def test_a_skew_join_shuffles_hardly_more_than_a_plain_one(spark, traffic):
     rows, other = spark.range(20_000), spark.range(10)
     plain = traffic(lambda: rows.join(other, "id"))["bytes"]
     assert traffic(lambda: skew_join(rows, other, "id"))["bytes"] < plain + 3 * 20_000
+
+
+def test_films_without_a_finding_are_judged_without_being_shuffled(tables, traffic):
+    films = materialize(tables["film_work"].selectExpr("* EXCEPT (title)", f"{LONG_TEXT} AS title"))
+    judged = traffic(lambda: MOVIES.collection({**tables, "film_work": films}).documents.limit(0))
+    assert judged["bytes"] < FILMS * LONG_TEXT_BYTES

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ from reelfold.workspace import materialize
 def find_placeholders(collection: Collection, marker: str = PLACEHOLDER) -> DataFrame:
     """``id, field, matches``: how many values of each field, at any depth, contain the marker."""
     fields = [leaf for leaf in leaves(collection.schema) if leaf.field.metadata.get("format") != "uuid"]
+    if collection.elements is not None:
+        # On the elements' own columns, the test reaches the scans of the tables that they are joined from.
+        read = {leaf.field.metadata.get("of", leaf.field.name).rpartition(".")[2] for leaf in fields}
+        texts = F.concat_ws(" ", *(name for name in collection.elements.columns if name in read))
+        collection = replace(collection, elements=collection.elements.where(texts.contains(marker)))
     values = collection.units(fields).selectExpr("id", "field", "explode(values) AS value")
     return values.where(F.col("value").contains(marker)).groupBy("id", "field").agg(F.expr("int(count(*)) AS matches"))
 

@@ -15,7 +15,7 @@ from reelfold.operators.changes import undated_ids
 from reelfold.operators.ledgers import unrecorded
 from reelfold.operators.skew import skew_join
 from reelfold.operators.unfolding import Collection
-from reelfold.plans.audits import reconcile
+from reelfold.plans.audits import find_placeholders, reconcile
 from reelfold.plans.edits import edited_credits
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.network import duplicate_people
@@ -210,3 +210,9 @@ def test_films_without_a_finding_are_judged_without_being_shuffled(tables, traff
     films = materialize(tables["film_work"].selectExpr("* EXCEPT (title)", f"{LONG_TEXT} AS title"))
     judged = traffic(lambda: MOVIES.collection({**tables, "film_work": films}).documents.limit(0))
     assert judged["bytes"] < FILMS * LONG_TEXT_BYTES
+
+
+def test_an_audit_shuffles_only_the_names_with_a_placeholder(tables, traffic):
+    people = materialize(tables["person"].selectExpr("id", f"{LONG_TEXT} AS full_name", "modified"))
+    movies = MOVIES.collection({**tables, "person": people})
+    assert traffic(lambda: find_placeholders(movies))["bytes"] < PEOPLE * LONG_TEXT_BYTES / 2

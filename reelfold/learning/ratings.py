@@ -11,10 +11,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelfold.functions.ids import pack_ids, unpack_ids
 from reelfold.functions.text import tokens
 from reelfold.learning.common import fit_linear, linear_score
 from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
+from reelfold.operators.sieve import prefilter
 from reelfold.operators.skew import skew_join, spread
 from reelfold.plans.movies import HAS_KNOWN_ROLE, ROLES
 from reelfold.sources.store import load, store
@@ -30,7 +32,7 @@ SHRINKAGE = 3
 def train(films: DataFrame, tables: Tables, folder: str) -> None:
     """Learn from the ratings of ``films`` alone, and store the model under ``folder``."""
     overall = store(films.selectExpr(f"ifnull(avg(rating), {(LOWEST + HIGHEST) / 2}D) AS mean"), f"{folder}/mean")
-    films = films.withColumn("label", F.col("rating") - overall.first().mean)
+    films = pack_ids(films.withColumn("label", F.col("rating") - overall.first().mean), "id")
     traits = materialize(_traits(films, tables).select("id", "kind", "trait", "label"))
     effects = traits.groupBy("trait").agg(F.expr("sum(label) AS total"), F.expr("count(*) AS films"))
     effects = store(effects, f"{folder}/effects")
@@ -44,12 +46,12 @@ def train(films: DataFrame, tables: Tables, folder: str) -> None:
 
 def predict(films: DataFrame, tables: Tables, folder: str) -> DataFrame:
     """``id, rating``, the stored model's ``predicted_rating``, and as ``baseline`` its training films' mean."""
-    spark = films.sparkSession
+    spark, films = films.sparkSession, pack_ids(films, "id")
     effects = skew_join(_traits(films, tables), load(spark, f"{folder}/effects"), "trait")
     baseline = F.lit(load(spark, f"{folder}/mean").first().mean)
     predicted = baseline + linear_score(spark, f"{folder}/weights")
     in_range = F.least(F.greatest(predicted, F.lit(LOWEST)), F.lit(HIGHEST)).alias("predicted_rating")
-    return _features(films, effects).select("id", "rating", in_range, baseline.alias("baseline"))
+    return unpack_ids(_features(films, effects), "id").select("id", "rating", in_range, baseline.alias("baseline"))
 
 
 def errors(predictions: DataFrame) -> DataFrame:
@@ -62,16 +64,18 @@ def errors(predictions: DataFrame) -> DataFrame:
 
 
 def _traits(films: DataFrame, tables: Tables) -> DataFrame:
-    """Repeat each film for each of its distinct traits, given by their ``kind`` and a hash, ``trait``."""
+    """Repeat each film, whose id is packed, for each of its distinct traits: their ``kind`` and a hash, ``trait``."""
     credits = tables["person_film_work"].where(HAS_KNOWN_ROLE)
     links = [
         tables["genre_film_work"].selectExpr("film_work_id AS id", "'genre' AS kind", "genre_id AS value"),
         credits.selectExpr("film_work_id AS id", "role AS kind", "person_id AS value"),
     ]
-    linked = skew_join(union_all(links).dropna().distinct(), films, "id")
+    trait = F.xxhash64("kind", "value")
+    wanted = prefilter(pack_ids(union_all(links).dropna(), "id"), films, ["id"])
+    linked = skew_join(wanted.select("id", "kind", trait.alias("trait")).distinct(), films, "id")
     words = F.explode(F.array_distinct(tokens(F.concat_ws(" ", "title", "description"))))
     worded = spread(films).select("*", F.lit("word").alias("kind"), words.alias("value"))
-    return union_all([linked, worded]).withColumn("trait", F.xxhash64("kind", "value"))
+    return union_all([linked, worded.withColumn("trait", trait).drop("value")])
 
 
 def _features(films: DataFrame, effects: DataFrame) -> DataFrame:

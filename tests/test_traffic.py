@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from reelfold.learning import topics
+from reelfold.learning import ratings, topics
 from reelfold.operators import sieve
 from reelfold.operators.changes import undated_ids
 from reelfold.operators.ledgers import unrecorded
@@ -216,3 +216,9 @@ def test_an_audit_shuffles_only_the_names_with_a_placeholder(tables, traffic):
     people = materialize(tables["person"].selectExpr("id", f"{LONG_TEXT} AS full_name", "modified"))
     movies = MOVIES.collection({**tables, "person": people})
     assert traffic(lambda: find_placeholders(movies))["bytes"] < PEOPLE * LONG_TEXT_BYTES / 2
+
+
+def test_predicting_a_few_ratings_does_not_shuffle_all_credits(tables, traffic, tmp_path):
+    films = tables["film_work"]
+    ratings.train(films.where("rating IS NOT NULL"), tables, str(tmp_path))
+    assert traffic(lambda: ratings.predict(films.where("rating IS NULL"), tables, str(tmp_path)))["rows"] < CREDITS / 2

@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfold.functions import stemming
@@ -30,6 +31,10 @@ ENGLISH_STOP_WORDS = (
 MAX_STOP_WORDS = 100_000
 _CACHED_TOKENS = 500_000
 
+# A worker holds a batch several times over, and needs a dozen arrays as long as the tokens that it works on at once.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_SLICE_TOKENS = 200_000
+
 
 @dataclass(frozen=True)
 class Analyzer:
@@ -68,6 +73,7 @@ class Analyzer:
             for lengths, codes, terms in _encoded(batches, stop_words, stem):
                 yield pa.ListArray.from_arrays(_offsets(lengths), terms.take(codes))
 
+        _bound_batches()
         return analyse(token_lists)
 
     def term_counts(self, text: Column | str) -> Column:
@@ -85,6 +91,7 @@ class Analyzer:
                 dl = np.bincount(owners, minlength=rows).astype(np.int32)
                 yield pa.StructArray.from_arrays([dl, lists], ["dl", "terms"])
 
+        _bound_batches()
         return count_terms(tokens(text))
 
     def explode_terms(self, rows: DataFrame, text: Column | str) -> DataFrame:
@@ -92,12 +99,29 @@ class Analyzer:
         return rows.select("*", F.inline(self.term_counts(text).terms))
 
 
+def _bound_batches() -> None:
+    """Unless the session has chosen a size, keep Arrow batches small: ten thousand long texts are not."""
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same token lists in order, each one whole, in runs of about ``_SLICE_TOKENS`` tokens."""
+    for token_lists in batches:
+        ends = np.cumsum(pc.list_value_length(token_lists).fill_null(0).to_numpy())
+        cuts = np.flatnonzero(np.diff(ends // _SLICE_TOKENS)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(token_lists)]):
+            yield token_lists[start:end]
+    pa.default_memory_pool().release_unused()
+
+
 def _encoded(
     batches: Iterator[pa.Array], stop_words: frozenset[str], stem: Callable[[str], str]
 ) -> Iterator[tuple[np.ndarray, pa.Array, pa.Array]]:
-    """Per batch of token lists: their lengths, each token's index among the distinct terms, and those terms."""
+    """Per slice of token lists: their lengths, each token's index among the distinct terms, and those terms."""
     term_of = lru_cache(_CACHED_TOKENS)(lambda token: None if token in stop_words else stem(token))
-    for token_lists in batches:
+    for token_lists in _slices(batches):
         words = token_lists.flatten().dictionary_encode()
         terms = pa.array(map(term_of, words.dictionary.to_pylist()), pa.string()).dictionary_encode()
         lengths = pc.list_value_length(token_lists).fill_null(0).to_numpy()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from reelfold.functions.stemming import stem
@@ -115,3 +116,14 @@ def test_a_refreshed_index_equals_a_rebuilt_one(spark, tmp_path, monkeypatch, in
     kept, rebuilt = index.read(), TextIndex.build(Collection(documents.read(), GENRES.schema).text_units(), Analyzer())
     for table in ("postings", "terms", "fields"):
         assert tuples(getattr(kept, table)) == tuples(getattr(rebuilt, table))
+
+
+def test_a_batch_of_long_texts_is_analysed_in_bounded_slices(spark):
+    batch = pa.array([["lamps", "lamp"] * 25_000, None, []] * 12)
+    slices = [lengths for lengths, _, _ in analysis._encoded(iter([batch]), frozenset(), stem)]
+    assert max(map(sum, slices)) <= 250_000
+    assert [length for lengths in slices for length in lengths] == [50_000, 0, 0] * 12
+
+    texts = spark.range(12, numPartitions=1).selectExpr("id", "repeat('lamps ', 50000 + id) AS text")
+    counted = Analyzer().explode_terms(texts, "text").drop("text")
+    assert sorted(tuples(counted)) == [(n, "lamp", 50_000 + n) for n in range(12)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelfold.functions.ids import with_packed_ids
 from reelfold.functions.relevance import best_first, idf
 from reelfold.operators.merging import union_all
 from reelfold.operators.ranking import top_k
@@ -15,6 +16,9 @@ from reelfold.workspace import materialize
 # Besides single terms, a document is listed under the sets of this many of its heaviest terms, and of all.
 TERM_SET_SIZES = (2, 4)
 
+# Rows multiply after most shuffles here, so tasks are sized by their documents' terms and not by shuffled bytes.
+TERMS_PER_TASK = 200_000
+
 
 def similar_documents(index: TextIndex, size: int = 5, breadth: int = 8) -> DataFrame:
     """``id, other_id, rank, similarity`` from an index of one field, by the cosine of tf-idf vectors.
@@ -25,18 +29,21 @@ def similar_documents(index: TextIndex, size: int = 5, breadth: int = 8) -> Data
     best finds are then scored on their full vectors. So the work per document is fixed, however common its
     terms are and however many copies of it exist.
     """
-    vectors = materialize(_unit_vectors(index))
+    [length] = index.fields.selectExpr("ifnull(sum(total_length), 0)").first()
+    tasks = max(index.fields.sparkSession.sparkContext.defaultParallelism, length // TERMS_PER_TASK)
+    vectors = materialize(_unit_vectors(index, tasks))
     weights = _lookup_keys(vectors)
 
     heaviest = top_k(weights, ["term"], [F.desc("weight"), "doc"], max(breadth, size + 1))
     champions = materialize(heaviest.selectExpr("term", "doc AS other", "weight AS other_weight", "rank"))
     # A document may itself be a term's first champion, so the second tells what the term can promise.
     promises = skew_join(weights, champions.where("rank = 2").select("term", "other_weight"), "term")
-    probes = top_k(promises, ["doc"], [F.expr("weight * other_weight").desc(), "term"], breadth)
+    promise = F.expr("weight * other_weight")
+    probes = top_k(promises.repartition(tasks, "doc"), ["doc"], [promise.desc(), "term"], breadth)
     finds = (
         skew_join(probes.select(weights.columns), champions, "term")
         .where("doc != other")
-        .repartition("doc")
+        .repartition(tasks, "doc")
         .groupBy("doc", "other")
         .agg(F.expr("float(sum(weight * other_weight)) AS overlap"))
     )
@@ -47,7 +54,8 @@ def similar_documents(index: TextIndex, size: int = 5, breadth: int = 8) -> Data
     products = """map_zip_with(map_from_arrays(terms, weights), map_from_arrays(other_terms, other_weights),
         (term, weight, other_weight) -> ifnull(weight * other_weight, 0))"""
     cosine = f"aggregate(map_values({products}), 0D, (total, product) -> total + product) AS similarity"
-    scored = skew_join(shortlist, others, "other").join(vectors, "doc").selectExpr("doc", "id", "other_id", cosine)
+    pairs = skew_join(shortlist, others, "other").repartition(tasks, "doc")
+    scored = pairs.join(vectors.repartition(tasks, "doc"), "doc").selectExpr("doc", "id", "other_id", cosine)
     ranked = top_k(scored, ["doc", "id"], best_first("similarity", "other_id"), size)
     return ranked.select("id", "other_id", "rank", "similarity")
 
@@ -67,21 +75,26 @@ def _lookup_keys(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _unit_vectors(index: TextIndex) -> DataFrame:
+def _unit_vectors(index: TextIndex, tasks: int) -> DataFrame:
     """``id, doc, terms, weights``, heaviest first. ``doc`` and the terms are 64-bit hashes, to keep shuffles small.
 
     A term of a single document counts towards that document's length but links it to nothing, so it is left out.
     """
-    weighted = skew_join(index.postings, index.with_field_statistics(index.terms), ["field", "term"])
-    grouped = (
-        weighted.withColumn("weight", F.col("tf") * idf("units", "doc_freq"))
-        .groupBy("id")
-        .agg(
-            F.expr("sqrt(sum(weight * weight)) AS length"),
-            F.expr("collect_list(struct(weight, xxhash64(term) AS term)) FILTER (WHERE doc_freq > 1) AS shared"),
+
+    def by_document(postings: DataFrame) -> DataFrame:
+        return (
+            skew_join(postings, index.with_field_statistics(index.terms), ["field", "term"])
+            .selectExpr("id", "tf", "units", "doc_freq", "if(doc_freq > 1, term, NULL) AS term")
+            .withColumn("weight", F.col("tf") * idf("units", "doc_freq"))
+            .repartition(tasks, "id")
+            .groupBy("id")
+            .agg(
+                F.expr("sqrt(sum(weight * weight)) AS length"),
+                F.expr("collect_list(if(term IS NULL, NULL, struct(weight, xxhash64(term) AS term))) AS shared"),
+            )
         )
-        .where("size(shared) > 0")
-        .withColumn("shared", F.sort_array("shared", asc=False))
-    )
+
+    grouped = with_packed_ids(index.postings, ["id"], by_document).where("size(shared) > 0")
+    grouped = grouped.withColumn("shared", F.sort_array("shared", asc=False))
     weights = "transform(shared.weight, weight -> weight / length) AS weights"
     return grouped.selectExpr("id", "xxhash64(id) AS doc", "shared.term AS terms", weights)

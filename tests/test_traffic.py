@@ -20,6 +20,7 @@ from reelfold.plans.edits import edited_credits
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.network import duplicate_people
 from reelfold.plans.persons import PERSONS
+from reelfold.search import similarity
 from reelfold.search.analysis import Analyzer
 from reelfold.search.index import TextIndex, column_units
 from reelfold.search.log_analysis import pair_scores
@@ -222,3 +223,10 @@ def test_predicting_a_few_ratings_does_not_shuffle_all_credits(tables, traffic,
     films = tables["film_work"]
     ratings.train(films.where("rating IS NOT NULL"), tables, str(tmp_path))
     assert traffic(lambda: ratings.predict(films.where("rating IS NULL"), tables, str(tmp_path)))["rows"] < CREDITS / 2
+
+
+def test_similar_documents_are_found_in_more_tasks_as_the_texts_grow(spark, traffic, monkeypatch):
+    films = spark.range(400).selectExpr("string(id) AS id", "concat('a', id % 7, ' b', id % 11) AS title")
+    index = TextIndex.build(column_units(films, ["title"]), Analyzer())
+    monkeypatch.setattr(similarity, "TERMS_PER_TASK", 40)
+    assert traffic(lambda: similarity.similar_documents(index))["widest"] >= 20

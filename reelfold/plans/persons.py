@@ -73,7 +73,8 @@ def person_faults(tables: Tables) -> DataFrame:
     in_odd_role = credits.where(f"NOT {HAS_KNOWN_ROLE}").selectExpr("*", "'role' AS field", "'undeclared' AS code")
     faulty = [sparse_join(credits, bad_fields, "child_id"), skew_join(in_odd_role, films, "child_id", "left_semi")]
     nameless = tables["person"].where("full_name IS NULL").selectExpr("id", "'full_name' AS field", "'missing' AS code")
-    of_credits = skew_join(union_all(faulty).distinct(), tables["person"], "id", "left_semi")
+    faulty, people = pack_ids(union_all(faulty), "id", "child_id").distinct(), pack_ids(tables["person"], "id")
+    of_credits = unpack_ids(skew_join(faulty, people, "id", "left_semi"), "id", "child_id")
     return union_all([of_credits, nameless]).select("id", "child_id", "role", "field", "code")
 
 

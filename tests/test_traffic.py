@@ -230,3 +230,8 @@ def test_similar_documents_are_found_in_more_tasks_as_the_texts_grow(spark, traf
     index = TextIndex.build(column_units(films, ["title"]), Analyzer())
     monkeypatch.setattr(similarity, "TERMS_PER_TASK", 40)
     assert traffic(lambda: similarity.similar_documents(index))["widest"] >= 20
+
+
+def test_faulty_credits_are_shuffled_with_packed_ids(tables, traffic):
+    unrated = tables["film_work"].selectExpr("id", "title", "nullif(rating, 5) AS rating")
+    assert traffic(lambda: PERSONS.faults({**tables, "film_work": unrated}))["bytes"] < 135 * CREDITS

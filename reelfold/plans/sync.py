@@ -22,6 +22,7 @@ from reelfold.operators.changes import changed_since, newest_modified
 from reelfold.operators.ledgers import LEDGER_SCHEMA, distinct_entries, ledger_entries, unrecorded
 from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
+from reelfold.operators.sieve import sparse_join
 from reelfold.operators.validation import ERRORS_TYPE
 from reelfold.plans.entity import FAULTS_SCHEMA, Entity
 from reelfold.plans.genres import GENRES
@@ -180,7 +181,7 @@ class Sync:
         def latest_outcomes(entity: Entity) -> DataFrame:
             failed = self.quarantine(entity).read().select("id", "outcome")
             loaded = self.documents(entity).read().selectExpr("id", "'loaded' AS outcome")
-            return loaded.join(failed, "id", "left_anti").unionByName(failed)
+            return sparse_join(loaded, failed, "id", "left_anti").unionByName(failed)
 
         return for_each_entity(self.spark, latest_outcomes, self.entities)
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from reelfold.jobs.common import sync_in
 from reelfold.learning import ratings, topics
 from reelfold.operators import sieve
 from reelfold.operators.changes import undated_ids
@@ -17,6 +18,7 @@ from reelfold.operators.skew import skew_join
 from reelfold.operators.unfolding import Collection
 from reelfold.plans.audits import find_placeholders, reconcile
 from reelfold.plans.edits import edited_credits
+from reelfold.plans.genres import GENRES
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.network import duplicate_people
 from reelfold.plans.persons import PERSONS
@@ -235,3 +237,11 @@ def test_similar_documents_are_found_in_more_tasks_as_the_texts_grow(spark, traf
 def test_faulty_credits_are_shuffled_with_packed_ids(tables, traffic):
     unrated = tables["film_work"].selectExpr("id", "title", "nullif(rating, 5) AS rating")
     assert traffic(lambda: PERSONS.faults({**tables, "film_work": unrated}))["bytes"] < 135 * CREDITS
+
+
+def test_listing_outcomes_does_not_shuffle_the_loaded_ids(spark, traffic, tmp_path):
+    columns = "string(id) AS id", "if(id < 10, NULL, 'Noir') AS name", "'' AS description"
+    sync = sync_in(spark, str(tmp_path), [GENRES])
+    sync.load(lambda _: {"genre": spark.range(5000).selectExpr(*columns)})
+    assert traffic(sync.outcomes)["rows"] < 500
+    assert tuples(sync.outcomes().groupBy("outcome").count()) == [("loaded", 4990), ("rejected", 10)]

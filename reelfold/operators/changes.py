@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,30 @@ from reelfold.operators.links import Link, Tables, links_of, links_to
 from reelfold.operators.merging import union_all
 from reelfold.operators.sieve import prefilter
 from reelfold.operators.skew import skew_join
+from reelfold.workspace import materialize_all
 
 Marks = Mapping[str, datetime]
 
 
+class LinkEnd(NamedTuple):
+    """The column ``key`` of a link ``table``, which refers to the ``id`` of the table ``target``."""
+
+    table: str
+    key: str
+    target: str
+
+
+class Changes(NamedTuple):
+    """What changed in a source, stored so that several document types can share the scans that found it.
+
+    ``rows``   by table, the ``id`` and ``modified`` of its changed rows
+    ``links``  by link end, all links that point at a changed row, and some others
+    """
+
+    rows: Tables
+    links: Mapping[LinkEnd, DataFrame]
+
+
 def is_changed(mark: datetime | None) -> Column:
     """``modified`` is strictly after the mark or, without a mark, is known at all. Never null."""
     dated = F.col("modified").isNotNull()
@@ -34,6 +55,14 @@ def newest_modified(tables: Tables, names: Iterable[str]) -> dict[str, datetime]
     return {name: mark for name, mark in newest.collect() if mark is not None}
 
 
+def store_changes(tables: Tables, marks: Mapping[str, datetime | None], ends: Sequence[LinkEnd] = ()) -> Changes:
+    """The ``Changes`` of the tables in ``marks`` and of the given link ends, with one scan for each."""
+    found = (changed_since(tables[name], mark).select("id", "modified") for name, mark in marks.items())
+    rows = dict(zip(marks, materialize_all(*found)))
+    links = (prefilter(tables[table], rows[target].selectExpr(f"id AS {key}"), [key]) for table, key, target in ends)
+    return Changes(rows, dict(zip(ends, materialize_all(*links))))
+
+
 def affected_ids(tables: Tables, root: str, links: Sequence[Link], changed: Tables) -> DataFrame:
     """The distinct ids of the roots that changed or that link to a changed child.
 

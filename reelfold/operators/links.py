@@ -20,7 +20,8 @@ Tables = Mapping[str, DataFrame]
 class Link:
     """A link table whose ``root_key`` and ``child_key`` refer to the ``id`` of a root and of a child.
 
-    ``polled`` says whether a polling sync rebuilds a root when one of these children changes.
+    ``polled`` says whether a polling sync rebuilds a root when one of these children changes. ``unused`` names
+    columns of the child that no document needs, so that an increment does not copy them.
     """
 
     table: str
@@ -28,6 +29,7 @@ class Link:
     child: str
     child_key: str
     polled: bool = True
+    unused: tuple[str, ...] = ()
 
 
 def links_of(tables: Tables, link: Link, roots: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
-from reelfold.operators.changes import Marks, affected_ids, changed_since, undated_ids
-from reelfold.operators.links import Link, Tables, narrow
+from reelfold.operators.changes import Changes, LinkEnd, Marks, affected_ids, changed_since, store_changes, undated_ids
+from reelfold.operators.links import Link, Tables, links_of, narrow
 from reelfold.operators.sieve import sparse_join
 from reelfold.operators.unfolding import Collection
 from reelfold.operators.validation import OUTCOMES, Rule, check_documents
@@ -61,6 +61,12 @@ class Entity:
         """The tables whose ``modified`` times decide what a poll reads."""
         return [self.root, *(link.child for link in self.polled_links)]
 
+    @property
+    def polled_ends(self) -> list[LinkEnd]:
+        """Where a poll looks for links to changed rows: at the polled children or, without any, at the root."""
+        of_children = [LinkEnd(link.table, link.child_key, link.child) for link in self.polled_links]
+        return of_children or [LinkEnd(link.table, link.root_key, self.root) for link in self.links]
+
     @property
     def embedded_tables(self) -> list[str]:
         """The tables whose values end up in the documents."""
@@ -86,20 +92,28 @@ class Entity:
         """The tables, cut down to what the documents with the given distinct ids are made of."""
         return narrow(tables, self.root, self.links, materialize(ids))
 
-    def changed(self, tables: Tables, marks: Marks | None = None) -> Tables:
-        """The tables, cut down to the documents that changed since the marks or, without any, are dated at all."""
+    def changed(self, tables: Tables, marks: Marks | None = None, changes: Changes | None = None) -> Tables:
+        """The tables, cut down to the documents that changed since the marks or, without any, are dated at all.
+
+        ``changes`` may hold what has already been found in the polled tables, since these marks or earlier ones.
+        """
         marks = marks or {}
         if marks and self.links and isinstance(tables, JdbcSource):
             return tables.changed(self.root, self.links, marks)
         if marks and self.links:
             # Stored, the changed ids have a known size, so that the link tables need no shuffle to meet them.
-            found = (changed_since(tables[name], marks.get(name)).select("id") for name in self.polled_tables)
-            changed = dict(zip(self.polled_tables, materialize_all(*found)))
-            return self.only(tables, affected_ids(tables, self.root, self.polled_links, changed))
+            changes = changes or store_changes(tables, {name: marks.get(name) for name in self.polled_tables})
+            return self._increment(tables, marks, changes)
         if not self.polled_links:
             return ChainMap({self.root: changed_since(tables[self.root], marks.get(self.root))}, tables)
         # A full load reads nearly every root, so it is cheaper to find the few that it does not.
-        return self._without(tables, materialize(self._unread(tables)))
+        return self._without(tables, materialize(self._unread(self._undated(tables))))
+
+    def with_stored(self, tables: Tables, names: Sequence[str]) -> Tables:
+        """The tables, with the named ones computed once and stored, for steps that read them several times."""
+        unused = {link.child: link.unused for link in self.links}
+        stored = materialize_all(*(tables[name].drop(*unused.get(name, ())) for name in names))
+        return ChainMap(dict(zip(names, stored)), tables)
 
     def with_faults(self, tables: Tables) -> Tables:
         """The tables and, if this type lists them, the ``faults`` of their roots."""
@@ -147,6 +161,15 @@ class Entity:
         flat_rules = all(isinstance(self.schema[rule.field].dataType, AtomicType) for rule in self.rules)
         return self.screen is not None and flat_rules
 
+    def _increment(self, tables: Tables, marks: Marks, changes: Changes) -> Tables:
+        changed = {name: changed_since(changes.rows[name], marks.get(name)) for name in self.polled_tables}
+        touched = ChainMap({end.table: changes.links[end] for end in self.polled_ends if end in changes.links}, tables)
+        ids = affected_ids(touched, self.root, self.polled_links, changed)
+        # A root that was reached through a child has other links too; one that changed itself has all in ``touched``.
+        narrowed = self.only(tables if self.polled_links else touched, ids)
+        # Faults are listed before documents are built, and both steps read the children.
+        return self.with_stored(narrowed, [link.child for link in self.links]) if self.faults else narrowed
+
     def _check(self, documents: DataFrame) -> DataFrame:
         return check_documents(documents, self.schema, self.rules)
 
@@ -176,5 +199,11 @@ class Entity:
     def _without(self, tables: Tables, roots: DataFrame) -> Tables:
         return ChainMap({self.root: sparse_join(tables[self.root], roots, "id", "left_anti")}, tables)
 
+    def _undated(self, tables: Tables) -> Tables:
+        """The tables with just the undated roots and their links, both stored, since ``_unread`` rereads them."""
+        roots = materialize(tables[self.root].where("modified IS NULL").select("id", "modified"))
+        links = {link.table: links_of(tables, link, roots) for link in self.polled_links}
+        return self.with_stored(ChainMap({self.root: roots}, links, tables), list(links))
+
     def _unread(self, tables: Tables) -> DataFrame:
         return undated_ids(tables, self.root, self.polled_links)

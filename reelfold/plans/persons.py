@@ -25,7 +25,7 @@ from reelfold.plans.entity import Entity
 from reelfold.plans.movies import HAS_KNOWN_ROLE, ROLES
 
 # Polling watches a person's own row only; an edited film reaches its people through the edit stream.
-PERSON_FILMS = Link("person_film_work", "person_id", "film_work", "film_work_id", polled=False)
+PERSON_FILMS = Link("person_film_work", "person_id", "film_work", "film_work_id", polled=False, unused=("description",))
 
 FILM_FIELDS = [schema.uuid(), schema.text("title", raw=True), schema.number("imdb_rating")]
 PERSON_SCHEMA = StructType(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelfold.operators.changes import changed_since, newest_modified
+from reelfold.operators.changes import Changes, changed_since, newest_modified, store_changes
 from reelfold.operators.ledgers import LEDGER_SCHEMA, distinct_entries, ledger_entries, unrecorded
 from reelfold.operators.links import Tables
 from reelfold.operators.merging import union_all
@@ -29,6 +29,7 @@ from reelfold.plans.genres import GENRES
 from reelfold.plans.movies import MOVIES
 from reelfold.plans.persons import PERSONS
 from reelfold.sources.store import StoredTable, literal_rows
+from reelfold.sources.tables import JdbcSource
 from reelfold.workspace import concurrently, materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -133,12 +134,14 @@ class Sync:
         newest = _newest_changes(tables, since)
         # A mark never moves backwards.
         new = old | {key: max(filter(None, [old.get(key), newest.get(key)]), default=None) for key in polled}
+        due = {name for name, _ in newest}
 
         def changed(entity: Entity) -> Tables | None:
             marks = {table: mark for (name, table), mark in since.items() if name == entity.name and mark}
-            return entity.changed(tables, marks) if any(name == entity.name for name, _ in newest) else None
+            return entity.changed(tables, marks, changes) if entity.name in due else None
 
         with scratch_scope(self.spark):
+            changes = _shared_changes(tables, [entity for entity in self.entities if entity.name in due], since)
             counts = defaultdict(Counter, {batch.entity.name: batch.counts for batch in self._load(changed, {})})
         log = []
         for entity, total in zip(self.entities, self._totals(totals)):
@@ -201,7 +204,7 @@ class Sync:
         steps = (self._write_documents, self._write_quarantine, self._write_faults)
         writes = [partial(step, batch) for batch in batches for step in steps]
         if outcomes := {batch.entity.name: batch.outcomes for batch in batches if batch.counts}:
-            writes.append(lambda: self.record(ledger_entries(union_all(outcomes.values())), list(outcomes)))
+            writes.append(partial(self._write_ledgers, outcomes))
         concurrently(self.spark, writes)
         return batches
 
@@ -233,6 +236,11 @@ class Sync:
         if not changes.isEmpty():
             table.upsert(changes.where("step > 0"), remove=changes.where("step < 0"))
 
+    def _write_ledgers(self, outcomes: Mapping[str, DataFrame]) -> None:
+        entries = ledger_entries(union_all(outcomes.values()))
+        # Unless the entries are stored, those of each entity and ledger meet the stored ones in joins of their own.
+        self.record(materialize(entries) if self.ledger.is_written() else entries, list(outcomes))
+
     def _totals(self, before: Mapping[str, Totals]) -> list[Totals]:
         """Each entity's totals, brought forward by whatever has been written since, by any run, failed or not."""
 
@@ -240,24 +248,48 @@ class Sync:
             table, known = self.documents(entity), before[entity.name]
             return table.count(known.documents_version, known.stored), table.folder.version()
 
+        def validated_since(version: int) -> dict[str, int]:
+            if version == ledger_version:
+                return {}
+            added = self.ledger.changes_since(version).where("ledger = 'success'")
+            return dict(added.groupBy("entity").count().collect())
+
         def validated(entity: Entity) -> tuple[int, int]:
             known = before[entity.name]
-            if known.ledger_version == ledger_version:
-                return known.validated_ever, ledger_version
-            added = self.ledger.changes_since(known.ledger_version).where("ledger = 'success'")
-            return known.validated_ever + added.where(F.col("entity") == entity.name).count(), ledger_version
+            return known.validated_ever + added[known.ledger_version].get(entity.name, 0), ledger_version
 
         ledger_version = self.ledger.folder.version()
-        counts = [partial(count, entity) for entity in self.entities for count in (stored, validated)]
-        found = concurrently(self.spark, counts)
-        return [Totals(*documents, *ledger) for documents, ledger in zip(found[::2], found[1::2])]
+        versions = {before[entity.name].ledger_version for entity in self.entities}
+        added = {version: validated_since(version) for version in versions}
+        found = concurrently(self.spark, [partial(stored, entity) for entity in self.entities])
+        return [Totals(*documents, *validated(entity)) for entity, documents in zip(self.entities, found)]
 
 
-def _newest_changes(tables: Tables, since: EntityMarks) -> EntityMarks:
-    """The greatest ``modified`` after each mark that has one. Rows before a table's earliest mark are not read."""
+def _earliest_marks(since: EntityMarks) -> dict[str, datetime | None]:
+    """By table, the mark of the entity that reads furthest back."""
     earliest: dict[str, datetime | None] = {}
     for (_, table), mark in sorted(since.items(), key=lambda item: item[1] or datetime.min):
         earliest.setdefault(table, mark)
+    return earliest
+
+
+def _shared_changes(tables: Tables, entities: Sequence[Entity], since: EntityMarks) -> Changes | None:
+    """The changes that the entities' increments start from, with the links that more than one of them looks for.
+
+    A first load and an entity without links use none, and a database narrows each increment itself.
+    """
+    marked = {name for (name, _), mark in since.items() if mark}
+    sharing = [entity for entity in entities if entity.links and entity.name in marked]
+    if not sharing or isinstance(tables, JdbcSource):
+        return None
+    marks = {(entity.name, table): since[entity.name, table] for entity in sharing for table in entity.polled_tables}
+    ends = Counter(end for entity in sharing for end in entity.polled_ends)
+    return store_changes(tables, _earliest_marks(marks), [end for end, users in ends.items() if users > 1])
+
+
+def _newest_changes(tables: Tables, since: EntityMarks) -> EntityMarks:
+    """The greatest ``modified`` after each mark that has one. Rows before a table's earliest mark are not read."""
+    earliest = _earliest_marks(since)
     newest = newest_modified({table: changed_since(tables[table], mark) for table, mark in earliest.items()}, earliest)
     found = {key: newest[key[1]] for key in since if key[1] in newest}
     return {key: modified for key, modified in found.items() if since[key] is None or modified > since[key]}

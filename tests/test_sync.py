@@ -144,6 +144,26 @@ def test_a_quarantined_person_names_the_film_until_it_is_repaired(spark, tiny_di
     assert tuples(sync.faults(PERSONS).read()) == [producer]
 
 
+def test_entities_with_different_marks_poll_null_keys_and_repeated_ids_together(spark, tmp_path):
+    odd = {
+        "film_work": [(film(1), "One", None, 1.0, OLD), (film(2), "Two", None, 2.0, OLD)],
+        "person": [(person(1), "Ann", OLD), (person(1), "Ann", LATER), (person(2), "Bo", NEW), (None, "No id", LATER)],
+        "person_film_work": [
+            *[(film(1), person(1), "actor")] * 2,
+            (film(2), person(2), "actor"),
+            (None, person(2), "writer"),
+            (film(2), None, None),
+        ],
+    }
+    sync, marks = sync_in(spark, str(tmp_path), [MOVIES, PERSONS]), {MOVIES: NEW, PERSONS: OLD}
+    rows = [(entity.name, name, marks[entity], 1, (0, 0, 0, 0)) for entity in marks for name in entity.polled_tables]
+    sync.marks.replace(literal_rows(spark, rows, sync.marks.schema))
+    sync.run_cycle(open_source(spark, write_tables(tmp_path / "source", odd)))
+    assert tuples(sync.documents(MOVIES).read().select("title", "actors_names")) == [("One", ["Ann"])]
+    persons = sync.documents(PERSONS).read().selectExpr("full_name", "map_keys(films)", "films.actor.title")
+    assert tuples(persons) == [("Ann", ["actor"], ["One"])] * 2 + [("Bo", ["actor"], ["Two"])]
+
+
 def test_an_index_refresh_after_compaction_analyses_only_what_changed(spark, tmp_path, monkeypatch):
     documents = sync_in(spark, str(tmp_path)).documents(GENRES)
     index, analysed, build = StoredIndex(spark, f"{tmp_path}/index", Analyzer()), [], TextIndex.build

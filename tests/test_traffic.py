@@ -28,15 +28,18 @@ from reelfold.search.index import TextIndex, column_units
 from reelfold.search.log_analysis import pair_scores
 from reelfold.search.matching import clauses_of, match
 from reelfold.search.stored_index import StoredIndex
-from reelfold.sources.store import StoredTable, store
+from reelfold.sources.store import StoredTable, literal_rows, store
 from reelfold.sources.tables import open_source
 from reelfold.workspace import materialize
-from tests.catalogues import OLD
+from tests.catalogues import MARK, NEW, OLD, TINY, film, person
 from tests.support import tuples, write_tables
 
 FILMS, PEOPLE, CREDITS = 1000, 3000, 20_000
 LONG_TEXT = "array_join(transform(sequence(1, 30), part -> sha2(id || ' ' || part, 256)), '')"
 LONG_TEXT_BYTES = 30 * 64
+# So many unrelated rows in one table that the number of rows read tells how often it is scanned.
+SPARE = 10_000
+SPARE_CREDITS = [(film(n), person(n), "actor") for n in range(100, 100 + SPARE)]
 
 
 @pytest.fixture(autouse=True)
@@ -70,6 +73,7 @@ def traffic(spark, tmp_path_factory):
                 shuffle, stage = task["Shuffle Write Metrics"], stages[event["Stage ID"]]
                 stage.update(rows=shuffle["Shuffle Records Written"], bytes=shuffle["Shuffle Bytes Written"])
                 stage.update(written=task["Output Metrics"]["Bytes Written"], tasks=1)
+                stage.update(read=task["Input Metrics"]["Records Read"])
         return sum(stages.values(), Counter(widest=max(stage["tasks"] for stage in stages.values())))
 
     return measure
@@ -245,3 +249,22 @@ def test_listing_outcomes_does_not_shuffle_the_loaded_ids(spark, traffic, tmp_pa
     sync.load(lambda _: {"genre": spark.range(5000).selectExpr(*columns)})
     assert traffic(sync.outcomes)["rows"] < 500
     assert tuples(sync.outcomes().groupBy("outcome").count()) == [("loaded", 4990), ("rejected", 10)]
+
+
+def tiny_with(spark, folder, **more: list[tuple]):
+    return open_source(spark, write_tables(folder, {name: rows + more.get(name, []) for name, rows in TINY.items()}))
+
+
+def test_finding_undated_films_scans_the_credits_once(spark, traffic, tmp_path):
+    source = tiny_with(spark, tmp_path, person_film_work=SPARE_CREDITS, film_work=[(film(6), "Lost", None, 1.0, None)])
+    assert traffic(lambda: MOVIES.changed(source)["film_work"])["read"] // SPARE == 1
+
+
+def test_movies_and_persons_share_one_scan_for_the_credits_of_changed_people(spark, traffic, tmp_path):
+    source = tiny_with(spark, tmp_path / "source", person_film_work=SPARE_CREDITS)
+    sync = sync_in(spark, str(tmp_path), [MOVIES, PERSONS])
+    marks = [(entity.name, name, MARK, 1, (0, 0, 0, 0)) for entity in sync.entities for name in entity.polled_tables]
+    sync.marks.replace(literal_rows(spark, marks, sync.marks.schema))
+    assert traffic(lambda: spark.range(sync.run_cycle(source)))["read"] // SPARE == 2
+    log = sync.run_log.read().select("entity", "loaded", "validated_ever", "mark")
+    assert tuples(log) == [("movies", 3, 3, NEW), ("persons", 2, 2, NEW)]

@@ -20,7 +20,7 @@ from reelfold.plans.sync import Sync
 from reelfold.sources.store import StoredTable
 from reelfold.sources.tables import SCHEMAS
 from reelfold.streaming.runner import StreamJob
-from reelfold.workspace import materialize, materialize_all, scratch_scope
+from reelfold.workspace import is_small, materialize, materialize_all, scratch_scope
 
 LIST_KEY = ["film_work_id", "role"]
 _IS_LISTED = f"film_work_id IS NOT NULL AND person_id IS NOT NULL AND {HAS_KNOWN_ROLE}"
@@ -82,11 +82,20 @@ class DocumentStream(StreamJob):
     def _current(self, entity: Entity, ids: DataFrame, links: Tables) -> Tables:
         """The present state of just the rows that the documents in ``ids`` are made of, or that ``links`` reach."""
         given = narrow(self.tables, entity.root, entity.links, ids, links)
+        current = edited_tables(given, materialize(self._edits_of(entity, ids, given)), entity.embedded_tables)
+        return entity.changed(entity.with_stored(current, entity.embedded_tables))
+
+    def _edits_of(self, entity: Entity, ids: DataFrame, given: Tables) -> DataFrame:
+        """The last edits of the roots in ``ids``, and of all children that the given links reach among few others."""
         needed = [ids.selectExpr(f"'{entity.root}' AS source_table", "id")]
         for link in entity.links:
             needed.append(given[link.table].selectExpr(f"'{link.child}' AS source_table", f"{link.child_key} AS id"))
-        edits = materialize(self.last_edits.read(keys=union_all(needed).distinct()))
-        return entity.changed(edited_tables(given, edits, entity.embedded_tables))
+        edits = self.last_edits.read()
+        if not is_small(edits):
+            edits = self.last_edits.read_around(union_all(needed))
+        # Nothing links to a spare child, but a spare root would be rebuilt without its links.
+        marked = edits.join(ids.selectExpr("id AS root_id", "true AS wanted"), F.expr("id <=> root_id"), "left")
+        return marked.where(f"wanted OR source_table != '{entity.root}'").select(edits.columns)
 
 
 class CastListStream(StreamJob):

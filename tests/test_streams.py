@@ -20,8 +20,8 @@ from reelfold.streaming.documents import CastListStream, DocumentStream, RawDocu
 from reelfold.streaming.monitors import EditBurstStream, EditWindowStream
 from reelfold.streaming.runner import StreamJob, read_feed
 from reelfold.streaming.searches import SavedSearchStream, TrendingSearchStream
-from tests.catalogues import NEW, OLD, edit, film, person
-from tests.support import by_id, tuples
+from tests.catalogues import NEW, OLD, TINY, edit, film, person
+from tests.support import by_id, tuples, write_tables
 
 
 def at(seconds: float):
@@ -90,6 +90,23 @@ def test_an_edited_film_updates_a_quarantined_persons_faults_without_their_other
     assert tuples(faults) == [(film(2), "title"), (film(4), "imdb_rating")]
 
 
+@pytest.fixture
+def odd_source(spark, tmp_path):
+    """Every credit comes twice, and some have no film or no person."""
+    credits = [*TINY["person_film_work"], (None, person(2), "actor"), (film(2), None, "producer")] * 2
+    return open_source(spark, write_tables(tmp_path / "source", TINY | {"person_film_work": credits}))
+
+
+def test_a_batch_leaves_alone_the_films_that_earlier_ones_edited(spark, odd_source, tmp_path):
+    sync = sync_in(spark, str(tmp_path), [MOVIES])
+    job = DocumentStream(sync, odd_source)
+    deliver(job, "catalog_edits", edit(1, "film_work", film(2), "First", 1.0), edit(2, "film_work", None, "No id", 1.0))
+    deliver(job, "catalog_edits", *[edit(3, "film_work", film(3), "Second", 1.0)] * 2)
+    movies = sync.documents(MOVIES).read_versioned().select("title", "directors_names", "_version")
+    assert tuples(movies) == [("First", ["Ann Lee"], 1), ("Second", [], 2)]
+    assert tuples(sync.quarantine(MOVIES).read_versioned().select("id", "_version")) == [(None, 1)]
+
+
 def test_a_cast_list_that_empties_is_removed_and_stays_so(spark, tiny_dir, tmp_path):
     job = CastListStream(spark, str(tmp_path))
     job.seed(open_source(spark, tiny_dir)["person_film_work"])

@@ -30,9 +30,10 @@ from reelfold.search.matching import clauses_of, match
 from reelfold.search.stored_index import StoredIndex
 from reelfold.sources.store import StoredTable, literal_rows, store
 from reelfold.sources.tables import open_source
+from reelfold.streaming.documents import DocumentStream
 from reelfold.workspace import materialize
-from tests.catalogues import MARK, NEW, OLD, TINY, film, person
-from tests.support import tuples, write_tables
+from tests.catalogues import MARK, NEW, OLD, TINY, edit, film, person
+from tests.support import by_id, tuples, write_tables
 
 FILMS, PEOPLE, CREDITS = 1000, 3000, 20_000
 LONG_TEXT = "array_join(transform(sequence(1, 30), part -> sha2(id || ' ' || part, 256)), '')"
@@ -268,3 +269,11 @@ def test_movies_and_persons_share_one_scan_for_the_credits_of_changed_people(spa
     assert traffic(lambda: spark.range(sync.run_cycle(source)))["read"] // SPARE == 2
     log = sync.run_log.read().select("entity", "loaded", "validated_ever", "mark")
     assert tuples(log) == [("movies", 3, 3, NEW), ("persons", 2, 2, NEW)]
+
+
+def test_a_batch_lays_its_edits_over_the_people_once(spark, traffic, tmp_path):
+    source = tiny_with(spark, tmp_path / "source", person=[(person(n), "Al", OLD) for n in range(100, 100 + SPARE)])
+    job = DocumentStream(sync_in(spark, str(tmp_path), [MOVIES]), source)
+    edits = [edit(1, "film_work", film(2), "Undated", 1.0, modified=None), edit(2, "person", person(4), "Ivan")]
+    assert traffic(lambda: job.apply(literal_rows(spark, edits, job.last_edits.schema)))["read"] // SPARE <= 2
+    assert tuples(job.sync.documents(MOVIES).read().select("title", "actors_names")) == [("Undated", ["Ivan"])]

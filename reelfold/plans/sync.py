persons_sync_stream: take faults and documents from one cut

Symptom: each batch cut down and edited the source tables twice, once to list faults and once to build documents, and read its people's stored faults twice.
Evidence: Spark's event log for 400,000 people, 1.1 million credits and three batches shows four scans of all credits and two of all people in each batch.
Fix: a batch stores the credits of its edited films and its people's faults once, and cuts the tables down once for both steps; a person whose fault is on another film still does not have all their credits copied.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2409 -> 2070 s, shuffle 5.08 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 11.67 -> 9.13 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 9018 -> 7221 s, shuffle 37.10 -> 31.65 GB, spill 0.00 -> 0.00 GB, read 78.88 -> 60.53 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 2123 -> 1735 s, shuffle 3.32 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 9.95 -> 7.54 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 361 -> 361 MB.

@@ -66,6 +66,7 @@ class _Batch(NamedTuple):
     checked: DataFrame
     counts: Counter[str]
     faults: DataFrame | None
+    old_faults: DataFrame | None
     replaced: DataFrame | None
 
     @property
@@ -158,7 +159,8 @@ class Sync:
         """Build and load all documents of the tables that ``scope`` gives; return ``entity, id, outcome, errors``.
 
         A stored document normally stays when its new version fails. The ids in ``replaces`` (by entity name)
-        are stricter: each is loaded anew or else removed.
+        are stricter: each is loaded anew or else removed. A scope that has read the stored faults of these ids
+        can hand them on as the table ``old_faults``, which spares reading them again.
         """
         return union_all(batch.outcomes for batch in self._load(scope, replaces or {}))
 
@@ -198,7 +200,8 @@ class Sync:
             checked = materialize(entity.build(tables))
             counts = Counter(dict(checked.groupBy("outcome").count().collect()))
             logger.info("%s: built and checked %s in %.2f s", entity.name, dict(counts), time.monotonic() - started)
-            return _Batch(entity, checked, counts, tables.get("faults"), replaces.get(entity.name))
+            faults, old_faults = tables.get("faults"), tables.get("old_faults")
+            return _Batch(entity, checked, counts, faults, old_faults, replaces.get(entity.name))
 
         batches = [*filter(None, concurrently(self.spark, [partial(stage, entity) for entity in self.entities]))]
         steps = (self._write_documents, self._write_quarantine, self._write_faults)
@@ -231,7 +234,8 @@ class Sync:
         table = self.faults(batch.entity)
         changes = batch.faults.withColumn("step", F.lit(1))
         if table.is_written():
-            both = union_all([changes, table.read(keys=batch.ids).withColumn("step", F.lit(-1))])
+            old = table.read(keys=batch.ids) if batch.old_faults is None else batch.old_faults
+            both = union_all([changes, old.withColumn("step", F.lit(-1))])
             changes = materialize(both.groupBy(*table.key).agg(F.expr("sum(step) AS step")).where("step != 0"))
         if not changes.isEmpty():
             table.upsert(changes.where("step > 0"), remove=changes.where("step < 0"))

@@ -53,31 +53,37 @@ class DocumentStream(StreamJob):
         winners = _keep_winners(self.last_edits, batch)
         edited = {name: winners.where(F.col("source_table") == name) for name in self.watched}
         entities = self.sync.entities
-        found = materialize_all(*(affected_ids(self.tables, entity.root, entity.links, edited) for entity in entities))
+        touched = {entity.name: self._touched(entity, edited) for entity in entities}
+        found = materialize_all(
+            *(affected_ids(touched[entity.name], entity.root, entity.links, edited) for entity in entities)
+        )
         affected = {entity.name: ids for entity, ids in zip(entities, found)}
 
         def scope(entity: Entity) -> Tables:
             ids = affected[entity.name]
             if entity.faults is None:
                 return self._current(entity, ids, {})
-            # A document with a fault is not folded, so none of its other links is needed.
-            faults = materialize(self._faults(entity, ids, edited))
-            sound = materialize(ids.join(faults.select("id").distinct(), "id", "left_anti"))
-            links = {link.table: links_of(self.tables, link, sound) for link in entity.links}
-            return ChainMap({"faults": faults}, self._current(entity, ids, links))
+            [link] = entity.links
+            old_faults = materialize(self.sync.faults(entity).read(keys=ids))
+            standing = materialize(_standing(old_faults, edited[entity.root], edited[link.child]))
+            # A document with a standing fault is not folded, so only its links to edited children are needed.
+            blocked = standing.select("id").distinct()
+            others = materialize(ids.join(blocked, "id", "left_anti"))
+            links = union_all([links_of(self.tables, link, others), links_of(touched[entity.name], link, blocked)])
+            current = self._current(entity, ids, {link.table: links})
+            faults = materialize(union_all([entity.faults(current), standing]))
+            return ChainMap({"faults": faults, "old_faults": old_faults}, current)
 
         self.sync.load(scope, replaces=affected)
 
-    def _faults(self, entity: Entity, ids: DataFrame, edited: Tables) -> DataFrame:
-        """The faults of ``ids``: as stored, but found anew on the links that have an edited row at either end."""
+    def _touched(self, entity: Entity, edited: Tables) -> Tables:
+        """Tables that hold all links to edited children. Where faults need them too, just those links are stored."""
+        if entity.faults is None:
+            return self.tables
         [link] = entity.links
-        roots, children = edited[entity.root].select("id"), edited[link.child].selectExpr("id AS child_id")
+        children = edited[link.child].selectExpr(f"id AS {link.child_key}")
         rooted = self.tables[link.table].where(f"{link.root_key} IS NOT NULL")
-        to_children = sparse_join(rooted, children.toDF(link.child_key), link.child_key, "left_semi")
-        touched = union_all([links_of(self.tables, link, roots), to_children])
-        stored = self.sync.faults(entity).read(keys=ids).where("child_id IS NOT NULL")
-        standing = skew_join(skew_join(stored, roots, "id", "left_anti"), children, "child_id", "left_anti")
-        return union_all([entity.faults(self._current(entity, ids, {link.table: touched})), standing])
+        return {link.table: materialize(sparse_join(rooted, children, link.child_key, "left_semi"))}
 
     def _current(self, entity: Entity, ids: DataFrame, links: Tables) -> Tables:
         """The present state of just the rows that the documents in ``ids`` are made of, or that ``links`` reach."""
@@ -139,6 +145,12 @@ class RawDocumentStream(StreamJob):
         self.loader.load(batch)
 
 
+def _standing(faults: DataFrame, edited_roots: DataFrame, edited_children: DataFrame) -> DataFrame:
+    """The faults that edits cannot have changed: those on links without an edited row at either end."""
+    of_unedited = skew_join(faults.where("child_id IS NOT NULL"), edited_roots.select("id"), "id", "left_anti")
+    return skew_join(of_unedited, edited_children.selectExpr("id AS child_id"), "child_id", "left_anti")
+
+
 def _keep_winners(last_edits: StoredTable, batch: DataFrame) -> DataFrame:
     """Store and return the edits of a batch that no other edit of their key comes after.
 

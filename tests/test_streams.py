@@ -97,6 +97,19 @@ def odd_source(spark, tmp_path):
     return open_source(spark, write_tables(tmp_path / "source", TINY | {"person_film_work": credits}))
 
 
+def test_a_person_is_released_with_all_films_once_their_last_fault_is_repaired(spark, odd_source, tmp_path):
+    sync = sync_in(spark, str(tmp_path), [PERSONS])
+    job = DocumentStream(sync, odd_source)
+    job.seed()
+    deliver(job, "catalog_edits", edit(1, "film_work", film(2), None, 6.0), edit(2, "film_work", film(4), "Rated", 4.0))
+    faults = sync.faults(PERSONS).read().where("field != 'role'").select("id", "child_id", "field")
+    assert tuples(faults) == [(person(2), film(2), "title"), (person(4), film(2), "title")]
+    deliver(job, "catalog_edits", edit(3, "film_work", film(2), "Back", 6.0), edit(4, "person", None, None))
+    titles = by_id(sync.documents(PERSONS).read().selectExpr("id", "films.actor.title AS titles"))
+    assert [titles[person(n)]["titles"] for n in (2, 4)] == [["Summer Camp"], ["Back", "Rated"]]
+    assert by_id(sync.quarantine(PERSONS).read()).keys() == {person(6), None}
+
+
 def test_a_batch_leaves_alone_the_films_that_earlier_ones_edited(spark, odd_source, tmp_path):
     sync = sync_in(spark, str(tmp_path), [MOVIES])
     job = DocumentStream(sync, odd_source)

@@ -271,6 +271,14 @@ def test_movies_and_persons_share_one_scan_for_the_credits_of_changed_people(spa
     assert tuples(log) == [("movies", 3, 3, NEW), ("persons", 2, 2, NEW)]
 
 
+def test_a_batch_scans_the_credits_once_to_find_people_and_once_to_rebuild_them(spark, traffic, tmp_path):
+    source = tiny_with(spark, tmp_path / "source", person_film_work=SPARE_CREDITS)
+    job = DocumentStream(sync_in(spark, str(tmp_path), [PERSONS]), source)
+    edits = [edit(1, "film_work", film(1), "Retitled", 1.0), edit(2, "person", person(5), "Sam Busy")]
+    assert traffic(lambda: job.apply(literal_rows(spark, edits, job.last_edits.schema)))["read"] // SPARE == 2
+    assert by_id(job.sync.documents(PERSONS).read()).keys() == {person(n) for n in (1, 2, 3, 5)}
+
+
 def test_a_batch_lays_its_edits_over_the_people_once(spark, traffic, tmp_path):
     source = tiny_with(spark, tmp_path / "source", person=[(person(n), "Al", OLD) for n in range(100, 100 + SPARE)])
     job = DocumentStream(sync_in(spark, str(tmp_path), [MOVIES]), source)
